@@ -1,0 +1,22 @@
+"""The names and calendar periods that reports are labelled and stored by."""
+
+from __future__ import annotations
+
+from datetime import date
+
+FULL_NAME = "concat_ws(' ', first_name, last_name)"
+
+
+def date_literal(day: date) -> str:
+    """A day as a SQL literal."""
+    return f"DATE '{day.isoformat()}'"
+
+
+def month_number(day: str) -> str:
+    """The day's month as one sortable number, such as 202307."""
+    return f"(year({day}) * 100 + month({day}))"
+
+
+def month_start(month: int) -> date:
+    """The first day of a month numbered by `month_number`."""
+    return date(month // 100, month % 100, 1)

@@ -1,0 +1,34 @@
+"""Session settings for the command line, and concurrent submission of independent Spark jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def build_session(job_name: str) -> SparkSession:
+    """Return a session for a job. Master, sizing and folders are left to `spark-submit`."""
+    return SparkSession.builder.appName(f"tillhouse {job_name}").getOrCreate()
+
+
+def run_concurrently(
+    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
+) -> dict[Key, Result]:
+    """Call each action from its own thread, so that their Spark jobs overlap.
+
+    The threads inherit the caller's job group and tags. All actions end before the first failure
+    is raised, so nothing is still writing when the caller handles it.
+    """
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        calls = {key: pool.submit(inheriting(action)) for key, action in actions.items()}
+    return {key: call.result() for key, call in calls.items()}

@@ -1,0 +1,31 @@
+"""The few file operations that DataFrames lack, on any file system Spark can write to."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a file or folder at `location`."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Make an empty file unless there is one."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+def make_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder that does not exist yet, to be removed when the application exits."""
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)

@@ -1,0 +1,55 @@
+"""Intermediate tables in the shared folder that `spark.checkpoint.dir` names.
+
+Unlike cached blocks, these survive the loss of any executor. Unlike `DataFrame.checkpoint`, they
+are columnar and have a known size, so later steps prune columns and choose joins on real numbers.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillhouse.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Tell whether tasks share this process and its machine, rather than run on a cluster."""
+    master = spark.conf.get("spark.master")
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the session's checkpoint folder. Only a local session may go without one."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if runs_in_one_process(spark):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder in the shared folder. It is removed when the application exits."""
+    folder = f"{shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid4().hex}"
+    filesystem.make_temporary_folder(spark, folder)
+    return folder
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once and return them as a scan of a scratch table, without their lineage."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measuring(
+    rows: DataFrame, label: str, *aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also return named aggregates over the rows, taken in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *aggregates), label), observation.get
