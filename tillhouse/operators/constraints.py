@@ -77,7 +77,7 @@ def _foreign_keys(contents: Mapping[Table, DataFrame]) -> list[tuple[Table, str,
 
 
 def _violations(contents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Return `rule` and `violations` for the rules that some row breaks."""
+    """Return `rule` and `violations`. A rule that holds may have no row."""
     found = [_null_violations(table, rows) for table, rows in contents.items() if table.required]
     if _keyed(contents):
         found.append(_key_violations(contents))
@@ -85,13 +85,11 @@ def _violations(contents: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def _null_violations(table: Table, rows: DataFrame) -> DataFrame:
-    """The filter reaches the scan, where Parquet statistics skip all files without nulls."""
-    any_null = " OR ".join(f"{column} IS NULL" for column in table.required)
-    cells = ", ".join(
-        f"'{_rule(table, column, 'not_null')}', if({column} IS NULL, 1L, 0L)"
+    nulls = ", ".join(
+        f"'{_rule(table, column, 'not_null')}', count_if({column} IS NULL)"
         for column in table.required
     )
-    return rows.where(any_null).selectExpr(f"explode(map({cells})) AS (rule, violations)")
+    return rows.selectExpr(f"explode(map({nulls})) AS (rule, violations)")
 
 
 def _key_violations(contents: Mapping[Table, DataFrame]) -> DataFrame:

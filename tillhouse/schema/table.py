@@ -50,9 +50,17 @@ class Table:
         return max((parent.depth + 1 for parent in self.foreign_keys.values()), default=0)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Return exactly this table's columns of `rows`, in their declared order and types."""
+        """Return exactly this table's columns of `rows`, in their declared order and types.
+
+        Columns that need no cast get no alias: over a filter on many columns, Spark's constraint
+        inference doubles its work with every alias of one of them.
+        """
+        types = dict(rows.dtypes)
         return rows.selectExpr(
-            *(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items())
+            *(
+                name if types.get(name) == sql_type else f"CAST({name} AS {sql_type}) AS {name}"
+                for name, sql_type in self.columns.items()
+            )
         )
 
 
