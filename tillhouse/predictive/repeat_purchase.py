@@ -10,7 +10,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,5 +89,7 @@ def _scored(training: DataFrame, scoring: DataFrame) -> DataFrame:
         return scoring.withColumn("probability", F.lit((buyers + 1) / (examples + 2)))
     labelled = with_features(training, FEATURES).selectExpr("*", "double(bought_again) AS label")
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
-    scored = model.transform(with_features(scoring, FEATURES))
-    return scored.withColumn("probability", vector_to_array("probability")[1])
+    # The fitted model refers to its session, which cannot always be shipped to the executors.
+    terms = (F.expr(feature) * float(w) for feature, w in zip(FEATURES, model.coefficients))
+    log_odds = sum(terms, F.lit(model.intercept))
+    return scoring.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
