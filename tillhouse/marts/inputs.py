@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from enum import Enum
 from functools import partial
 
@@ -60,8 +60,8 @@ class MartInputs:
     def extracted_from(cls, source: Storage) -> MartInputs:
         """Copy the needed columns out of `source` once, which spares a database repeated scans."""
         inputs = cls(source)
-        copies = {table: partial(inputs._extract, table) for table in REPORT_COLUMNS}
-        inputs._extracts = run_concurrently(source.spark, copies)
+        copies = [partial(inputs._extract, table) for table in REPORT_COLUMNS]
+        inputs._extracts = dict(zip(REPORT_COLUMNS, run_concurrently(source.spark, copies)))
         return inputs
 
     @property
@@ -90,10 +90,10 @@ class MartInputs:
             return self._stored_totals[grain]
         return total_sales(self.sales, *map(F.expr, grain.value))
 
-    def store_totals(self, grains: Iterable[Grain]) -> None:
+    def store_totals(self, grains: Collection[Grain]) -> None:
         """Compute these totals now, so that the marts sharing them do not each scan the fact."""
-        stores = {grain: partial(materialize, self.totals(grain), "totals") for grain in grains}
-        self._stored_totals |= run_concurrently(self._source.spark, stores)
+        writes = [partial(materialize, self.totals(grain), "totals") for grain in grains]
+        self._stored_totals.update(zip(grains, run_concurrently(self._source.spark, writes)))
 
     def _table(self, table: Table) -> DataFrame:
         if table in self._extracts:

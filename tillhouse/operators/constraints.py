@@ -2,24 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.cleaning import all_present
 from tillhouse.functions.measures import named
-from tillhouse.operators.frames import union_all, with_every_label
+from tillhouse.operators.frames import union_all
 from tillhouse.schema.table import Table
 
+NOT_NULL, PRIMARY_KEY, FOREIGN_KEY = "not_null", "primary_key", "foreign_key"
+
 
 class ConstraintError(ValueError):
     """Rows that were about to be stored break their tables' constraints."""
 
 
-def enforce_constraints(contents: Mapping[Table, DataFrame]) -> None:
-    """Raise `ConstraintError`, naming every broken rule, unless all constraints hold."""
-    broken = _violations(contents).where("violations > 0").collect()
-    if broken:
-        raise ConstraintError("; ".join(f"{rule}: {rows} rows" for rule, rows in sorted(broken)))
+class Rule(NamedTuple):
+    """One constraint on one column."""
+
+    table: Table
+    column: str
+    kind: str
+
+    @property
+    def key_owner(self) -> Table:
+        """The table whose primary key the column's values belong to."""
+        return self.table.foreign_keys[self.column] if self.kind == FOREIGN_KEY else self.table
+
+
+def declared_rules(tables: Iterable[Table]) -> list[Rule]:
+    """Return all constraints of the tables."""
+    rules = []
+    for table in tables:
+        rules += [Rule(table, column, NOT_NULL) for column in table.required]
+        rules += [Rule(table, table.primary_key, PRIMARY_KEY)] if table.primary_key else []
+        rules += [Rule(table, column, FOREIGN_KEY) for column in table.foreign_keys]
+    return rules
 
 
 def constraint_report(contents: Mapping[Table, DataFrame]) -> DataFrame:
@@ -27,93 +47,86 @@ def constraint_report(contents: Mapping[Table, DataFrame]) -> DataFrame:
 
     Of the rows that share a primary key, all but one count as violations.
     """
-    rules = [_rule(table, column, "not_null") for table in contents for column in table.required]
-    rules += [_rule(table, table.primary_key, "primary_key") for table in _keyed(contents)]
-    rules += [_rule(child, column, "foreign_key") for child, column, _ in _foreign_keys(contents)]
-    return with_every_label(_violations(contents), "rule", rules).selectExpr(
-        "split_part(rule, ' ', 1) AS table_name",
-        "split_part(rule, ' ', 2) AS column_name",
-        "split_part(rule, ' ', 3) AS rule",
-        "violations",
+    numbers = {rule: number for number, rule in enumerate(declared_rules(contents))}
+    spark = next(iter(contents.values())).sparkSession
+    findings = [
+        spark.range(0, len(numbers), numPartitions=1).selectExpr("int(id) AS number", "0L AS rows"),
+        *(_missing_values(rows, table, numbers) for table, rows in contents.items()),
+        _broken_keys(contents, numbers),
+    ]
+    labels = ", ".join(f"('{table.name}', '{column}', '{kind}')" for table, column, kind in numbers)
+    return (
+        union_all(findings)
+        .groupBy("number")
+        .agg(*named(violations="sum(rows)"))
+        .selectExpr(f"array({labels})[number] AS label", "violations")
+        .select("label.*", "violations")
+        .toDF("table_name", "column_name", "rule", "violations")
     )
 
 
+def enforce_constraints(contents: Mapping[Table, DataFrame]) -> None:
+    """Raise `ConstraintError`, naming every broken rule, unless all constraints hold."""
+    broken = sorted(constraint_report(contents).where("violations > 0").collect())
+    if broken:
+        findings = (f"{table}.{column} {rule}: {rows} rows" for table, column, rule, rows in broken)
+        raise ConstraintError("; ".join(findings))
+
+
 def orphans(contents: Mapping[Table, DataFrame]) -> DataFrame:
     """Return each foreign key value that its parent lacks, with the number of rows holding it."""
-    return union_all(
+    references = (rule for rule in declared_rules(contents) if rule.kind == FOREIGN_KEY)
+    return union_all(_orphans_of(rule, contents) for rule in references)
+
+
+def _orphans_of(rule: Rule, contents: Mapping[Table, DataFrame]) -> DataFrame:
+    child, parent = rule.table, rule.key_owner
+    known = contents[parent].selectExpr(f"{parent.primary_key} AS missing_id")
+    return (
         contents[child]
-        .where(f"{column} IS NOT NULL")
-        .groupBy(*named(missing_id=column))
-        .count()
-        .join(
-            contents[parent].selectExpr(f"{parent.primary_key} AS missing_id"),
-            "missing_id",
-            "left_anti",
-        )
+        .where(f"{rule.column} IS NOT NULL")
+        .groupBy(*named(missing_id=rule.column))
+        .agg(*named(child_rows="count(*)"))
+        .join(known, "missing_id", "left_anti")
         .selectExpr(
             f"'{child.folder_prefix}{child.name}' AS child_table",
-            f"'{column}' AS child_column",
-            "missing_id",
-            "count AS child_rows",
+            f"'{rule.column}' AS child_column",
+            "*",
         )
-        for child, column, parent in _foreign_keys(contents)
     )
 
 
-def _rule(table: Table, column: str, kind: str) -> str:
-    return f"{table.name} {column} {kind}"
-
-
-def _keyed(contents: Mapping[Table, DataFrame]) -> list[Table]:
-    return [table for table in contents if table.primary_key]
-
-
-def _foreign_keys(contents: Mapping[Table, DataFrame]) -> list[tuple[Table, str, Table]]:
-    return [
-        (child, column, parent)
-        for child in contents
-        for column, parent in child.foreign_keys.items()
-    ]
-
-
-def _violations(contents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Return `rule` and `violations`. A rule that holds may have no row."""
-    found = [_null_violations(table, rows) for table, rows in contents.items() if table.required]
-    if _keyed(contents):
-        found.append(_key_violations(contents))
-    return union_all(found).groupBy("rule").agg(*named(violations="sum(violations)"))
-
-
-def _null_violations(table: Table, rows: DataFrame) -> DataFrame:
-    nulls = ", ".join(
-        f"'{_rule(table, column, 'not_null')}', count_if({column} IS NULL)"
+def _missing_values(rows: DataFrame, table: Table, numbers: Mapping[Rule, int]) -> DataFrame:
+    """Return the rule's `number` once for every required cell that is null."""
+    verdicts = ", ".join(
+        f"{numbers[Rule(table, column, NOT_NULL)]}, bigint({column} IS NULL)"
         for column in table.required
     )
-    return rows.selectExpr(f"explode(map({nulls})) AS (rule, violations)")
+    if_incomplete = f"if({all_present(table.required)}, NULL, map({verdicts}))"
+    return rows.selectExpr(f"explode({if_incomplete}) AS (number, rows)")
+
 
+def _broken_keys(contents: Mapping[Table, DataFrame], numbers: Mapping[Rule, int]) -> DataFrame:
+    """Return the rule's `number` and the `rows` at fault for each bad key value.
 
-def _key_violations(contents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Check all keys with one shuffle, by counting each key value's uses in every role."""
-    keyed = _keyed(contents)
-    roles = [(table, table.primary_key, table) for table in keyed] + _foreign_keys(contents)
+    All keys are checked with one shuffle, which counts how often each value is used by each key
+    column. A value is bad unless exactly one row holds it as its primary key.
+    """
+    keys = {number: rule for rule, number in numbers.items() if rule.kind != NOT_NULL}
+    owners = {rule.table: number for number, rule in keys.items() if rule.kind == PRIMARY_KEY}
     uses = union_all(
-        contents[table]
-        .where(f"{column} IS NOT NULL")
-        .selectExpr(f"{keyed.index(owner)} AS owner", f"{column} AS value", f"{role} AS role")
-        for role, (table, column, owner) in enumerate(roles)
-    )
-    counts = uses.groupBy("owner", "value").agg(
-        *named(
-            holders="count_if(role = owner)",
-            **{f"uses_{role}": f"count_if(role = {role})" for role in range(len(keyed), len(roles))},
+        contents[rule.table].selectExpr(
+            f"{owners[rule.key_owner]} AS owner", f"{rule.column} AS value", f"{number} AS used_by"
         )
+        for number, rule in keys.items()
     )
-    verdicts = ", ".join(
-        f"'{_rule(table, column, 'primary_key')}', if(owner = {role}, greatest(holders - 1, 0), 0)"
-        if role < len(keyed)
-        else f"'{_rule(table, column, 'foreign_key')}', if(holders = 0, uses_{role}, 0)"
-        for role, (table, column, _) in enumerate(roles)
-    )
-    return counts.where("holders <> 1").selectExpr(
-        f"explode(map({verdicts})) AS (rule, violations)"
+    counts = {f"uses_{number}": f"count_if(used_by = {number})" for number in keys}
+    at_fault = {PRIMARY_KEY: "greatest(uses_{} - 1, 0)", FOREIGN_KEY: "if(holders = 0, uses_{}, 0)"}
+    verdicts = (f"{number}, {at_fault[rule.kind].format(number)}" for number, rule in keys.items())
+    return (
+        uses.where("value IS NOT NULL")
+        .groupBy("owner", "value")
+        .agg(*named(holders="count_if(used_by = owner)", **counts))
+        .where("holders <> 1")
+        .selectExpr(f"explode(map({', '.join(verdicts)})) AS (number, rows)")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import top_k
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_counting
 
 ROWS_PER_SALT_SETTING = "spark.tillhouse.lookup.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 50_000
@@ -28,7 +28,7 @@ def lookup(
     A dimension within the session's broadcast threshold is left for Spark to broadcast. A larger
     one is shuffled, and then the rows of each hot key are salted over many tasks, which all get a
     copy of that key's dimension row. Hot keys are found in a sample, which affects only where rows
-    are joined, never whether they are.
+    are joined, never whether they are. Shuffled joins go first, while the rows are still narrow.
 
     Args:
         rows: The many side.
@@ -36,15 +36,17 @@ def lookup(
         how: `inner`, `left`, `left_semi` or `left_anti`.
         like: What to sample instead of `rows`, if that is cheaper and has the same hot keys.
     """
-    small = [dimension for dimension in dimensions if fits_broadcast(dimension)]
-    large = [dimension for dimension in dimensions if dimension not in small]
-    joined = rows
-    for dimension in large:
+    joined, small = rows, []
+    for dimension in dimensions:
         keys = _shared_columns(rows, dimension)
-        hot_keys = find_hot_keys(rows if like is None else like, keys)
-        joined = salted_join(joined, dimension, keys, how, hot_keys)
-    for dimension in small:
-        joined = joined.join(dimension, _shared_columns(rows, dimension), how)
+        if fits_broadcast(dimension):
+            small.append((dimension, keys))
+        elif (hot_keys := _hot_keys(rows if like is None else like, keys)) is not None:
+            joined = _salted_join(joined, dimension, keys, how, hot_keys)
+        else:
+            joined = joined.join(dimension, keys, how)
+    for dimension, keys in small:
+        joined = joined.join(dimension, keys, how)
     return joined
 
 
@@ -55,37 +57,40 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
-def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """Return the hot keys with the number of `_salts` each needs, or None if there are none."""
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """Return the `_key_hash` of each hot key with the `_salts` it needs, or None if none is hot."""
     setting = rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT))
     rows_per_salt = int(setting)
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
     salts = f"least(floor(count(*) / {fraction * rows_per_salt}D), {MAX_SALTS}) AS _salts"
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.expr(salts))
-    hottest = top_k(sampled.where("_salts > 1"), MAX_HOT_KEYS, F.desc("_salts"))
-    hottest = materialize(hottest, "hot-keys")
-    return None if hottest.isEmpty() else hottest
+    sampled = rows.select(*keys).sample(fraction, seed=0)
+    needs = sampled.groupBy(F.expr(_key_hash(keys))).agg(F.expr(salts)).where("_salts > 1")
+    hottest, found = materialize_counting(top_k(needs, MAX_HOT_KEYS, F.desc("_salts")), "hot-keys")
+    return hottest if found else None
 
 
-def salted_join(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot_keys: DataFrame | None
+def _salted_join(
+    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot_keys: DataFrame
 ) -> DataFrame:
-    """Join on the keys and a salt. Rows with a null key match nothing and are scattered freely.
+    """Join on the keys and a salt.
 
-    The salt hashes the row and the task it comes from: a retried task repeats it exactly, and
-    identical rows still part.
+    The salt hashes the row and the task it comes from: a retried task repeats it exactly, which a
+    random salt would not, and identical rows still part.
     """
-    if hot_keys is None:
-        return rows.join(dimension, keys, how)
-    hot_keys = F.broadcast(hot_keys)
-    row_hash = f"xxhash64({', '.join(rows.columns)}, spark_partition_id())"
-    has_null_key = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"if({has_null_key}, {row_hash}, coalesce(pmod({row_hash}, _salts), 0))"
-    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
-
-    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.expr(salt))
-    copies = dimension.join(hot_keys, keys, "left").withColumn("_salt", F.expr(every_salt))
-    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        hashed = frame.selectExpr("*", _key_hash(keys))
+        with_salts = hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
+        return with_salts.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
+
+    spread = salted(rows, "pmod(xxhash64(spark_partition_id(), *), _salts)")
+    copies = salted(dimension, "explode(sequence(0L, _salts - 1))")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(keys: list[str]) -> str:
+    """A fixed-width stand-in for a key, null or not. A collision only salts a key needlessly."""
+    return f"xxhash64({', '.join(keys)}) AS _key_hash"
 
 
 def _shared_columns(rows: DataFrame, dimension: DataFrame) -> list[str]:

@@ -12,7 +12,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import null_safe_join
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -46,7 +45,8 @@ def with_running_sums(
 ) -> DataFrame:
     """Add, for each name in `sums`, the total of its expression up to and including the row.
 
-    The totals restart in each `partition_by` group, and a group may be of any size.
+    The totals restart in each `partition_by` group. A group may be of any size; its key must not
+    be null.
     """
     slotted = _sorted_into_slots(rows, [*partition_by, *order_by])
     block = f"shiftright(_slot, {_BLOCK_BITS})"
@@ -54,7 +54,7 @@ def with_running_sums(
 
 
 def with_ranks(rows: DataFrame, value: str, partition_by: Sequence[str], name: str) -> DataFrame:
-    """Rank rows from the largest `value` down in each group, as `rank()` does. Keys are non-null."""
+    """Rank rows from the largest non-null `value` down in each group, as `rank()` does."""
     rows = materialize(rows, "ranked")
     ties = rows.groupBy(*partition_by, value).agg(F.expr("count(*) AS _tied"))
     ties = with_running_sums(ties, [F.desc(value)], {"_up_to": "_tied"}, partition_by)
@@ -92,7 +92,7 @@ def with_blockwise_running_sums(
         ),
     )
     return (
-        null_safe_join(within_block, before_block, block_key, nullable=partition_by)
+        within_block.join(before_block, block_key, "left")
         .withColumns({name: F.expr(f"_before_{name} + {name}") for name in sums})
         .drop("_block", *(f"_before_{name}" for name in sums))
     )

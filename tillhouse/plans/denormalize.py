@@ -55,14 +55,14 @@ def widen_sales(warehouse: Storage) -> DataFrame:
     pets = warehouse.read(CUSTOMER_PET).selectExpr("id AS customer_pet_id", "type AS pet_type")
     arms = run_concurrently(
         warehouse.spark,
-        {
-            "customers": lambda: materialize(lookup(customers, pets, how="left"), "customers"),
-            "products": lambda: materialize(lookup(inputs.products, inputs.suppliers), "products"),
-        },
+        [
+            lambda: materialize(lookup(customers, pets, how="left"), "customers"),
+            lambda: materialize(lookup(inputs.products, inputs.suppliers), "products"),
+        ],
     )
     sellers = warehouse.read(SELLER).selectExpr("id AS seller_id", f"{FULL_NAME} AS seller_name")
     sales = warehouse.read(SALES_FACT).withColumnRenamed("id", "sale_id")
-    return WIDE_SALES.conform(lookup(sales, sellers, *arms.values(), inputs.stores))
+    return WIDE_SALES.conform(lookup(sales, sellers, *arms, inputs.stores))
 
 
 def sales_denormalized(

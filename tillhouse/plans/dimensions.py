@@ -36,6 +36,13 @@ def numbered_members(staging: DataFrame, kind: MemberKind) -> DataFrame:
     return with_row_numbers(distinct_members(staging, kind), kind.natural_key)
 
 
+def numbered_with_parent(staging: DataFrame, kind: MemberKind) -> dict[MemberKind, DataFrame]:
+    """Number the members of a kind and, side by side with them, those of its parent kind."""
+    kinds = [kind, kind.parent] if kind.parent else [kind]
+    numberings = [partial(numbered_members, staging, each) for each in kinds]
+    return dict(zip(kinds, run_concurrently(staging.sparkSession, numberings)))
+
+
 def as_dimension_rows(members: DataFrame, kind: MemberKind) -> DataFrame:
     """Rename members that have their id, and their parent's, to the dimension's columns."""
     staged = kind.attributes
@@ -58,9 +65,7 @@ def link_dimension(kind: MemberKind, numbered: Mapping[MemberKind, DataFrame]) -
 
 def build_dimension(staging: DataFrame, kind: MemberKind) -> DataFrame:
     """Build one dimension from raw staging rows."""
-    kinds = [kind, kind.parent] if kind.parent else [kind]
-    numberings = {each: partial(numbered_members, staging, each) for each in kinds}
-    return link_dimension(kind, run_concurrently(staging.sparkSession, numberings))
+    return link_dimension(kind, numbered_with_parent(staging, kind))
 
 
 def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:

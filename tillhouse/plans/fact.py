@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,43 +11,59 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.plans.dimensions import numbered_members
 from tillhouse.plans.fingerprints import fingerprint, fingerprint_columns, key_map
-from tillhouse.plans.staging import complete_rows, read_staging
+from tillhouse.plans.staging import IS_COMPLETE, complete_rows, read_staging, typed_rows
 from tillhouse.schema.members import SALE_KINDS, MemberKind
+from tillhouse.schema.staging import STAGING_COLUMNS
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.session import run_concurrently
 from tillhouse.sources.scratch import materialize
 
 SALE_ORDER = ("sale_date", *SALES_FACT.foreign_keys, "sale_quantity", "total_price")
 
+# All that the fact needs of a typed staging row.
+_FINGERPRINTED_SALE = (
+    *(half for kind in SALE_KINDS for half in fingerprint(kind)),
+    "sale_date",
+    "sale_quantity",
+    "sale_total_price AS total_price",
+)
+
 
 def fingerprinted_sales(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Reduce each complete staging row to its measures and its four members' fingerprints."""
-    rows = complete_rows(staging, keep=keep)
-    sales = rows.selectExpr(
-        *rows.columns[: len(keep)],
-        *(half for kind in SALE_KINDS for half in fingerprint(kind)),
-        "sale_date",
-        "sale_quantity",
-        "sale_total_price AS total_price",
-    )
+    """Reduce each complete staging row to the raw columns in `keep`, fingerprints and measures."""
+    sales = complete_rows(staging, keep=keep).selectExpr(*keep, *_FINGERPRINTED_SALE)
     return materialize(sales, "sales")
 
 
-def with_member_ids(sales: DataFrame, key_maps: Iterable[DataFrame]) -> DataFrame:
-    """Replace the fingerprints of `sales` by ids, or by null where a key map has none."""
-    halves = [half for kind in SALE_KINDS for half in fingerprint_columns(kind)]
-    return lookup(sales, *key_maps, how="left").drop(*halves)
+def sales_and_rejected(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return `fingerprinted_sales` and, unchanged, the incomplete rows, from one pass."""
+    rows = typed_rows(staging, keep=[f"array({', '.join(STAGING_COLUMNS)}) AS cells"])
+    rows = rows.selectExpr(*_FINGERPRINTED_SALE, f"if({IS_COMPLETE}, NULL, cells) AS rejected")
+    rows = materialize(rows, "sales")
+    raw = (f"rejected[{index}] AS {column}" for index, column in enumerate(STAGING_COLUMNS))
+    return (
+        rows.where("rejected IS NULL").drop("rejected"),
+        rows.where("rejected IS NOT NULL").selectExpr(*raw),
+    )
+
+
+def with_member_ids(sales: DataFrame, key_maps: Sequence[DataFrame]) -> DataFrame:
+    """Replace fingerprints by ids, or by null where the map for that one of `SALE_KINDS` has none."""
+    resolved = sales
+    for kind, ids in zip(SALE_KINDS, key_maps, strict=True):
+        resolved = lookup(resolved, ids, how="left", like=sales).drop(*fingerprint_columns(kind))
+    return resolved
 
 
 def resolve_sales(
     staging: DataFrame, key_map_of: Callable[[MemberKind], DataFrame], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Give each complete staging row its four ids, preparing the sales and key maps together."""
-    preparations = {kind: partial(key_map_of, kind) for kind in SALE_KINDS}
-    prepared = run_concurrently(
-        staging.sparkSession, {"sales": partial(fingerprinted_sales, staging, keep), **preparations}
+    mappings = [partial(key_map_of, kind) for kind in SALE_KINDS]
+    sales, *key_maps = run_concurrently(
+        staging.sparkSession, [partial(fingerprinted_sales, staging, keep), *mappings]
     )
-    return with_member_ids(prepared.pop("sales"), prepared.values())
+    return with_member_ids(sales, key_maps)
 
 
 def fresh_key_map(staging: DataFrame, kind: MemberKind) -> DataFrame:
@@ -57,7 +73,7 @@ def fresh_key_map(staging: DataFrame, kind: MemberKind) -> DataFrame:
 
 def number_sales(sales: DataFrame, first_id: int = 1) -> DataFrame:
     """Turn resolved sales into fact rows. Ids follow the date, so stored files cover few days."""
-    return with_row_numbers(sales, SALE_ORDER, first=first_id).selectExpr(*SALES_FACT.columns)
+    return SALES_FACT.conform(with_row_numbers(sales, SALE_ORDER, first=first_id))
 
 
 def build_fact(staging: DataFrame) -> DataFrame:

@@ -8,12 +8,10 @@ sale's member is among the staged members, and those are checked to have distinc
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.schema.members import MemberKind
-
-
-class FingerprintCollision(RuntimeError):
-    """Two different members share a fingerprint, so it cannot stand in for their keys."""
+from tillhouse.sources.scratch import materialize
 
 
 def fingerprint_columns(kind: MemberKind) -> list[str]:
@@ -29,14 +27,15 @@ def fingerprint(kind: MemberKind) -> list[str]:
     ]
 
 
-def require_distinct_fingerprints(members: DataFrame, kind: MemberKind) -> None:
-    """Raise `FingerprintCollision` unless the distinct `members` have distinct fingerprints."""
-    fingerprints = members.selectExpr(*fingerprint(kind))
-    if not fingerprints.groupBy(*fingerprints.columns).count().where("count > 1").isEmpty():
-        raise FingerprintCollision(f"two members of kind {kind.name} share a fingerprint")
-
-
 def key_map(members: DataFrame, kind: MemberKind, *carried: str) -> DataFrame:
-    """Map the fingerprint of each of the distinct `members` to its `id` and `carried` columns."""
-    require_distinct_fingerprints(members, kind)
-    return members.selectExpr(*fingerprint(kind), f"id AS {kind.id_column}", *carried)
+    """Map the fingerprint of each of the distinct `members` to its `id` and `carried` columns.
+
+    Fails if two members share a fingerprint. The map is stored, so that its real size decides
+    whether it is broadcast.
+    """
+    collision = f"raise_error('two {kind.name} members share a fingerprint')"
+    mapped = members.groupBy(*map(F.expr, fingerprint(kind))).agg(
+        F.expr(f"if(count(*) = 1, min(id), {collision}) AS {kind.id_column}"),
+        *(F.expr(f"min({column}) AS {column}") for column in carried),
+    )
+    return materialize(mapped, f"{kind.name}-keys")

@@ -17,7 +17,7 @@ from tillhouse.functions.measures import named
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema.staging import STAGING
 from tillhouse.schema.table import Table
-from tillhouse.sources import csv_extracts
+from tillhouse.sources.csv_extracts import Extracts, read_splits, staging_rows
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
@@ -50,30 +50,28 @@ def load_staging(folder: str, target: Storage, on_damage: OnDamage = OnDamage.ST
     With `STOP`, only files whose names sort before the first damaged one are loaded. With
     `SET_ASIDE`, all undamaged files are.
     """
-    splits = csv_extracts.read_splits(target.spark.read, folder)
-    lines = materialize(csv_extracts.locate_split_lines(splits), "located-lines")
-    damaged = materialize(_damaged_files(csv_extracts.data_records(lines)), "damaged-files")
+    extracts = Extracts.from_splits(read_splits(target.spark.read, folder))
+    damaged = materialize(_damaged_files(extracts.verdicts), "damaged-files")
     first_damage = damaged.orderBy("file_name").first()
 
+    records = extracts.well_formed_records()
     if first_damage:
         where = f"{first_damage.file_name}, line {first_damage.line_no} ({first_damage.problem})"
         if on_damage is OnDamage.STOP:
             log.warning("the load stops at %s", where)
-            lines = lines.where(F.col("file_name") < first_damage.file_name)
+            records = records.where(F.col("file_name") < first_damage.file_name)
         else:
             log.warning("damaged files are set aside, beginning with %s", where)
-            lines = lookup(lines, damaged.select("file_name"), how="left_anti")
+            records = lookup(records, damaged.select("file_name"), how="left_anti")
 
-    rows = csv_extracts.staging_rows(csv_extracts.data_records(lines))
-    target.replace_all({STAGING: rows, DAMAGED_FILES: damaged})
+    target.replace_all({STAGING: staging_rows(records), DAMAGED_FILES: damaged})
     loaded_rows = target.row_counts([STAGING]).first().row_count
     log.info("loaded %d staging rows", loaded_rows)
     return IngestReport(loaded_rows, first_damage)
 
 
-def _damaged_files(records: DataFrame) -> DataFrame:
-    return (
-        records.where("problem IS NOT NULL")
-        .groupBy("file_name")
-        .agg(*named(line_no="min(line_no)", problem="min_by(problem, line_no)", records="count(*)"))
+def _damaged_files(verdicts: DataFrame) -> DataFrame:
+    first_and_count = named(
+        line_no="min(first_line)", problem="min_by(problem, first_line)", records="count(*)"
     )
+    return verdicts.where("problem IS NOT NULL").groupBy("file_name").agg(*first_and_count)

@@ -81,8 +81,8 @@ def look_up_keys(staging: DataFrame, read: ReadTable) -> DataFrame:
     def stored_key_map(kind: MemberKind) -> DataFrame:
         return key_map(matched_members(staging, read, kind), kind)
 
-    sales = resolve_sales(staging, stored_key_map, keep=["id AS source_id"])
-    return sales.selectExpr("source_id", *(name for name in SALES_FACT.columns if name != "id"))
+    sales = resolve_sales(staging, stored_key_map, keep=["id"])
+    return sales.selectExpr(*SALES_FACT.columns).withColumnRenamed("id", "source_id")
 
 
 def remap_product_ids(staging: DataFrame, read: ReadTable) -> DataFrame:
@@ -120,10 +120,8 @@ def dim_customer_merge(
     The copies are made on the first run. Returns all customers, marking those this run added.
     """
     source, target = Lake(spark, data_dir), Lake.at(spark, target_dir)
-    copies = {
-        table: partial(target.create_once, table, source.read(table))
-        for table in (CUSTOMER_PET, CUSTOMER)
-    }
+    tables = (CUSTOMER_PET, CUSTOMER)
+    copies = [partial(target.create_once, table, source.read(table)) for table in tables]
     run_concurrently(spark, copies)
     first_new_id = next_id(target.read(CUSTOMER))
     merge_members(source.read(STAGING), target.read, target.append, CUSTOMERS)

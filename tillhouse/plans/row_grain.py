@@ -1,46 +1,54 @@
 """The snowflake at row grain, for teams that must match figures from a load that kept every pet.
 
 Such a load stores a pet once per staging row. A pet seen n times then has n ids, each of its owners
-has n customer rows, and each of their sales is loaded n times. Equal pets have consecutive ids, and
-so have the copies of a customer, so the copies are counted out here rather than joined n by n.
+has n customer rows, and each of their sales is loaded n times.
+
+Nothing is joined n by n here, and the multiplied rows are never sorted. The copies of a pet or a
+customer have consecutive ids, so they are carried as one *span*: a first `id` and a number of
+`copies`. Only the last step writes the copies out, computing the id of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import named
 from tillhouse.operators.frames import repeat_rows
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.ordering import with_row_numbers, with_running_sums
+from tillhouse.operators.ordering import with_running_sums
 from tillhouse.plans.dimensions import as_dimension_rows, distinct_members
-from tillhouse.plans.fact import fresh_key_map, number_sales, resolve_sales
+from tillhouse.plans.fact import SALE_ORDER, fresh_key_map, resolve_sales
 from tillhouse.plans.fingerprints import key_map
 from tillhouse.plans.staging import complete_rows, read_staging
 from tillhouse.schema.members import CUSTOMERS, PETS, MemberKind
+from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.scratch import materialize
 
 
-def numbered_pet_rows(staging: DataFrame) -> DataFrame:
-    """Number the pet of every staging row that has a complete one."""
-    return with_row_numbers(complete_rows(staging, PETS.natural_key), PETS.natural_key)
+def pet_spans(staging: DataFrame) -> DataFrame:
+    """Return each distinct pet's span, with one copy per staging row that names it."""
+    key = PETS.natural_key
+    return _as_spans(complete_rows(staging, key).groupBy(*key).agg(*named(copies="count(*)")), key)
 
 
-def customer_spans(staging: DataFrame, pet_rows: DataFrame) -> DataFrame:
-    """Return each distinct customer with their `copies` and the ids of the first copy and its pet."""
-    pets = pet_rows.groupBy(*PETS.natural_key).agg(
-        F.expr("count(*) AS copies"), F.expr(f"min(id) AS {PETS.id_column}")
+def customer_spans(staging: DataFrame, pets: DataFrame) -> DataFrame:
+    """Return each distinct customer's span, with one copy per copy of their pet."""
+    customers = lookup(
+        distinct_members(staging, CUSTOMERS),
+        pets.withColumnRenamed("id", PETS.id_column),
+        like=complete_rows(staging, PETS.natural_key),
     )
-    customers = materialize(distinct_members(staging, CUSTOMERS), "customers")
-    spans = with_running_sums(lookup(customers, pets), CUSTOMERS.natural_key, {"last_id": "copies"})
-    return spans.selectExpr("last_id - copies + 1 AS id", "* EXCEPT (last_id)")
+    return _as_spans(customers, CUSTOMERS.natural_key)
 
 
-def customer_rows(spans: DataFrame) -> DataFrame:
-    """Write out the customer dimension that `customer_spans` describes."""
-    return as_dimension_rows(_count_out(spans, "id", PETS.id_column), CUSTOMERS)
+def dimension_rows(spans: DataFrame, kind: MemberKind) -> DataFrame:
+    """Write out spans of pets or customers. A customer's nth copy refers to the pet's nth."""
+    counted = {key: F.col(key) + F.col("copy") for key in ("id", *kind.table.foreign_keys)}
+    return as_dimension_rows(repeat_rows(spans, "copies", "copy").withColumns(counted), kind)
 
 
 def customer_key_map(spans: DataFrame) -> DataFrame:
@@ -49,24 +57,39 @@ def customer_key_map(spans: DataFrame) -> DataFrame:
 
 
 def multiply_sales(sales: DataFrame) -> DataFrame:
-    """Repeat each sale resolved by `customer_key_map` for every copy of its customer."""
-    return _count_out(sales, CUSTOMERS.id_column)
+    """Turn sales resolved by `customer_key_map` into a fact row per copy of their customer.
+
+    Fact ids follow the date, then the customer. A customer's sales of one day thus form a run that
+    is repeated back to back, once for each copy.
+    """
+    sales = with_running_sums(sales, SALE_ORDER, {"place": "1", "rows_so_far": "copies"})
+    sales = materialize(sales, "placed-sales")
+    runs = sales.groupBy("sale_date", "customer_id").agg(
+        *named(run_length="count(*)", id_offset="min(rows_so_far - copies) + 1 - min(place)")
+    )
+    fact = repeat_rows(lookup(sales, runs), "copies", "copy").withColumns(
+        {
+            "id": F.expr("id_offset + place + copy * run_length"),
+            "customer_id": F.expr("customer_id + copy"),
+        }
+    )
+    return SALES_FACT.conform(fact)
 
 
 def build_row_grain_fact(staging: DataFrame) -> DataFrame:
     """Build the fact at row grain from raw staging rows."""
-    return number_sales(multiply_sales(resolve_sales(staging, partial(_key_map_of, staging))))
+    return multiply_sales(resolve_sales(staging, partial(_key_map_of, staging)))
 
 
 def dim_pet_row_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the pet dimension with one row per staging row."""
-    return as_dimension_rows(numbered_pet_rows(read_staging(spark, data_dir)), PETS)
+    return dimension_rows(pet_spans(read_staging(spark, data_dir)), PETS)
 
 
 def dim_customer_row_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer dimension with one row per customer and stored copy of their pet."""
     staging = read_staging(spark, data_dir)
-    return customer_rows(customer_spans(staging, numbered_pet_rows(staging)))
+    return dimension_rows(customer_spans(staging, pet_spans(staging)), CUSTOMERS)
 
 
 def fact_row_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,14 +97,12 @@ def fact_row_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_row_grain_fact(read_staging(spark, data_dir))
 
 
+def _as_spans(members: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    spans = with_running_sums(members, order_by, {"last_id": "copies"})
+    return materialize(spans.selectExpr("last_id - copies + 1 AS id", *members.columns), "spans")
+
+
 def _key_map_of(staging: DataFrame, kind: MemberKind) -> DataFrame:
     if kind is CUSTOMERS:
-        return customer_key_map(customer_spans(staging, numbered_pet_rows(staging)))
+        return customer_key_map(customer_spans(staging, pet_spans(staging)))
     return fresh_key_map(staging, kind)
-
-
-def _count_out(rows: DataFrame, *id_columns: str) -> DataFrame:
-    """Repeat each row `copies` times, counting the given ids up from their first values."""
-    repeated = repeat_rows(rows, "copies", "copy")
-    counted = repeated.withColumns({column: F.expr(f"{column} + copy") for column in id_columns})
-    return counted.drop("copies", "copy")

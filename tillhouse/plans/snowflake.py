@@ -7,51 +7,57 @@ ids depend only on the data. A stopped run is therefore repaired by running it a
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.constraints import enforce_constraints
 from tillhouse.plans import row_grain
-from tillhouse.plans.dimensions import as_dimension_rows, link_dimension, numbered_members
-from tillhouse.plans.fact import fingerprinted_sales, number_sales, with_member_ids
+from tillhouse.plans.dimensions import link_dimension, numbered_with_parent
+from tillhouse.plans.fact import number_sales, sales_and_rejected, with_member_ids
 from tillhouse.plans.fingerprints import key_map
-from tillhouse.plans.staging import incomplete_rows
-from tillhouse.schema.members import ALL_KINDS, CUSTOMERS, PETS, SALE_KINDS, MemberKind
+from tillhouse.schema.members import CUSTOMERS, PETS, SALE_KINDS, MemberKind
 from tillhouse.schema.staging import REJECTED, STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT, SNOWFLAKE
 from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
 
-def build_snowflake(staging: DataFrame) -> dict[Table, DataFrame]:
-    """Build the six dimensions and the fact from raw staging rows."""
-    dimensions, key_maps, sales = _build_parts(staging, list(ALL_KINDS))
-    return {**dimensions, SALES_FACT: number_sales(with_member_ids(sales, key_maps))}
+class _Arm(NamedTuple):
+    """The one or two dimensions behind a foreign key of the fact, and the map to that key."""
 
+    dimensions: dict[Table, DataFrame]
+    key_map: DataFrame
 
-def build_row_grain_snowflake(staging: DataFrame) -> dict[Table, DataFrame]:
-    """Build the seven tables without deduplicating pets; see `tillhouse.plans.row_grain`."""
-    unaffected = [kind for kind in ALL_KINDS if kind not in (PETS, CUSTOMERS)]
-    dimensions, key_maps, sales = _build_parts(staging, unaffected)
-    pet_rows = row_grain.numbered_pet_rows(staging)
-    spans = row_grain.customer_spans(staging, pet_rows)
-    sales = with_member_ids(sales, [*key_maps, row_grain.customer_key_map(spans)])
+
+def build_snowflake(staging: DataFrame, at_row_grain: bool = False) -> dict[Table, DataFrame]:
+    """Build the six dimensions, the fact and the rejected rows from raw staging rows.
+
+    With `at_row_grain`, pets are not deduplicated; see `tillhouse.plans.row_grain`.
+    """
+    builds = {kind: partial(_build_arm, staging, kind) for kind in SALE_KINDS}
+    if at_row_grain:
+        builds[CUSTOMERS] = partial(_build_row_grain_customers, staging)
+    (sales, rejected), *arms = run_concurrently(
+        staging.sparkSession, [partial(sales_and_rejected, staging), *builds.values()]
+    )
+    sales = with_member_ids(sales, [arm.key_map for arm in arms])
     return {
-        **dimensions,
-        PETS.table: as_dimension_rows(pet_rows, PETS),
-        CUSTOMERS.table: row_grain.customer_rows(spans),
-        SALES_FACT: number_sales(row_grain.multiply_sales(sales)),
+        **{table: rows for arm in arms for table, rows in arm.dimensions.items()},
+        SALES_FACT: row_grain.multiply_sales(sales) if at_row_grain else number_sales(sales),
+        REJECTED: rejected,
     }
 
 
 def refresh_snowflake(staging: DataFrame, target: Storage, at_row_grain: bool = False) -> DataFrame:
     """Replace the seven tables and the rejected rows in `target`, and return their row counts."""
-    tables = build_row_grain_snowflake(staging) if at_row_grain else build_snowflake(staging)
-    enforce_constraints(tables)
-    target.replace_all({**tables, REJECTED: incomplete_rows(staging)})
-    return target.row_counts([*SNOWFLAKE, REJECTED])
+    tables = build_snowflake(staging, at_row_grain)
+    enforce_constraints({table: tables[table] for table in SNOWFLAKE})
+    target.replace_all(tables)
+    return target.row_counts(tables)
 
 
 def snowflake_full_refresh(
@@ -61,15 +67,20 @@ def snowflake_full_refresh(
     return refresh_snowflake(Lake(spark, data_dir).read(STAGING), Lake.at(spark, target_dir))
 
 
-def _build_parts(
-    staging: DataFrame, kinds: list[MemberKind]
-) -> tuple[dict[Table, DataFrame], list[DataFrame], DataFrame]:
-    """Return the dimensions of `kinds`, their key maps, and the sales that await their ids."""
-    spark = staging.sparkSession
-    numberings = {kind: partial(numbered_members, staging, kind) for kind in kinds}
-    built = run_concurrently(spark, {"sales": partial(fingerprinted_sales, staging), **numberings})
-    key_maps = run_concurrently(
-        spark, {kind: partial(key_map, built[kind], kind) for kind in kinds if kind in SALE_KINDS}
-    )
-    dimensions = {kind.table: link_dimension(kind, built) for kind in kinds}
-    return dimensions, list(key_maps.values()), built["sales"]
+def _build_arm(staging: DataFrame, kind: MemberKind) -> _Arm:
+    numbered = numbered_with_parent(staging, kind)
+    dimensions = {each.table: link_dimension(each, numbered) for each in numbered}
+    if kind.parent:
+        # Both the checks and the load read the dimension; the join to its parent runs only once.
+        dimensions[kind.table] = materialize(dimensions[kind.table], kind.name)
+    return _Arm(dimensions, key_map(numbered[kind], kind))
+
+
+def _build_row_grain_customers(staging: DataFrame) -> _Arm:
+    pets = row_grain.pet_spans(staging)
+    customers = row_grain.customer_spans(staging, pets)
+    dimensions = {
+        PETS.table: row_grain.dimension_rows(pets, PETS),
+        CUSTOMERS.table: row_grain.dimension_rows(customers, CUSTOMERS),
+    }
+    return _Arm(dimensions, row_grain.customer_key_map(customers))

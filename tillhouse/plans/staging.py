@@ -16,6 +16,9 @@ from tillhouse.sources.lake import Lake
 
 TYPED_COLUMNS = tuple(TYPED_STAGING.columns)
 
+# Whether a typed row can be loaded as a sale.
+IS_COMPLETE = all_present(TYPED_STAGING.required)
+
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the raw staging table of the lake at `data_dir`."""
@@ -51,11 +54,6 @@ def complete_rows(
     return typed_rows(staging, columns, keep).where(all_present(required))
 
 
-def incomplete_rows(staging: DataFrame) -> DataFrame:
-    """Return, unchanged, the raw rows that cannot be loaded as a sale."""
-    return staging.where(f"NOT {all_present(map(typed_cell, TYPED_STAGING.required))}")
-
-
 def staging_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every staging row cleaned and typed, without the sender's ids."""
     return typed_rows(read_staging(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cleaning import trimmed, trimmed_or_null
 from tillhouse.functions.measures import named
 from tillhouse.operators.frames import with_every_label
-from tillhouse.plans.staging import incomplete_rows, read_staging, typed_cell
+from tillhouse.plans.staging import IS_COMPLETE, read_staging, typed_cell, typed_rows
 from tillhouse.schema.staging import PARSED_COLUMNS, STAGING_COLUMNS, TYPED_STAGING
 
 
@@ -33,28 +33,17 @@ def profile_columns(staging: DataFrame) -> DataFrame:
 
 def not_null_violations(staging: DataFrame) -> DataFrame:
     """Count the missing, the blank and the unusable cells of each required column."""
-    faults = {
-        column: f"""CASE
-            WHEN {column} IS NULL THEN 'missing'
-            WHEN {trimmed(column)} = '' THEN if({column in PARSED_COLUMNS}, 'void', 'blank')
-            WHEN {typed_cell(column)} IS NULL THEN 'unreadable'
-            ELSE ''
-        END"""
+    counts = ", ".join(
+        f"""struct(
+            '{column}' AS column_name,
+            count(*) AS total_rows,
+            count(*) - count({column}) AS missing_rows,
+            count_if({trimmed(column)} = '') AS blank_rows,
+            count(*) - count({typed_cell(column)}) AS violations
+        )"""
         for column in TYPED_STAGING.required
-    }
-    report = (
-        _value_counts(staging, faults)
-        .groupBy("position")
-        .agg(
-            *named(
-                total_rows="sum(count)",
-                missing_rows="sum(count) FILTER (WHERE value = 'missing')",
-                blank_rows="sum(count) FILTER (WHERE value IN ('blank', 'void'))",
-                violations="sum(count) FILTER (WHERE value IN ('missing', 'void', 'unreadable'))",
-            )
-        )
     )
-    return with_every_label(_with_column_names(report, faults), "column_name", faults)
+    return staging.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
 
 
 def unreadable_values(staging: DataFrame) -> DataFrame:
@@ -70,11 +59,11 @@ def unreadable_values(staging: DataFrame) -> DataFrame:
 def rejection_reasons(staging: DataFrame) -> DataFrame:
     """Count the rows that a load would reject, by the set of columns at fault."""
     at_fault = ", ".join(
-        f"if({typed_cell(column)} IS NULL, '{column}', NULL)"
-        for column in sorted(TYPED_STAGING.required)
+        f"if({column} IS NULL, '{column}', NULL)" for column in sorted(TYPED_STAGING.required)
     )
     return (
-        incomplete_rows(staging)
+        typed_rows(staging)
+        .where(f"NOT {IS_COMPLETE}")
         .groupBy(F.expr(f"concat_ws(',', {at_fault}) AS faulty_columns"))
         .agg(F.expr("count(*) AS row_count"))
     )

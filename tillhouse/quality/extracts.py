@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema.staging import EXTRACT_LINES
-from tillhouse.sources.csv_extracts import data_records, locate_numbered_lines
+from tillhouse.sources.csv_extracts import Extracts
 from tillhouse.sources.lake import Lake
 
 
 def malformed_records(lines: DataFrame) -> DataFrame:
     """Return the badly quoted, short and long records in a table of numbered lines."""
-    return data_records(locate_numbered_lines(lines)).where("problem IS NOT NULL")
+    records = Extracts.from_numbered_lines(lines).malformed_records()
+    return records.withColumnRenamed("first_line", "line_no")
 
 
 def dq_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:

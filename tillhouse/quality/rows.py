@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cleaning import all_present, trimmed_or_null
 from tillhouse.functions.measures import MONEY, money_sum, named
 from tillhouse.operators.frames import union_all, with_every_label
-from tillhouse.plans.staging import TYPED_COLUMNS, complete_rows, read_staging, typed_rows
+from tillhouse.plans.staging import (
+    IS_COMPLETE,
+    TYPED_COLUMNS,
+    complete_rows,
+    read_staging,
+    typed_rows,
+)
 from tillhouse.schema.members import ALL_KINDS, CUSTOMERS, PETS, PRODUCTS, SELLERS, MemberKind
-from tillhouse.schema.staging import TYPED_STAGING
-
-_IS_COMPLETE = all_present(TYPED_STAGING.required)
 
 
 def load_outcomes(staging: DataFrame) -> DataFrame:
@@ -20,7 +23,7 @@ def load_outcomes(staging: DataFrame) -> DataFrame:
     lost_member = " ".join(
         f"WHEN NOT {all_present(kind.required)} THEN '{kind.name}'" for kind in ALL_KINDS
     )
-    outcome = f"CASE {lost_member} WHEN NOT {_IS_COMPLETE} THEN 'sale' ELSE 'loaded' END"
+    outcome = f"CASE {lost_member} WHEN NOT {IS_COMPLETE} THEN 'sale' ELSE 'loaded' END"
     report = (
         typed_rows(staging)
         .groupBy(*named(outcome=outcome))
@@ -55,7 +58,7 @@ def pet_fanout(staging: DataFrame) -> DataFrame:
     revenue = money_sum("if(is_complete, sale_total_price, 0)")
     return (
         typed_rows(staging)
-        .selectExpr("*", f"{_IS_COMPLETE} AS is_complete")
+        .selectExpr("*", f"{IS_COMPLETE} AS is_complete")
         .where(all_present(PETS.required))
         .groupBy(*named(**PETS.attributes))
         .agg(*named(pet_rows="count(*)", true_sales="count_if(is_complete)", true_revenue=revenue))

@@ -44,16 +44,12 @@ EXTRACT_LINES = Table(
     "extract_lines", {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 )
 
-MALFORMED_RECORDS = Table(
-    "malformed_records",
-    {
-        "file_name": "string",
-        "line_no": "bigint",
-        "problem": "string",
-        "field_count": "int",
-        "record_text": "string",
-    },
+# The lines of malformed records. Those of one record share `first_line` and the verdict.
+MALFORMED_LINES = Table(
+    "malformed_lines",
+    {**EXTRACT_LINES.columns, "first_line": "bigint", "problem": "string", "field_count": "int"},
     optional=("field_count",),
+    order_key=("file_name", "line_no"),
 )
 
 STAGING = Table("input_csv", dict.fromkeys(STAGING_COLUMNS, "string"), optional=STAGING_COLUMNS)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
@@ -17,18 +17,20 @@ MAX_CONCURRENT_JOBS = 8
 
 def build_session(job_name: str) -> SparkSession:
     """Return a session for a job. Master, sizing and folders are left to `spark-submit`."""
-    return SparkSession.builder.appName(f"tillhouse {job_name}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tillhouse {job_name}")
+    return builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
-def run_concurrently(
-    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
-) -> dict[Key, Result]:
-    """Call each action from its own thread, so that their Spark jobs overlap.
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Call the actions from separate threads, so that their jobs overlap; return their results.
 
-    The threads inherit the caller's job group and tags. All actions end before the first failure
-    is raised, so nothing is still writing when the caller handles it.
+    The threads inherit the caller's job group, tags and scratch scope. All actions end before the
+    first failure is raised, so nothing is still writing when the caller handles it.
     """
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        calls = {key: pool.submit(inheriting(action)) for key, action in actions.items()}
-    return {key: call.result() for key, call in calls.items()}
+        # Each action is wrapped separately, or the threads would share one set of job properties.
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [call.result() for call in calls]

@@ -2,144 +2,201 @@
 
 Spark's multi-line CSV reader gives each file to one task and forgives bad quoting. Here files are
 read as plain lines, which split freely. A line starts inside a quoted field exactly if an odd
-number of quotes precede it in its file, and that is a running sum. Knowing it, every line is
-validated on its own, and only the lines of multi-line records are grouped again.
+number of quotes precede it in its file, and that is a running sum.
+
+Most lines look like a whole, well-formed record. The running sum only has to confirm that they are
+neither a header nor inside quotes, so their text is never shuffled. Just the remaining *fragments*
+are grouped into records.
 """
 
 from __future__ import annotations
 
-from uuid import uuid4
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.measures import named
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_blockwise_running_sums
 from tillhouse.schema.staging import STAGING
 from tillhouse.sources.scratch import materialize
 
 LINES_PER_BLOCK = 250_000
 
-# A field that is quoted from its first character to its last, with inner quotes doubled.
-_QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"(?![^,])'
-
-_CSV_OPTIONS = {
-    "escape": '"',
-    "mode": "FAILFAST",
-    # With a null marker that no field holds, an unquoted empty field is null and `""` is text.
-    "nullValue": uuid4().hex,
-}
-
+# A file too large for one writer may come as a folder `<file name>.parts`, cut at line ends into
+# pieces whose names sort in the order of their lines.
+PARTS_SUFFIX = ".parts"
 
-def _occurrences(character: str, text: str) -> str:
-    return f"(octet_length({text}) - octet_length(replace({text}, '{character}', '')))"
+# A field is free of quotes, or quoted from its first character to its last with inner ones doubled.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_RECORD = rf"\A(?:{_FIELD},){{{len(STAGING.columns) - 1}}}{_FIELD}\z"
 
-
-# A line with an odd number of quotes toggles between the inside and the outside of a quoted field.
-_TOGGLES = _occurrences('"', "line_text") + " % 2 AS toggles"
-_RUNNING_COUNTS = {"ordinal": "1", "toggles_so_far": "toggles"}
+_LINE_KEY = ("file_name", "position")
+_RECORD_KEY = ("file_name", "record")
 
 
 def read_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Read the lines of all files in a folder, each with the start of the split it lies in."""
-    return reader.text(folder, lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split_start",
+    """Read the lines of all files under a folder, each with the split (`block`) it lies in."""
+    parted = rf"regexp_extract(_metadata.file_path, r'/([^/]+)\Q{PARTS_SUFFIX}\E/[^/]+\z')"
+    name = f"if(contains(_metadata.file_path, '{PARTS_SUFFIX}/'), {parted}, _metadata.file_name)"
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        f"url_decode(replace({name}, '+', '%2B')) AS file_name",
+        "concat(_metadata.file_name, ' ', lpad(_metadata.file_block_start, 19, '0')) AS block",
         "value AS line_text",
     )
 
 
-def locate_split_lines(splits: DataFrame) -> DataFrame:
-    """Number the lines from `read_splits` within their files, and track their quoting.
+@dataclass(frozen=True)
+class Extracts:
+    """The judged records of a set of files. The first record of each is its header and left out.
 
-    The lines are stored first, because two scans of the files need not split them alike.
+    Attributes:
+        whole_lines: `file_name` and `record_text` of the well-formed records of one line.
+        fragments: `file_name`, `record`, `line_no` and `line_text` of all other lines.
+        verdicts: For each `file_name` and `record` among the fragments, its `first_line`, its
+            `problem` (`quoting`, `field_count` or null) and, if quoted well, its `field_count`.
     """
-    lines = splits.selectExpr("*", _TOGGLES, "monotonically_increasing_id() AS read_order")
-    located = with_blockwise_running_sums(
-        materialize(lines, "lines"), "split_start", "read_order", _RUNNING_COUNTS, ["file_name"]
-    )
-    return located.selectExpr("*", "ordinal AS line_no").drop("split_start", "read_order")
 
+    whole_lines: DataFrame
+    fragments: DataFrame
+    verdicts: DataFrame
+
+    @classmethod
+    def from_splits(cls, splits: DataFrame) -> Extracts:
+        """Judge the lines from `read_splits`.
+
+        They are stored first, because two scans of the files need not split them alike.
+        """
+        positioned = splits.selectExpr("*", "monotonically_increasing_id() AS position")
+        lines = materialize(_screened(positioned), "lines")
+        return cls._judge(lines, _exceptional_lines(lines, line_no="ordinal"))
+
+    @classmethod
+    def from_numbered_lines(
+        cls, numbered: DataFrame, lines_per_block: int = LINES_PER_BLOCK
+    ) -> Extracts:
+        """Judge a table of `file_name`, `line_no` and `line_text`. Numbers may have gaps."""
+        block = f"line_no DIV {lines_per_block} AS block"
+        lines = _screened(numbered.selectExpr("*", block, "line_no AS position"))
+        outline = materialize(lines.drop("line_no", "line_text"), "outline")
+        return cls._judge(lines, _exceptional_lines(outline, line_no="position"))
+
+    def well_formed_records(self) -> DataFrame:
+        """Return `file_name` and `record_text` of every well-formed record."""
+        multi_line = _joined(self._lines_where("problem IS NULL"))
+        return self.whole_lines.unionByName(multi_line.select("file_name", "record_text"))
+
+    def malformed_lines(self) -> DataFrame:
+        """Return the lines of malformed records, each with its record's verdict.
+
+        A stray quote can make one record of a whole file. Line by line, that does no harm.
+        """
+        return self._lines_where("problem IS NOT NULL")
+
+    def malformed_records(self) -> DataFrame:
+        """Return each malformed record's verdict with its `record_text`."""
+        return _joined(self.malformed_lines())
+
+    def _lines_where(self, condition: str) -> DataFrame:
+        return lookup(self.fragments, self.verdicts.where(condition)).drop("record")
+
+    @classmethod
+    def _judge(cls, lines: DataFrame, exceptions: DataFrame) -> Extracts:
+        lookalikes = materialize(exceptions.where("fragment IS NULL").drop("fragment"), "lookalikes")
+        whole_lines = lines.where("fragment IS NULL").join(lookalikes, list(_LINE_KEY), "left_anti")
+        inside_quotes = lookalikes.where("starts_quoted").join(
+            lines.selectExpr(*_LINE_KEY, "line_text AS fragment"), list(_LINE_KEY)
+        )
+        fragments = exceptions.where("fragment IS NOT NULL").unionByName(inside_quotes)
+        return cls(
+            whole_lines.selectExpr("file_name", "line_text AS record_text"),
+            fragments.selectExpr(*_RECORD_KEY, "line_no", "fragment AS line_text"),
+            materialize(_verdicts(fragments), "verdicts"),
+        )
+
+
+def staging_rows(records: DataFrame) -> DataFrame:
+    """Split well-formed records into `file_name` and the staging columns, all text untouched.
+
+    An unquoted empty field is null and a quoted one is empty text.
+    """
+    fields = f"regexp_extract_all(concat(record_text, ','), r'({_FIELD}),')"
+    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    cell = f"""if(startswith(field, '"'), {unquoted}, if(field = '', NULL, field))"""
+    columns = (f"cells[{index}] AS {column}" for index, column in enumerate(STAGING.columns))
+    cells = records.selectExpr("file_name", f"transform({fields}, field -> {cell}) AS cells")
+    return cells.selectExpr("file_name", *columns)
 
-def locate_numbered_lines(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Track the quoting through a table of `file_name`, `line_no` and `line_text`."""
-    return with_blockwise_running_sums(
-        lines.selectExpr("*", _TOGGLES),
-        f"line_no DIV {lines_per_block}",
-        "line_no",
-        _RUNNING_COUNTS,
-        ["file_name"],
-    )
 
+def _screened(lines: DataFrame) -> DataFrame:
+    """Repeat the text of a line in `fragment`, unless it looks like a whole, well-formed record."""
+    return lines.selectExpr("*", f"if(line_text RLIKE r'{_RECORD}', NULL, line_text) AS fragment")
 
-def data_records(located: DataFrame) -> DataFrame:
-    """Put located lines together as records, and judge all but each file's header.
 
-    Returns `file_name`, `line_no` (the record's first line), `problem` (`quoting`, `field_count`
-    or null), `field_count` (null if the quoting is broken) and `record_text`. The text is only
-    gathered if it is selected, so finding damage is safe even where a stray quote swallows a file.
+def _exceptional_lines(screened: DataFrame, line_no: str) -> DataFrame:
+    """Track the quoting through each file, and store the lines that are not plain data records.
+
+    A line with an odd number of quotes toggles between the inside and the outside of a field. The
+    lines from one toggle to the next share a positive `record`; others get a negative one each.
     """
-    lines = _with_line_verdicts(located)
-    spans_lines = "starts_quoted OR ends_quoted"
-    single_line = lines.where(f"NOT ({spans_lines})").selectExpr(
-        "file_name", "ordinal", "line_no", "badly_quoted", "separators", "line_text AS record_text"
+    toggles = _occurrences('"', "coalesce(fragment, '')") + " % 2 AS toggles"
+    counted = with_blockwise_running_sums(
+        screened.selectExpr(*_LINE_KEY, "block", "fragment", toggles),
+        block="block",
+        position="position",
+        sums={"ordinal": "1", "toggles_so_far": "toggles"},
+        partition_by=["file_name"],
+    )
+    located = counted.selectExpr(
+        *_LINE_KEY,
+        f"{line_no} AS line_no",
+        "fragment",
+        "ordinal = 1 AS opens_file",
+        "(toggles_so_far - toggles) % 2 = 1 AS starts_quoted",
+        "toggles_so_far % 2 = 1 AS ends_quoted",
+        "if(starts_quoted OR ends_quoted, (toggles_so_far + 1) DIV 2, -ordinal) AS record",
     )
-    multi_line = (
-        lines.where(spans_lines)
-        .groupBy("file_name", "span")
+    return materialize(
+        located.where("fragment IS NOT NULL OR starts_quoted OR opens_file"), "exceptions"
+    )
+
+
+def _verdicts(fragments: DataFrame) -> DataFrame:
+    """Judge each line as if its open fields began and ended with it, and sum up per record."""
+    closed = """concat(if(starts_quoted, '"', ''), fragment, if(ends_quoted, '"', ''))"""
+    unquoted = f"regexp_replace({closed}, r'(?<![^,]){_QUOTED}(?![^,])', '') AS unquoted"
+    return (
+        fragments.selectExpr("*", unquoted)
+        .groupBy(*_RECORD_KEY)
         .agg(
             *named(
-                ordinal="min(ordinal)",
-                line_no="min(line_no)",
-                badly_quoted="bool_or(badly_quoted) OR bool_and(ends_quoted)",
-                separators="sum(separators)",
-                record_text=r"""array_join(
-                    sort_array(collect_list(struct(ordinal, line_text))).line_text, '\n'
-                )""",
+                is_header="bool_or(opens_file)",
+                first_line="min(line_no)",
+                badly_quoted="""bool_or(contains(unquoted, '"')) OR bool_and(ends_quoted)""",
+                fields=f"sum({_occurrences(',', 'unquoted')}) + 1",
             )
         )
-        .drop("span")
-    )
-    return (
-        single_line.unionByName(multi_line)
-        .where("ordinal > 1")
+        .where("NOT is_header")
         .selectExpr(
-            "file_name",
-            "line_no",
+            *_RECORD_KEY,
+            "first_line",
             f"""CASE
                 WHEN badly_quoted THEN 'quoting'
-                WHEN separators + 1 <> {len(STAGING.columns)} THEN 'field_count'
+                WHEN fields <> {len(STAGING.columns)} THEN 'field_count'
             END AS problem""",
-            "CAST(if(badly_quoted, NULL, separators + 1) AS int) AS field_count",
-            "record_text",
+            "int(if(badly_quoted, NULL, fields)) AS field_count",
         )
     )
 
 
-def staging_rows(records: DataFrame) -> DataFrame:
-    """Split well-formed records into `file_name` and the staging columns, all text untouched."""
-    fields = F.from_csv("record_text", STAGING.schema, _CSV_OPTIONS)
-    return records.select("file_name", fields.alias("fields")).selectExpr("file_name", "fields.*")
-
+def _joined(judged_lines: DataFrame) -> DataFrame:
+    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
+    return judged_lines.groupBy("file_name", "first_line", "problem", "field_count").agg(
+        *named(record_text=rf"array_join({in_order}, '\n')")
+    )
 
-def _with_line_verdicts(located: DataFrame) -> DataFrame:
-    """Judge each line as if its open quoted fields began and ended with it.
 
-    The lines of one multi-line record share a `span`: it runs from one toggle to the next.
-    """
-    closed_line = """concat(if(starts_quoted, '"', ''), line_text, if(ends_quoted, '"', ''))"""
-    return (
-        located.selectExpr(
-            "*",
-            "(toggles_so_far - toggles) % 2 = 1 AS starts_quoted",
-            "toggles_so_far % 2 = 1 AS ends_quoted",
-            "(toggles_so_far + 1) DIV 2 AS span",
-        )
-        .selectExpr("*", f"regexp_replace({closed_line}, r'{_QUOTED_FIELD}', '') AS unquoted")
-        .selectExpr(
-            "*",
-            """contains(unquoted, '"') AS badly_quoted""",
-            f"CAST({_occurrences(',', 'unquoted')} AS bigint) AS separators",
-        )
-    )
+def _occurrences(character: str, text: str) -> str:
+    return f"(octet_length({text}) - octet_length(replace({text}, '{character}', '')))"

@@ -103,7 +103,7 @@ class Database:
             for sql in dialect.empty_tables(tables[::-1]):
                 statement.execute(sql)
         for group in groups:
-            fills = {table: partial(self.fill, table, contents[table]) for table in group}
+            fills = [partial(self.fill, table, contents[table]) for table in group]
             run_concurrently(self.spark, fills)
 
     def fill(self, table: Table, rows: DataFrame) -> None:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
+from uuid import uuid4
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -22,10 +19,21 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Make a folder that does not exist yet, to be removed when the application exits."""
-    file_system, path = _resolve(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+class TemporaryFolder:
+    """A new folder with a random name, removed on request or else when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.location = f"{parent.rstrip('/')}/tillhouse-{label}-{uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with all it holds."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -26,7 +26,7 @@ class Lake:
     root: str
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> Lake:
+    def at(cls, spark: SparkSession, root: str | None = None) -> Lake:
         """Return the lake at `root`, or without one a new lake that ends with the application."""
         return cls(spark, root or new_folder(spark, "lake"))
 
@@ -76,7 +76,7 @@ class Lake:
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables, parents before children and unrelated ones side by side."""
         for group in parents_first(contents):
-            writes = {table: partial(self.replace, table, contents[table]) for table in group}
+            writes = [partial(self.replace, table, contents[table]) for table in group]
             run_concurrently(self.spark, writes)
 
     def create_once(self, table: Table, rows: DataFrame) -> None:
@@ -119,10 +119,7 @@ class Lake:
 
     def write_batches(self, contents: Mapping[Table, DataFrame], batch_id: int) -> None:
         """Add one micro-batch to several unrelated tables side by side."""
-        writes = {
-            table: partial(self.write_batch, table, rows, batch_id)
-            for table, rows in contents.items()
-        }
+        writes = [partial(self.write_batch, table, contents[table], batch_id) for table in contents]
         run_concurrently(self.spark, writes)
 
     def read_batches_before(self, table: Table, batch_id: int) -> DataFrame:

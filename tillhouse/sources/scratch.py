@@ -7,14 +7,19 @@ are columnar and have a known size, so later steps prune columns and choose join
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.sources import filesystem
+from tillhouse.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether tasks share this process and its machine, rather than run on a cluster."""
@@ -33,23 +38,44 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in the shared folder. It is removed when the application exits."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    """Make a folder in the shared folder that ends with its `scratch_scope` or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    scope = _folders_in_scope.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in the block when it ends, for applications that run on."""
+    folders: list[TemporaryFolder] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return them as a scan of a scratch table, without their lineage."""
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measuring(
     rows: DataFrame, label: str, *aggregates: Column
 ) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and also return named aggregates over the rows, taken in the same pass."""
+    """Like `materialize`, and also return named aggregates, taken in the same pass."""
     observation = Observation()
     return materialize(rows.observe(observation, *aggregates), label), observation.get
+
+
+def materialize_counting(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return the number of rows."""
+    stored, measures = materialize_measuring(rows, label, F.expr("count(*) AS rows"))
+    return stored, measures["rows"]

@@ -7,11 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.schema.staging import MALFORMED_RECORDS, STAGING
+from tillhouse.schema.staging import MALFORMED_LINES, STAGING
 from tillhouse.schema.table import Table
-from tillhouse.sources import csv_extracts
+from tillhouse.sources.csv_extracts import Extracts, read_splits, staging_rows
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 from tillhouse.streaming import runner
 
 # The staging table with each row's file. Jobs that read `STAGING` simply skip that column.
@@ -25,17 +24,16 @@ def start_extract_load(folder: str, target: Lake, every: str | None = None) -> S
 
     Files must appear whole, for instance by being moved into the folder.
     """
-    splits = csv_extracts.read_splits(target.spark.readStream, folder)
+    splits = read_splits(target.spark.readStream, folder)
     return runner.start(splits, partial(_load_files, target), target, "extracts", every)
 
 
 def _load_files(target: Lake, splits: DataFrame, batch_id: int) -> None:
-    lines = materialize(csv_extracts.locate_split_lines(splits), "located-lines")
-    records = csv_extracts.data_records(lines)
+    extracts = Extracts.from_splits(splits)
     target.write_batches(
         {
-            LANDED_STAGING: csv_extracts.staging_rows(records.where("problem IS NULL")),
-            MALFORMED_RECORDS: records.where("problem IS NOT NULL"),
+            LANDED_STAGING: staging_rows(extracts.well_formed_records()),
+            MALFORMED_LINES: extracts.malformed_lines(),
         },
         batch_id,
     )

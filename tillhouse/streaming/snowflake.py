@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.fact import number_sales, resolve_sales
+from tillhouse.plans.fact import number_sales, sales_and_rejected, with_member_ids
 from tillhouse.plans.fingerprints import key_map
 from tillhouse.plans.merge import merge_members, next_id, stored_members
-from tillhouse.plans.staging import incomplete_rows
-from tillhouse.schema.members import CUSTOMERS, PRODUCTS, SELLERS, STORES, MemberKind
+from tillhouse.schema.members import CUSTOMERS, PRODUCTS, SALE_KINDS, SELLERS, STORES, MemberKind
 from tillhouse.schema.staging import REJECTED, STAGING
 from tillhouse.schema.warehouse import SALES_FACT
+from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import runner
 
@@ -65,5 +65,9 @@ def _load_batch(target: Lake, staging: DataFrame, batch_id: int) -> None:
     def merged_key_map(kind: MemberKind) -> DataFrame:
         return key_map(merge_members(staging, read, add, kind), kind)
 
-    sales = number_sales(resolve_sales(staging, merged_key_map), next_id(read(SALES_FACT)))
-    target.write_batches({SALES_FACT: sales, REJECTED: incomplete_rows(staging)}, batch_id)
+    merges = [partial(merged_key_map, kind) for kind in SALE_KINDS]
+    (sales, rejected), *key_maps = run_concurrently(
+        target.spark, [partial(sales_and_rejected, staging), *merges]
+    )
+    fact = number_sales(with_member_ids(sales, key_maps), next_id(read(SALES_FACT)))
+    target.write_batches({SALES_FACT: fact, REJECTED: rejected}, batch_id)
