@@ -46,10 +46,10 @@ def score_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
         *named(**{name: f"array(avg({name}), stddev_pop({name}))" for name in _SIGNALS}),
     )
     contexts = run_concurrently(
-        sales.sparkSession, {key: partial(_context_sums, signals, key) for key in CONTEXTS}
+        sales.sparkSession, [partial(_context_sums, signals, key) for key in CONTEXTS]
     )
     scores = (f"{_deviation(name, *overall[name])} AS {name}_score" for name in _SIGNALS)
-    return lookup(signals, *contexts.values()).selectExpr(
+    return lookup(signals, *contexts).selectExpr(
         *sales.columns,
         "product_price",
         *scores,

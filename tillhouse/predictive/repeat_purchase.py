@@ -43,14 +43,11 @@ def predict_repeat_purchases(sales: DataFrame, cutoff: date) -> DataFrame:
     before, now, after = (
         f"add_months({date_literal(cutoff)}, {step * HORIZON_MONTHS})" for step in (-1, 0, 1)
     )
-    profiles = run_concurrently(
+    training, scoring = run_concurrently(
         sales.sparkSession,
-        {
-            "training": partial(_profiles, visits, before, now),
-            "scoring": partial(_profiles, visits, now, after),
-        },
+        [partial(_profiles, visits, before, now), partial(_profiles, visits, now, after)],
     )
-    scored = _scored(profiles["training"], profiles["scoring"])
+    scored = _scored(training, scoring)
     return scored.select("customer_id", "past_orders", "bought_again", "probability")
 
 
