@@ -79,3 +79,13 @@ def typed(cell: str, sql_type: str, optional: bool = False) -> str:
 def all_present(columns: Iterable[str]) -> str:
     """True if none of the columns is null."""
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def computed_once(*named_expressions: str) -> str:
+    """The same columns as the expressions give, produced through a one-row generator.
+
+    A filter on the columns stops at the generator, instead of being pushed below it and parsing
+    every cell a second time. If the expressions use all input columns, they also become a method
+    of their own, which keeps the code for a wide row under the JVM's limit for compiling it.
+    """
+    return f"inline(array(struct({', '.join(named_expressions)})))"

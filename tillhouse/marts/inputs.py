@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from enum import Enum
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,40 +49,31 @@ class Grain(Enum):
 
 
 class MartInputs:
-    """Five warehouse tables under their report names, and the fact's totals. All are lazy."""
+    """Five warehouse tables under their report names, each extracted when it is first used."""
 
     def __init__(self, source: Storage) -> None:
         self._source = source
-        self._extracts: dict[Table, DataFrame] = {}
         self._stored_totals: dict[Grain, DataFrame] = {}
 
-    @classmethod
-    def extracted_from(cls, source: Storage) -> MartInputs:
-        """Copy the needed columns out of `source` once, which spares a database repeated scans."""
-        inputs = cls(source)
-        copies = [partial(inputs._extract, table) for table in REPORT_COLUMNS]
-        inputs._extracts = dict(zip(REPORT_COLUMNS, run_concurrently(source.spark, copies)))
-        return inputs
-
-    @property
+    @cached_property
     def sales(self) -> DataFrame:
-        return self._table(SALES_FACT)
+        return self._extract(SALES_FACT)
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
-        return self._table(CUSTOMER)
+        return self._extract(CUSTOMER)
 
-    @property
+    @cached_property
     def stores(self) -> DataFrame:
-        return self._table(STORE)
+        return self._extract(STORE)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
-        return self._table(PRODUCT)
+        return self._extract(PRODUCT)
 
-    @property
+    @cached_property
     def suppliers(self) -> DataFrame:
-        return self._table(SUPPLIER)
+        return self._extract(SUPPLIER)
 
     def totals(self, grain: Grain) -> DataFrame:
         """Return revenue, sales and units per key of `grain`."""
@@ -95,10 +86,5 @@ class MartInputs:
         writes = [partial(materialize, self.totals(grain), "totals") for grain in grains]
         self._stored_totals.update(zip(grains, run_concurrently(self._source.spark, writes)))
 
-    def _table(self, table: Table) -> DataFrame:
-        if table in self._extracts:
-            return self._extracts[table]
-        return self._source.read(table).selectExpr(*REPORT_COLUMNS[table])
-
     def _extract(self, table: Table) -> DataFrame:
-        return materialize(self._table(table), table.name)
+        return self._source.extract(table, REPORT_COLUMNS[table])

@@ -1,8 +1,7 @@
-"""Exact co-occurrence of items in baskets, where a basket may hold most of the catalogue.
+"""Exact co-occurrence of items in baskets, where one basket may hold most of the catalogue.
 
-An ordinary basket is written out as its few pairs. The largest baskets are never written out:
-each item instead gets a mask with one bit per *bulk* basket, and what two items share among those
-is the overlap of their masks.
+Only small baskets are written out as pairs. Large ones stay lists of members, and each question
+about them is first reduced to the few members that can decide it.
 """
 
 from __future__ import annotations
@@ -10,131 +9,179 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import top_k, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.ordering import with_row_numbers
+from tillhouse.sources.scratch import materialize, materialize_counting
 
-MAX_BULK_BASKETS = 62
+MAX_SMALL_BASKET = 64
 TILE_SIZE = 200
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Baskets in the form that co-occurrence is computed from.
+    """Baskets of distinct items, split by size.
 
     Attributes:
-        items: The basket columns and `item`, each combination once.
-        links: `a` < `b`, and as `weight` the number of ordinary baskets that hold both.
-        masks: `item` and `mask` for the items of bulk baskets, the largest basket in the lowest
-            bit. None if there is no bulk basket.
-        tile_size: The largest group that one task writes out as pairs.
+        small: One row per small basket, with its sorted `items`.
+        large: `basket` and `item` for all others, numbered by rising size. None if there are none.
+        count: The number of baskets.
     """
 
-    items: DataFrame
-    links: DataFrame
-    masks: DataFrame | None
-    tile_size: int
+    small: DataFrame
+    large: DataFrame | None
+    count: int
 
     @classmethod
     def of(
-        cls, rows: DataFrame, basket: Sequence[str], item: str, tile_size: int = TILE_SIZE
+        cls, rows: DataFrame, basket: Sequence[str], item: str, max_small: int = MAX_SMALL_BASKET
     ) -> Baskets:
-        """Gather the distinct values of `item` per value of the `basket` columns."""
-        items = materialize(rows.selectExpr(*basket, f"{item} AS item").distinct(), "basket-items")
-        large = _large_groups(items, basket, tile_size)
-        ordinary, masks = items, None
-        if not large.isEmpty():
-            by_size = f"row_number() OVER (ORDER BY tiles DESC, {', '.join(basket)}) - 1 AS bit"
-            bulk = top_k(large, MAX_BULK_BASKETS, F.desc("tiles"), *basket)
-            bulk = F.broadcast(bulk.selectExpr(*basket, by_size))
-            ordinary = items.join(bulk, list(basket), "left_anti")
-            mask = F.expr("bit_or(shiftleft(1L, bit)) AS mask")
-            masks = materialize(items.join(bulk, list(basket)).groupBy("item").agg(mask), "masks")
-        pairs = _pairs_within(ordinary, basket, "item", large).where("a < b")
-        links = pairs.groupBy("a", "b").agg(F.expr("count(*) AS weight"))
-        return cls(items, links, masks, tile_size)
-
-    def bulk_members(self) -> DataFrame:
-        """Return `item`, `mask` and each of its `bit`s, with the mask of the `larger` baskets."""
-        bits = f"explode(sequence(0, {MAX_BULK_BASKETS - 1})) AS bit"
-        return (
-            self.masks.selectExpr("*", bits)
-            .where("bit_get(mask, bit) = 1")
-            .selectExpr("*", "mask & (shiftleft(1L, bit) - 1) AS larger")
+        """Gather the values of `item` by `basket`. A small one has at most `max_small` of them."""
+
+        def oversized(members: DataFrame) -> tuple[DataFrame, int]:
+            counts = members.groupBy(*basket).count()
+            return materialize_counting(counts.where(F.col("count") > max_small), "basket-sizes")
+
+        rows = rows.select(*basket, F.col(item).alias("item"))
+        sizes, large_count = oversized(rows)
+        if large_count:
+            # Repeated rows can make a basket look large. Only those that do are counted exactly.
+            sizes, large_count = oversized(lookup(rows, sizes, how="left_semi").distinct())
+        large = None
+        if large_count:
+            numbers = with_row_numbers(sizes, ["count"], "basket")
+            large = materialize(lookup(rows, numbers).select("basket", "item").distinct(), "large")
+            rows = lookup(rows, numbers, how="left_anti")
+        small = rows.groupBy(*basket).agg(F.sort_array(F.collect_set("item")).alias("items"))
+        small, small_count = materialize_counting(small.select("items"), "small")
+        return cls(small, large, small_count + large_count)
+
+    def item_counts(self) -> DataFrame:
+        """Return each `item` with the `count` of baskets that hold it."""
+        items = self.small.select(F.explode("items").alias("item"))
+        if self.large is not None:
+            items = items.unionByName(self.large.select("item"))
+        return items.groupBy("item").count()
+
+    def small_links(self) -> DataFrame:
+        """Return items `a` < `b`, and as `weight` the number of small baskets that hold both."""
+        return _total_weights(
+            self.small.selectExpr("items", "posexplode(items) AS (index, a)").selectExpr(
+                "a", "explode(slice(items, index + 2, size(items))) AS b", "1L AS weight"
+            )
         )
 
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Return `a` < `b` and their `weight` for all pairs that share `min_baskets` or more."""
-        pairs = self.links
-        if self.masks is not None:
-            bulk_only = self._pairs_sharing_bulk(min_baskets).selectExpr("*", "0L AS weight")
-            pairs = pairs.unionByName(bulk_only).groupBy("a", "b")
-            pairs = self._with_shared_bulk(pairs.agg(F.expr("sum(weight) AS weight")))
-            pairs = pairs.selectExpr("a", "b", "weight + shared_bulk AS weight")
-        return pairs.where(f"weight >= {min_baskets}")
-
-    def neighbour_counts(self) -> DataFrame:
-        """Return, for each `item` that has any, the number of `neighbours` in its baskets."""
-        links, counts = self.links, []
-        if self.masks is not None:
-            links = self._with_shared_bulk(links).where("shared_bulk = 0")
-            counts.append(self._bulk_neighbour_counts())
-        counts.append(links.selectExpr("stack(2, a, b) AS item", "1L AS neighbours"))
-        return union_all(counts).groupBy("item").agg(F.expr("sum(neighbours) AS neighbours"))
-
-    def _with_shared_bulk(self, pairs: DataFrame) -> DataFrame:
-        masks = (self.masks.selectExpr(f"item AS {end}", f"mask AS mask_{end}") for end in "ab")
-        ends = self.items.selectExpr("item AS a", "item AS b")
-        return lookup(pairs, *masks, how="left", like=ends).selectExpr(
-            *pairs.columns, "coalesce(bit_count(mask_a & mask_b), 0) AS shared_bulk"
-        )
 
-    def _pairs_sharing_bulk(self, baskets: int) -> DataFrame:
-        """Find each pair in the bulk basket that is the `baskets`-th largest the two share.
-
-        Only items that are in enough larger baskets take part, so the largest yield no pairs.
-        """
-        members = self.bulk_members().where(f"bit_count(larger) >= {baskets - 1}")
-        large = _large_groups(members, ["bit"], self.tile_size)
-        return (
-            _pairs_within(members, ["bit"], "struct(item, larger)", large)
-            .where(f"a.item < b.item AND bit_count(a.larger & b.larger) = {baskets - 1}")
-            .selectExpr("a.item AS a", "b.item AS b")
-        )
+def frequent_pairs(links: DataFrame, large: DataFrame | None, min_baskets: int) -> DataFrame:
+    """Return `a` < `b` and their `weight` for all pairs that share `min_baskets` or more.
 
-    def _bulk_neighbour_counts(self) -> DataFrame:
-        """Count each neighbour in the largest bulk basket that it shares with the item.
-
-        Within a basket, items that are in the same larger baskets are counted as one class. The
-        largest basket is thus a single class, the second at most two, and so on.
-        """
-        members = self.bulk_members()
-        classes = materialize(members.groupBy("bit", "larger").count(), "classes")
-        large = _large_groups(classes, ["bit"], self.tile_size)
-        newly_met = (
-            _pairs_within(classes, ["bit"], "struct(larger, count)", large)
-            .where("a.larger & b.larger = 0")
-            .groupBy("bit", F.expr("a.larger AS larger"))
-            .agg(F.expr("sum(b.count) AS met"))
-        )
-        return lookup(members, materialize(newly_met, "classes")).selectExpr(
-            "item", "met - if(larger = 0, 1, 0) AS neighbours"
-        )
+    Such a pair still meets somewhere if every item skips its `min_baskets - 1` largest baskets
+    (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006), so the very largest yield no pairs at
+    all. The skipped baskets are then counted only for pairs that have met.
+    """
+    if large is not None:
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("basket")))
+        skipped = large.withColumn("place", place).where(F.col("place") < min_baskets)
+        skipped = materialize(skipped, "skipped")
+        met = _pairs_within(large.join(skipped, ["basket", "item"], "left_anti"))
+        links = _total_weights(links, met.withColumn("weight", F.lit(1)))
+        links = materialize(links, "candidates")
+        links = _total_weights(links, _skipped_meetings(links, skipped, large))
+    return links.where(F.col("weight") >= min_baskets)
+
+
+def neighbour_counts(links: DataFrame, large: DataFrame | None) -> DataFrame:
+    """Return each `item` that shares a basket with the number of its distinct `neighbours`.
+
+    Items that are in exactly the same large baskets are *twins*. Only one of them takes part in
+    pairing and counts for all, so a lone large basket is a single item whatever its size.
+    """
+    counts = []
+    if large is not None:
+        twins = _twins(large)
+        leaders = twins.where("item = leader").select("item")
+        met = _pairs_within(lookup(large, leaders, how="left_semi")).distinct()
+        met = materialize(met, "met")
+        counts.append(_neighbours_in_large_baskets(twins, met))
+        links = _sharing_no_large_basket(links, twins, met)
+    counts.append(links.selectExpr("explode(array(a, b)) AS item", "1L AS neighbours"))
+    totals = union_all(counts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    return totals.where("neighbours > 0")
+
+
+def at_both_ends(items: DataFrame, column: str) -> list[DataFrame]:
+    """Return the two lookups that give pairs `<column>_a` and `<column>_b` from a table of items."""
+    return [items.select("item", column).toDF(end, f"{column}_{end}") for end in ("a", "b")]
 
 
-def _large_groups(rows: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:
-    """Return the groups that exceed one tile, with the number of `tiles` they need."""
-    tiles = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {tile_size}) AS tiles"))
-    return materialize(tiles.where("tiles > 1"), "large-groups")
+def _total_weights(*pairs: DataFrame) -> DataFrame:
+    return union_all(pairs).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
-def _pairs_within(rows: DataFrame, group: Sequence[str], value: str, large: DataFrame) -> DataFrame:
-    """Pair up the values of each group as `a` and `b`, a `large` group one tile pair at a time."""
-    tiled = lookup(rows, large, how="left").fillna({"tiles": 1})
-    own, every = f"pmod(xxhash64({value}), tiles)", "explode(sequence(0L, tiles - 1))"
-    left = tiled.selectExpr(*group, f"{own} AS tile_a", f"{every} AS tile_b", f"{value} AS a")
-    right = tiled.selectExpr(*group, f"{every} AS tile_a", f"{own} AS tile_b", f"{value} AS b")
-    return left.join(right.hint("merge"), [*group, "tile_a", "tile_b"]).drop("tile_a", "tile_b")
+def _skipped_meetings(pairs: DataFrame, skipped: DataFrame, large: DataFrame) -> DataFrame:
+    """Return a pair once for each basket that holds both items but was skipped by either.
+
+    All those are among the skipped baskets of the item that began skipping at the smaller basket.
+    """
+    lists = skipped.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("skipped"))
+    probes = lookup(pairs, *at_both_ends(materialize(lists, "skipped"), "skipped")).selectExpr(
+        "a",
+        "b",
+        "explode(least(skipped_a, skipped_b)) AS basket",
+        "if(skipped_a <= skipped_b, b, a) AS item",
+    )
+    return lookup(probes, large, how="left_semi").selectExpr("a", "b", "1L AS weight")
+
+
+def _twins(large: DataFrame) -> DataFrame:
+    """Return each `item` with the number of its `twins`, itself included, and their `leader`."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))
+    signed = large.groupBy("item").agg(F.array(F.count("*"), *halves).alias("signature"))
+    signed = materialize(signed, "signatures")
+    groups = signed.groupBy("signature").agg(
+        F.min("item").alias("leader"), F.count("*").alias("twins")
+    )
+    return materialize(lookup(signed, groups).drop("signature"), "twins")
+
+
+def _neighbours_in_large_baskets(twins: DataFrame, met: DataFrame) -> DataFrame:
+    reach = (
+        lookup(met, *at_both_ends(twins, "twins"))
+        .selectExpr("stack(2, a, twins_b, b, twins_a) AS (leader, others)")
+        .groupBy("leader")
+        .agg(F.sum("others").alias("others"))
+    )
+    return lookup(twins, reach, how="left").selectExpr(
+        "item", "twins - 1 + coalesce(others, 0) AS neighbours"
+    )
+
+
+def _sharing_no_large_basket(links: DataFrame, twins: DataFrame, met: DataFrame) -> DataFrame:
+    between_groups = (
+        lookup(links, *at_both_ends(twins, "leader"), how="left")
+        .where("(leader_a = leader_b) IS NOT TRUE")
+        .withColumn("low", F.least("leader_a", "leader_b"))
+        .withColumn("high", F.greatest("leader_a", "leader_b"))
+    )
+    return lookup(between_groups, met.toDF("low", "high"), how="left_anti")
+
+
+def _pairs_within(members: DataFrame) -> DataFrame:
+    """Pair what is left of each basket as `a` < `b`. A join key covers two tiles of one basket."""
+    members = materialize(members, "members")
+    tiles = members.groupBy("basket").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
+    tiled = lookup(members, tiles).withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
+    left = tiled.selectExpr(
+        "basket", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "item AS x"
+    )
+    right = tiled.selectExpr(
+        "basket", "explode(sequence(0L, tile)) AS low", "tile AS high", "item AS y"
+    )
+    return (
+        left.join(right.hint("merge"), ["basket", "low", "high"])
+        .where("low < high OR x < y")
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_counting
 
 
 def edges_by_shared_key(nodes: DataFrame) -> DataFrame:
@@ -41,12 +41,12 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _roots(edges: DataFrame) -> DataFrame:
     """Give every `id` that has an edge a `root` that it shares with exactly its component."""
     moves = []
-    edges = materialize(edges.where("a <> b"), "edges")
-    while not moves or not edges.isEmpty():
+    edges, edge_count = materialize_counting(edges.where("a <> b"), "edges")
+    while edge_count or not moves:
         # Ranking by id first collapses the stars of `edges_by_shared_key` in a single pass.
         rank = f"xxhash64(neighbour, {len(moves)})" if moves else "neighbour"
         moves.append(_best_neighbours(edges, rank))
-        edges = _contracted(edges, moves[-1])
+        edges, edge_count = materialize_counting(_contracted(edges, moves[-1]), "edges")
 
     roots = moves.pop()
     for move in reversed(moves):
@@ -65,4 +65,4 @@ def _best_neighbours(edges: DataFrame, rank: str) -> DataFrame:
 def _contracted(edges: DataFrame, move: DataFrame) -> DataFrame:
     moved = lookup(edges, *(move.selectExpr(f"id AS {end}", f"root AS to_{end}") for end in "ab"))
     redrawn = moved.selectExpr("least(to_a, to_b) AS a", "greatest(to_a, to_b) AS b")
-    return materialize(redrawn.where("a <> b").distinct(), "edges")
+    return redrawn.where("a <> b").distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_counting
 
 MAX_BUCKET_ENTRIES = 100
 
@@ -53,8 +53,9 @@ def _placed_in_buckets(texts: DataFrame, max_edits: int, max_entries: int) -> Da
     while True:
         rows = _cut_by_segment(rows, max_edits)
         sizes = rows.where(f"is_entry AND length(rest) > {max_edits}").groupBy("bucket").count()
-        crowded = materialize(sizes.where(f"count > {max_entries}").select("bucket"), "crowded")
-        if crowded.isEmpty():
+        crowded = sizes.where(f"count > {max_entries}").select("bucket")
+        crowded, crowded_count = materialize_counting(crowded, "crowded")
+        if not crowded_count:
             return union_all([*settled, rows])
         settled.append(lookup(rows, crowded, how="left_anti"))
         rows = materialize(lookup(rows, crowded, how="left_semi"), "crowded-rows")

@@ -9,10 +9,10 @@ from tillhouse.operators.frames import top_k
 from tillhouse.sources.scratch import materialize_counting
 
 ROWS_PER_SALT_SETTING = "spark.tillhouse.lookup.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 50_000
+DEFAULT_ROWS_PER_SALT = 5_000
 
 # The sample is sized so that a key with one salt's worth of rows is seen this often.
-SAMPLED_ROWS_PER_SALT = 25
+SAMPLED_ROWS_PER_SALT = 10
 
 # Bounds on the broadcast list of hot keys and on the copies of one dimension row. A key beyond
 # the list holds under a thousandth of the rows and is joined unsalted.
@@ -43,7 +43,7 @@ def lookup(
             small.append((dimension, keys))
         else:
             hot_keys = find_hot_keys(rows if like is None else like, keys)
-            joined = salted_join(joined, dimension, keys, how, hot_keys)
+            joined = salted_join(joined, dimension, keys, hot_keys, how)
     for dimension, keys in small:
         joined = joined.join(dimension, keys, how)
     return joined
@@ -58,6 +58,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """Return the `_key_hash` of each hot key with the `_salts` it needs, or None if none is hot."""
+    if fits_broadcast(rows):
+        return None
     setting = rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT))
     rows_per_salt = int(setting)
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
@@ -69,9 +71,13 @@ def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
 
 
 def salted_join(
-    rows: DataFrame, dimension: DataFrame, keys: list[str], how: str, hot_keys: DataFrame | None
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    hot_keys: DataFrame | None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Join on the keys and a salt.
+    """Join on the keys and, for the `hot_keys` of `find_hot_keys`, on a salt.
 
     The salt hashes the row and the task it comes from: a retried task repeats it exactly, which a
     random salt would not, and identical rows still part.

@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import find_hot_keys, fits_broadcast, lookup, salted_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.lookup import find_hot_keys, lookup, salted_join
+from tillhouse.sources.scratch import materialize, materialize_counting
 
 STEPS_PER_CHECKPOINT = 6
 
-_SOURCE = ["node", "is_clique"]
-
 
 def pagerank(
     links: DataFrame,
@@ -38,83 +36,72 @@ def pagerank(
         damping: The probability that the walk follows a link.
         tolerance: The factor by which the error of the uniform first guess is reduced.
     """
-    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight", "false AS to_clique")
-    edges = ends if cliques is None else ends.unionByName(_clique_edges(cliques))
-    strengths = ends.select("node", "weight")
-    if cliques is not None:
-        others = cliques.groupBy("clique").agg(F.expr("count(*) - 1 AS weight"))
-        strengths = strengths.unionByName(lookup(cliques, others).select("node", "weight"))
-    nodes = materialize(strengths.groupBy("node").agg(F.expr("sum(weight) AS strength")), "nodes")
-
-    outward = lookup(edges, nodes).selectExpr(
-        "node", "false AS is_clique", "target", "to_clique", "weight / strength AS share"
-    )
-    hops = [_Hop(outward, nodes, kept_share=0.0)]
-    if cliques is not None:
-        back = cliques.selectExpr(
-            "CAST(clique AS bigint) AS node",
-            "true AS is_clique",
-            "node AS target",
-            "false AS to_clique",
-            "1D AS share",
-        )
-        hops.append(_Hop(back, nodes, kept_share=1.0))
+    edges = links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
+    nodes, node_count = materialize_counting(_strengths(edges, cliques), "nodes")
+    routes = [_Links(edges, nodes)] + ([] if cliques is None else [_Cliques(cliques, nodes)])
 
-    state = nodes.selectExpr("node", "false AS is_clique", "1D AS score", "1D AS previous")
+    # Scores are kept at a mean of 1 until the end.
+    scores = nodes.selectExpr("node", "1D AS score", "1D AS previous")
     for step, boost in enumerate(_chebyshev_weights(damping, tolerance), start=1):
-        state = state.selectExpr("*", "score AS flow")
-        for hop in hops:
-            state = hop.follow(state)
-        plain_step = f"{1 - damping}D + {damping}D * flow"
-        state = state.selectExpr(
-            *_SOURCE,
-            f"previous + {boost}D * ({plain_step} - previous) AS score",
-            "score AS previous",
-        )
-        if step % STEPS_PER_CHECKPOINT == 0:
-            state = materialize(state, "scores")
-    return state.select("node", (F.col("score") / nodes.count()).alias("score"))
+        scores = _next_scores([route.flows(scores) for route in routes], damping, boost)
+        # With cliques a step reads the scores several times, which would multiply the plan.
+        if cliques is not None or step % STEPS_PER_CHECKPOINT == 0:
+            scores = materialize(scores, "scores")
+    return scores.select("node", (F.col("score") / node_count).alias("score"))
 
 
-class _Hop:
-    """One pass of flow along stored edges, with the edges of hubs spread over many tasks.
+class _Links:
+    """Stored edges, with those of hubs spread over many tasks.
 
-    Every node also gets a loop that carries its scores, which saves joining them back.
+    Every node also has a loop without flow, which carries its own scores into the next step and
+    saves joining them back.
     """
 
-    def __init__(self, edges: DataFrame, nodes: DataFrame, kept_share: float) -> None:
-        loops = nodes.selectExpr(
-            "node",
-            "false AS is_clique",
-            "node AS target",
-            "false AS to_clique",
-            f"{kept_share}D AS share",
-            "true AS carries",
+    def __init__(self, edges: DataFrame, nodes: DataFrame) -> None:
+        shares = lookup(edges, nodes).selectExpr("node", "target", "weight / strength AS share")
+        loops = nodes.selectExpr("node", "node AS target", "0D AS share")
+        self._edges = materialize(shares.unionByName(loops), "edges")
+        self._hubs = find_hot_keys(self._edges, ["node"])
+
+    def flows(self, scores: DataFrame) -> DataFrame:
+        return salted_join(self._edges, scores, ["node"], self._hubs).selectExpr(
+            "target AS node",
+            "score * share AS flow",
+            "if(node = target, score, 0) AS score",
+            "if(node = target, previous, 0) AS previous",
         )
-        self._edges = materialize(union_all([edges.selectExpr("*", "false AS carries"), loops]), "edges")
-        self._hubs = None if fits_broadcast(self._edges) else find_hot_keys(self._edges, _SOURCE)
-
-    def follow(self, state: DataFrame) -> DataFrame:
-        return (
-            salted_join(self._edges, state, _SOURCE, "inner", self._hubs)
-            .groupBy(*named(node="target", is_clique="to_clique"))
-            .agg(
-                *named(
-                    flow="sum(flow * share)",
-                    score="sum(score) FILTER (WHERE carries)",
-                    previous="sum(previous) FILTER (WHERE carries)",
-                )
-            )
+
+
+class _Cliques:
+    """Stored cliques. Each member receives what all members give, less its own part."""
+
+    def __init__(self, cliques: DataFrame, nodes: DataFrame) -> None:
+        self._members = materialize(lookup(cliques, nodes), "cliques")
+        self._hubs = find_hot_keys(self._members, ["node"])
+        self._giants = find_hot_keys(self._members, ["clique"])
+
+    def flows(self, scores: DataFrame) -> DataFrame:
+        given = salted_join(self._members, scores, ["node"], self._hubs)
+        given = given.selectExpr("clique", "node", "score / strength AS given")
+        pooled = given.groupBy("clique").agg(F.sum("given").alias("pooled"))
+        return salted_join(given, pooled, ["clique"], self._giants).selectExpr(
+            "node", "pooled - given AS flow", "0D AS score", "0D AS previous"
         )
 
 
-def _clique_edges(cliques: DataFrame) -> DataFrame:
-    """Link each node to its cliques, and cancel the part of the return flow that is its own."""
-    return cliques.selectExpr(
-        "node",
-        """stack(2, CAST(clique AS bigint), 1L, true, node, -1L, false)
-            AS (target, weight, to_clique)""",
-    )
+def _strengths(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """Return the total weight of each node's links."""
+    weights = edges.select("node", "weight")
+    if cliques is not None:
+        others = cliques.groupBy("clique").agg((F.count("*") - 1).alias("weight"))
+        weights = weights.unionByName(lookup(cliques, others).select("node", "weight"))
+    return weights.groupBy("node").agg(F.sum("weight").alias("strength")).where("strength > 0")
+
+
+def _next_scores(flows: list[DataFrame], damping: float, boost: float) -> DataFrame:
+    plain_step = f"{1 - damping}D + {damping}D * sum(flow)"
+    boosted = f"sum(previous) + {boost}D * ({plain_step} - sum(previous))"
+    return union_all(flows).groupBy("node").agg(*named(score=boosted, previous="sum(score)"))
 
 
 def _chebyshev_weights(damping: float, tolerance: float) -> Iterator[float]:

@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.marts import ALL_MARTS
-from tillhouse.marts.inputs import MartInputs
 from tillhouse.plans.ingest import DAMAGED_FILES, OnDamage, load_staging
 from tillhouse.plans.mart_refresh import refresh_marts
 from tillhouse.plans.snowflake import refresh_snowflake
 from tillhouse.schema.staging import REJECTED, STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SNOWFLAKE
+from tillhouse.sources.csv_extracts import ExtractFolder
 from tillhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,9 @@ LOAD_AUDIT = Table("load_audit", {"table_name": "string", "row_count": "bigint"}
 _LOADED_TABLES = (STAGING, DAMAGED_FILES, *SNOWFLAKE, REJECTED, *(mart.table for mart in ALL_MARTS))
 
 
-def run_chain(folder: str, lake: Lake, as_of: date, at_row_grain: bool = False) -> DataFrame:
+def run_chain(
+    folder: ExtractFolder, lake: Lake, as_of: date, at_row_grain: bool = False
+) -> DataFrame:
     """Load the extracts in `folder` into `lake`, and store and return every table's row count.
 
     Damaged files are set aside. Each stage reads what the one before it stored and replaces its
@@ -33,8 +35,8 @@ def run_chain(folder: str, lake: Lake, as_of: date, at_row_grain: bool = False)
     log.info("loading staging")
     load_staging(folder, lake, OnDamage.SET_ASIDE)
     log.info("refreshing the snowflake schema")
-    refresh_snowflake(lake.read(STAGING), lake, at_row_grain)
+    refresh_snowflake(lake, lake, at_row_grain)
     log.info("refreshing the marts")
-    refresh_marts(MartInputs(lake), lake, as_of)
+    refresh_marts(lake, lake, as_of)
     lake.replace(LOAD_AUDIT, lake.row_counts(_LOADED_TABLES))
     return lake.read(LOAD_AUDIT)

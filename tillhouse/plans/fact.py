@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.cleaning import computed_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.plans.dimensions import numbered_members
@@ -21,7 +22,7 @@ from tillhouse.sources.scratch import materialize
 SALE_ORDER = ("sale_date", *SALES_FACT.foreign_keys, "sale_quantity", "total_price")
 
 # All that the fact needs of a typed staging row.
-_FINGERPRINTED_SALE = (
+FINGERPRINTED_SALE = (
     *(half for kind in SALE_KINDS for half in fingerprint(kind)),
     "sale_date",
     "sale_quantity",
@@ -31,15 +32,15 @@ _FINGERPRINTED_SALE = (
 
 def fingerprinted_sales(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Reduce each complete staging row to the raw columns in `keep`, fingerprints and measures."""
-    sales = complete_rows(staging, keep=keep).selectExpr(*keep, *_FINGERPRINTED_SALE)
+    sales = complete_rows(staging, keep=keep).selectExpr(*keep, *FINGERPRINTED_SALE)
     return materialize(sales, "sales")
 
 
 def sales_and_rejected(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return `fingerprinted_sales` and, unchanged, the incomplete rows, from one pass."""
     rows = typed_rows(staging, keep=[f"array({', '.join(STAGING_COLUMNS)}) AS cells"])
-    rows = rows.selectExpr(*_FINGERPRINTED_SALE, f"if({IS_COMPLETE}, NULL, cells) AS rejected")
-    rows = materialize(rows, "sales")
+    rejected = f"if({IS_COMPLETE}, NULL, cells) AS rejected"
+    rows = materialize(rows.selectExpr(computed_once(*FINGERPRINTED_SALE, rejected)), "sales")
     raw = (f"rejected[{index}] AS {column}" for index, column in enumerate(STAGING_COLUMNS))
     return (
         rows.where("rejected IS NULL").drop("rejected"),

@@ -17,7 +17,7 @@ from tillhouse.functions.measures import named
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema.staging import STAGING
 from tillhouse.schema.table import Table
-from tillhouse.sources.csv_extracts import Extracts, read_splits, staging_rows
+from tillhouse.sources.csv_extracts import ExtractFolder, Extracts, staging_rows
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
@@ -44,13 +44,15 @@ class IngestReport:
     first_damage: Row | None
 
 
-def load_staging(folder: str, target: Storage, on_damage: OnDamage = OnDamage.STOP) -> IngestReport:
+def load_staging(
+    folder: ExtractFolder, target: Storage, on_damage: OnDamage = OnDamage.STOP
+) -> IngestReport:
     """Replace the staging table by the records of the CSV files in `folder`.
 
     With `STOP`, only files whose names sort before the first damaged one are loaded. With
     `SET_ASIDE`, all undamaged files are.
     """
-    extracts = Extracts.from_splits(read_splits(target.spark.read, folder))
+    extracts = Extracts.from_splits(folder.splits(target.spark.read))
     damaged = materialize(_damaged_files(extracts.verdicts), "damaged-files")
     first_damage = damaged.orderBy("file_name").first()
 

@@ -10,18 +10,19 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import named
 from tillhouse.operators.frames import null_safe_join
 from tillhouse.operators.lookup import fits_broadcast, lookup
 from tillhouse.operators.ordering import with_row_numbers
-from tillhouse.plans.dimensions import as_dimension_rows, distinct_members, numbered_members
+from tillhouse.plans.dimensions import as_dimension_rows, numbered_members
 from tillhouse.plans.fact import resolve_sales
 from tillhouse.plans.fingerprints import key_map
+from tillhouse.plans.staging import complete_rows
 from tillhouse.schema.members import CUSTOMERS, PRODUCTS, MemberKind
 from tillhouse.schema.staging import STAGING, TYPED_STAGING
 from tillhouse.schema.table import Table
-from tillhouse.schema.warehouse import CUSTOMER, CUSTOMER_PET, SALES_FACT
+from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
@@ -54,17 +55,25 @@ def stored_members(read: ReadTable, kind: MemberKind, near: DataFrame | None = N
 
 
 def matched_members(staging: DataFrame, read: ReadTable, kind: MemberKind) -> DataFrame:
-    """Return each distinct staged member with its stored `id`, which is null if it is new."""
-    key = kind.natural_key
-    members = distinct_members(staging, kind)
-    stored = stored_members(read, kind, near=members).groupBy(*key).agg(F.expr("min(id) AS id"))
-    matched = null_safe_join(members, stored, key, TYPED_STAGING.optional, "left")
-    return materialize(matched, "matched")
+    """Return each distinct staged member with its stored `id`, which is null if it is new.
+
+    Grouping both sides together takes one shuffle where a join takes three, and in a group null
+    equals null.
+    """
+    staged = complete_rows(staging, kind.natural_key)
+    stored = stored_members(read, kind, near=staged)
+    return (
+        staged.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*kind.natural_key)
+        .agg(*named(id="min(id)", is_staged="bool_or(id IS NULL)"))
+        .where("is_staged")
+        .drop("is_staged")
+    )
 
 
 def merge_members(staging: DataFrame, read: ReadTable, add: AddRows, kind: MemberKind) -> DataFrame:
     """Add a kind's new members to its dimension, parents first; return all staged ones with ids."""
-    matched = matched_members(staging, read, kind)
+    matched = materialize(matched_members(staging, read, kind), "matched")
     new = matched.where("id IS NULL").drop("id")
     if kind.parent:
         parents = merge_members(staging, read, add, kind.parent)
@@ -75,6 +84,20 @@ def merge_members(staging: DataFrame, read: ReadTable, add: AddRows, kind: Membe
     return matched.where("id IS NOT NULL").unionByName(new.drop(*kind.table.foreign_keys))
 
 
+def merge_dimension(source: Lake, target: Lake, kind: MemberKind) -> DataFrame:
+    """Merge staged members into the target's dimension; return it, marking the rows just added.
+
+    A target that lacks the dimension, or its parent, starts from a copy of the source's.
+    """
+    if target.url != source.url:
+        tables = (*kind.table.foreign_keys.values(), kind.table)
+        copies = [partial(target.create_once, table, source.read(table)) for table in tables]
+        run_concurrently(target.spark, copies)
+    first_new_id = next_id(target.read(kind.table))
+    merge_members(source.read(STAGING), target.read, target.append, kind)
+    return target.read(kind.table).selectExpr("*", f"id >= {first_new_id} AS is_new")
+
+
 def look_up_keys(staging: DataFrame, read: ReadTable) -> DataFrame:
     """Give each complete staging row the stored id of each of its members, or null if unknown."""
 
@@ -115,14 +138,12 @@ def dim_product_id_remap(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer_merge(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Merge the staged customers and pets into copies of their dimensions in `target_dir`.
+    """Merge the staged customers and pets into the copies of their dimensions in `target_dir`."""
+    return merge_dimension(Lake(spark, data_dir), Lake.at(spark, target_dir), CUSTOMERS)
 
-    The copies are made on the first run. Returns all customers, marking those this run added.
-    """
-    source, target = Lake(spark, data_dir), Lake.at(spark, target_dir)
-    tables = (CUSTOMER_PET, CUSTOMER)
-    copies = [partial(target.create_once, table, source.read(table)) for table in tables]
-    run_concurrently(spark, copies)
-    first_new_id = next_id(target.read(CUSTOMER))
-    merge_members(source.read(STAGING), target.read, target.append, CUSTOMERS)
-    return target.read(CUSTOMER).selectExpr("*", f"id >= {first_new_id} AS is_new")
+
+def dim_product_merge(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Merge staged products and suppliers into the copies of their dimensions in `target_dir`."""
+    return merge_dimension(Lake(spark, data_dir), Lake.at(spark, target_dir), PRODUCTS)

@@ -52,9 +52,9 @@ def build_snowflake(staging: DataFrame, at_row_grain: bool = False) -> dict[Tabl
     }
 
 
-def refresh_snowflake(staging: DataFrame, target: Storage, at_row_grain: bool = False) -> DataFrame:
-    """Replace the seven tables and the rejected rows in `target`, and return their row counts."""
-    tables = build_snowflake(staging, at_row_grain)
+def refresh_snowflake(source: Storage, target: Storage, at_row_grain: bool = False) -> DataFrame:
+    """Replace the seven tables and the rejected rows from staging; return their row counts."""
+    tables = build_snowflake(source.extract(STAGING), at_row_grain)
     enforce_constraints({table: tables[table] for table in SNOWFLAKE})
     target.replace_all(tables)
     return target.row_counts(tables)
@@ -64,7 +64,7 @@ def snowflake_full_refresh(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the snowflake in `target_dir` from the staging table in `data_dir`."""
-    return refresh_snowflake(Lake(spark, data_dir).read(STAGING), Lake.at(spark, target_dir))
+    return refresh_snowflake(Lake(spark, data_dir), Lake.at(spark, target_dir))
 
 
 def _build_arm(staging: DataFrame, kind: MemberKind) -> _Arm:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.cleaning import all_present, typed
+from tillhouse.functions.cleaning import all_present, computed_once, typed
 from tillhouse.schema.staging import PARSED_COLUMNS, STAGING, TYPED_STAGING
 from tillhouse.sources.lake import Lake
 
@@ -33,15 +33,11 @@ def typed_cell(column: str) -> str:
 def typed_rows(
     staging: DataFrame, columns: Sequence[str] = TYPED_COLUMNS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Return the typed values of `columns` for every row, after the raw expressions in `keep`.
-
-    Numbers and dates pass through a one-row generator. Filters on them stop there, instead of
-    being pushed below the projection, where every cell would be parsed a second time.
-    """
+    """Return the typed values of `columns` for every row, after the raw expressions in `keep`."""
     projection = [f"{typed_cell(name)} AS {name}" for name in columns if name not in PARSED_COLUMNS]
     parsed = [f"{typed_cell(name)} AS {name}" for name in columns if name in PARSED_COLUMNS]
     if parsed:
-        projection.append(f"inline(array(struct({', '.join(parsed)})))")
+        projection.append(computed_once(*parsed))
     rows = staging.selectExpr(*keep, *projection)
     return rows.selectExpr(*rows.columns[: len(keep)], *columns)
 

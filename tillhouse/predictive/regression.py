@@ -40,11 +40,15 @@ def fit_units_sold(sold_products: DataFrame) -> DataFrame:
     ).first()
 
     coefficients, r_squared = _least_squares(moments.varies, moments.means, moments.covariances)
-    terms = ", ".join(f"('{term}', double(?))" for term in ("intercept", *PREDICTORS))
-    return sold_products.sparkSession.sql(
-        f"""SELECT term, coefficient, bigint(?) AS products_count, double(?) AS r_squared
-            FROM VALUES {terms} AS fit(term, coefficient)""",
-        [moments.products, r_squared, *coefficients],
+    terms = (
+        F.struct(F.lit(term).alias("term"), F.lit(value).cast("double").alias("coefficient"))
+        for term, value in zip(("intercept", *PREDICTORS), coefficients)
+    )
+    return sold_products.sparkSession.tvf.inline(F.array(*terms)).withColumns(
+        {
+            "products_count": F.lit(moments.products).cast("bigint"),
+            "r_squared": F.lit(r_squared).cast("double"),
+        }
     )
 
 

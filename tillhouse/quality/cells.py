@@ -7,16 +7,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cleaning import trimmed, trimmed_or_null
+from tillhouse.functions.cleaning import computed_once, trimmed, trimmed_or_null
 from tillhouse.functions.measures import named
 from tillhouse.operators.frames import with_every_label
-from tillhouse.plans.staging import IS_COMPLETE, read_staging, typed_cell, typed_rows
+from tillhouse.plans.staging import read_staging, typed_cell, typed_rows
 from tillhouse.schema.staging import PARSED_COLUMNS, STAGING_COLUMNS, TYPED_STAGING
 
 
 def profile_columns(staging: DataFrame) -> DataFrame:
     """Count nulls, blanks, padded cells and distinct values, and the longest cell, per column."""
-    values = _value_counts(staging, {column: column for column in STAGING_COLUMNS})
+    values = _value_counts(staging, STAGING_COLUMNS)
     profile = values.groupBy("position").agg(
         *named(
             total_rows="sum(count)",
@@ -33,17 +33,23 @@ def profile_columns(staging: DataFrame) -> DataFrame:
 
 def not_null_violations(staging: DataFrame) -> DataFrame:
     """Count the missing, the blank and the unusable cells of each required column."""
-    counts = ", ".join(
-        f"""struct(
-            '{column}' AS column_name,
-            count(*) AS total_rows,
-            count(*) - count({column}) AS missing_rows,
-            count_if({trimmed(column)} = '') AS blank_rows,
-            count(*) - count({typed_cell(column)}) AS violations
-        )"""
-        for column in TYPED_STAGING.required
+    text_columns = [column for column in TYPED_STAGING.required if column not in PARSED_COLUMNS]
+    columns = [*PARSED_COLUMNS, *text_columns]
+    unreadable = ", ".join(f"{typed_cell(column)} IS NULL" for column in PARSED_COLUMNS)
+    report = (
+        staging.selectExpr("*", f"array({unreadable}) AS unreadable")
+        .selectExpr("unreadable", _one_row_per_cell(columns))
+        .groupBy("position")
+        .agg(
+            *named(
+                total_rows="count(*)",
+                missing_rows="count_if(value IS NULL)",
+                blank_rows=f"count_if({trimmed('value')} = '')",
+                violations="count_if(value IS NULL OR get(unreadable, position))",
+            )
+        )
     )
-    return staging.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+    return with_every_label(_with_column_names(report, columns), "column_name", columns)
 
 
 def unreadable_values(staging: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def unreadable_values(staging: DataFrame) -> DataFrame:
         column: f"if({typed_cell(column)} IS NULL, {trimmed_or_null(column)}, NULL)"
         for column in PARSED_COLUMNS
     }
-    counts = _value_counts(staging, rejected).where("value IS NOT NULL")
+    counts = _value_counts(staging, rejected.values()).where("value IS NOT NULL")
     return _with_column_names(counts, rejected).toDF("column_name", "bad_value", "row_count")
 
 
@@ -63,8 +69,9 @@ def rejection_reasons(staging: DataFrame) -> DataFrame:
     )
     return (
         typed_rows(staging)
-        .where(f"NOT {IS_COMPLETE}")
-        .groupBy(F.expr(f"concat_ws(',', {at_fault}) AS faulty_columns"))
+        .selectExpr(computed_once(f"concat_ws(',', {at_fault}) AS faulty_columns"))
+        .where("faulty_columns <> ''")
+        .groupBy("faulty_columns")
         .agg(F.expr("count(*) AS row_count"))
     )
 
@@ -89,10 +96,13 @@ def dq_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejection_reasons(read_staging(spark, data_dir))
 
 
-def _value_counts(staging: DataFrame, expressions: dict[str, str]) -> DataFrame:
-    """Count the values of each expression. Its `position` is shuffled in place of its name."""
-    cells = f"posexplode(array({', '.join(expressions.values())})) AS (position, value)"
-    return staging.selectExpr(cells).groupBy("position", "value").count()
+def _one_row_per_cell(cells: Iterable[str]) -> str:
+    """Unpivot cells into `value`, with a `position` that is shuffled in place of a column name."""
+    return f"posexplode(array({', '.join(cells)})) AS (position, value)"
+
+
+def _value_counts(staging: DataFrame, cells: Iterable[str]) -> DataFrame:
+    return staging.selectExpr(_one_row_per_cell(cells)).groupBy("position", "value").count()
 
 
 def _with_column_names(report: DataFrame, columns: Iterable[str]) -> DataFrame:

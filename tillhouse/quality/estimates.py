@@ -57,6 +57,8 @@ def frequent_product_names(staging: DataFrame, min_share: float = 0.005) -> Data
         .selectExpr("*", _MERGE_GROUP)
         .groupBy("merge_group")
         .agg(*named(rows="count(*)", sketch=f"approx_top_k_accumulate(name, {TRACKED_NAMES})"))
+        # Unlike a global aggregate, a constant group does not ask for the merge of no sketches.
+        .groupBy(F.lit(True))
         .agg(*named(total_rows="sum(rows)", sketch=merged))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / threshold)}))", "*")
         .where(f"count >= {threshold} * total_rows")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import MONEY, money_sum, named
 from tillhouse.marts import periods, products, stores, suppliers
-from tillhouse.marts.inputs import MartInputs
 from tillhouse.marts.mart import DEFAULT_AS_OF
 from tillhouse.operators.frames import union_all, with_every_label
 from tillhouse.plans.mart_refresh import refresh_marts
@@ -61,7 +60,7 @@ def dq_mart_reconciliation(
 ) -> DataFrame:
     """Refresh the six additive marts in `target_dir` and check them against the fact."""
     source, target = Lake(spark, data_dir), Lake.at(spark, target_dir)
-    refresh_marts(MartInputs(source), target, DEFAULT_AS_OF, ADDITIVE_MARTS)
+    refresh_marts(source, target, DEFAULT_AS_OF, ADDITIVE_MARTS)
     return reconcile_marts(source.read(SALES_FACT), target)
 
 

@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cleaning import all_present, trimmed_or_null
 from tillhouse.functions.measures import MONEY, money_sum, named
 from tillhouse.operators.frames import union_all, with_every_label
-from tillhouse.plans.staging import (
-    IS_COMPLETE,
-    TYPED_COLUMNS,
-    complete_rows,
-    read_staging,
-    typed_rows,
-)
+from tillhouse.plans.fact import FINGERPRINTED_SALE
+from tillhouse.plans.fingerprints import fingerprint
+from tillhouse.plans.staging import IS_COMPLETE, complete_rows, read_staging, typed_rows
 from tillhouse.schema.members import ALL_KINDS, CUSTOMERS, PETS, PRODUCTS, SELLERS, MemberKind
 
 
@@ -34,21 +30,23 @@ def load_outcomes(staging: DataFrame) -> DataFrame:
 
 
 def repeated_sales(staging: DataFrame) -> DataFrame:
-    """Return the complete rows that occur more than once when all typed values are compared."""
+    """Return the complete rows that occur more than once when all typed values are compared.
+
+    Members are compared by their 128-bit fingerprints, so their text stays out of the shuffle.
+    """
+    labels = ["customer_email", "store_name", "product_name"]
+    sales = complete_rows(staging).selectExpr(*FINGERPRINTED_SALE, *labels)
     return (
-        complete_rows(staging)
-        .groupBy(*TYPED_COLUMNS)
-        .agg(F.expr("count(*) AS copies"))
+        sales.groupBy(*sales.columns)
+        .agg(F.count("*").alias("copies"))
         .where("copies > 1")
         .selectExpr(
             "sale_date",
-            "customer_email",
-            "store_name",
-            "product_name",
+            *labels,
             "sale_quantity",
-            "sale_total_price",
+            "total_price AS sale_total_price",
             "copies",
-            f"CAST(sale_total_price * (copies - 1) AS {MONEY}) AS surplus_revenue",
+            f"CAST(total_price * (copies - 1) AS {MONEY}) AS surplus_revenue",
         )
     )
 
@@ -77,7 +75,7 @@ def source_id_conflicts(staging: DataFrame, kind: MemberKind) -> DataFrame:
     return (
         complete_rows(staging, kind.natural_key, keep=[source_id])
         .where("source_id IS NOT NULL")
-        .groupBy("source_id", *kind.natural_key)
+        .groupBy("source_id", *map(F.expr, fingerprint(kind)))
         .count()
         .groupBy("source_id")
         .agg(*named(members="count(*)", row_count="sum(count)"))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.baskets import TILE_SIZE, Baskets
+from tillhouse.operators.baskets import (
+    MAX_SMALL_BASKET,
+    Baskets,
+    at_both_ends,
+    frequent_pairs,
+    neighbour_counts,
+)
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.schema.warehouse import SALES_FACT
+from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 
@@ -17,38 +22,38 @@ VISIT = ("customer_id", "store_id", "sale_date")
 MIN_SHARED_BASKETS = 3
 
 
-def shopping_baskets(sales: DataFrame, tile_size: int = TILE_SIZE) -> Baskets:
+def shopping_baskets(sales: DataFrame, max_small: int = MAX_SMALL_BASKET) -> Baskets:
     """Gather the products of each visit. Returns are not purchases."""
-    return Baskets.of(sales.where("sale_quantity > 0"), VISIT, "product_id", tile_size)
+    return Baskets.of(sales.where("sale_quantity > 0"), VISIT, "product_id", max_small)
 
 
 def pairs_with_lift(baskets: Baskets, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
     """Return frequent pairs, with how many times more often they meet than by chance."""
-    all_baskets = baskets.items.select(*VISIT).distinct().groupBy().count()
-    counts = materialize(baskets.items.groupBy("item").count(), "item-counts")
-    pairs = lookup(
-        baskets.frequent_pairs(min_baskets),
-        *(counts.selectExpr(f"item AS {end}", f"count AS baskets_{end}") for end in "ab"),
-        like=baskets.items.selectExpr("item AS a", "item AS b"),
+    frequent = frequent_pairs(baskets.small_links(), baskets.large, min_baskets)
+    pairs, counts = run_concurrently(
+        frequent.sparkSession,
+        [
+            lambda: materialize(frequent, "pairs"),
+            lambda: materialize(baskets.item_counts(), "item-counts"),
+        ],
     )
-    return pairs.withColumn("all_baskets", all_baskets.scalar()).selectExpr(
+    return lookup(pairs, *at_both_ends(counts, "count")).selectExpr(
         "a AS product_a",
         "b AS product_b",
         "weight AS pair_baskets",
-        "baskets_a",
-        "baskets_b",
-        "double(weight) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
+        "count_a AS baskets_a",
+        "count_b AS baskets_b",
+        f"double(weight) * {baskets.count} / (double(count_a) * count_b) AS lift",
     )
 
 
 def rank_by_centrality(baskets: Baskets) -> DataFrame:
     """Return the PageRank of each product in the graph weighted by shared baskets."""
-    baskets = replace(baskets, links=materialize(baskets.links, "links"))
-    cliques = None
-    if baskets.masks is not None:
-        cliques = baskets.bulk_members().selectExpr("bit AS clique", "item AS node")
-    scores = pagerank(baskets.links, cliques).withColumnRenamed("node", "item")
-    return baskets.neighbour_counts().join(scores, "item").withColumnRenamed("item", "product_id")
+    links = materialize(baskets.small_links(), "links")
+    cliques = None if baskets.large is None else baskets.large.toDF("clique", "node")
+    scores = pagerank(links, cliques).toDF("product_id", "score")
+    neighbours = neighbour_counts(links, baskets.large).toDF("product_id", "neighbours")
+    return neighbours.join(scores, "product_id")
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

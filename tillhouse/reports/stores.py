@@ -27,15 +27,27 @@ QUANTILE_ACCURACY = 2_000
 def subtotals_by_place(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Total sales and count distinct customers at four levels of place, per year and overall.
 
-    Sales are first reduced to one row per store, year and customer. Distinct customers are then
-    shuffled by customer as well as by group, so even the grand total is spread evenly.
+    Sales are first reduced to one row per customer, store and year, which also bounds the largest
+    customer. Marking a customer's first row in each group turns every distinct count into a plain
+    sum, so only one row per store and year is expanded into the eight subtotals.
     """
     per_customer = total_sales(sales, "store_id", "customer_id", F.expr("year(sale_date) AS year"))
-    levels = [[*PLACE[:depth], *year] for depth in range(len(PLACE) + 1) for year in ([], ["year"])]
+    overall, yearly = ([[*year, *PLACE[:depth]] for depth in range(4)] for year in ([], ["year"]))
+    firsts = {
+        _customers_column(level): _opens_group(level, order=levels[-1])
+        for levels in (overall, yearly)
+        for level in levels
+    }
+    customers = " ".join(
+        f"WHEN {_is_level(level)} THEN sum({_customers_column(level)})" for level in overall + yearly
+    )
     return (
         lookup(per_customer, stores.select(*PLACE), like=sales)
-        .groupingSets(levels, "year", *PLACE)
-        .agg(*summed_totals(), F.expr("count(DISTINCT customer_id) AS customers_count"))
+        .select("*", *named(**firsts))
+        .groupBy("year", *PLACE)
+        .agg(*summed_totals(), *(F.count_if(first).alias(first) for first in firsts))
+        .groupingSets(overall + yearly, "year", *PLACE)
+        .agg(*summed_totals(), F.expr(f"CASE {customers} END AS customers_count"))
         .selectExpr(
             """CASE
                 WHEN store_id IS NOT NULL THEN 'store'
@@ -129,3 +141,17 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each store's median and upper percentiles of sale value."""
     return sale_percentiles(Lake(spark, data_dir).read(SALES_FACT))
+
+
+def _customers_column(level: list[str]) -> str:
+    return "_".join(["customers", *level])
+
+
+def _opens_group(level: list[str], order: list[str]) -> str:
+    """True for a customer's first row with these values of `level`, which begins `order`."""
+    group = f"struct({', '.join(['customer_id', *level])})"
+    return f"NOT {group} <=> lag({group}) OVER (PARTITION BY customer_id ORDER BY {', '.join(order)})"
+
+
+def _is_level(level: list[str]) -> str:
+    return " AND ".join(f"grouping({key}) = {int(key not in level)}" for key in ("year", *PLACE))

@@ -14,11 +14,19 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# A job has its application to itself, so it needs no class loader of its own, which slows every
+# compilation of generated code. Recording the call site of each column likewise slows planning.
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(job_name: str) -> SparkSession:
     """Return a session for a job. Master, sizing and folders are left to `spark-submit`."""
     builder = SparkSession.builder.appName(f"tillhouse {job_name}")
-    return builder.config("spark.ui.enabled", "false").getOrCreate()
+    return builder.config(map=JOB_SETTINGS).getOrCreate()
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

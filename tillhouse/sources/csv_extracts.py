@@ -24,10 +24,6 @@ from tillhouse.sources.scratch import materialize
 
 LINES_PER_BLOCK = 250_000
 
-# A file too large for one writer may come as a folder `<file name>.parts`, cut at line ends into
-# pieces whose names sort in the order of their lines.
-PARTS_SUFFIX = ".parts"
-
 # A field is free of quotes, or quoted from its first character to its last with inner ones doubled.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
@@ -37,15 +33,33 @@ _LINE_KEY = ("file_name", "position")
 _RECORD_KEY = ("file_name", "record")
 
 
-def read_splits(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Read the lines of all files under a folder, each with the split (`block`) it lies in."""
-    parted = rf"regexp_extract(_metadata.file_path, r'/([^/]+)\Q{PARTS_SUFFIX}\E/[^/]+\z')"
-    name = f"if(contains(_metadata.file_path, '{PARTS_SUFFIX}/'), {parted}, _metadata.file_name)"
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"url_decode(replace({name}, '+', '%2B')) AS file_name",
-        "concat(_metadata.file_name, ' ', lpad(_metadata.file_block_start, 19, '0')) AS block",
-        "value AS line_text",
-    )
+@dataclass(frozen=True)
+class ExtractFolder:
+    """A folder of UTF-8 CSV files.
+
+    A file may also come in parts, the way Spark's partitioned writer leaves it: as a folder
+    `file_name=<name>` of pieces that are cut at line ends and numbered in the order of their lines.
+
+    Attributes:
+        path: The folder's location.
+        crlf: Whether a carriage return also ends a line. Otherwise it is data. Either way, a line
+            break inside a quoted field is stored as a line feed.
+    """
+
+    path: str
+    crlf: bool = False
+
+    def splits(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Read the lines of all files, each with the split (`block`) of its file that it lies in."""
+        lines = reader.text(self.path, lineSep=None if self.crlf else "\n", recursiveFileLookup=True)
+        parted = _unescaped(r"regexp_extract(_metadata.file_path, r'/file_name=([^/]+)/[^/]+\z')")
+        name = _unescaped(f"coalesce(nullif({parted}, ''), _metadata.file_name)")
+        block = """concat(
+            lpad(length(_metadata.file_name), 4, '0'),
+            _metadata.file_name,
+            lpad(_metadata.file_block_start, 19, '0')
+        )"""
+        return lines.selectExpr(f"{name} AS file_name", f"{block} AS block", "value AS line_text")
 
 
 @dataclass(frozen=True)
@@ -65,7 +79,7 @@ class Extracts:
 
     @classmethod
     def from_splits(cls, splits: DataFrame) -> Extracts:
-        """Judge the lines from `read_splits`.
+        """Judge the lines from `ExtractFolder.splits`.
 
         They are stored first, because two scans of the files need not split them alike.
         """
@@ -104,7 +118,8 @@ class Extracts:
 
     @classmethod
     def _judge(cls, lines: DataFrame, exceptions: DataFrame) -> Extracts:
-        lookalikes = materialize(exceptions.where("fragment IS NULL").drop("fragment"), "lookalikes")
+        lookalikes = exceptions.where("fragment IS NULL").drop("fragment")
+        lookalikes = materialize(lookalikes, "lookalikes")
         whole_lines = lines.where("fragment IS NULL").join(lookalikes, list(_LINE_KEY), "left_anti")
         inside_quotes = lookalikes.where("starts_quoted").join(
             lines.selectExpr(*_LINE_KEY, "line_text AS fragment"), list(_LINE_KEY)
@@ -198,5 +213,10 @@ def _joined(judged_lines: DataFrame) -> DataFrame:
     )
 
 
+def _unescaped(name: str) -> str:
+    """Undo the percent escapes in a file name, where a plus sign stands for itself."""
+    return f"url_decode(replace({name}, '+', '%2B'))"
+
+
 def _occurrences(character: str, text: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, '{character}', '')))"

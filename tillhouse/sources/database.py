@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -26,7 +26,15 @@ log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tillhouse.jdbc.url"
 ENVIRONMENT_PREFIX = "TILLHOUSE_JDBC_"
-INSERT_ATTEMPTS = 3
+DEFAULT_BATCH_SIZE = 5000
+LOAD_ATTEMPTS = 3
+
+# An embedded database is thrown away with its application, so it need not wait for the disk.
+_EMBEDDED_SETTINGS = {"derby.system.durability": "test", "derby.storage.pageCacheSize": "20000"}
+
+
+class LoadError(RuntimeError):
+    """A table does not hold the rows that were inserted into it."""
 
 
 def properties_from_environment(prefix: str = ENVIRONMENT_PREFIX) -> dict[str, str]:
@@ -54,7 +62,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    batch_size: int = 5000
+    batch_size: int = DEFAULT_BATCH_SIZE
     fetch_size: int = 1000
     connections: int = 8
     rows_per_scan: int = 25_000
@@ -71,17 +79,22 @@ class Database:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
         folder = urlparse(new_folder(spark, "database")).path
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/log")
+        for name, value in {**_EMBEDDED_SETTINGS, "derby.stream.error.file": f"{folder}/log"}.items():
+            spark._jvm.System.getProperties().putIfAbsent(name, value)
         return cls(spark, f"jdbc:derby:{folder}/tables;create=true")
 
     def read(self, table: Table) -> DataFrame:
-        """Scan a table in parallel key ranges. Only the columns a job uses are fetched."""
+        """Scan a table over several connections. Only the columns a job uses are fetched."""
         properties = {**self.properties, "fetchsize": str(self.fetch_size)}
-        ranges = self._key_ranges(table)
+        slices = self._slices(table) or None
         return table.conform(
-            self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=properties)
+            self.spark.read.jdbc(self.url, table.name, predicates=slices, properties=properties)
         )
 
+    def extract(self, table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Copy select expressions over the table out once, which spares the database rescans."""
+        return materialize(self.read(table).selectExpr(*columns), table.name)
+
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """Return `table_name` and `row_count` for each table, counted by the database."""
         return union_all(
@@ -103,49 +116,54 @@ class Database:
             for sql in dialect.empty_tables(tables[::-1]):
                 statement.execute(sql)
         for group in groups:
-            fills = [partial(self.fill, table, contents[table]) for table in group]
+            fills = [partial(self._fill, table, contents[table]) for table in group]
             run_concurrently(self.spark, fills)
 
-    def fill(self, table: Table, rows: DataFrame) -> None:
-        """Insert `rows` into a table that holds none or only some of them.
+    def _fill(self, table: Table, rows: DataFrame) -> None:
+        """Insert `rows` into an empty table, each exactly once.
 
-        An executor can be lost after its task has committed. The retried task then collides with
-        its own keys and fails the write, so the load goes on with the rows still missing.
+        A task is run again if its executor is lost just after it committed. The repeat breaks the
+        primary key or, without one, leaves too many rows; the table is then loaded afresh.
         """
-        missing = rows
-        for attempt in range(1, INSERT_ATTEMPTS + 1):
+        expected = rows.count()
+        for attempt in range(1, LOAD_ATTEMPTS + 1):
             try:
-                self._insert(table, missing)
-                break
-            except (Py4JJavaError, PySparkException):
-                if attempt == INSERT_ATTEMPTS or not table.primary_key:
+                self._insert(table, rows)
+                if (stored := self._count(table)) != expected:
+                    raise LoadError(f"{table.name} holds {stored} rows instead of {expected}")
+                return
+            except (LoadError, Py4JJavaError, PySparkException):
+                if attempt == LOAD_ATTEMPTS:
                     raise
-                log.warning("loading %s failed; going on with the rows it lacks", table.name)
-                stored = materialize(self.read(table).select(table.primary_key), "stored-keys")
-                missing = rows.join(stored, table.primary_key, "left_anti")
-        if missing is not rows and self._count(table) != rows.count():
-            raise RuntimeError(f"{table.name} does not hold exactly the rows that were loaded")
+                log.warning("loading %s failed; trying again", table.name)
+                with self._statement() as statement:
+                    statement.execute(f"DELETE FROM {table.name} WHERE 1 = 1")
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         """Insert in key order, so that each task appends to its own part of the key's index."""
         rows = table.conform(rows)
-        order = (table.primary_key,) if table.primary_key else table.order_key
-        if order:
-            rows = rows.orderBy(*order)
+        if table.primary_key:
+            rows = rows.orderBy(table.primary_key)
+        elif table.order_key:
+            rows = rows.sortWithinPartitions(*table.order_key)
         limits = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table.name, "append", {**self.properties, **limits})
 
-    def _key_ranges(self, table: Table) -> list[str] | None:
-        """Cut the table into ranges of equal row count, however its keys are spread.
+    def _slices(self, table: Table) -> list[str]:
+        """Return conditions that share out the table's rows, or none if one scan will do."""
+        total = self._count(table)
+        scans = min(self.connections, math.ceil(total / self.rows_per_scan))
+        if scans <= 1:
+            return []
+        if table.primary_key:
+            return self._key_ranges(table, math.ceil(total / scans), total)
+        return _text_length_buckets(table, scans)
+
+    def _key_ranges(self, table: Table, step: int, total: int) -> list[str]:
+        """Cut the table at every `step`-th key, which gives even ranges however keys are spread.
 
         The ranges are open at both ends, so they cover every row whatever the cuts are.
         """
-        if not table.primary_key:
-            return None
-        total = self._count(table)
-        step = max(self.rows_per_scan, math.ceil(total / self.connections))
-        if total <= step:
-            return None
         key = f'"{table.primary_key}"'
         every_nth_key = self._query(
             f"""SELECT {key} FROM (
@@ -155,7 +173,7 @@ class Database:
         )
         cuts = sorted(cut for (cut,) in every_nth_key.collect())
         between = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
-        return [f"{key} <= {cuts[0]}", *between, f"{key} > {cuts[-1]}"] if cuts else None
+        return [f"{key} <= {cuts[0]}", *between, f"{key} > {cuts[-1]}"] if cuts else []
 
     def _count(self, table: Table) -> int:
         with self._statement() as statement:
@@ -179,6 +197,13 @@ class Database:
                 yield statement
 
 
+def _text_length_buckets(table: Table, buckets: int) -> list[str]:
+    """Share out the rows of a table without a key by their length, which any database can tell."""
+    texts = (column for column, sql_type in table.columns.items() if sql_type == "string")
+    length = " + ".join(f'coalesce(length("{column}"), 0)' for column in texts)
+    return [f"mod({length}, {buckets}) = {bucket}" for bucket in range(buckets)] if length else []
+
+
 def _exists(statement, table: Table) -> bool:
     try:
         statement.execute(f"SELECT 1 FROM {table.name} WHERE 1 = 0")

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Writer options that `is_complete` relies on, in case a cluster has switched the marker off.
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether there is a file or folder at `location`."""
@@ -13,10 +16,16 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Make an empty file unless there is one."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """Return the full address of a location, which is the same however the location is spelt."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString().rstrip("/")
+
+
+def is_complete(spark: SparkSession, location: str) -> bool:
+    """Tell whether `location` is a single file, or a folder that a write has marked as finished."""
     file_system, path = _resolve(spark, location)
-    file_system.createNewFile(path)
+    return file_system.isFile(path) or exists(spark, f"{location}/_SUCCESS")
 
 
 class TemporaryFolder:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.frames import union_all, with_every_label
 from tillhouse.schema.table import Table, parents_first
@@ -17,6 +18,15 @@ from tillhouse.sources.scratch import new_folder
 
 BATCH_COLUMN = "batch_id"
 
+BATCH_BYTES_SETTING = "spark.tillhouse.stream.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 256 * 2**30
+
+
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """Return a reader that works off a backlog in bounded batches, so a failure repeats little."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -30,6 +40,11 @@ class Lake:
         """Return the lake at `root`, or without one a new lake that ends with the application."""
         return cls(spark, root or new_folder(spark, "lake"))
 
+    @property
+    def url(self) -> str:
+        """The folder's full address."""
+        return filesystem.qualified(self.spark, self.root)
+
     def path(self, table: Table) -> str:
         """Return the table's location."""
         return f"{self.root}/{table.folder_prefix}{table.name}.parquet"
@@ -40,22 +55,23 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         """Return the table's rows with its declared columns and types."""
-        return self.spark.read.schema(table.schema).parquet(self.path(table)).selectExpr(
-            *table.columns
-        )
+        stored = self.spark.read.schema(table.schema).parquet(self.path(table))
+        return stored.selectExpr(*table.columns)
+
+    def extract(self, table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Return select expressions over the table. Parquet needs no copy to be scanned again."""
+        return self.read(table).selectExpr(*columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Return the table's rows, or no rows if it has not been written yet."""
         return self.read(table) if self.has(table) else self._no_rows(table)
 
-    def read_stream(self, table: Table, max_files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, table: Table) -> DataFrame:
         """Return the table's rows as a stream that picks up files as they are added."""
-        reader = self.spark.readStream.schema(table.schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = file_stream_reader(self.spark).schema(table.schema)
         # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
         pattern = self.path(table).removesuffix(".parquet") + "[.]parquet"
-        return reader.parquet(pattern).selectExpr(*table.columns)
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """Return `table_name` and `row_count` for each table, from file footers alone."""
@@ -80,11 +96,9 @@ class Lake:
             run_concurrently(self.spark, writes)
 
     def create_once(self, table: Table, rows: DataFrame) -> None:
-        """Write the table unless an earlier call has finished doing so."""
-        marker = f"{self.path(table)}/_CREATED"
-        if not filesystem.exists(self.spark, marker):
+        """Write the table unless a write of it has been completed before."""
+        if not filesystem.is_complete(self.spark, self.path(table)):
             self.replace(table, rows)
-            filesystem.touch(self.spark, marker)
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
@@ -112,10 +126,13 @@ class Lake:
                 f"{self.path(table)}/{column}={emptied}", mode="overwrite"
             )
 
+    def has_batch(self, table: Table, batch_id: int) -> bool:
+        """Tell whether a micro-batch has been added to the table in full."""
+        return filesystem.is_complete(self.spark, self._batch_path(table, batch_id))
+
     def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch to the table. Writing the same batch again replaces it."""
-        folder = f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
-        self._writer(table, rows).parquet(folder, mode="overwrite")
+        self._writer(table, rows).parquet(self._batch_path(table, batch_id), mode="overwrite")
 
     def write_batches(self, contents: Mapping[Table, DataFrame], batch_id: int) -> None:
         """Add one micro-batch to several unrelated tables side by side."""
@@ -130,12 +147,15 @@ class Lake:
         earlier = reader.parquet(self.path(table)).where(f"{BATCH_COLUMN} < {batch_id}")
         return earlier.selectExpr(*table.columns)
 
+    def _batch_path(self, table: Table, batch_id: int) -> str:
+        return f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
+
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        writer = self._laid_out(table, rows).write
+        writer = self._laid_out(table, rows).write.options(**filesystem.MARK_WHEN_COMPLETE)
         return writer.partitionBy(table.partition_column) if table.partition_column else writer
 
     @staticmethod

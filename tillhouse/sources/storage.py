@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,14 @@ class Storage(Protocol):
     """A set of tables, such as a `Lake` or a `Database`."""
 
     spark: SparkSession
+    url: str
 
     def read(self, table: Table) -> DataFrame:
         """Return the table's rows with its declared columns and types."""
 
+    def extract(self, table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Return select expressions over the table, in a form that is cheap to scan repeatedly."""
+
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Create the tables if missing and replace their rows, parents before children."""
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schema.staging import MALFORMED_LINES, STAGING
 from tillhouse.schema.table import Table
-from tillhouse.sources.csv_extracts import Extracts, read_splits, staging_rows
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.csv_extracts import ExtractFolder, Extracts, staging_rows
+from tillhouse.sources.lake import Lake, file_stream_reader
 from tillhouse.streaming import runner
 
 # The staging table with each row's file. Jobs that read `STAGING` simply skip that column.
@@ -19,21 +19,23 @@ LANDED_STAGING = Table(
 )
 
 
-def start_extract_load(folder: str, target: Lake, every: str | None = None) -> StreamingQuery:
+def start_extract_load(
+    folder: ExtractFolder, target: Lake, every: str | None = None
+) -> StreamingQuery:
     """Append the records of each new file in `folder` to staging, quarantining malformed ones.
 
     Files must appear whole, for instance by being moved into the folder.
     """
-    splits = read_splits(target.spark.readStream, folder)
+    splits = folder.splits(file_stream_reader(target.spark))
     return runner.start(splits, partial(_load_files, target), target, "extracts", every)
 
 
 def _load_files(target: Lake, splits: DataFrame, batch_id: int) -> None:
+    """Store a batch. A repeat keeps what is complete, which a stream over staging may have read."""
     extracts = Extracts.from_splits(splits)
-    target.write_batches(
-        {
-            LANDED_STAGING: staging_rows(extracts.well_formed_records()),
-            MALFORMED_LINES: extracts.malformed_lines(),
-        },
-        batch_id,
-    )
+    contents = {
+        LANDED_STAGING: staging_rows(extracts.well_formed_records()),
+        MALFORMED_LINES: extracts.malformed_lines(),
+    }
+    unwritten = (table for table in contents if not target.has_batch(table, batch_id))
+    target.write_batches({table: contents[table] for table in unwritten}, batch_id)

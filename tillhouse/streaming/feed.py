@@ -45,18 +45,16 @@ STORE_DAILY_SALES = Table(
 STORE_DAILY_CHANGES = Table("store_daily_changes", STORE_DAILY_SALES.columns)
 
 
-def start_constraint_gate(
-    feed: DataFrame, warehouse: Storage, target: Lake, every: str | None = None
-) -> StreamingQuery:
+def start_constraint_gate(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
     """Route each message once, to the accepted or, with its reason, to the rejected messages."""
-    return runner.start(feed, partial(_route, warehouse, target), target, "gate", every)
+    feed = source.read_stream(FACT_FEED)
+    return runner.start(feed, partial(_route, source, target), target, "gate", every)
 
 
-def start_store_daily_sales(
-    feed: DataFrame, warehouse: Storage, target: Lake, every: str | None = None
-) -> StreamingQuery:
+def start_store_daily_sales(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
     """Keep daily totals per store current. A correction takes back what its sale had added."""
-    return runner.start(feed, partial(_total, warehouse, target), target, "daily-sales", every)
+    feed = source.read_stream(FACT_FEED)
+    return runner.start(feed, partial(_total, source, target), target, "daily-sales", every)
 
 
 def routed_messages(target: Lake) -> DataFrame:
@@ -71,7 +69,7 @@ def stream_constraint_gate(
 ) -> DataFrame:
     """Pass the feed through the gate into `target_dir`, and return each message's status."""
     source, target = Lake(spark, data_dir), Lake.at(spark, target_dir)
-    start_constraint_gate(source.read_stream(FACT_FEED), source, target).awaitTermination()
+    start_constraint_gate(source, target).awaitTermination()
     return routed_messages(target)
 
 
@@ -80,7 +78,7 @@ def stream_store_daily_sales(
 ) -> DataFrame:
     """Catch the daily store totals in `target_dir` up with the feed, and return them."""
     source, target = Lake(spark, data_dir), Lake.at(spark, target_dir)
-    start_store_daily_sales(source.read_stream(FACT_FEED), source, target).awaitTermination()
+    start_store_daily_sales(source, target).awaitTermination()
     return target.read_or_empty(STORE_DAILY_SALES).drop("sale_month")
 
 

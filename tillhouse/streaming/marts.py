@@ -19,7 +19,6 @@ from tillhouse.schema.staging import STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.storage import Storage
 from tillhouse.streaming import runner
 
 LIVE_MONTHLY_TREND = Table(
@@ -31,10 +30,9 @@ LIVE_TOP_PRODUCTS = Table(
 )
 
 
-def start_monthly_trend(
-    staging: DataFrame, target: Lake, every: str | None = None
-) -> StreamingQuery:
-    """Keep monthly totals current from a stream of raw staging rows; complete rows are sales."""
+def start_monthly_trend(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep monthly totals current as raw staging rows arrive; complete rows are sales."""
+    staging = source.read_stream(STAGING)
     sales = complete_rows(staging).withColumnRenamed("sale_total_price", "total_price")
 
     def store(totals: DataFrame, _batch_id: int) -> None:
@@ -44,20 +42,18 @@ def start_monthly_trend(
     return runner.start(totals, store, target, "monthly-trend", every, "complete")
 
 
-def start_top_products(
-    sales: DataFrame, warehouse: Storage, target: Lake, every: str | None = None
-) -> StreamingQuery:
-    """Keep the ten best sellers current from a stream of fact rows.
+def start_top_products(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
+    """Keep the ten best sellers current as fact rows arrive.
 
     Totals are kept for all products, so one that returns to the list brings its full history.
     """
 
     def store(totals: DataFrame, _batch_id: int) -> None:
-        best = best_sellers(totals, MartInputs(warehouse).products)
+        best = best_sellers(totals, MartInputs(source).products)
         place = "row_number() OVER (ORDER BY total_units_sold DESC, total_revenue DESC, product_id)"
         target.replace(LIVE_TOP_PRODUCTS, best.selectExpr("*", f"{place} AS place"))
 
-    totals = total_sales(sales, "product_id")
+    totals = total_sales(source.read_stream(SALES_FACT), "product_id")
     return runner.start(totals, store, target, "top-products", every, "complete")
 
 
@@ -66,7 +62,7 @@ def stream_monthly_trend(
 ) -> DataFrame:
     """Catch the monthly trend in `target_dir` up with staging, and return it."""
     target = Lake.at(spark, target_dir)
-    start_monthly_trend(Lake(spark, data_dir).read_stream(STAGING), target).awaitTermination()
+    start_monthly_trend(Lake(spark, data_dir), target).awaitTermination()
     return target.read_or_empty(LIVE_MONTHLY_TREND)
 
 
@@ -75,5 +71,5 @@ def stream_top_products(
 ) -> DataFrame:
     """Catch the list of best sellers in `target_dir` up with the fact, and return it."""
     source, target = Lake(spark, data_dir), Lake.at(spark, target_dir)
-    start_top_products(source.read_stream(SALES_FACT), source, target).awaitTermination()
+    start_top_products(source, target).awaitTermination()
     return target.read_or_empty(LIVE_TOP_PRODUCTS)

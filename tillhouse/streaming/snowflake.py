@@ -31,20 +31,20 @@ MEMBER_LABELS = {
 }
 
 
-def start_snowflake_load(
-    staging: DataFrame, target: Lake, every: str | None = None
-) -> StreamingQuery:
-    """Load a stream of raw staging rows into the seven tables, quarantining incomplete rows."""
+def start_snowflake_load(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
+    """Load raw staging rows into the seven tables as they arrive, quarantining incomplete ones."""
+    staging = source.read_stream(STAGING)
     return runner.start(staging, partial(_load_batch, target), target, "snowflake", every)
 
 
 def labelled_sales(warehouse: Lake) -> DataFrame:
     """Return the stored sales with the labels that their keys lead to."""
+    read = warehouse.read_or_empty
     members = (
-        stored_members(warehouse.read, kind).selectExpr(f"id AS {kind.id_column}", *labels)
+        stored_members(read, kind).selectExpr(f"id AS {kind.id_column}", *labels)
         for kind, labels in MEMBER_LABELS.items()
     )
-    sales = warehouse.read(SALES_FACT).drop("id")
+    sales = read(SALES_FACT).drop("id")
     labels = (label for labels in MEMBER_LABELS.values() for label in labels)
     return lookup(sales, *members).selectExpr(*sales.columns, *labels)
 
@@ -54,7 +54,7 @@ def stream_snowflake_load(
 ) -> DataFrame:
     """Catch the snowflake in `target_dir` up with staging, and return its labelled sales."""
     target = Lake.at(spark, target_dir)
-    start_snowflake_load(Lake(spark, data_dir).read_stream(STAGING), target).awaitTermination()
+    start_snowflake_load(Lake(spark, data_dir), target).awaitTermination()
     return labelled_sales(target)
 
 
