@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import warehouse
 from tillhouse.schema.members import ALL_KINDS
 from tillhouse.schema.staging import EXTRACT_LINES, PARSED_COLUMNS, STAGING
 from tillhouse.schema.table import Table
@@ -45,11 +44,12 @@ _STORED = {
 
 _ODD_TEXTS = ["a", "A", "b", "", "a\t", "\xa0a", "\xe9", "e\N{COMBINING ACUTE ACCENT}", "\N{DOG}"]
 _ODD_TEXTS += ["\N{FULLWIDTH TILDE}"]
+_ODD_DATES = ["2/29/2023", "12/31/2022", "1/2/23", "2023-01-02"]
 _ODD_CELLS = {
     "string": [*_ODD_TEXTS, None, "  a ", "   ", "NULL", "N/A", 'say "a",\nthen b', "back\\slash"],
     "int": [None, "", "01", "+1", "1.9", "-3.7", ".5", "\t2", "1e3", "1,200", "-", "99999999999"],
     "decimal": [None, " ", "1.00", "2.345", "-2.345", "4.95", "9.95", "0.1E+01", "1e20", "NaN"],
-    "date": [None, "", "01/15/2023", " 2/29/2024", "2/29/2023", "12/31/2022", "1/2/23", "2023-01-02"],
+    "date": [None, "", "01/15/2023", " 2/29/2024", *_ODD_DATES],
 }
 _ODD_EMAILS = ["a@shop.example", "A@shop.example", "b@shop.example", "none@unknown.example", "a"]
 _ODD_FIRMS = ["Paws Ltd", "paws ltd", "Paws Ltd.", "Pawz Ltd.,", "Claws Inc", "ab", "a"]
@@ -137,8 +137,8 @@ def _odd_staging(rng: random.Random) -> Rows:
     rows = [dict.fromkeys(STAGING.columns), dict.fromkeys(STAGING.columns, "")]
     for _ in range(110):
         odd = {c: rng.choice(_ODD_CELLS[_cell_kind(c)]) for c in rng.sample([*STAGING.columns], 5)}
-        people = {"customer_email": rng.choice(_ODD_EMAILS), "supplier_name": rng.choice(_ODD_FIRMS)}
-        rows.append(staging_row(**people | odd))
+        names = {"customer_email": rng.choice(_ODD_EMAILS), "supplier_name": rng.choice(_ODD_FIRMS)}
+        rows.append(staging_row(**names | odd))
     rows += rows[:8] + [staging_row()] * 60
     return rng.sample(rows, len(rows))
 

@@ -70,8 +70,8 @@ def test_scores_solve_the_pagerank_equations(spark, max_small):
 
 
 def test_two_huge_baskets_are_never_written_out_as_pairs(spark):
-    sales = spark.range(400_000).selectExpr("id % 2 AS visit", "id DIV 2 + visit * 100000 AS product")
-    baskets = Baskets.of(sales, ["visit"], "product")
+    sales = spark.range(400_000).selectExpr("id % 2 AS visit", "id DIV 2 + visit * 100000 AS item")
+    baskets = Baskets.of(sales, ["visit"], "item")
     links = baskets.small_links()
 
     assert frequent_pairs(links, baskets.large, 3).isEmpty()

@@ -83,7 +83,7 @@ def test_frequent_products(spark, data_dir):
 
 
 def test_frequent_products_among_more_names_than_the_sketch_holds(spark):
-    name = "CASE WHEN id % 200 = 0 THEN 'frequent' WHEN id % 260 = 1 THEN 'rarer' ELSE string(id) END"
+    name = "if(id % 200 = 0, 'frequent', if(id % 260 = 1, 'rarer', string(id)))"
     staging = spark.range(0, 1_000_000, numPartitions=7).selectExpr(f"{name} AS product_name")
     assert frequent_product_names(staging).collect() == [
         ("frequent", pytest.approx(5000, abs=1000), 1_000_000)

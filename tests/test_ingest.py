@@ -65,7 +65,9 @@ def mangled_files() -> dict[str, str]:
         for _ in range(number // 2):
             text.insert(rng.randrange(len(text)), rng.choice(['"', '""', ",", "\n"]))
         files[f"{number}.csv"] = "".join(text)
-    return files | {"header.csv": '"two\nline",header\n' + record_lookalike + "\n", "open.csv": '"\n'}
+    files["header.csv"] = f'"two\nline",header\n{record_lookalike}\n'
+    files["open.csv"] = '"\n'
+    return files
 
 
 @pytest.mark.parametrize("source", ["files", "numbered lines"])
@@ -76,7 +78,7 @@ def test_records_are_judged_as_by_a_sequential_reader(spark, tmp_path, source):
         with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
             extracts = Extracts.from_splits(folder.splits(spark.read))
     else:
-        lines = frame(spark, (row.values() for row in numbered_lines(files)), **EXTRACT_LINES.columns)
+        lines = frame(spark, map(dict.values, numbered_lines(files)), **EXTRACT_LINES.columns)
         extracts = Extracts.from_numbered_lines(lines, lines_per_block=7)
 
     well_formed, malformed = zip(*(read_in_order(*file) for file in files.items()))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import bag, sql_rows
-from tests.tables import frame, one_of_each_dimension, stored_row, write_tables
+from tests.tables import frame, stored_row, write_tables
 from tillhouse.marts.inputs import MartInputs
 from tillhouse.predictive import forecast, repeat_purchase
 from tillhouse.predictive.anomalies import sale_anomaly_scores, score_sales
@@ -18,7 +19,7 @@ from tillhouse.predictive.categories import product_category_classifier, suggest
 from tillhouse.predictive.recommendations import product_recommendations
 from tillhouse.predictive.regression import fit_units_sold, units_sold_regression
 from tillhouse.predictive.segments import customer_segments
-from tillhouse.schema.warehouse import PRODUCT, SALES_FACT
+from tillhouse.schema.warehouse import PRODUCT, SNOWFLAKE
 from tillhouse.sources.lake import Lake
 
 # The rows that each model returns for no sales, and for a single one.
@@ -46,7 +47,7 @@ def purchases(data_dir: str, condition: str) -> dict[int, set[int]]:
 
 @pytest.mark.parametrize("model", FEWEST_ROWS)
 def test_model_copes_with_no_sale_or_one(spark, empty_dir, tmp_path, model):
-    one_sale = write_tables(tmp_path, one_of_each_dimension() | {SALES_FACT: [stored_row(SALES_FACT)]})
+    one_sale = write_tables(tmp_path, {table: [stored_row(table)] for table in SNOWFLAKE})
     sizes = tuple(len(model(spark, folder).collect()) for folder in (empty_dir, one_sale))
     assert sizes == FEWEST_ROWS[model]
 
@@ -132,12 +133,10 @@ def test_sales_from_the_cutoff_on_change_no_estimate(spark, sample_dir):
 
 def test_recommendations_beat_offering_best_sellers(spark, data_dir):
     owned, later = (purchases(data_dir, f"{side} '2023-07-01'") for side in ("<", ">="))
-    buyers = defaultdict(int)
-    for product in (product for products in owned.values() for product in products):
-        buyers[product] += 1
+    buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     popular_hits = sum(
-        len(later[customer].intersection([p for p in popular[: len(own) + 10] if p not in own][:10]))
+        len(later[customer] & set(islice((p for p in popular if p not in own), 10)))
         for customer, own in owned.items()
     )
 

@@ -1,4 +1,4 @@
-"""The reports that the command line can run by name. Each reads a lake and changes nothing in it."""
+"""The reports that the command line runs by name. Each reads a lake and changes nothing in it."""
 
 from __future__ import annotations
 

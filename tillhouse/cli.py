@@ -26,7 +26,6 @@ from tillhouse.plans.snowflake import refresh_snowflake
 from tillhouse.plans.upsert import apply_feed
 from tillhouse.quality.reconciliation import reconcile_marts
 from tillhouse.schema.members import SALE_KINDS
-from tillhouse.schema.staging import STAGING
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
 from tillhouse.session import build_session
 from tillhouse.sources.csv_extracts import ExtractFolder

@@ -113,7 +113,7 @@ def neighbour_counts(links: DataFrame, large: DataFrame | None) -> DataFrame:
 
 
 def at_both_ends(items: DataFrame, column: str) -> list[DataFrame]:
-    """Return the two lookups that give pairs `<column>_a` and `<column>_b` from a table of items."""
+    """Return the lookups that give pairs `<column>_a` and `<column>_b` from a table of items."""
     return [items.select("item", column).toDF(end, f"{column}_{end}") for end in ("a", "b")]
 
 

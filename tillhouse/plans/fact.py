@@ -49,7 +49,7 @@ def sales_and_rejected(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_member_ids(sales: DataFrame, key_maps: Sequence[DataFrame]) -> DataFrame:
-    """Replace fingerprints by ids, or by null where the map for that one of `SALE_KINDS` has none."""
+    """Replace fingerprints by ids, or null if unknown. There is one map for each of `SALE_KINDS`."""
     resolved = sales
     for kind, ids in zip(SALE_KINDS, key_maps, strict=True):
         resolved = lookup(resolved, ids, how="left", like=sales).drop(*fingerprint_columns(kind))

@@ -2,7 +2,7 @@
 
 Two things are measured on a logarithmic scale: the size of the quantity, and the gap between the
 total and quantity times list price. Each is compared with what is usual for the sale's product,
-store and customer, so that a trade customer's bulk order or a store's standing discount is no alarm.
+store and customer, so a trade customer's bulk order or a store's standing discount is no alarm.
 """
 
 from __future__ import annotations
@@ -71,14 +71,16 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _context_sums(signals: DataFrame, key: str) -> DataFrame:
     sums = {f"{key}_{name}": f"sum({name})" for name in _SIGNALS}
-    return materialize(signals.groupBy(key).agg(*named(**sums, **{f"{key}_sales": "count(*)"})), key)
+    sums[f"{key}_sales"] = "count(*)"
+    return materialize(signals.groupBy(key).agg(*named(**sums)), key)
 
 
 def _deviation(signal: str, mean: float | None, spread: float | None) -> str:
     """A sale's distance from the mean as shifted by its contexts, leaving the sale itself out."""
     mean = f"{mean or 0.0}D"
     shifts = " + ".join(
-        f"({key}_{signal} - {signal} - ({key}_sales - 1) * {mean}) / ({key}_sales + {PRIOR_SALES - 1})"
+        f"({key}_{signal} - {signal} - ({key}_sales - 1) * {mean})"
+        f" / ({key}_sales + {PRIOR_SALES - 1})"
         for key in CONTEXTS
     )
     return f"({signal} - ({mean} + {shifts})) / {max(spread or 0.0, MIN_SPREAD)}D"

@@ -58,7 +58,7 @@ def product_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _clues(products: DataFrame, keep: str) -> DataFrame:
-    """Return each product's distinct hashed clues. All share one, which learns the usual category."""
+    """Return each product's hashed clues. All share one, which learns the usual category."""
 
     def word_clues(text: str, context: str) -> str:
         words = rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"

@@ -18,6 +18,10 @@ from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
 
 PLACE = ("store_country", "store_city", "store_id")
+
+# The keys of the subtotals: each beginning of `PLACE`, over all years and per year.
+LEVELS = [[*year, *PLACE[:depth]] for year in ([], ["year"]) for depth in range(len(PLACE) + 1)]
+
 PERCENTILES = (50, 90, 99)
 
 # The quantile sketch errs in rank by about one part in this many.
@@ -32,31 +36,24 @@ def subtotals_by_place(sales: DataFrame, stores: DataFrame) -> DataFrame:
     sum, so only one row per store and year is expanded into the eight subtotals.
     """
     per_customer = total_sales(sales, "store_id", "customer_id", F.expr("year(sale_date) AS year"))
-    overall, yearly = ([[*year, *PLACE[:depth]] for depth in range(4)] for year in ([], ["year"]))
-    firsts = {
-        _customers_column(level): _opens_group(level, order=levels[-1])
-        for levels in (overall, yearly)
-        for level in levels
-    }
+    firsts = {_customers_column(level): _opens_group(level) for level in LEVELS}
     customers = " ".join(
-        f"WHEN {_is_level(level)} THEN sum({_customers_column(level)})" for level in overall + yearly
+        f"WHEN {_is_level(level)} THEN sum({_customers_column(level)})" for level in LEVELS
     )
+    grain = """CASE
+        WHEN store_id IS NOT NULL THEN 'store'
+        WHEN store_city IS NOT NULL THEN 'city'
+        WHEN store_country IS NOT NULL THEN 'country'
+        ELSE 'total'
+    END AS grain"""
     return (
         lookup(per_customer, stores.select(*PLACE), like=sales)
         .select("*", *named(**firsts))
         .groupBy("year", *PLACE)
         .agg(*summed_totals(), *(F.count_if(first).alias(first) for first in firsts))
-        .groupingSets(overall + yearly, "year", *PLACE)
+        .groupingSets(LEVELS, "year", *PLACE)
         .agg(*summed_totals(), F.expr(f"CASE {customers} END AS customers_count"))
-        .selectExpr(
-            """CASE
-                WHEN store_id IS NOT NULL THEN 'store'
-                WHEN store_city IS NOT NULL THEN 'city'
-                WHEN store_country IS NOT NULL THEN 'country'
-                ELSE 'total'
-            END AS grain""",
-            "*",
-        )
+        .selectExpr(grain, "*")
     )
 
 
@@ -147,10 +144,11 @@ def _customers_column(level: list[str]) -> str:
     return "_".join(["customers", *level])
 
 
-def _opens_group(level: list[str], order: list[str]) -> str:
-    """True for a customer's first row with these values of `level`, which begins `order`."""
+def _opens_group(level: list[str]) -> str:
+    """True for a customer's first row in a group of `level`. Two sorts serve all eight levels."""
     group = f"struct({', '.join(['customer_id', *level])})"
-    return f"NOT {group} <=> lag({group}) OVER (PARTITION BY customer_id ORDER BY {', '.join(order)})"
+    order = ", ".join(["year", *PLACE] if "year" in level else PLACE)
+    return f"NOT {group} <=> lag({group}) OVER (PARTITION BY customer_id ORDER BY {order})"
 
 
 def _is_level(level: list[str]) -> str:

@@ -50,8 +50,9 @@ class ExtractFolder:
     crlf: bool = False
 
     def splits(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Read the lines of all files, each with the split (`block`) of its file that it lies in."""
-        lines = reader.text(self.path, lineSep=None if self.crlf else "\n", recursiveFileLookup=True)
+        """Read the lines of all files, each with the split (`block`) of its file it lies in."""
+        line_end = None if self.crlf else "\n"
+        lines = reader.text(self.path, lineSep=line_end, recursiveFileLookup=True)
         parted = _unescaped(r"regexp_extract(_metadata.file_path, r'/file_name=([^/]+)/[^/]+\z')")
         name = _unescaped(f"coalesce(nullif({parted}, ''), _metadata.file_name)")
         block = """concat(

@@ -79,7 +79,8 @@ class Database:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING}")
         folder = urlparse(new_folder(spark, "database")).path
-        for name, value in {**_EMBEDDED_SETTINGS, "derby.stream.error.file": f"{folder}/log"}.items():
+        settings = {**_EMBEDDED_SETTINGS, "derby.stream.error.file": f"{folder}/log"}
+        for name, value in settings.items():
             spark._jvm.System.getProperties().putIfAbsent(name, value)
         return cls(spark, f"jdbc:derby:{folder}/tables;create=true")
 
