@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from tillhouse.operators.lookup import ROWS_PER_SALT_SETTING
-from tillhouse.session import JOB_SETTINGS
+from tillhouse.runtime.session import JOB_SETTINGS
 
 # Nothing is broadcast, no partitions are merged, and a key with a handful of rows is hot.
 CLUSTER_LIKE = {

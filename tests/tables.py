@@ -90,7 +90,7 @@ def write_tables(folder: Path | str, contents: Mapping[Table, Rows], files: int
     """Add rows to the tables of the lake in `folder`, and return its location."""
     for table, rows in contents.items():
         schema = pa.schema({name: _arrow_type(kind) for name, kind in table.columns.items()})
-        path = Path(folder, f"{table.folder_prefix}{table.name}.parquet")
+        path = Path(folder, f"{table.lake_name}.parquet")
         path.mkdir(parents=True, exist_ok=True)
         for part in range(files):
             chunk = pa.Table.from_pylist(rows[part::files], schema)

@@ -13,6 +13,7 @@ from tests.sessions import with_settings
 from tests.tables import frame
 from tillhouse.functions.cleaning import typed
 
+# The garbled cells are made up for the test.
 CASES = {
     "string": {" a ": "a", "": "", "  ": "", "a\t": "a\t", "\xa0a": "\xa0a", "NULL": "NULL"},
     "int": {

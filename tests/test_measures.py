@@ -16,18 +16,18 @@ from tillhouse.functions.measures import correlation, money_average, money_sum,
 )
 def test_mean_amount_is_rounded_to_six_places_and_then_to_two(spark, total, count, mean):
     totals = frame(spark, [(Decimal(total), count)], total="decimal(18,2)", sales="bigint")
-    assert totals.selectExpr(money_average("total", "sales")).first()[0] == Decimal(mean)
+    assert totals.select(money_average("total", "sales")).first()[0] == Decimal(mean)
 
 
 @pytest.mark.parametrize(("total", "count", "mean"), [(201, 200, "1.01"), (4999996, 10**9, "0.00")])
 def test_mean_quantity_is_rounded_once(spark, total, count, mean):
     totals = frame(spark, [(total, count)], total="bigint", sales="bigint")
-    assert totals.selectExpr(quantity_average("total", "sales")).first()[0] == Decimal(mean)
+    assert totals.select(quantity_average("total", "sales")).first()[0] == Decimal(mean)
 
 
 def test_amounts_add_up_to_the_cent_beyond_the_precision_of_a_double(spark):
     amounts = spark.range(999_999).selectExpr("9999999999.99 AS amount")
-    assert amounts.selectExpr(money_sum("amount")).first()[0] == Decimal("9999999999.99") * 999_999
+    assert amounts.select(money_sum("amount")).first()[0] == Decimal("9999999999.99") * 999_999
 
 
 @pytest.mark.parametrize(
@@ -42,4 +42,4 @@ def test_amounts_add_up_to_the_cent_beyond_the_precision_of_a_double(spark):
 )
 def test_correlation_is_null_where_it_is_undefined(spark, pairs, expected):
     rows = frame(spark, pairs, x="int", y="int")
-    assert rows.selectExpr(correlation("x", "y")).first()[0] == expected
+    assert rows.select(correlation("x", "y")).first()[0] == expected

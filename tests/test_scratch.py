@@ -7,8 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tillhouse.session import run_concurrently
-from tillhouse.sources import scratch
+from tillhouse.runtime import scratch
+from tillhouse.runtime.session import run_concurrently
 
 
 def cluster_session(**settings: str) -> SimpleNamespace:

@@ -25,13 +25,13 @@ from tillhouse.plans.publish import publish_warehouse
 from tillhouse.plans.snowflake import refresh_snowflake
 from tillhouse.plans.upsert import apply_feed
 from tillhouse.quality.reconciliation import reconcile_marts
+from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.runtime.session import build_session
 from tillhouse.schema.members import SALE_KINDS
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
-from tillhouse.session import build_session
 from tillhouse.sources.csv_extracts import ExtractFolder
 from tillhouse.sources.database import DEFAULT_BATCH_SIZE, Database, properties_from_environment
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.storage import Storage
 from tillhouse.streaming.extracts import start_extract_load
 from tillhouse.streaming.feed import start_constraint_gate, start_store_daily_sales

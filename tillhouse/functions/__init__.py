@@ -1,5 +1 @@
-"""Scalar and aggregate expressions shared by the jobs.
-
-The functions take and return Spark SQL text, for `selectExpr`, `where` and `F.expr`. A projection
-of fifty columns is built about ten times faster that way than from `Column` objects.
-"""
+"""Scalar and aggregate expressions shared by the jobs."""

@@ -2,6 +2,9 @@
 
 Spark's own casts accept more than the extract format does (control characters as padding, signed
 years) and depend on the session's ANSI setting, so each cast stands behind a pattern.
+
+These functions take and return SQL text, for `selectExpr` and `where`: a projection of fifty such
+columns is built about ten times faster that way than from `Column` objects.
 """
 
 from __future__ import annotations

@@ -2,70 +2,83 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+# The columns that `total_sales` gives, with their types.
+TOTALS = {"total_revenue": MONEY, "orders_count": "bigint", "total_items_sold": "bigint"}
+
 # A HyperLogLog sketch with 2^14 registers has a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
 
-def money_sum(amount: str) -> str:
+def to_cents(amount: str) -> Column:
+    """An amount with two decimals as a whole number."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Column, sql_type: str = MONEY) -> Column:
+    """The inverse of `to_cents`."""
+    return (cents * Decimal("0.01")).cast(sql_type)
+
+
+def money_sum(amount: str) -> Column:
     """The exact sum of an amount with two decimals.
 
     Whole cents are added, which keeps the aggregation buffer a plain long. Spark's own decimal
     sum widens past 18 digits and is about half again as slow.
     """
-    return f"CAST(sum(CAST(({amount}) * 100 AS bigint)) * 0.01 AS {MONEY})"
+    return from_cents(F.sum(to_cents(amount)))
 
 
-def money_average(total: str, count: str) -> str:
+def money_average(total: Column | str, count: Column | str) -> Column:
     """A mean amount, rounded as a decimal `avg` stored as money is: to six places, then to two."""
-    return f"CAST(round(try_divide({total}, {count}), 6) AS {MONEY})"
+    return F.round(F.try_divide(total, count), 6).cast(MONEY)
 
 
-def quantity_average(total: str, count: str) -> str:
+def quantity_average(total: str, count: str) -> Column:
     """A mean of whole numbers, rounded once to two places."""
-    return f"CAST(try_divide(CAST({total} AS decimal(19,0)), {count}) AS decimal(18,2))"
+    return F.try_divide(F.col(total).cast("decimal(19,0)"), count).cast("decimal(18,2)")
 
 
-def correlation(x: str, y: str) -> str:
-    """Pearson's correlation of two non-null columns; null, not an error, if either is constant."""
-    return f"""CASE WHEN min({x}) < max({x}) AND min({y}) < max({y})
-        THEN try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))
-    END"""
+def varies(value: Column | str) -> Column:
+    """Whether a value is not constant. Unlike a variance of zero, this is free of rounding."""
+    return F.min(value) < F.max(value)
 
 
-# The mean sale value, as a select expression over results of `total_sales`.
-AVG_CHECK = f"{money_average('total_revenue', 'orders_count')} AS avg_check"
-
-
-def named(**expressions: str) -> list[Column]:
-    """Turn SQL expressions into columns named by their keywords, for `agg` or `select`."""
-    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+def correlation(x: str, y: str) -> Column:
+    """Pearson's correlation of two non-null columns; null, not an error, if either is constant."""
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), ratio)
 
 
 def total_sales(sales: DataFrame, *keys: str | Column) -> DataFrame:
     """Total fact rows per key as `total_revenue`, `orders_count` and `total_items_sold`."""
     return sales.groupBy(*keys).agg(
-        *named(
-            total_revenue=money_sum("total_price"),
-            orders_count="count(*)",
-            total_items_sold="sum(sale_quantity)",
-        )
+        money_sum("total_price").alias("total_revenue"),
+        F.count("*").alias("orders_count"),
+        F.sum("sale_quantity").alias("total_items_sold"),
     )
 
 
 def summed_totals() -> list[Column]:
     """The aggregates that add up results of `total_sales`."""
-    return named(
-        total_revenue=money_sum("total_revenue"),
-        orders_count="sum(orders_count)",
-        total_items_sold="sum(total_items_sold)",
-    )
+    return [
+        money_sum("total_revenue").alias("total_revenue"),
+        F.sum("orders_count").alias("orders_count"),
+        F.sum("total_items_sold").alias("total_items_sold"),
+    ]
 
 
 def roll_up(totals: DataFrame, *keys: str | Column) -> DataFrame:
     """Add up results of `total_sales` to coarser keys."""
     return totals.groupBy(*keys).agg(*summed_totals())
+
+
+def avg_check() -> Column:
+    """The mean sale value, over a result of `total_sales`."""
+    return money_average("total_revenue", "orders_count").alias("avg_check")

@@ -9,14 +9,15 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import FULL_NAME
 from tillhouse.functions.measures import total_sales
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import CUSTOMER, PRODUCT, SALES_FACT, STORE, SUPPLIER
-from tillhouse.session import run_concurrently
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
+FULL_NAME = "concat_ws(' ', first_name, last_name)"
+
 
 def _prefixed(table: Table, *columns: str) -> list[str]:
     return [f"{column} AS {table.name}_{column}" for column in columns]
@@ -47,6 +48,10 @@ class Grain(Enum):
     STORE = ("store_id",)
     MONTH = ("year(sale_date) AS year", "month(sale_date) AS month")
 
+    def total(self, sales: DataFrame) -> DataFrame:
+        """Return revenue, sales and units per key."""
+        return total_sales(sales, *map(F.expr, self.value))
+
 
 class MartInputs:
     """Five warehouse tables under their report names, each extracted when it is first used."""
@@ -79,7 +84,7 @@ class MartInputs:
         """Return revenue, sales and units per key of `grain`."""
         if grain in self._stored_totals:
             return self._stored_totals[grain]
-        return total_sales(self.sales, *map(F.expr, grain.value))
+        return grain.total(self.sales)
 
     def store_totals(self, grains: Collection[Grain]) -> None:
         """Compute these totals now, so that the marts sharing them do not each scan the fact."""

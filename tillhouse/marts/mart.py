@@ -8,9 +8,8 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import date_literal
-from tillhouse.functions.measures import MONEY
 from tillhouse.marts.inputs import Grain, MartInputs
 from tillhouse.schema.table import Table
 from tillhouse.sources.lake import Lake
@@ -18,8 +17,6 @@ from tillhouse.sources.lake import Lake
 # The snapshot date of calls that give none. It is fixed so that they are reproducible.
 DEFAULT_AS_OF = date(2024, 1, 1)
 
-TOTALS = {"total_revenue": MONEY, "orders_count": "bigint", "total_items_sold": "bigint"}
-
 
 @dataclass(frozen=True, eq=False)
 class Mart:
@@ -53,8 +50,7 @@ class Mart:
 
     def snapshot(self, inputs: MartInputs, as_of: date) -> DataFrame:
         """Return the mart's rows stamped with `as_of`. The date is a label and filters nothing."""
-        rows = self.build(inputs).selectExpr(f"{date_literal(as_of)} AS as_of_date", "*")
-        return self.table.conform(rows)
+        return self.table.conform(self.build(inputs).withColumn("as_of_date", F.lit(as_of)))
 
     def report(self, spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
         """Return a snapshot over the warehouse in `data_dir`, without storing it."""

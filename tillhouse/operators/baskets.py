@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_row_numbers
-from tillhouse.sources.scratch import materialize, materialize_counting
+from tillhouse.runtime.scratch import materialize, materialize_counting
 
 MAX_SMALL_BASKET = 64
 TILE_SIZE = 200

@@ -8,18 +8,18 @@ a chain takes logarithmically many passes and all passes together cost a few tim
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize, materialize_counting
+from tillhouse.runtime.scratch import materialize, materialize_counting
 
 
 def edges_by_shared_key(nodes: DataFrame) -> DataFrame:
     """Connect the `id`s that share a `key`, each to the smallest, rather than all to all."""
-    shared = nodes.groupBy("key").agg(*named(b="min(id)", holders="count(*)")).where("holders > 1")
-    return lookup(nodes, materialize(shared, "shared-keys")).selectExpr("id AS a", "b")
+    keys = nodes.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("holders"))
+    shared = materialize(keys.where("holders > 1"), "shared-keys")
+    return lookup(nodes, shared).selectExpr("id AS a", "b")
 
 
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -28,13 +28,13 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     `edges` has the columns `a` and `b`; direction, repeats and loops do not matter.
     """
     roots = _roots(edges)
-    components = roots.groupBy("root").agg(*named(component="min(id)", component_size="count(*)"))
-    labels = lookup(roots, components).drop("root")
-    return nodes.join(labels, "id", "left").withColumns(
-        {
-            "component": F.expr("coalesce(component, id)"),
-            "component_size": F.expr("coalesce(component_size, 1)"),
-        }
+    components = roots.groupBy("root").agg(
+        F.min("id").alias("component"), F.count("*").alias("component_size")
+    )
+    return (
+        nodes.join(lookup(roots, components).drop("root"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .fillna({"component_size": 1})
     )
 
 
@@ -44,7 +44,7 @@ def _roots(edges: DataFrame) -> DataFrame:
     edges, edge_count = materialize_counting(edges.where("a <> b"), "edges")
     while edge_count or not moves:
         # Ranking by id first collapses the stars of `edges_by_shared_key` in a single pass.
-        rank = f"xxhash64(neighbour, {len(moves)})" if moves else "neighbour"
+        rank = F.xxhash64("neighbour", F.lit(len(moves))) if moves else F.col("neighbour")
         moves.append(_best_neighbours(edges, rank))
         edges, edge_count = materialize_counting(_contracted(edges, moves[-1]), "edges")
 
@@ -56,9 +56,9 @@ def _roots(edges: DataFrame) -> DataFrame:
     return roots
 
 
-def _best_neighbours(edges: DataFrame, rank: str) -> DataFrame:
+def _best_neighbours(edges: DataFrame, rank: Column) -> DataFrame:
     candidates = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (id, neighbour)")
-    best = candidates.groupBy("id").agg(F.expr(f"min_by(neighbour, {rank}) AS root"))
+    best = candidates.groupBy("id").agg(F.min_by("neighbour", rank).alias("root"))
     return materialize(best, "moves")
 
 

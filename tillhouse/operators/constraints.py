@@ -1,4 +1,8 @@
-"""Primary keys, required columns and foreign keys, checked as a database would on insert."""
+"""Primary keys, required columns and foreign keys, checked as a database would on insert.
+
+All rules of one kind are checked together, so the number of shuffles does not grow with the number
+of tables. Findings refer to a rule by its `number`.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +10,16 @@ from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present
-from tillhouse.functions.measures import named
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.schema.table import Table
 
 NOT_NULL, PRIMARY_KEY, FOREIGN_KEY = "not_null", "primary_key", "foreign_key"
 
+Contents = Mapping[Table, DataFrame]
+
 
 class ConstraintError(ValueError):
     """Rows that were about to be stored break their tables' constraints."""
@@ -22,50 +28,46 @@ class ConstraintError(ValueError):
 class Rule(NamedTuple):
     """One constraint on one column."""
 
+    number: int
     table: Table
     column: str
     kind: str
 
-    @property
-    def key_owner(self) -> Table:
-        """The table whose primary key the column's values belong to."""
-        return self.table.foreign_keys[self.column] if self.kind == FOREIGN_KEY else self.table
 
-
-def declared_rules(tables: Iterable[Table]) -> list[Rule]:
-    """Return all constraints of the tables."""
-    rules = []
+def declared_rules(tables: Iterable[Table], kind: str | None = None) -> list[Rule]:
+    """Return the constraints of the tables, or only those of one kind."""
+    declared = []
     for table in tables:
-        rules += [Rule(table, column, NOT_NULL) for column in table.required]
-        rules += [Rule(table, table.primary_key, PRIMARY_KEY)] if table.primary_key else []
-        rules += [Rule(table, column, FOREIGN_KEY) for column in table.foreign_keys]
-    return rules
+        declared += [(table, column, NOT_NULL) for column in table.required]
+        declared += [(table, table.primary_key, PRIMARY_KEY)] if table.primary_key else []
+        declared += [(table, column, FOREIGN_KEY) for column in table.foreign_keys]
+    rules = (Rule(number, *constraint) for number, constraint in enumerate(declared))
+    return [rule for rule in rules if kind in (None, rule.kind)]
 
 
-def constraint_report(contents: Mapping[Table, DataFrame]) -> DataFrame:
+def constraint_report(contents: Contents) -> DataFrame:
     """Return every declared rule with the number of rows that break it.
 
     Of the rows that share a primary key, all but one count as violations.
     """
-    numbers = {rule: number for number, rule in enumerate(declared_rules(contents))}
-    spark = next(iter(contents.values())).sparkSession
-    findings = [
-        spark.range(0, len(numbers), numPartitions=1).selectExpr("int(id) AS number", "0L AS rows"),
-        *(_missing_values(rows, table, numbers) for table, rows in contents.items()),
-        _broken_keys(contents, numbers),
-    ]
-    labels = ", ".join(f"('{table.name}', '{column}', '{kind}')" for table, column, kind in numbers)
-    return (
-        union_all(findings)
+    findings = (_missing_values(contents), _repeated_keys(contents), _missing_parents(contents))
+    violations = (
+        union_all(found.select("number", "count") for found in findings)
         .groupBy("number")
-        .agg(*named(violations="sum(rows)"))
-        .selectExpr(f"array({labels})[number] AS label", "violations")
-        .select("label.*", "violations")
-        .toDF("table_name", "column_name", "rule", "violations")
+        .agg(F.sum("count").alias("violations"))
+    )
+    rules = literal_rows(
+        violations.sparkSession,
+        ((number, table.name, *rest) for number, table, *rest in declared_rules(contents)),
+        number="int",
+        table_name="string",
+        column_name="string",
+        rule="string",
     )
+    return rules.join(violations, "number", "left").fillna(0).drop("number")
 
 
-def enforce_constraints(contents: Mapping[Table, DataFrame]) -> None:
+def enforce_constraints(contents: Contents) -> None:
     """Raise `ConstraintError`, naming every broken rule, unless all constraints hold."""
     broken = sorted(constraint_report(contents).where("violations > 0").collect())
     if broken:
@@ -73,60 +75,60 @@ def enforce_constraints(contents: Mapping[Table, DataFrame]) -> None:
         raise ConstraintError("; ".join(findings))
 
 
-def orphans(contents: Mapping[Table, DataFrame]) -> DataFrame:
+def orphans(contents: Contents) -> DataFrame:
     """Return each foreign key value that its parent lacks, with the number of rows holding it."""
-    references = (rule for rule in declared_rules(contents) if rule.kind == FOREIGN_KEY)
-    return union_all(_orphans_of(rule, contents) for rule in references)
-
-
-def _orphans_of(rule: Rule, contents: Mapping[Table, DataFrame]) -> DataFrame:
-    child, parent = rule.table, rule.key_owner
-    known = contents[parent].selectExpr(f"{parent.primary_key} AS missing_id")
-    return (
-        contents[child]
-        .where(f"{rule.column} IS NOT NULL")
-        .groupBy(*named(missing_id=rule.column))
-        .agg(*named(child_rows="count(*)"))
-        .join(known, "missing_id", "left_anti")
-        .selectExpr(
-            f"'{child.folder_prefix}{child.name}' AS child_table",
-            f"'{rule.column}' AS child_column",
-            "*",
-        )
+    missing = _missing_parents(contents)
+    references = literal_rows(
+        missing.sparkSession,
+        (
+            (rule.number, rule.table.lake_name, rule.column)
+            for rule in declared_rules(contents, FOREIGN_KEY)
+        ),
+        number="int",
+        child_table="string",
+        child_column="string",
+    )
+    return missing.join(references, "number").selectExpr(
+        "child_table", "child_column", "value AS missing_id", "count AS child_rows"
     )
 
 
-def _missing_values(rows: DataFrame, table: Table, numbers: Mapping[Rule, int]) -> DataFrame:
-    """Return the rule's `number` once for every required cell that is null."""
-    verdicts = ", ".join(
-        f"{numbers[Rule(table, column, NOT_NULL)]}, bigint({column} IS NULL)"
-        for column in table.required
-    )
-    if_incomplete = f"if({all_present(table.required)}, NULL, map({verdicts}))"
-    return rows.selectExpr(f"explode({if_incomplete}) AS (number, rows)")
+def _missing_values(contents: Contents) -> DataFrame:
+    """Return a rule's `number` once for every required cell that is null."""
+    rules = declared_rules(contents, NOT_NULL)
 
+    def missing_in(table: Table) -> DataFrame:
+        own_rules = (rule for rule in rules if rule.table is table)
+        broken = ", ".join(f"if({rule.column} IS NULL, {rule.number}, NULL)" for rule in own_rules)
+        incomplete = contents[table].where(f"NOT {all_present(table.required)}")
+        return incomplete.selectExpr(f"explode(array({broken})) AS number", "1L AS count")
 
-def _broken_keys(contents: Mapping[Table, DataFrame], numbers: Mapping[Rule, int]) -> DataFrame:
-    """Return the rule's `number` and the `rows` at fault for each bad key value.
+    return union_all(map(missing_in, contents)).dropna()
 
-    All keys are checked with one shuffle, which counts how often each value is used by each key
-    column. A value is bad unless exactly one row holds it as its primary key.
-    """
-    keys = {number: rule for rule, number in numbers.items() if rule.kind != NOT_NULL}
-    owners = {rule.table: number for number, rule in keys.items() if rule.kind == PRIMARY_KEY}
-    uses = union_all(
-        contents[rule.table].selectExpr(
-            f"{owners[rule.key_owner]} AS owner", f"{rule.column} AS value", f"{number} AS used_by"
-        )
-        for number, rule in keys.items()
-    )
-    counts = {f"uses_{number}": f"count_if(used_by = {number})" for number in keys}
-    at_fault = {PRIMARY_KEY: "greatest(uses_{} - 1, 0)", FOREIGN_KEY: "if(holders = 0, uses_{}, 0)"}
-    verdicts = (f"{number}, {at_fault[rule.kind].format(number)}" for number, rule in keys.items())
-    return (
-        uses.where("value IS NOT NULL")
-        .groupBy("owner", "value")
-        .agg(*named(holders="count_if(used_by = owner)", **counts))
-        .where("holders <> 1")
-        .selectExpr(f"explode(map({', '.join(verdicts)})) AS (number, rows)")
+
+def _repeated_keys(contents: Contents) -> DataFrame:
+    """Return each primary key value that is held more than once, with the `count` of surplus."""
+    keys = union_all(_values(contents, rule) for rule in declared_rules(contents, PRIMARY_KEY))
+    surplus = keys.groupBy("number", "value").agg((F.count("*") - 1).alias("count"))
+    return surplus.where("count > 0")
+
+
+def _missing_parents(contents: Contents) -> DataFrame:
+    """Return each foreign key `value` without a parent, counted before the join to avoid skew."""
+    primary_keys = {rule.table: rule for rule in declared_rules(contents, PRIMARY_KEY)}
+    targets = {
+        rule: primary_keys[rule.table.foreign_keys[rule.column]]
+        for rule in declared_rules(contents, FOREIGN_KEY)
+    }
+    used = union_all(
+        _values(contents, rule).withColumn("target", F.lit(target.number))
+        for rule, target in targets.items()
     )
+    known = union_all(_values(contents, target) for target in dict.fromkeys(targets.values()))
+    counted = used.groupBy("number", "target", "value").count()
+    return counted.join(known.toDF("target", "value"), ["target", "value"], "left_anti")
+
+
+def _values(contents: Contents, rule: Rule) -> DataFrame:
+    values = contents[rule.table].selectExpr(f"{rule.number} AS number", f"{rule.column} AS value")
+    return values.where("value IS NOT NULL")

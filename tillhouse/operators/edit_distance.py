@@ -11,11 +11,12 @@ rule, as often as it takes. No pair is missed and none is capped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize, materialize_counting
+from tillhouse.runtime.scratch import materialize, materialize_counting
 
 MAX_BUCKET_ENTRIES = 100
 
@@ -35,7 +36,8 @@ def similar_pairs(
     return (
         lookup(probes, entries)
         .where("length(text) > length(entry_text) OR id > entry_id")
-        .where(f"block = entry_block AND levenshtein(text, entry_text, {max_edits}) > 0")
+        .where("block = entry_block")
+        .where(F.levenshtein("text", "entry_text", max_edits) > 0)
         .selectExpr("least(id, entry_id) AS a", "greatest(id, entry_id) AS b")
         .distinct()
     )
@@ -43,18 +45,16 @@ def similar_pairs(
 
 def _placed_in_buckets(texts: DataFrame, max_edits: int, max_entries: int) -> DataFrame:
     """Place each text as an entry, and as a probe for entries that are shorter by `extra`."""
-    roles = ["true, 0", *(f"false, {extra}" for extra in range(max_edits + 1))]
-    rows = (
-        texts.selectExpr("*", f"stack({len(roles)}, {', '.join(roles)}) AS (is_entry, extra)")
-        .where("length(text) > extra")
-        .selectExpr("*", "xxhash64(block, length(text) - extra) AS bucket", "text AS rest")
-    )
+    entries = texts.withColumns({"is_entry": F.lit(True), "extra": F.lit(0)})
+    probes = texts.withColumns({"is_entry": F.lit(False), "extra": _each_up_to(max_edits)})
+    rows = entries.unionByName(probes).where("length(text) > extra")
+    rows = rows.selectExpr("*", "xxhash64(block, length(text) - extra) AS bucket", "text AS rest")
     settled = []
     while True:
         rows = _cut_by_segment(rows, max_edits)
-        sizes = rows.where(f"is_entry AND length(rest) > {max_edits}").groupBy("bucket").count()
-        crowded = sizes.where(f"count > {max_entries}").select("bucket")
-        crowded, crowded_count = materialize_counting(crowded, "crowded")
+        divisible = rows.where(F.col("is_entry") & (F.length("rest") > max_edits))
+        crowded = divisible.groupBy("bucket").count().where(F.col("count") > max_entries)
+        crowded, crowded_count = materialize_counting(crowded.select("bucket"), "crowded")
         if not crowded_count:
             return union_all([*settled, rows])
         settled.append(lookup(rows, crowded, how="left_anti"))
@@ -67,28 +67,30 @@ def _cut_by_segment(rows: DataFrame, max_edits: int) -> DataFrame:
     The first unchanged segment `n` has `n` edits before it and the others after it, which limits
     how far it can have shifted in a probe.
     """
-    segments = max_edits + 1
-    length = "(length(rest) - extra)"
-    edits_after = f"({max_edits} - segment)"
-    shifts = f"""if(is_entry, array(0), sequence(
-        greatest(-segment, extra - {edits_after}), least(segment, extra + {edits_after})
-    ))"""
+    segment, extra, start, stop = map(F.col, ("segment", "extra", "start", "stop"))
+    edits_after = max_edits - segment
+    probe_shifts = F.sequence(
+        F.greatest(-segment, extra - edits_after), F.least(segment, extra + edits_after)
+    )
+    shifts = F.when(F.col("is_entry"), F.array(F.lit(0))).otherwise(probe_shifts)
+
+    def boundary(index: Column) -> Column:
+        in_entry = (index * (F.length("rest") - extra) / (max_edits + 1)).cast("int")
+        return in_entry + F.col("shift")
+
+    cut = {
+        "bucket": F.xxhash64("bucket", segment, F.substr("rest", start + 1, stop - start)),
+        "rest": F.concat(F.left("rest", start), F.substr("rest", stop + 1)),
+    }
     return (
-        rows.selectExpr("*", f"explode(sequence(0, {max_edits})) AS segment")
-        .selectExpr(
-            "*",
-            f"segment * {length} DIV {segments} AS start",
-            f"(segment + 1) * {length} DIV {segments} AS stop",
-            f"explode({shifts}) AS shift",
-        )
-        .where("start + shift >= 0 AND stop + shift <= length(rest)")
-        .selectExpr(
-            "id",
-            "block",
-            "text",
-            "is_entry",
-            "extra",
-            "xxhash64(bucket, segment, substr(rest, start + shift + 1, stop - start)) AS bucket",
-            "concat(left(rest, start + shift), substr(rest, stop + shift + 1)) AS rest",
-        )
+        rows.withColumn("segment", _each_up_to(max_edits))
+        .withColumn("shift", F.explode(shifts))
+        .withColumns({"start": boundary(segment), "stop": boundary(segment + 1)})
+        .where("start >= 0 AND stop <= length(rest)")
+        .withColumns(cut)
+        .select(*rows.columns)
     )
+
+
+def _each_up_to(last: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(last)))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.session import shuffle_partitions
+
 COPIES_PER_CHUNK = 1024
 
 
@@ -24,18 +27,20 @@ def top_k(rows: DataFrame, k: int, *order: str | Column) -> DataFrame:
     return rows.orderBy(*order).limit(k)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
+    """Return a few constant rows. Unlike `createDataFrame`, this starts no Python workers."""
+    document = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
+    fields = ", ".join(f"{column}: {sql_type}" for column, sql_type in types.items())
+    return spark.tvf.inline(F.from_json(F.lit(document), f"array<struct<{fields}>>"))
+
+
 def with_every_label(
     report: DataFrame, column: str, labels: Iterable[str], nullable: Collection[str] = ()
 ) -> DataFrame:
     """Give a report one row for each label. Missing figures are 0 unless listed as `nullable`."""
-    literals = ", ".join(f"('{label}')" for label in labels)
-    every_label = report.sparkSession.sql(f"SELECT * FROM VALUES {literals} AS labels({column})")
-    figures = (
-        name if name in nullable else f"coalesce({name}, CAST(0 AS {sql_type})) AS {name}"
-        for name, sql_type in report.dtypes
-        if name != column
-    )
-    return every_label.join(report, column, "left").selectExpr(column, *figures)
+    every_label = literal_rows(report.sparkSession, zip(labels), **{column: "string"})
+    figures = [name for name in report.columns if name != column and name not in nullable]
+    return every_label.join(report, column, "left").fillna(0, figures)
 
 
 def null_safe_join(
@@ -47,11 +52,11 @@ def null_safe_join(
 ) -> DataFrame:
     """Join on `keys`, letting null equal null in the `nullable` ones. Left keys are kept."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(
-        f"{key} {'<=>' if key in nullable else '='} {alias}" for key, alias in aliases.items()
-    )
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    conditions = [
+        F.col(key).eqNullSafe(F.col(alias)) if key in nullable else F.col(key) == F.col(alias)
+        for key, alias in aliases.items()
+    ]
+    return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
@@ -60,8 +65,12 @@ def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
     Rows are first cut into chunks of copies and the chunks spread over the cluster, so a row with
     billions of copies neither builds a huge array nor keeps one task busy.
     """
-    last = f"({times} - 1)"
-    chunks = rows.withColumn("_first", F.expr(f"explode(sequence(0L, {last}, {COPIES_PER_CHUNK}))"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK - 1}, {last})))"
-    return chunks.repartition(partitions).withColumn(index, F.expr(copies)).drop("_first")
+    last = F.col(times).cast("bigint") - 1
+    chunk_starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
+    chunk = F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_CHUNK - 1), last))
+    return (
+        rows.withColumn("_start", F.explode(chunk_starts))
+        .repartition(shuffle_partitions(rows.sparkSession))
+        .withColumn(index, F.explode(chunk))
+        .drop("_start")
+    )

@@ -1,12 +1,17 @@
-"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
+"""Many-to-one joins that stay balanced when a few keys hold most of the rows.
+
+Spark's own skew handling steps back whenever a later operator reuses the join's partitioning, and
+only acts on partitions of hundreds of megabytes. Here hot keys are found up front and salted.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import top_k
-from tillhouse.sources.scratch import materialize_counting
+from tillhouse.runtime.scratch import materialize_counting
+from tillhouse.runtime.session import fits_broadcast, shuffle_partitions
 
 ROWS_PER_SALT_SETTING = "spark.tillhouse.lookup.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 5_000
@@ -14,10 +19,12 @@ DEFAULT_ROWS_PER_SALT = 5_000
 # The sample is sized so that a key with one salt's worth of rows is seen this often.
 SAMPLED_ROWS_PER_SALT = 10
 
-# Bounds on the broadcast list of hot keys and on the copies of one dimension row. A key beyond
-# the list holds under a thousandth of the rows and is joined unsalted.
+# Bounds the broadcast list of hot keys. A key beyond it holds under a thousandth of the rows, and
+# is joined unsalted.
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 100_000
+
+# Further salts would spread a key no better, and only make more copies of its dimension row.
+MAX_SALTS_PER_PARTITION = 16
 
 
 def lookup(
@@ -27,8 +34,9 @@ def lookup(
 
     A dimension within the session's broadcast threshold is left for Spark to broadcast. A larger
     one is shuffled, and then the rows of each hot key are salted over many tasks, which all get a
-    copy of that key's dimension row. Hot keys are found in a sample, which affects only where rows
-    are joined, never whether they are. Shuffled joins go first, while the rows are still narrow.
+    copy of that key's dimension row. Hot keys are found at once, by a job that samples the rows;
+    the sample affects only where rows are joined, never whether they are. Shuffled joins go first,
+    while the rows are still narrow.
 
     Args:
         rows: The many side.
@@ -49,23 +57,22 @@ def lookup(
     return joined
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Tell whether Spark's size estimate for `frame` is within the broadcast threshold."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
 def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """Return the `_key_hash` of each hot key with the `_salts` it needs, or None if none is hot."""
     if fits_broadcast(rows):
         return None
-    setting = rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT))
-    rows_per_salt = int(setting)
+    spark = rows.sparkSession
+    rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    salts = f"least(floor(count(*) / {fraction * rows_per_salt}D), {MAX_SALTS}) AS _salts"
-    sampled = rows.select(*keys).sample(fraction, seed=0)
-    needs = sampled.groupBy(F.expr(_key_hash(keys))).agg(F.expr(salts)).where("_salts > 1")
+    most_salts = F.lit(MAX_SALTS_PER_PARTITION * shuffle_partitions(spark))
+    salts = F.least(F.floor(F.count("*") / (fraction * rows_per_salt)), most_salts)
+    needs = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(_key_hash(keys))
+        .agg(salts.alias("_salts"))
+        .where("_salts > 1")
+    )
     hottest, found = materialize_counting(top_k(needs, MAX_HOT_KEYS, F.desc("_salts")), "hot-keys")
     return hottest if found else None
 
@@ -85,19 +92,19 @@ def salted_join(
     if hot_keys is None:
         return rows.join(dimension, keys, how)
 
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        hashed = frame.selectExpr("*", _key_hash(keys))
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        hashed = frame.select("*", _key_hash(keys))
         with_salts = hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
-        return with_salts.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
+        return with_salts.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-    spread = salted(rows, "pmod(xxhash64(spark_partition_id(), *), _salts)")
-    copies = salted(dimension, "explode(sequence(0L, _salts - 1))")
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts"))
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _key_hash(keys: list[str]) -> str:
+def _key_hash(keys: list[str]) -> Column:
     """A fixed-width stand-in for a key, null or not. A collision only salts a key needlessly."""
-    return f"xxhash64({', '.join(keys)}) AS _key_hash"
+    return F.xxhash64(*keys).alias("_key_hash")
 
 
 def _shared_columns(rows: DataFrame, dimension: DataFrame) -> list[str]:

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.runtime.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits and holds the
 # partition's index above them.
@@ -32,69 +32,66 @@ def with_row_numbers(
     backed by a scratch table, so every later use sees the same numbers.
     """
     slotted = _sorted_into_slots(rows, order_by)
-    starts = ", ".join(f"{start}L" for start in _partition_starts(slotted, first))
-    start = f"array({starts})[CAST(shiftright(_slot, {_ROW_BITS}) AS int)]"
-    return slotted.selectExpr(f"{start} + _slot % {2**_ROW_BITS} AS {name}", "*").drop("_slot")
+    partition = F.shiftright("_slot", _ROW_BITS).cast("int")
+    starts = ", ".join(f"{first + earlier}L" for earlier in _rows_before(slotted, partition))
+    number = F.expr(f"array({starts})")[partition] + F.col("_slot") % 2**_ROW_BITS
+    return slotted.select(number.alias(name), "*").drop("_slot")
+
+
+def with_ranks(rows: DataFrame, value: str, partition_by: Sequence[str], name: str) -> DataFrame:
+    """Rank rows from the largest `value` down in each group, as `rank()` does. Neither is null.
+
+    Among numbered rows, a rank is the distance from the group's first row to the first tied one.
+    """
+    numbered = with_row_numbers(rows, [*partition_by, F.desc(value)], "_number")
+    groups = numbered.groupBy(*partition_by).agg(F.min("_number").alias("_group_start"))
+    ties = numbered.groupBy(*partition_by, value).agg(F.min("_number").alias("_tie_start"))
+    rank = F.col("_tie_start") - F.col("_group_start") + 1
+    return lookup(numbered, ties, groups).select(*rows.columns, rank.alias(name))
 
 
 def with_running_sums(
     rows: DataFrame,
     order_by: Sequence[str | Column],
-    sums: Mapping[str, str],
+    sums: Mapping[str, str | Column],
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add, for each name in `sums`, the total of its expression up to and including the row.
+    """Add, for each name in `sums`, the total of its value up to and including the row.
 
     The totals restart in each `partition_by` group. A group may be of any size; its key must not
     be null.
     """
     slotted = _sorted_into_slots(rows, [*partition_by, *order_by])
-    block = f"shiftright(_slot, {_BLOCK_BITS})"
-    return with_blockwise_running_sums(slotted, block, "_slot", sums, partition_by).drop("_slot")
-
-
-def with_ranks(rows: DataFrame, value: str, partition_by: Sequence[str], name: str) -> DataFrame:
-    """Rank rows from the largest non-null `value` down in each group, as `rank()` does."""
-    rows = materialize(rows, "ranked")
-    ties = rows.groupBy(*partition_by, value).agg(F.expr("count(*) AS _tied"))
-    ties = with_running_sums(ties, [F.desc(value)], {"_up_to": "_tied"}, partition_by)
-    ranks = ties.selectExpr(*partition_by, value, f"_up_to - _tied + 1 AS {name}")
-    return lookup(rows, materialize(ranks, "ranks")).selectExpr(*rows.columns, name)
+    blocked = slotted.withColumn("_block", F.shiftright("_slot", _BLOCK_BITS))
+    summed = with_blockwise_running_sums(blocked, "_block", "_slot", sums, partition_by)
+    return summed.drop("_block", "_slot")
 
 
 def with_blockwise_running_sums(
     rows: DataFrame,
     block: str,
     position: str,
-    sums: Mapping[str, str],
+    sums: Mapping[str, str | Column],
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Like `with_running_sums`, for rows that already fall into ordered blocks of bounded size.
 
-    Rows are ordered by the expression `block`, then by `position`. They are read twice.
+    Rows are ordered by the column `block`, then by `position`. They are read twice.
     """
-    rows = rows.withColumn("_block", F.expr(block))
-    block_key = [*partition_by, "_block"]
-    up_to_row = f"PARTITION BY {', '.join(block_key)} ORDER BY {position} ROWS UNBOUNDED PRECEDING"
-    per_group = f"PARTITION BY {', '.join(partition_by)}" if partition_by else ""
-
-    within_block = rows.selectExpr(
-        "*", *(f"sum({value}) OVER ({up_to_row}) AS {name}" for name, value in sums.items())
-    )
-    block_totals = rows.groupBy(*block_key).agg(
-        *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items())
-    )
-    before_block = block_totals.selectExpr(
-        *block_key,
-        *(
-            f"sum({name}) OVER ({per_group} ORDER BY _block) - {name} AS _before_{name}"
-            for name in sums
-        ),
-    )
+    block_key = [*partition_by, block]
+    up_to_row = Window.partitionBy(*block_key).orderBy(position)
+    up_to_row = up_to_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to_block = Window.partitionBy(*partition_by).orderBy(block)
+
+    within_block = {name: F.sum(value).over(up_to_row) for name, value in sums.items()}
+    block_totals = (F.sum(value).alias(name) for name, value in sums.items())
+    before_block = {f"_before_{name}": F.sum(name).over(up_to_block) - F.col(name) for name in sums}
+    offsets = rows.groupBy(*block_key).agg(*block_totals).withColumns(before_block).drop(*sums)
     return (
-        within_block.join(before_block, block_key, "left")
-        .withColumns({name: F.expr(f"_before_{name} + {name}") for name in sums})
-        .drop("_block", *(f"_before_{name}" for name in sums))
+        rows.withColumns(within_block)
+        .join(offsets, block_key, "left")
+        .withColumns({name: F.col(f"_before_{name}") + F.col(name) for name in sums})
+        .drop(*before_block)
     )
 
 
@@ -108,11 +105,11 @@ def _sorted_into_slots(rows: DataFrame, order_by: Sequence[str | Column]) -> Dat
     return materialize(slotted.drop("_origin"), "sorted")
 
 
-def _partition_starts(slotted: DataFrame, first: int) -> list[int]:
-    """Return the number of the first row of each partition that `slotted` was written from."""
+def _rows_before(slotted: DataFrame, partition: Column) -> list[int]:
+    """Return, for each partition that `slotted` was written from, the rows in earlier ones."""
+    # Spark writes a file for the first partition even if it is empty, so a lone file is that one.
     if len(slotted.inputFiles()) <= 1:
-        return [first]
-    partition = F.expr(f"shiftright(_slot, {_ROW_BITS})")
+        return [0]
     sizes = dict(slotted.groupBy(partition).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    return list(accumulate(earlier, initial=first))
+    return list(accumulate(earlier, initial=0))

@@ -1,113 +1,113 @@
 """Weighted PageRank on an undirected graph that may contain very large cliques.
 
-The walk on an undirected graph has real eigenvalues, so Chebyshev's semi-iteration applies (Golub
-and Varga, 1961). At damping 0.85 its error shrinks by 0.56 per step against 0.85 for plain power
-iteration, and the bound holds for every graph, so the number of steps is known beforehand.
+The scores solve a linear system: each node's score, less `damping` times what flows into it, is
+the same constant. On an undirected graph that system is symmetric once every node is weighed by
+the inverse of its total link weight, so conjugate gradients apply (Hestenes and Stiefel, 1952).
+They need a fraction of the passes over the links that power iteration does.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.lookup import find_hot_keys, lookup, salted_join
-from tillhouse.sources.scratch import materialize, materialize_counting
+from tillhouse.operators.lookup import find_hot_keys, salted_join
+from tillhouse.runtime.scratch import materialize_counting, materialize_measuring
 
-STEPS_PER_CHECKPOINT = 6
+MAX_STEPS = 200
 
 
 def pagerank(
     links: DataFrame,
     cliques: DataFrame | None = None,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
+    tolerance: float = 1e-7,
 ) -> DataFrame:
     """Return each `node` that has a link with its `score`. The scores add up to 1.
 
     Args:
-        links: `a`, `b` and `weight`, each link in one direction only.
-        cliques: `clique` and `node`. Each clique adds a link of weight 1 between every two of its
-            nodes. These links are never listed: scores flow into the clique and out again.
+        links: `a`, `b` and `weight`, each link in one direction only. Read in every step.
+        cliques: `clique` and `node`, also read in every step. Each clique adds a link of weight 1
+            between every two of its nodes. These links are never listed.
         damping: The probability that the walk follows a link.
-        tolerance: The factor by which the error of the uniform first guess is reduced.
+        tolerance: A bound on the relative error of every single score.
     """
-    edges = links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
-    nodes, node_count = materialize_counting(_strengths(edges, cliques), "nodes")
-    routes = [_Links(edges, nodes)] + ([] if cliques is None else [_Cliques(cliques, nodes)])
+    graph = _Graph(links, cliques)
+    nodes, node_count = materialize_counting(graph.strengths(), "nodes")
 
     # Scores are kept at a mean of 1 until the end.
-    scores = nodes.selectExpr("node", "1D AS score", "1D AS previous")
-    for step, boost in enumerate(_chebyshev_weights(damping, tolerance), start=1):
-        scores = _next_scores([route.flows(scores) for route in routes], damping, boost)
-        # With cliques a step reads the scores several times, which would multiply the plan.
-        if cliques is not None or step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
-    return scores.select("node", (F.col("score") / node_count).alias("score"))
-
-
-class _Links:
-    """Stored edges, with those of hubs spread over many tasks.
-
-    Every node also has a loop without flow, which carries its own scores into the next step and
-    saves joining them back.
-    """
-
-    def __init__(self, edges: DataFrame, nodes: DataFrame) -> None:
-        shares = lookup(edges, nodes).selectExpr("node", "target", "weight / strength AS share")
-        loops = nodes.selectExpr("node", "node AS target", "0D AS share")
-        self._edges = materialize(shares.unionByName(loops), "edges")
+    constant = F.lit(1 - damping)
+    state = nodes.withColumns({"score": F.lit(0.0), "residual": constant, "direction": constant})
+    measures = (
+        F.max(F.abs("residual") / constant).alias("error"),
+        _dot("residual", "residual").alias("residual"),
+        _dot("direction", "effect").alias("curvature"),
+        _dot("effect", "effect").alias("effect"),
+    )
+    for _ in range(MAX_STEPS):
+        with_effect = _with_effect(state, graph, damping)
+        state, measured = materialize_measuring(with_effect, "scores", *measures)
+        if not node_count or measured["error"] <= tolerance:
+            return state.select("node", (F.col("score") / node_count).alias("score"))
+        state = _advanced(state, measured)
+    raise RuntimeError(f"PageRank did not converge in {MAX_STEPS} steps")
+
+
+class _Graph:
+    """Links and cliques, with the rows of hubs and of giant cliques spread over many tasks."""
+
+    def __init__(self, links: DataFrame, cliques: DataFrame | None) -> None:
+        self._edges = links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
         self._hubs = find_hot_keys(self._edges, ["node"])
-
-    def flows(self, scores: DataFrame) -> DataFrame:
-        return salted_join(self._edges, scores, ["node"], self._hubs).selectExpr(
-            "target AS node",
-            "score * share AS flow",
-            "if(node = target, score, 0) AS score",
-            "if(node = target, previous, 0) AS previous",
-        )
-
-
-class _Cliques:
-    """Stored cliques. Each member receives what all members give, less its own part."""
-
-    def __init__(self, cliques: DataFrame, nodes: DataFrame) -> None:
-        self._members = materialize(lookup(cliques, nodes), "cliques")
-        self._hubs = find_hot_keys(self._members, ["node"])
-        self._giants = find_hot_keys(self._members, ["clique"])
-
-    def flows(self, scores: DataFrame) -> DataFrame:
-        given = salted_join(self._members, scores, ["node"], self._hubs)
-        given = given.selectExpr("clique", "node", "score / strength AS given")
-        pooled = given.groupBy("clique").agg(F.sum("given").alias("pooled"))
-        return salted_join(given, pooled, ["clique"], self._giants).selectExpr(
-            "node", "pooled - given AS flow", "0D AS score", "0D AS previous"
-        )
-
-
-def _strengths(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
-    """Return the total weight of each node's links."""
-    weights = edges.select("node", "weight")
-    if cliques is not None:
-        others = cliques.groupBy("clique").agg((F.count("*") - 1).alias("weight"))
-        weights = weights.unionByName(lookup(cliques, others).select("node", "weight"))
-    return weights.groupBy("node").agg(F.sum("weight").alias("strength")).where("strength > 0")
-
-
-def _next_scores(flows: list[DataFrame], damping: float, boost: float) -> DataFrame:
-    plain_step = f"{1 - damping}D + {damping}D * sum(flow)"
-    boosted = f"sum(previous) + {boost}D * ({plain_step} - sum(previous))"
-    return union_all(flows).groupBy("node").agg(*named(score=boosted, previous="sum(score)"))
-
-
-def _chebyshev_weights(damping: float, tolerance: float) -> Iterator[float]:
-    rate = damping / (1 + math.sqrt(1 - damping**2))
-    yield 1.0
-    weight = 2.0
-    for _ in range(math.ceil(math.log(tolerance / 2, rate)) - 1):
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+        self._cliques = cliques
+        if cliques is not None:
+            self._clique_hubs = find_hot_keys(cliques, ["node"])
+            self._giants = find_hot_keys(cliques, ["clique"])
+
+    def strengths(self) -> DataFrame:
+        """Return the total weight of each node's links."""
+        weights = self._edges.selectExpr("node", "weight AS flow")
+        if self._cliques is not None:
+            ones = self._cliques.withColumn("sent", F.lit(1))
+            weights = weights.unionByName(self._from_other_members(ones))
+        return weights.groupBy("node").agg(F.sum("flow").alias("strength")).where("strength > 0")
+
+    def inflows(self, senders: DataFrame) -> DataFrame:
+        """Return each node's `inflow`, given what each has `sent` per unit of link weight."""
+        flows = salted_join(self._edges, senders, ["node"], self._hubs)
+        flows = flows.selectExpr("target AS node", "sent * weight AS flow")
+        if self._cliques is not None:
+            members = salted_join(self._cliques, senders, ["node"], self._clique_hubs)
+            flows = flows.unionByName(self._from_other_members(members))
+        return flows.groupBy("node").agg(F.sum("flow").alias("inflow"))
+
+    def _from_other_members(self, members: DataFrame) -> DataFrame:
+        """Give each member of a clique what all its members have `sent`, less its own part."""
+        pools = members.groupBy("clique").agg(F.sum("sent").alias("pool"))
+        pooled = salted_join(members, pools, ["clique"], self._giants)
+        return pooled.selectExpr("node", "pool - sent AS flow")
+
+
+def _dot(first: str, second: str) -> Column:
+    return F.sum(F.col(first) * F.col(second) / F.col("strength"))
+
+
+def _with_effect(state: DataFrame, graph: _Graph, damping: float) -> DataFrame:
+    """Add by how much a whole step along `direction` would lower each node's residual."""
+    inflows = graph.inflows(state.selectExpr("node", "direction / strength AS sent"))
+    effect = F.col("direction") - damping * F.col("inflow")
+    return state.join(inflows, "node").withColumn("effect", effect).drop("inflow")
+
+
+def _advanced(state: DataFrame, measured: dict[str, float]) -> DataFrame:
+    """Take the best step along `direction`, and turn to one that will not undo earlier steps."""
+    length = measured["residual"] / measured["curvature"]
+    momentum = max(length**2 * measured["effect"] / measured["residual"] - 1, 0.0)
+    residual = F.col("residual") - length * F.col("effect")
+    return state.withColumns(
+        {
+            "score": F.col("score") + length * F.col("direction"),
+            "residual": residual,
+            "direction": residual + momentum * F.col("direction"),
+        }
+    )

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.labels import FULL_NAME
-from tillhouse.marts.inputs import REPORT_COLUMNS, MartInputs
+from tillhouse.marts.inputs import FULL_NAME, REPORT_COLUMNS, MartInputs
 from tillhouse.operators.lookup import lookup
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import CUSTOMER, CUSTOMER_PET, SALES_FACT, SELLER
-from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
 WIDE_SALES = Table(

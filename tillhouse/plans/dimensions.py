@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.plans.staging import complete_rows, read_staging
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.members import (
     CUSTOMERS,
     PETS,
@@ -23,7 +24,6 @@ from tillhouse.schema.members import (
     SUPPLIERS,
     MemberKind,
 )
-from tillhouse.session import run_concurrently
 
 
 def distinct_members(staging: DataFrame, kind: MemberKind) -> DataFrame:

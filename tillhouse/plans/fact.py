@@ -13,11 +13,11 @@ from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.plans.dimensions import numbered_members
 from tillhouse.plans.fingerprints import fingerprint, fingerprint_columns, key_map
 from tillhouse.plans.staging import IS_COMPLETE, complete_rows, read_staging, typed_rows
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.members import SALE_KINDS, MemberKind
 from tillhouse.schema.staging import STAGING_COLUMNS
 from tillhouse.schema.warehouse import SALES_FACT
-from tillhouse.session import run_concurrently
-from tillhouse.sources.scratch import materialize
 
 SALE_ORDER = ("sale_date", *SALES_FACT.foreign_keys, "sale_quantity", "total_price")
 
@@ -49,7 +49,7 @@ def sales_and_rejected(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_member_ids(sales: DataFrame, key_maps: Sequence[DataFrame]) -> DataFrame:
-    """Replace fingerprints by ids, or null if unknown. There is one map for each of `SALE_KINDS`."""
+    """Replace fingerprints by ids, or null if unknown. The maps are those of `SALE_KINDS`."""
     resolved = sales
     for kind, ids in zip(SALE_KINDS, key_maps, strict=True):
         resolved = lookup(resolved, ids, how="left", like=sales).drop(*fingerprint_columns(kind))

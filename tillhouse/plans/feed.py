@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present
-from tillhouse.functions.labels import month_number
+from tillhouse.functions.months import sale_month
 from tillhouse.operators.lookup import lookup
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
 IS_ACCEPTED = "status = 'accepted'"
-SALE_MONTH = f"{month_number('sale_date')} AS sale_month"
 
 ACCEPTED_MESSAGES = Table("accepted_messages", FACT_FEED.columns, order_key=("message_id",))
 
@@ -40,22 +39,18 @@ def judge_messages(feed: DataFrame, warehouse: Storage) -> DataFrame:
         warehouse.read(parent).selectExpr(f"id AS {column}", f"true AS known_{parent.name}")
         for column, parent in parents.items()
     )
-    unknown = " ".join(
-        f"WHEN known_{parent.name} IS NULL THEN 'unknown_{parent.name}'"
-        for parent in parents.values()
-    )
-    status = f"""CASE
-        WHEN NOT {all_present(SALES_FACT.columns)} THEN 'missing_value' {unknown} ELSE 'accepted'
-    END AS status"""
+    status = F.when(~F.expr(all_present(SALES_FACT.columns)), "missing_value")
+    for parent in parents.values():
+        status = status.when(F.isnull(f"known_{parent.name}"), f"unknown_{parent.name}")
     checked = lookup(feed.distinct(), *known_ids, how="left", like=feed)
-    return checked.selectExpr(*FACT_FEED.columns, status)
+    return checked.select(*FACT_FEED.columns, status.otherwise("accepted").alias("status"))
 
 
 def winning_messages(messages: DataFrame) -> DataFrame:
     """Return the winner for each sale id. Every task reduces its own share before the shuffle."""
-    values = ", ".join(column for column in SALES_FACT.columns if column != "id")
-    latest = F.expr(f"max(struct(sent_at, message_id, {values})) AS latest")
-    return FACT_FEED.conform(messages.groupBy("id").agg(latest).selectExpr("id", "latest.*"))
+    values = (column for column in SALES_FACT.columns if column != "id")
+    latest = F.max(F.struct("sent_at", "message_id", *values)).alias("latest")
+    return FACT_FEED.conform(messages.groupBy("id").agg(latest).select("id", "latest.*"))
 
 
 def as_unversioned(fact: DataFrame) -> DataFrame:
@@ -85,5 +80,5 @@ def with_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
 def touched_months(changes: DataFrame) -> list[int]:
     """Return the months, such as 202307, that gain or lose a sale."""
     days = changes.selectExpr("explode(array(sale_date, replaced.sale_date)) AS sale_date")
-    months = days.where("sale_date IS NOT NULL").selectExpr(SALE_MONTH).distinct()
+    months = days.dropna().select(sale_month()).distinct()
     return sorted(month for (month,) in months.collect())

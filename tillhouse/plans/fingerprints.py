@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.members import MemberKind
-from tillhouse.sources.scratch import materialize
 
 
 def fingerprint_columns(kind: MemberKind) -> list[str]:
@@ -33,9 +33,9 @@ def key_map(members: DataFrame, kind: MemberKind, *carried: str) -> DataFrame:
     Fails if two members share a fingerprint. The map is stored, so that its real size decides
     whether it is broadcast.
     """
-    collision = f"raise_error('two {kind.name} members share a fingerprint')"
+    collision = F.raise_error(f"two {kind.name} members share a fingerprint")
+    only_id = F.when(F.count("*") == 1, F.min("id")).otherwise(collision)
     mapped = members.groupBy(*map(F.expr, fingerprint(kind))).agg(
-        F.expr(f"if(count(*) = 1, min(id), {collision}) AS {kind.id_column}"),
-        *(F.expr(f"min({column}) AS {column}") for column in carried),
+        only_id.alias(kind.id_column), *(F.min(column).alias(column) for column in carried)
     )
     return materialize(mapped, f"{kind.name}-keys")

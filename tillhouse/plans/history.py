@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.plans.staging import complete_rows, read_staging
 from tillhouse.schema.members import CUSTOMERS
 
@@ -18,18 +17,18 @@ def customer_versions(staging: DataFrame) -> DataFrame:
     Of several states on one day the greatest counts. That leaves one row per address and day
     before the window, so even a placeholder address shared by millions is bounded by the calendar.
     """
-    state = ", ".join(f"customer_{column} AS {column}" for column in STATE_COLUMNS)
-    daily = (
-        complete_rows(staging, [*CUSTOMERS.natural_key, "sale_date"])
-        .where("contains(customer_email, '@')")
-        .groupBy(*named(email="customer_email", valid_from="sale_date"))
-        .agg(F.expr(f"max(struct({state})) AS state"))
-    )
-    by_day = "OVER (PARTITION BY email ORDER BY valid_from)"
+    state = F.struct(*(F.col(f"customer_{column}").alias(column) for column in STATE_COLUMNS))
+    by_day = Window.partitionBy("email").orderBy("valid_from")
     return (
-        daily.selectExpr("*", f"state <=> lag(state) {by_day} AS unchanged")
-        .where("NOT unchanged")
-        .selectExpr("email", "valid_from", f"lead(valid_from) {by_day} AS valid_to", "state.*")
+        complete_rows(staging, [*CUSTOMERS.natural_key, "sale_date"])
+        .withColumnsRenamed({"customer_email": "email", "sale_date": "valid_from"})
+        .where(F.col("email").contains("@"))
+        .groupBy("email", "valid_from")
+        .agg(F.max(state).alias("state"))
+        .withColumn("changed", ~F.col("state").eqNullSafe(F.lag("state").over(by_day)))
+        .where("changed")
+        .withColumn("valid_to", F.lead("valid_from").over(by_day))
+        .select("email", "valid_from", "valid_to", "state.*")
     )
 
 

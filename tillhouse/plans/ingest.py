@@ -13,12 +13,11 @@ from enum import Enum
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.lookup import lookup
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.staging import STAGING
 from tillhouse.schema.table import Table
 from tillhouse.sources.csv_extracts import ExtractFolder, Extracts, staging_rows
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -73,7 +72,9 @@ def load_staging(
 
 
 def _damaged_files(verdicts: DataFrame) -> DataFrame:
-    first_and_count = named(
-        line_no="min(first_line)", problem="min_by(problem, first_line)", records="count(*)"
+    malformed = verdicts.where("problem IS NOT NULL")
+    return malformed.groupBy("file_name").agg(
+        F.min("first_line").alias("line_no"),
+        F.min_by("problem", "first_line").alias("problem"),
+        F.count("*").alias("records"),
     )
-    return verdicts.where("problem IS NOT NULL").groupBy("file_name").agg(*first_and_count)

@@ -8,14 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import date_literal, month_number, month_start
 from tillhouse.functions.measures import total_sales
+from tillhouse.functions.months import month_start, sale_month
 from tillhouse.marts.inputs import MartInputs
 from tillhouse.marts.periods import SALES_MONTHLY_TREND
 from tillhouse.marts.products import REVENUE_BY_CATEGORY, category_totals
 from tillhouse.plans.feed import (
     APPLIED_MESSAGES,
-    SALE_MONTH,
     as_unversioned,
     judge_messages,
     sale_changes,
@@ -59,8 +58,8 @@ def update_monthly_trend(feed: DataFrame, warehouse: Storage, target: Lake) -> N
     changes = sale_changes(versions, judge_messages(feed, warehouse))
     months = touched_months(changes)
     if months:
-        recent = sales.where(f"sale_date >= {date_literal(month_start(months[0]))}")
-        affected = recent.where(F.expr(month_number("sale_date")).isin(months))
+        recent = sales.where(F.col("sale_date") >= month_start(months[0]))
+        affected = recent.where(sale_month().isin(months))
         totals = _monthly_totals(with_changes(affected, changes), touched=True)
         target.replace_partitions(CURRENT_MONTHLY_TREND, totals, months)
         target.append(APPLIED_MESSAGES, changes)
@@ -68,9 +67,9 @@ def update_monthly_trend(feed: DataFrame, warehouse: Storage, target: Lake) -> N
 
 def store_category_snapshot(inputs: MartInputs, target: Lake, as_of: date) -> None:
     """Store category totals over the sales before `as_of`, replacing only that date's snapshot."""
-    sales = inputs.sales.where(f"sale_date < {date_literal(as_of)}")
+    sales = inputs.sales.where(F.col("sale_date") < as_of)
     totals = category_totals(total_sales(sales, "product_id"), inputs.products)
-    stamped = totals.selectExpr(f"{date_literal(as_of)} AS as_of_date", "*")
+    stamped = totals.withColumn("as_of_date", F.lit(as_of))
     target.replace_partitions(CATEGORY_HISTORY, stamped, [as_of])
 
 
@@ -97,6 +96,5 @@ def mart_snapshot_history(
 
 
 def _monthly_totals(sales: DataFrame, touched: bool) -> DataFrame:
-    return total_sales(sales, F.expr(SALE_MONTH)).selectExpr(
-        "sale_month DIV 100 AS year", "sale_month % 100 AS month", f"{touched} AS touched", "*"
-    )
+    totals = total_sales(sales, sale_month()).withColumn("touched", F.lit(touched))
+    return totals.selectExpr("sale_month DIV 100 AS year", "sale_month % 100 AS month", "*")

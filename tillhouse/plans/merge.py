@@ -10,22 +10,22 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.frames import null_safe_join
-from tillhouse.operators.lookup import fits_broadcast, lookup
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.plans.dimensions import as_dimension_rows, numbered_members
 from tillhouse.plans.fact import resolve_sales
 from tillhouse.plans.fingerprints import key_map
 from tillhouse.plans.staging import complete_rows
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import fits_broadcast, run_concurrently
 from tillhouse.schema.members import CUSTOMERS, PRODUCTS, MemberKind
 from tillhouse.schema.staging import STAGING, TYPED_STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT
-from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 
 ReadTable = Callable[[Table], DataFrame]
 AddRows = Callable[[Table, DataFrame], None]
@@ -65,7 +65,7 @@ def matched_members(staging: DataFrame, read: ReadTable, kind: MemberKind) -> Da
     return (
         staged.unionByName(stored, allowMissingColumns=True)
         .groupBy(*kind.natural_key)
-        .agg(*named(id="min(id)", is_staged="bool_or(id IS NULL)"))
+        .agg(F.min("id").alias("id"), F.bool_or(F.isnull("id")).alias("is_staged"))
         .where("is_staged")
         .drop("is_staged")
     )
@@ -95,7 +95,7 @@ def merge_dimension(source: Lake, target: Lake, kind: MemberKind) -> DataFrame:
         run_concurrently(target.spark, copies)
     first_new_id = next_id(target.read(kind.table))
     merge_members(source.read(STAGING), target.read, target.append, kind)
-    return target.read(kind.table).selectExpr("*", f"id >= {first_new_id} AS is_new")
+    return target.read(kind.table).withColumn("is_new", F.col("id") >= first_new_id)
 
 
 def look_up_keys(staging: DataFrame, read: ReadTable) -> DataFrame:

@@ -16,7 +16,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.frames import repeat_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_running_sums
@@ -24,15 +23,16 @@ from tillhouse.plans.dimensions import as_dimension_rows, distinct_members
 from tillhouse.plans.fact import SALE_ORDER, fresh_key_map, resolve_sales
 from tillhouse.plans.fingerprints import key_map
 from tillhouse.plans.staging import complete_rows, read_staging
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.members import CUSTOMERS, PETS, MemberKind
 from tillhouse.schema.warehouse import SALES_FACT
-from tillhouse.sources.scratch import materialize
 
 
 def pet_spans(staging: DataFrame) -> DataFrame:
     """Return each distinct pet's span, with one copy per staging row that names it."""
     key = PETS.natural_key
-    return _as_spans(complete_rows(staging, key).groupBy(*key).agg(*named(copies="count(*)")), key)
+    pets = complete_rows(staging, key).groupBy(*key).agg(F.count("*").alias("copies"))
+    return _as_spans(pets, key)
 
 
 def customer_spans(staging: DataFrame, pets: DataFrame) -> DataFrame:
@@ -62,14 +62,16 @@ def multiply_sales(sales: DataFrame) -> DataFrame:
     Fact ids follow the date, then the customer. A customer's sales of one day thus form a run that
     is repeated back to back, once for each copy.
     """
-    sales = with_running_sums(sales, SALE_ORDER, {"place": "1", "rows_so_far": "copies"})
+    sales = with_running_sums(sales, SALE_ORDER, {"place": F.lit(1), "rows_so_far": "copies"})
     sales = materialize(sales, "placed-sales")
     runs = sales.groupBy("sale_date", "customer_id").agg(
-        *named(run_length="count(*)", id_offset="min(rows_so_far - copies) + 1 - min(place)")
+        F.count("*").alias("run_length"),
+        F.min("place").alias("first_place"),
+        F.min(F.col("rows_so_far") - F.col("copies") + 1).alias("first_id"),
     )
     fact = repeat_rows(lookup(sales, runs), "copies", "copy").withColumns(
         {
-            "id": F.expr("id_offset + place + copy * run_length"),
+            "id": F.expr("first_id + copy * run_length + place - first_place"),
             "customer_id": F.expr("customer_id + copy"),
         }
     )

@@ -16,13 +16,13 @@ from tillhouse.plans import row_grain
 from tillhouse.plans.dimensions import link_dimension, numbered_with_parent
 from tillhouse.plans.fact import number_sales, sales_and_rejected, with_member_ids
 from tillhouse.plans.fingerprints import key_map
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.members import CUSTOMERS, PETS, SALE_KINDS, MemberKind
 from tillhouse.schema.staging import REJECTED, STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT, SNOWFLAKE
-from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
 

@@ -10,20 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.months import sale_month
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.feed import (
     IS_ACCEPTED,
     REJECTED_MESSAGES,
-    SALE_MONTH,
     as_unversioned,
     judge_messages,
     sale_changes,
     touched_months,
     with_changes,
 )
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
 CURRENT_SALES = Table(
@@ -45,7 +46,7 @@ def apply_feed(feed: DataFrame, warehouse: Storage, target: Lake) -> None:
     message they came from, so a later run with older messages does not undo a correction.
     """
     loaded = as_unversioned(warehouse.read(SALES_FACT))
-    target.create_once(CURRENT_SALES, loaded.selectExpr("*", SALE_MONTH))
+    target.create_once(CURRENT_SALES, loaded.select("*", sale_month()))
     _publish_pending(target)
 
     judged = materialize(judge_messages(feed, warehouse), "judged")
@@ -56,8 +57,8 @@ def apply_feed(feed: DataFrame, warehouse: Storage, target: Lake) -> None:
     months = touched_months(changes)
     if months:
         merged = with_changes(stored.where(F.col("sale_month").isin(months)), changes)
-        target.replace(PENDING_SALES, merged.selectExpr("*", SALE_MONTH))
-        target.replace(PENDING_MONTHS, target.spark.sql("SELECT ? AS months", [months]))
+        target.replace(PENDING_SALES, merged.select("*", sale_month()))
+        target.replace(PENDING_MONTHS, literal_rows(target.spark, [[months]], months="array<int>"))
         _publish_pending(target)
 
 

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.marts.inputs import MartInputs
 from tillhouse.operators.lookup import lookup
-from tillhouse.session import run_concurrently
+from tillhouse.runtime.scratch import materialize, materialize_measuring
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize, materialize_measuring
 
 CONTEXTS = ("product_id", "store_id", "customer_id")
 
@@ -29,37 +29,31 @@ MIN_SPREAD = 0.05
 # Sales at least this many standard deviations from what is usual are given a `reason`.
 ALARM_SCORE = 4
 
-# `asinh` is a logarithm that also takes zero totals and returns.
-_SIGNALS = {
-    "quantity": "asinh(abs(double(sale_quantity)))",
-    "total": """if(sale_quantity < 0, -1, 1)
-        * (asinh(total_price) - asinh(sale_quantity * product_price))""",
-}
+SIGNALS = ("quantity", "total")
 
 
 def score_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Return every sale with signed scores for quantity and total, and the larger as its score."""
-    priced = lookup(sales, products.select("product_id", "product_price"))
     signals, overall = materialize_measuring(
-        priced.select("*", *named(**_SIGNALS)),
+        _with_signals(lookup(sales, products.select("product_id", "product_price"))),
         "signals",
-        *named(**{name: f"array(avg({name}), stddev_pop({name}))" for name in _SIGNALS}),
+        *(F.array(F.avg(signal), F.stddev_pop(signal)).alias(signal) for signal in SIGNALS),
     )
     contexts = run_concurrently(
         sales.sparkSession, [partial(_context_sums, signals, key) for key in CONTEXTS]
     )
-    scores = (f"{_deviation(name, *overall[name])} AS {name}_score" for name in _SIGNALS)
-    return lookup(signals, *contexts).selectExpr(
-        *sales.columns,
-        "product_price",
-        *scores,
-        "greatest(abs(quantity_score), abs(total_score)) AS anomaly_score",
-        f"""CASE
-            WHEN anomaly_score < {ALARM_SCORE} THEN NULL
-            WHEN abs(quantity_score) > abs(total_score) THEN 'unusual_quantity'
-            WHEN total_score > 0 THEN 'total_too_high'
-            ELSE 'total_too_low'
-        END AS reason""",
+    scores = (_deviation(signal, *overall[signal]).alias(f"{signal}_score") for signal in SIGNALS)
+    reason = (
+        F.when(F.col("anomaly_score") < ALARM_SCORE, None)
+        .when(F.abs("quantity_score") > F.abs("total_score"), "unusual_quantity")
+        .when(F.col("total_score") > 0, "total_too_high")
+        .otherwise("total_too_low")
+    )
+    return (
+        lookup(signals, *contexts)
+        .select(*sales.columns, "product_price", *scores)
+        .withColumn("anomaly_score", F.greatest(F.abs("quantity_score"), F.abs("total_score")))
+        .withColumn("reason", reason)
     )
 
 
@@ -69,18 +63,25 @@ def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_sales(inputs.sales, inputs.products)
 
 
+def _with_signals(priced: DataFrame) -> DataFrame:
+    """Add the two `SIGNALS`. `asinh` is a logarithm that also takes zero totals and returns."""
+    quantity = F.col("sale_quantity").cast("double")
+    gap = F.asinh("total_price") - F.asinh(quantity * F.col("product_price"))
+    return priced.withColumns(
+        {"quantity": F.asinh(F.abs(quantity)), "total": F.when(quantity < 0, -gap).otherwise(gap)}
+    )
+
+
 def _context_sums(signals: DataFrame, key: str) -> DataFrame:
-    sums = {f"{key}_{name}": f"sum({name})" for name in _SIGNALS}
-    sums[f"{key}_sales"] = "count(*)"
-    return materialize(signals.groupBy(key).agg(*named(**sums)), key)
+    sums = (F.sum(signal).alias(f"{key}_{signal}") for signal in SIGNALS)
+    return materialize(signals.groupBy(key).agg(F.count("*").alias(f"{key}_sales"), *sums), key)
 
 
-def _deviation(signal: str, mean: float | None, spread: float | None) -> str:
+def _deviation(signal: str, mean: float | None, spread: float | None) -> Column:
     """A sale's distance from the mean as shifted by its contexts, leaving the sale itself out."""
-    mean = f"{mean or 0.0}D"
-    shifts = " + ".join(
-        f"({key}_{signal} - {signal} - ({key}_sales - 1) * {mean})"
-        f" / ({key}_sales + {PRIOR_SALES - 1})"
-        for key in CONTEXTS
-    )
-    return f"({signal} - ({mean} + {shifts})) / {max(spread or 0.0, MIN_SPREAD)}D"
+    value, mean = F.col(signal), mean or 0.0
+    expected = F.lit(mean)
+    for key in CONTEXTS:
+        others = F.col(f"{key}_sales") - 1
+        expected += (F.col(f"{key}_{signal}") - value - others * mean) / (others + PRIOR_SALES)
+    return (value - expected) / max(spread or 0.0, MIN_SPREAD)

@@ -8,14 +8,13 @@ number of categories has to fit in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.lookup import lookup
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.warehouse import PRODUCT
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 
 # Labelled products whose id is a multiple of this are held out, to measure accuracy on.
 HOLD_OUT_EVERY = 5
@@ -26,26 +25,25 @@ PRIOR_MISSES = 2
 # High enough that one reliable clue outvotes a long description full of weak ones.
 RELIABILITY_POWER = 6
 
-_PRICE_BAND = "floor(log2(greatest(price, 0.01)))"
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Return every product with its `role` in training and the category it is predicted to have."""
-    products = products.selectExpr(
-        "*",
-        f"""CASE
-            WHEN trim(category) = '' THEN 'unlabelled'
-            WHEN id % {HOLD_OUT_EVERY} = 0 THEN 'test'
-            ELSE 'train'
-        END AS role""",
+    role = (
+        F.when(F.trim("category") == "", "unlabelled")
+        .when(F.col("id") % HOLD_OUT_EVERY == 0, "test")
+        .otherwise("train")
     )
-    votes = _learn_votes(_clues(products.where("role = 'train'"), "category"))
+    products = products.select("id", "category", role.alias("role"), _clues().alias("clues"))
+    products = materialize(products, "clues")
+    clues = products.withColumn("clue", F.explode("clues"))
     predictions = (
-        lookup(_clues(products, "id"), votes)
+        lookup(clues.select("id", "clue"), _learn_votes(clues.where("role = 'train'")))
         .groupBy("id", "vote")
-        .agg(F.expr("sum(weight) AS support"))
+        .agg(F.sum("weight").alias("support"))
         .groupBy("id")
-        .agg(F.expr("max(struct(support, vote)).vote AS predicted_category"))
+        .agg(F.max(F.struct("support", "vote"))["vote"].alias("predicted_category"))
     )
     return products.join(predictions, "id", "left").selectExpr(
         "id AS product_id", "category AS product_category", "role", "predicted_category"
@@ -57,39 +55,30 @@ def product_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     return suggest_categories(Lake(spark, data_dir).read(PRODUCT))
 
 
-def _clues(products: DataFrame, keep: str) -> DataFrame:
-    """Return each product's hashed clues. All share one, which learns the usual category."""
+def _clues() -> Column:
+    """A product's distinct hashed clues. All share one, which learns the usual category."""
+    price_band = F.floor(F.log2(F.greatest("price", F.lit(0.01))))
 
-    def word_clues(text: str, context: str) -> str:
-        words = rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)"
-        return f"transform({words}, word -> xxhash64('{text}', word, {context}))"
+    def clue(kind: str, *values: str | Column) -> Column:
+        return F.xxhash64(F.lit(kind), *values)
 
-    whole_values = ", ".join(
-        f"xxhash64({index}, {value})"
-        for index, value in enumerate(["'any'", "brand", "material", _PRICE_BAND])
-    )
-    clues = ", ".join(
-        [
-            f"array({whole_values})",
-            word_clues("name", "NULL"),
-            word_clues("name", _PRICE_BAND),
-            word_clues("description", "NULL"),
-        ]
+    def word_clues(text: str, *context: Column) -> Column:
+        words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+        return F.transform(words, lambda word: clue(text, word, *context))
+
+    whole_values = F.array(
+        clue("any"), clue("brand", "brand"), clue("material", "material"), clue("price", price_band)
     )
-    return products.selectExpr(keep, f"explode(array_distinct(concat({clues}))) AS clue")
+    words = (word_clues("name"), word_clues("name", price_band), word_clues("description"))
+    return F.array_distinct(F.concat(whole_values, *words))
 
 
 def _learn_votes(clues: DataFrame) -> DataFrame:
-    reliability = f"max(count) / (sum(count) + {PRIOR_MISSES})"
-    votes = (
-        clues.groupBy("clue", "category")
-        .count()
-        .groupBy("clue")
-        .agg(
-            *named(
-                vote="max(struct(count, category)).category",
-                weight=f"pow({reliability}, {RELIABILITY_POWER})",
-            )
-        )
+    """Return each clue with the category it is to `vote` for, and the vote's `weight`."""
+    reliability = F.max("count") / (F.sum("count") + PRIOR_MISSES)
+    sightings = clues.groupBy("clue", "category").count()
+    votes = sightings.groupBy("clue").agg(
+        F.max(F.struct("count", "category"))["category"].alias("vote"),
+        F.pow(reliability, RELIABILITY_POWER).alias("weight"),
     )
     return materialize(votes, "votes")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_features(rows: DataFrame, expressions: Iterable[str]) -> DataFrame:
-    """Add the vector column `features`, made of the given SQL expressions."""
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(expressions)})")))
+def with_features(rows: DataFrame, features: Iterable[Column]) -> DataFrame:
+    """Add the vector column `features`."""
+    return rows.withColumn("features", array_to_vector(F.array(*features)))

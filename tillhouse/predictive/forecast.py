@@ -14,7 +14,6 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import date_literal
 from tillhouse.marts.inputs import MartInputs
 from tillhouse.reports.products import category_totals_by
 from tillhouse.sources.lake import Lake
@@ -32,27 +31,26 @@ YEARLY_DAMPING = 0.5
 
 def forecast_revenue(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     """Forecast every category known at `cutoff` from earlier sales, beside its actual revenue."""
-    day = f"datediff(sale_date, {date_literal(cutoff)})"
-    long_ago = -(YEAR_DAYS + LEVEL_DAYS + 1)
-    daily = category_totals_by(
-        sales.where(f"{day} < {HORIZON_DAYS}"), products, f"greatest({day}, {long_ago})"
-    )
+    # Days are counted from the cutoff. All that are too old to be looked at are lumped into one.
+    day = F.datediff("sale_date", F.lit(cutoff))
+    period = F.greatest(day, F.lit(-(YEAR_DAYS + LEVEL_DAYS + 1)))
+    daily = category_totals_by(sales.where(day < HORIZON_DAYS), products, period)
     past = daily.where("period < 0")
-    overall = dict(past.groupBy("period").agg(F.expr("double(sum(total_revenue))")).collect())
+    overall = dict(past.groupBy("period").agg(F.sum("total_revenue").cast("double")).collect())
 
     level_days = min(LEVEL_DAYS, -min(overall, default=-1))
-    level = f"double(sum(if(period >= -{level_days}, total_revenue, 0))) / {level_days} AS level"
-    factors = ", ".join(f"{_calendar_factor(overall, ahead)}D" for ahead in range(HORIZON_DAYS))
+    recent = F.when(F.col("period") >= -level_days, F.col("total_revenue")).otherwise(0)
+    factors = F.lit([_calendar_factor(overall, ahead) for ahead in range(HORIZON_DAYS)])
     return (
         past.groupBy("product_category")
-        .agg(F.expr(level))
-        .selectExpr("*", f"posexplode(array({factors})) AS (period, factor)")
+        .agg((F.sum(recent).cast("double") / level_days).alias("level"))
+        .select("*", F.posexplode(factors).alias("period", "factor"))
         .join(daily, ["product_category", "period"], "left")
-        .selectExpr(
+        .select(
             "product_category",
-            f"{date_literal(cutoff)} + period AS sale_date",
-            "coalesce(total_revenue, 0) AS actual_revenue",
-            "level * factor AS forecast_revenue",
+            F.date_add(F.lit(cutoff), "period").alias("sale_date"),
+            F.coalesce("total_revenue", F.lit(0)).alias("actual_revenue"),
+            (F.col("level") * F.col("factor")).alias("forecast_revenue"),
         )
     )
 

@@ -8,7 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import varies
 from tillhouse.marts.inputs import Grain, MartInputs
+from tillhouse.operators.frames import literal_rows
 from tillhouse.sources.lake import Lake
 
 PREDICTORS = {
@@ -28,28 +30,25 @@ def fit_units_sold(sold_products: DataFrame) -> DataFrame:
     One aggregation yields the means and covariances, which is all the normal equations need.
     Coefficients are null if the fit has no unique solution.
     """
-    variables = [*PREDICTORS.values(), RESPONSE]
+    variables = [F.expr(variable) for variable in (*PREDICTORS.values(), RESPONSE)]
     observations = sold_products.where(
         "total_items_sold > 0 AND product_price > 0 AND product_reviews >= 0"
     )
-    pairs = combinations_with_replacement(variables, 2)
-    moments = observations.selectExpr(
-        "count(*) AS products",
-        f"array({', '.join(f'min({x}) < max({x})' for x in variables)}) AS varies",
-        f"array({', '.join(f'avg({x})' for x in variables)}) AS means",
-        f"array({', '.join(f'covar_pop({x}, {y})' for x, y in pairs)}) AS covariances",
+    count, *moments = observations.agg(
+        F.count("*"),
+        F.array(*map(varies, variables)),
+        F.array(*map(F.avg, variables)),
+        F.array(*(F.covar_pop(x, y) for x, y in combinations_with_replacement(variables, 2))),
     ).first()
 
-    coefficients, r_squared = _least_squares(moments.varies, moments.means, moments.covariances)
-    terms = (
-        F.struct(F.lit(term).alias("term"), F.lit(value).cast("double").alias("coefficient"))
-        for term, value in zip(("intercept", *PREDICTORS), coefficients)
-    )
-    return sold_products.sparkSession.tvf.inline(F.array(*terms)).withColumns(
-        {
-            "products_count": F.lit(moments.products).cast("bigint"),
-            "r_squared": F.lit(r_squared).cast("double"),
-        }
+    coefficients, r_squared = _least_squares(*moments)
+    return literal_rows(
+        sold_products.sparkSession,
+        ((*term, count, r_squared) for term in zip(("intercept", *PREDICTORS), coefficients)),
+        term="string",
+        coefficient="double",
+        products_count="bigint",
+        r_squared="double",
     )
 
 
@@ -60,12 +59,12 @@ def units_sold_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _least_squares(
-    varies: list[bool], means: list[float], upper_triangle: list[float]
+    varying: list[bool], means: list[float], upper_triangle: list[float]
 ) -> tuple[list[float | None], float | None]:
     """Return the intercept and slopes, and the variance explained. The response comes last."""
     size = len(means)
     no_solution = [None] * size, None
-    if not all(varies[:-1]):
+    if not all(varying[:-1]):
         return no_solution
     covariance = np.zeros((size, size))
     covariance[np.triu_indices(size)] = upper_triangle
@@ -77,5 +76,5 @@ def _least_squares(
 
     slopes = np.linalg.solve(among_predictors, with_response)
     intercept = means[-1] - slopes @ means[:-1]
-    r_squared = float(slopes @ with_response / covariance[-1, -1]) if varies[-1] else None
+    r_squared = float(slopes @ with_response / covariance[-1, -1]) if varying[-1] else None
     return [float(intercept), *slopes.tolist()], r_squared

@@ -10,16 +10,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import date_literal
-from tillhouse.functions.measures import named
 from tillhouse.predictive.features import with_features
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.warehouse import SALES_FACT
-from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 
 DEFAULT_CUTOFF = date(2023, 7, 1)
 HORIZON_MONTHS = 3
@@ -40,9 +38,7 @@ FEATURES = (
 def predict_repeat_purchases(sales: DataFrame, cutoff: date) -> DataFrame:
     """Return each customer known at `cutoff` with the estimate, and what really happened."""
     visits = sales.groupBy("customer_id", "sale_date").count()
-    before, now, after = (
-        f"add_months({date_literal(cutoff)}, {step * HORIZON_MONTHS})" for step in (-1, 0, 1)
-    )
+    before, now, after = (F.add_months(F.lit(cutoff), n * HORIZON_MONTHS) for n in (-1, 0, 1))
     training, scoring = run_concurrently(
         sales.sparkSession,
         [partial(_profiles, visits, before, now), partial(_profiles, visits, now, after)],
@@ -58,22 +54,20 @@ def repeat_purchase_model(
     return predict_repeat_purchases(Lake(spark, data_dir).read(SALES_FACT), cutoff)
 
 
-def _profiles(visits: DataFrame, moment: str, end: str) -> DataFrame:
+def _profiles(visits: DataFrame, moment: Column, end: Column) -> DataFrame:
     """Describe customers by their visits before `moment`, and note if they came before `end`."""
-    age = f"datediff({moment}, sale_date)"
-    past = f"FILTER (WHERE sale_date < {moment})"
+    is_past = F.col("sale_date") < moment
+    days_ago = F.when(is_past, F.datediff(moment, "sale_date"))
     profiles = (
-        visits.where(f"sale_date < {end}")
+        visits.where(F.col("sale_date") < end)
         .groupBy("customer_id")
         .agg(
-            *named(
-                past_orders=f"sum(count) {past}",
-                visits=f"count(*) {past}",
-                idle_days=f"min({age}) {past}",
-                tenure_days=f"max({age}) {past}",
-                recent_visits=f"sum(exp(-{age} / {MEMORY_DAYS})) {past}",
-                bought_again=f"bool_or(sale_date >= {moment})",
-            )
+            F.sum(F.when(is_past, F.col("count"))).alias("past_orders"),
+            F.count(days_ago).alias("visits"),
+            F.min(days_ago).alias("idle_days"),
+            F.max(days_ago).alias("tenure_days"),
+            F.sum(F.exp(-days_ago / MEMORY_DAYS)).alias("recent_visits"),
+            F.bool_or(~is_past).alias("bought_again"),
         )
     )
     return materialize(profiles.where("visits > 0"), "profiles")
@@ -84,9 +78,10 @@ def _scored(training: DataFrame, scoring: DataFrame) -> DataFrame:
     examples, buyers = training.selectExpr("count(*)", "count_if(bought_again)").first()
     if buyers in (0, examples):
         return scoring.withColumn("probability", F.lit((buyers + 1) / (examples + 2)))
-    labelled = with_features(training, FEATURES).selectExpr("*", "double(bought_again) AS label")
+    features = [F.expr(feature) for feature in FEATURES]
+    labelled = with_features(training, features).selectExpr("*", "double(bought_again) AS label")
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled)
     # The fitted model refers to its session, which cannot always be shipped to the executors.
-    terms = (F.expr(feature) * float(w) for feature, w in zip(FEATURES, model.coefficients))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     log_odds = sum(terms, F.lit(model.intercept))
     return scoring.withColumn("probability", 1 / (1 + F.exp(-log_odds)))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import varies
 from tillhouse.predictive.features import with_features
 from tillhouse.reports.customers import customer_totals
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 
 SEGMENTS = 5
 
@@ -31,12 +32,7 @@ def segment_customers(sales: DataFrame, segments: int = SEGMENTS, seed: int = 0)
     if customer_count < 2:
         return customers.selectExpr("*", "0 AS segment")
 
-    scales = customers.selectExpr(
-        *(f"array(avg({x}), if(min({x}) < max({x}), 1 / stddev_pop({x}), 0))" for x in COORDINATES)
-    ).first()
-    points = with_features(
-        customers, (f"({x} - {mean}D) * {scale}D" for x, (mean, scale) in zip(COORDINATES, scales))
-    )
+    points = with_features(customers, _standardised(customers, [*map(F.expr, COORDINATES)]))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
@@ -44,3 +40,11 @@ def segment_customers(sales: DataFrame, segments: int = SEGMENTS, seed: int = 0)
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster buying customers into five segments. The segments' numbers carry no meaning."""
     return segment_customers(Lake(spark, data_dir).read(SALES_FACT))
+
+
+def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
+    """Shift and scale each value to mean 0 and variance 1 over `rows`, or to 0 if constant."""
+    moments = rows.agg(
+        *(F.array(F.avg(x), F.when(varies(x), 1 / F.stddev_pop(x)).otherwise(0)) for x in values)
+    ).first()
+    return [(value - mean) * scale for value, (mean, scale) in zip(values, moments)]

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cleaning import computed_once, trimmed, trimmed_or_null
-from tillhouse.functions.measures import named
+from tillhouse.functions.cleaning import computed_once, trimmed_or_null
 from tillhouse.operators.frames import with_every_label
 from tillhouse.plans.staging import read_staging, typed_cell, typed_rows
 from tillhouse.schema.staging import PARSED_COLUMNS, STAGING_COLUMNS, TYPED_STAGING
@@ -17,15 +16,18 @@ from tillhouse.schema.staging import PARSED_COLUMNS, STAGING_COLUMNS, TYPED_STAG
 def profile_columns(staging: DataFrame) -> DataFrame:
     """Count nulls, blanks, padded cells and distinct values, and the longest cell, per column."""
     values = _value_counts(staging, STAGING_COLUMNS)
+    value, content = F.col("value"), F.trim("value")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
     profile = values.groupBy("position").agg(
-        *named(
-            total_rows="sum(count)",
-            null_rows="sum(count) FILTER (WHERE value IS NULL)",
-            blank_rows="sum(count) FILTER (WHERE trim(value) = '')",
-            padded_rows="sum(count) FILTER (WHERE trim(value) NOT IN ('', value))",
-            distinct_values="count(value)",
-            max_length="max(length(value))",
-        )
+        F.sum("count").alias("total_rows"),
+        rows_where(value.isNull()).alias("null_rows"),
+        rows_where(content == "").alias("blank_rows"),
+        rows_where((content != "") & (content != value)).alias("padded_rows"),
+        F.count(value).alias("distinct_values"),
+        F.max(F.length(value)).alias("max_length"),
     )
     profile = _with_column_names(profile, STAGING_COLUMNS)
     return with_every_label(profile, "column_name", STAGING_COLUMNS, nullable=["max_length"])
@@ -41,12 +43,10 @@ def not_null_violations(staging: DataFrame) -> DataFrame:
         .selectExpr("unreadable", _one_row_per_cell(columns))
         .groupBy("position")
         .agg(
-            *named(
-                total_rows="count(*)",
-                missing_rows="count_if(value IS NULL)",
-                blank_rows=f"count_if({trimmed('value')} = '')",
-                violations="count_if(value IS NULL OR get(unreadable, position))",
-            )
+            F.count("*").alias("total_rows"),
+            F.count_if(F.isnull("value")).alias("missing_rows"),
+            F.count_if(F.trim("value") == "").alias("blank_rows"),
+            F.count_if(F.isnull("value") | F.get("unreadable", "position")).alias("violations"),
         )
     )
     return with_every_label(_with_column_names(report, columns), "column_name", columns)
@@ -72,7 +72,7 @@ def rejection_reasons(staging: DataFrame) -> DataFrame:
         .selectExpr(computed_once(f"concat_ws(',', {at_fault}) AS faulty_columns"))
         .where("faulty_columns <> ''")
         .groupBy("faulty_columns")
-        .agg(F.expr("count(*) AS row_count"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 

@@ -10,25 +10,23 @@ from tillhouse.operators.edit_distance import similar_pairs
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.dimensions import numbered_members
 from tillhouse.plans.staging import read_staging
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.members import CUSTOMERS, SUPPLIERS
-from tillhouse.sources.scratch import materialize
 
 # What the tills record when a customer gives no address.
 PLACEHOLDER_EMAIL = "none@unknown.example"
 
+HOME = ("customer_first_name", "customer_last_name", "customer_country", "customer_postal_code")
+
 MAX_NAME_EDITS = 2
 
 
 def cluster_customers(customers: DataFrame) -> DataFrame:
     """Cluster numbered customers that share an e-mail address, or a name and a postal code."""
-    by_email = customers.selectExpr("id", "array(lower(customer_email)) AS key").where(
-        f"contains(key[0], '@') AND key[0] <> '{PLACEHOLDER_EMAIL}'"
-    )
-    by_home = customers.where("customer_postal_code IS NOT NULL").selectExpr(
-        "id",
-        """array(customer_first_name, customer_last_name, customer_country, customer_postal_code)
-            AS key""",
-    )
+    email = F.lower("customer_email")
+    reachable = customers.where(email.contains("@") & (email != PLACEHOLDER_EMAIL))
+    by_email = reachable.select("id", F.array(email).alias("key"))
+    by_home = customers.dropna(subset=HOME).select("id", F.array(*HOME).alias("key"))
     edges = edges_by_shared_key(by_email.unionByName(by_home))
     return with_components(customers.select("id", "customer_email"), edges).selectExpr(
         "id AS customer_id",
@@ -46,7 +44,7 @@ def group_suppliers(suppliers: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Da
     names = suppliers.where("supplier_name <> ''").selectExpr(
         "id", "struct(supplier_country, supplier_city) AS block", "lower(supplier_name) AS text"
     )
-    spellings = materialize(names.groupBy("block", "text").agg(F.expr("min(id) AS id")), "names")
+    spellings = materialize(names.groupBy("block", "text").agg(F.min("id").alias("id")), "names")
     same_spelling = lookup(names, spellings.withColumnRenamed("id", "b")).selectExpr("id AS a", "b")
     edges = same_spelling.unionByName(similar_pairs(spellings, max_edits))
     return with_components(suppliers.select("id", "supplier_name"), edges).selectExpr(

@@ -8,17 +8,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present, trimmed_or_null
-from tillhouse.functions.measures import DISTINCT_SKETCH_BITS, named
+from tillhouse.functions.measures import DISTINCT_SKETCH_BITS
 from tillhouse.operators.frames import with_every_label
 from tillhouse.plans.staging import read_staging, typed_rows
 from tillhouse.schema.members import ALL_KINDS, MemberKind
 
 MERGE_GROUPS = 512
-_MERGE_GROUP = f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"
 
 # A frequent-items sketch with this many counters errs by less than 0.05% of all rows.
 TRACKED_NAMES = 6_000
@@ -31,15 +30,16 @@ def estimate_dimension_sizes(staging: DataFrame) -> DataFrame:
     sizes = (
         typed_rows(staging)
         .selectExpr(f"stack({len(ALL_KINDS)}, {members}) AS (kind, member)")
-        .selectExpr("*", _MERGE_GROUP)
+        .select("*", _merge_group())
         .groupBy("kind", "merge_group")
-        .agg(*named(rows="count(member)", sketch=f"hll_sketch_agg(member, {DISTINCT_SKETCH_BITS})"))
+        .agg(
+            F.count("member").alias("rows"),
+            F.hll_sketch_agg("member", DISTINCT_SKETCH_BITS).alias("sketch"),
+        )
         .groupBy("kind")
         .agg(
-            *named(
-                row_count="sum(rows)",
-                estimated_members="hll_sketch_estimate(hll_union_agg(sketch))",
-            )
+            F.sum("rows").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimated_members"),
         )
     )
     return with_every_label(sizes, "kind", [kind.name for kind in ALL_KINDS])
@@ -50,18 +50,20 @@ def frequent_product_names(staging: DataFrame, min_share: float = 0.005) -> Data
     if min_share <= MAX_COUNT_ERROR:
         raise ValueError(f"shares up to {MAX_COUNT_ERROR} are within the sketch's error")
     threshold = min_share - MAX_COUNT_ERROR
-    merged = f"approx_top_k_combine(sketch, {TRACKED_NAMES})"
+    sketched = F.expr(f"approx_top_k_accumulate(name, {TRACKED_NAMES})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_NAMES})")
+    most_frequent = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / threshold)})")
     return (
         staging.selectExpr(f"{trimmed_or_null('product_name')} AS name")
         .where("name IS NOT NULL")
-        .selectExpr("*", _MERGE_GROUP)
+        .select("*", _merge_group())
         .groupBy("merge_group")
-        .agg(*named(rows="count(*)", sketch=f"approx_top_k_accumulate(name, {TRACKED_NAMES})"))
+        .agg(F.count("*").alias("rows"), sketched.alias("sketch"))
         # Unlike a global aggregate, a constant group does not ask for the merge of no sketches.
         .groupBy(F.lit(True))
-        .agg(*named(total_rows="sum(rows)", sketch=merged))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / threshold)}))", "*")
-        .where(f"count >= {threshold} * total_rows")
+        .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
+        .select(F.inline(most_frequent), "total_rows")
+        .where(F.col("count") >= threshold * F.col("total_rows"))
         .selectExpr("item AS product_name", "count AS estimated_rows", "total_rows")
     )
 
@@ -76,5 +78,9 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_product_names(read_staging(spark, data_dir))
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def _hash_if_complete(kind: MemberKind) -> str:
     return f"if({all_present(kind.required)}, xxhash64({', '.join(kind.natural_key)}), NULL)"

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.constraints import constraint_report, orphans
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT, SNOWFLAKE
 from tillhouse.sources.lake import Lake
@@ -13,16 +13,17 @@ from tillhouse.sources.lake import Lake
 def key_clashes(feed: DataFrame, fact: DataFrame) -> DataFrame:
     """Return the ids in `feed` that are null, repeated, or already a key of `fact`."""
     incoming = feed.groupBy("id").agg(
-        *named(feed_rows="count(*)", messages="count(DISTINCT message_id)")
+        F.count("*").alias("feed_rows"), F.count_distinct("message_id").alias("messages")
+    )
+    problem = (
+        F.when(F.isnull("id"), "null")
+        .when(F.col("stored_rows") > 0, "already_stored")
+        .when(F.col("feed_rows") > 1, "repeated")
     )
-    problem = """CASE
-        WHEN id IS NULL THEN 'null'
-        WHEN stored THEN 'already_stored'
-        WHEN feed_rows > 1 THEN 'repeated'
-    END AS problem"""
     return (
-        incoming.join(fact.selectExpr("id", "true AS stored"), "id", "left")
-        .selectExpr("id", problem, "feed_rows", "messages", "if(stored, 1L, 0L) AS stored_rows")
+        incoming.join(fact.selectExpr("id", "1L AS stored_rows"), "id", "left")
+        .fillna({"stored_rows": 0})
+        .select("id", problem.alias("problem"), "feed_rows", "messages", "stored_rows")
         .where("problem IS NOT NULL")
     )
 

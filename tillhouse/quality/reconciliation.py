@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY, money_sum, named
+from tillhouse.functions.measures import MONEY, money_sum
 from tillhouse.marts import periods, products, stores, suppliers
 from tillhouse.marts.mart import DEFAULT_AS_OF
 from tillhouse.operators.frames import union_all, with_every_label
@@ -35,23 +35,18 @@ def reconcile_marts(fact: DataFrame, stored: Storage) -> DataFrame:
         for mart in ADDITIVE_MARTS
     )
     totals = rows.groupBy("table_name").agg(
-        *named(
-            mart_rows="count(*)",
-            total_revenue=money_sum("total_revenue"),
-            orders_count="sum(orders_count)",
-        )
-    )
-    whole = fact.agg(
-        F.expr(f"struct(coalesce({money_sum('total_price')}, 0) AS revenue, count(*) AS orders)")
+        F.count("*").alias("mart_rows"),
+        money_sum("total_revenue").alias("total_revenue"),
+        F.sum("orders_count").alias("orders_count"),
     )
+    revenue = F.coalesce(money_sum("total_price"), F.lit(0)).alias("revenue")
+    whole = fact.agg(F.struct(revenue, F.count("*").alias("orders"))).scalar()
     return (
         with_every_label(totals, "table_name", [mart.name for mart in ADDITIVE_MARTS])
-        .withColumn("fact", whole.scalar())
-        .selectExpr(
-            "* EXCEPT (fact)",
-            f"CAST(fact.revenue - total_revenue AS {MONEY}) AS revenue_gap",
-            "fact.orders - orders_count AS orders_gap",
-        )
+        .withColumn("fact", whole)
+        .withColumn("revenue_gap", (F.col("fact.revenue") - F.col("total_revenue")).cast(MONEY))
+        .withColumn("orders_gap", F.col("fact.orders") - F.col("orders_count"))
+        .drop("fact")
     )
 
 

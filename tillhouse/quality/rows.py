@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present, trimmed_or_null
-from tillhouse.functions.measures import MONEY, money_sum, named
+from tillhouse.functions.measures import MONEY, money_sum
 from tillhouse.operators.frames import union_all, with_every_label
 from tillhouse.plans.fact import FINGERPRINTED_SALE
 from tillhouse.plans.fingerprints import fingerprint
@@ -22,8 +22,8 @@ def load_outcomes(staging: DataFrame) -> DataFrame:
     outcome = f"CASE {lost_member} WHEN NOT {IS_COMPLETE} THEN 'sale' ELSE 'loaded' END"
     report = (
         typed_rows(staging)
-        .groupBy(*named(outcome=outcome))
-        .agg(*named(row_count="count(*)", total_revenue=money_sum("sale_total_price")))
+        .groupBy(F.expr(outcome).alias("outcome"))
+        .agg(F.count("*").alias("row_count"), money_sum("sale_total_price").alias("total_revenue"))
     )
     outcomes = [*(kind.name for kind in ALL_KINDS), "sale", "loaded"]
     return with_every_label(report, "outcome", outcomes)
@@ -53,19 +53,20 @@ def repeated_sales(staging: DataFrame) -> DataFrame:
 
 def pet_fanout(staging: DataFrame) -> DataFrame:
     """Compare each repeated pet's true sales with what a load at row grain makes of them."""
-    revenue = money_sum("if(is_complete, sale_total_price, 0)")
+    pet_rows = F.col("pet_rows")
     return (
         typed_rows(staging)
-        .selectExpr("*", f"{IS_COMPLETE} AS is_complete")
         .where(all_present(PETS.required))
-        .groupBy(*named(**PETS.attributes))
-        .agg(*named(pet_rows="count(*)", true_sales="count_if(is_complete)", true_revenue=revenue))
-        .where("pet_rows > 1")
-        .selectExpr(
-            "*",
-            "true_sales * pet_rows AS inflated_sales",
-            f"CAST(true_revenue * pet_rows AS {MONEY}) AS inflated_revenue",
+        .withColumn("loaded_price", F.when(F.expr(IS_COMPLETE), F.col("sale_total_price")))
+        .groupBy(*(F.col(staged).alias(column) for column, staged in PETS.attributes.items()))
+        .agg(
+            F.count("*").alias("pet_rows"),
+            F.count("loaded_price").alias("true_sales"),
+            F.coalesce(money_sum("loaded_price"), F.lit(0)).alias("true_revenue"),
         )
+        .where(pet_rows > 1)
+        .withColumn("inflated_sales", F.col("true_sales") * pet_rows)
+        .withColumn("inflated_revenue", (F.col("true_revenue") * pet_rows).cast(MONEY))
     )
 
 
@@ -78,7 +79,7 @@ def source_id_conflicts(staging: DataFrame, kind: MemberKind) -> DataFrame:
         .groupBy("source_id", *map(F.expr, fingerprint(kind)))
         .count()
         .groupBy("source_id")
-        .agg(*named(members="count(*)", row_count="sum(count)"))
+        .agg(F.count("*").alias("members"), F.sum("count").alias("row_count"))
         .where("members > 1")
         .selectExpr(f"'{kind.name}' AS kind", "*")
     )

@@ -13,10 +13,10 @@ from tillhouse.operators.baskets import (
 )
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pagerank import pagerank
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.warehouse import SALES_FACT
-from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 
 VISIT = ("customer_id", "store_id", "sale_date")
 MIN_SHARED_BASKETS = 3

@@ -2,36 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_sum, named, summed_totals, total_sales
+from tillhouse.functions.measures import money_sum, summed_totals, to_cents, total_sales
 from tillhouse.marts.inputs import MartInputs
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_running_sums
+from tillhouse.runtime.scratch import materialize_counting
 from tillhouse.schema.warehouse import CUSTOMER, CUSTOMER_PET, SALES_FACT
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 
 SCORE_LEVELS = 5
 
-# What each score rates, as a whole number that grows with it.
-_SCORED = {
-    "recency_score": "bigint(unix_date(last_sale_date))",
-    "frequency_score": "orders_count",
-    "monetary_score": "bigint(total_purchase_amount * 100)",
-}
-
 
 def customer_totals(sales: DataFrame) -> DataFrame:
     """Return each buying customer's last sale date, number of sales and spending."""
     return sales.groupBy("customer_id").agg(
-        *named(
-            last_sale_date="max(sale_date)",
-            orders_count="count(*)",
-            total_purchase_amount=money_sum("total_price"),
-        )
+        F.max("sale_date").alias("last_sale_date"),
+        F.count("*").alias("orders_count"),
+        money_sum("total_price").alias("total_purchase_amount"),
     )
 
 
@@ -41,31 +32,43 @@ def score_customers(sales: DataFrame) -> DataFrame:
     A score depends only on four cut values per measure. Those are found in the measures'
     histograms, so the customers themselves are never sorted.
     """
-    customers = materialize(customer_totals(sales), "customer-totals")
-    cuts = _score_cuts(customers)
-    scores = (
-        " + ".join(["1", *(f"int({value} > {cut}L)" for cut in cuts[measure])]) + f" AS {name}"
-        for measure, (name, value) in enumerate(_SCORED.items())
-    )
-    return customers.selectExpr("*", *scores)
+    customers, customer_count = materialize_counting(customer_totals(sales), "customer-totals")
+    measures = {
+        "recency_score": F.unix_date("last_sale_date"),
+        "frequency_score": F.col("orders_count"),
+        "monetary_score": to_cents("total_purchase_amount"),
+    }
+    cuts = _score_cuts(customers, customer_count, list(measures.values()))
+    for position, (name, value) in enumerate(measures.items()):
+        passed = ((value > cut).cast("int") for cut in cuts.get(position, []))
+        customers = customers.withColumn(name, sum(passed, F.lit(1)))
+    return customers
 
 
 def retention_by_cohort(sales: DataFrame) -> DataFrame:
-    """Count active customers and their spending by first month and months since."""
-    active_months = total_sales(sales, "customer_id", F.expr("trunc(sale_date, 'month') AS month"))
-    cohorts = (
-        active_months.selectExpr("*", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")
-        .groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS months_since"))
-        .agg(*named(active_customers="count(*)", total_revenue=money_sum("total_revenue")))
-    )
-    everyone = "max(active_customers) OVER (PARTITION BY cohort_month)"
-    return cohorts.selectExpr(
-        "cohort_month",
-        "months_since",
-        f"{everyone} AS cohort_customers",
-        "active_customers",
-        "total_revenue",
-        f"active_customers / {everyone} AS retention",
+    """Count active customers and their spending by first month and months since.
+
+    Sales are first totalled per customer and month, so the calendar bounds both windows.
+    """
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    everyone = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        total_sales(sales, "customer_id", F.trunc("sale_date", "month").alias("month"))
+        .withColumn("cohort_month", first_month)
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "months_since")
+        .agg(
+            F.count("*").alias("active_customers"),
+            money_sum("total_revenue").alias("total_revenue"),
+        )
+        .select(
+            "cohort_month",
+            "months_since",
+            everyone.alias("cohort_customers"),
+            "active_customers",
+            "total_revenue",
+            (F.col("active_customers") / everyone).alias("retention"),
+        )
     )
 
 
@@ -82,17 +85,15 @@ def sales_by_pet_and_category(warehouse: Storage) -> DataFrame:
         total_sales(sales, "customer_id", "product_category")
         .join(owners, "customer_id")
         .groupBy("customer_pet_id", "product_category")
-        .agg(*summed_totals(), F.expr("count(*) AS customers_count"))
+        .agg(*summed_totals(), F.count("*").alias("customers_count"))
     )
+    of_pet_type = F.sum("total_revenue").over(Window.partitionBy("pet_type")).cast("double")
     return (
         per_pet.join(pets, "customer_pet_id", "left")
         .groupBy("pet_type", "product_category")
-        .agg(*summed_totals(), F.expr("sum(customers_count) AS customers_count"))
-        .selectExpr(
-            "* EXCEPT (total_items_sold)",
-            """try_divide(double(total_revenue), sum(total_revenue) OVER (PARTITION BY pet_type))
-                AS revenue_share""",
-        )
+        .agg(*summed_totals(), F.sum("customers_count").alias("customers_count"))
+        .withColumn("revenue_share", F.try_divide("total_revenue", of_pet_type))
+        .drop("total_items_sold")
     )
 
 
@@ -111,18 +112,14 @@ def pet_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_by_pet_and_category(Lake(spark, data_dir))
 
 
-def _score_cuts(customers: DataFrame) -> list[list[int]]:
-    """Return, per measure, the largest value of each score but the highest."""
-    values = customers.selectExpr(
-        f"posexplode(array({', '.join(_SCORED.values())})) AS (measure, value)"
-    )
+def _score_cuts(customers: DataFrame, count: int, measures: list[Column]) -> dict[int, list[int]]:
+    """Return, by the position of each measure, the largest value of each score but the highest."""
+    values = customers.select(F.posexplode(F.array(*measures)).alias("position", "value"))
     histogram = with_running_sums(
-        values.groupBy("measure", "value").count(), ["value"], {"up_to": "count"}, ["measure"]
+        values.groupBy("position", "value").count(), ["value"], {"up_to": "count"}, ["position"]
     )
-    total = customers.count()
-    cuts = ", ".join(
-        f"min(value) FILTER (WHERE {SCORE_LEVELS} * up_to >= {level * total})"
+    cuts = (
+        F.min(F.when(SCORE_LEVELS * F.col("up_to") >= level * count, F.col("value")))
         for level in range(1, SCORE_LEVELS)
     )
-    found = dict(histogram.groupBy("measure").agg(F.expr(f"array({cuts})")).collect())
-    return [found.get(measure, []) for measure in range(len(_SCORED))]
+    return dict(histogram.groupBy("position").agg(F.array(*cuts)).collect())

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import date_literal
-from tillhouse.functions.measures import MONEY, named, roll_up, total_sales
+from tillhouse.functions.measures import MONEY, roll_up, total_sales
 from tillhouse.marts.inputs import MartInputs
 from tillhouse.operators.ordering import with_running_sums
+from tillhouse.runtime.scratch import materialize, materialize_measuring
+from tillhouse.runtime.session import fits_broadcast
 from tillhouse.schema.warehouse import PRODUCT, SALES_FACT
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 
 # A product is in a class while the products before it hold less than this percentage of revenue.
 CLASS_A_PERCENT = 80
@@ -29,104 +29,117 @@ def quarterly_leaders(sales: DataFrame, products: DataFrame, k: int = 10) -> Dat
     Spark applies the limit on `place` in every task before the shuffle, so a category's size does
     not decide how many rows meet in its window.
     """
-    quarters = named(year="year(sale_date)", quarter="quarter(sale_date)")
-    place = """row_number() OVER (
-        PARTITION BY year, quarter, product_category
-        ORDER BY total_items_sold DESC, total_revenue DESC, product_id
-    ) AS place"""
+    year, quarter = F.year("sale_date").alias("year"), F.quarter("sale_date").alias("quarter")
+    best_first = Window.partitionBy("year", "quarter", "product_category").orderBy(
+        F.desc("total_items_sold"), F.desc("total_revenue"), "product_id"
+    )
     return (
-        total_sales(sales, "product_id", *quarters)
+        total_sales(sales, "product_id", year, quarter)
         .join(products, "product_id")
-        .selectExpr(
+        .select(
             "year",
             "quarter",
             "product_category",
-            place,
+            F.row_number().over(best_first).alias("place"),
             "product_id",
             "product_name",
-            "total_items_sold AS total_units_sold",
+            F.col("total_items_sold").alias("total_units_sold"),
             "total_revenue",
         )
-        .where(f"place <= {k}")
+        .where(F.col("place") <= k)
     )
 
 
 def monthly_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Return each category's revenue in every month of the whole period, with growth rates."""
-    monthly = category_totals_by(sales, products, "trunc(sale_date, 'month')")
+    monthly = category_totals_by(sales, products, F.trunc("sale_date", "month"))
     all_months = monthly.agg(F.expr("sequence(min(period), max(period), INTERVAL 1 MONTH)"))
     gapless = (
         monthly.select("product_category")
         .distinct()
         .withColumn("periods", all_months.scalar())
-        .selectExpr("product_category", "explode(periods) AS period")
+        .select("product_category", F.explode("periods").alias("period"))
         .join(monthly, ["product_category", "period"], "left")
         .fillna(0, ["total_revenue"])
     )
+    revenue = F.col("total_revenue")
+    by_month = Window.partitionBy("product_category").orderBy("period")
+    in_year = Window.partitionBy("product_category", F.year("period")).orderBy("period")
 
-    def growth(months: int) -> str:
-        base = f"lag(total_revenue, {months}) OVER (PARTITION BY product_category ORDER BY period)"
-        return f"if({base} > 0, double(total_revenue - {base}) / double({base}), NULL)"
+    def growth(months: int) -> Column:
+        base = F.lag(revenue, months).over(by_month)
+        return F.when(base > 0, (revenue - base) / base.cast("double"))
 
-    in_year = "OVER (PARTITION BY product_category, year(period) ORDER BY period)"
-    return gapless.selectExpr(
+    return gapless.select(
         "product_category",
-        "year(period) AS year",
-        "month(period) AS month",
-        "total_revenue",
-        f"CAST(sum(total_revenue) {in_year} AS {MONEY}) AS year_to_date_revenue",
-        f"{growth(1)} AS month_growth",
-        f"{growth(12)} AS year_growth",
+        F.year("period").alias("year"),
+        F.month("period").alias("month"),
+        revenue,
+        F.sum(revenue).over(in_year).cast(MONEY).alias("year_to_date_revenue"),
+        growth(1).alias("month_growth"),
+        growth(12).alias("year_growth"),
     )
 
 
-def category_totals_by(sales: DataFrame, products: DataFrame, period: str) -> DataFrame:
-    """Total sales per `product_category` and calendar `period`, and store the small result."""
-    per_product = total_sales(sales, "product_id", F.expr(f"{period} AS period"))
-    totals = roll_up(per_product.join(products, "product_id"), "product_category", "period")
+def category_totals_by(sales: DataFrame, products: DataFrame, period: Column) -> DataFrame:
+    """Total sales per `product_category` and calendar `period`, and store the small result.
+
+    Sales are shuffled only if the products are too many to broadcast, and then as totals.
+    """
+    categories = products.select("product_id", "product_category")
+    sales = sales.withColumn("period", period)
+    if fits_broadcast(categories):
+        totals = total_sales(sales.join(categories, "product_id"), "product_category", "period")
+    else:
+        per_product = total_sales(sales, "product_id", "period")
+        totals = roll_up(per_product.join(categories, "product_id"), "product_category", "period")
     return materialize(totals, "category-totals")
 
 
 def classify_by_revenue(sales: DataFrame) -> DataFrame:
     """Rank the products that earned anything, and class them by cumulative share of revenue."""
-    earners = total_sales(sales, "product_id").where("total_revenue > 0")
-    earners = materialize(earners.select("product_id", "total_revenue"), "earners")
+    revenue = F.col("total_revenue")
+    earners = total_sales(sales, "product_id").where(revenue > 0).select("product_id", revenue)
+    earners, measured = materialize_measuring(earners, "earners", F.sum(revenue).alias("whole"))
+    whole = F.lit(measured["whole"] or 0)
     ranked = with_running_sums(
-        earners, [F.desc("total_revenue"), "product_id"], {"place": "1", "up_to": "total_revenue"}
+        earners, [revenue.desc(), "product_id"], {"place": F.lit(1), "up_to": revenue}
     )
-    return ranked.withColumn("whole", earners.agg(F.sum("total_revenue")).scalar()).selectExpr(
+    before = F.col("up_to") - revenue
+    abc_class = (
+        F.when(100 * before < CLASS_A_PERCENT * whole, "A")
+        .when(100 * before < CLASS_B_PERCENT * whole, "B")
+        .otherwise("C")
+    )
+    return ranked.select(
         "product_id",
-        "total_revenue",
+        revenue,
         "place",
-        f"CAST(up_to AS {MONEY}) AS cumulative_revenue",
-        f"""CASE
-            WHEN 100 * (up_to - total_revenue) < {CLASS_A_PERCENT} * whole THEN 'A'
-            WHEN 100 * (up_to - total_revenue) < {CLASS_B_PERCENT} * whole THEN 'B'
-            ELSE 'C'
-        END AS abc_class""",
+        F.col("up_to").cast(MONEY).alias("cumulative_revenue"),
+        abc_class.alias("abc_class"),
     )
 
 
 def stock_at_risk(products: DataFrame, sales: DataFrame, on: date) -> DataFrame:
     """Return the stock left at expiry if sales go on as in the `RATE_DAYS` days before `on`."""
-    since = on - timedelta(days=RATE_DAYS)
+    day = F.col("sale_date")
     recent = (
-        sales.where(f"sale_date >= {date_literal(since)} AND sale_date < {date_literal(on)}")
-        .groupBy(F.expr("product_id AS id"))
-        .agg(F.expr("sum(sale_quantity) AS units"))
+        sales.where((day >= on - timedelta(days=RATE_DAYS)) & (day < on))
+        .groupBy("product_id")
+        .agg(F.sum("sale_quantity").alias("units"))
+    )
+    expected_units = F.expr(f"recent_units * days_left DIV {RATE_DAYS}")
+    stock = products.selectExpr(
+        "id AS product_id", "name AS product_name", "available_quantity", "price", "expiry_date"
     )
     return (
-        products.join(recent, "id", "left")
-        .selectExpr(
-            "id AS product_id",
-            "name AS product_name",
-            "available_quantity",
-            "greatest(units, 0) AS recent_units",
-            f"greatest(datediff(expiry_date, {date_literal(on)}), 0) AS days_left",
-            f"available_quantity - recent_units * days_left DIV {RATE_DAYS} AS units_at_risk",
-            f"CAST(greatest(units_at_risk, 0) * price AS {MONEY}) AS value_at_risk",
-        )
+        stock.join(recent, "product_id", "left")
+        .withColumn("recent_units", F.greatest("units", F.lit(0)))
+        .withColumn("days_left", F.greatest(F.datediff("expiry_date", F.lit(on)), F.lit(0)))
+        .withColumn("units_at_risk", F.col("available_quantity") - expected_units)
         .where("units_at_risk > 0")
+        .withColumn("value_at_risk", (F.col("units_at_risk") * F.col("price")).cast(MONEY))
+        .drop("price", "expiry_date", "units")
     )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.labels import FULL_NAME
-from tillhouse.functions.measures import AVG_CHECK, summed_totals, total_sales
+from tillhouse.functions.measures import avg_check, summed_totals, total_sales
+from tillhouse.marts.inputs import FULL_NAME
 from tillhouse.operators.ordering import with_ranks
 from tillhouse.schema.warehouse import SALES_FACT, SELLER
 from tillhouse.sources.lake import Lake
@@ -17,8 +17,8 @@ def rank_sellers(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     totals = (
         total_sales(sales, "seller_id", "customer_id")
         .groupBy("seller_id")
-        .agg(*summed_totals(), F.expr("count(*) AS customers_count"))
-        .selectExpr("* EXCEPT (total_items_sold)", AVG_CHECK)
+        .agg(*summed_totals(), F.count("*").alias("customers_count"))
+        .select("seller_id", "total_revenue", "orders_count", "customers_count", avg_check())
     )
     everyone = (
         sellers.selectExpr(

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import (
     DISTINCT_SKETCH_BITS,
-    MONEY,
-    named,
+    from_cents,
     summed_totals,
+    to_cents,
     total_sales,
 )
-from tillhouse.marts.inputs import MartInputs
+from tillhouse.marts.inputs import Grain, MartInputs
 from tillhouse.operators.lookup import lookup
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
@@ -35,87 +35,84 @@ def subtotals_by_place(sales: DataFrame, stores: DataFrame) -> DataFrame:
     customer. Marking a customer's first row in each group turns every distinct count into a plain
     sum, so only one row per store and year is expanded into the eight subtotals.
     """
-    per_customer = total_sales(sales, "store_id", "customer_id", F.expr("year(sale_date) AS year"))
+    per_customer = total_sales(sales, "store_id", "customer_id", F.year("sale_date").alias("year"))
     firsts = {_customers_column(level): _opens_group(level) for level in LEVELS}
-    customers = " ".join(
-        f"WHEN {_is_level(level)} THEN sum({_customers_column(level)})" for level in LEVELS
+    customers = F.coalesce(
+        *(F.when(_is_level(level), F.sum(_customers_column(level))) for level in LEVELS)
+    )
+    grain = (
+        F.when(F.isnotnull("store_id"), "store")
+        .when(F.isnotnull("store_city"), "city")
+        .when(F.isnotnull("store_country"), "country")
+        .otherwise("total")
     )
-    grain = """CASE
-        WHEN store_id IS NOT NULL THEN 'store'
-        WHEN store_city IS NOT NULL THEN 'city'
-        WHEN store_country IS NOT NULL THEN 'country'
-        ELSE 'total'
-    END AS grain"""
     return (
         lookup(per_customer, stores.select(*PLACE), like=sales)
-        .select("*", *named(**firsts))
+        .withColumns(firsts)
         .groupBy("year", *PLACE)
         .agg(*summed_totals(), *(F.count_if(first).alias(first) for first in firsts))
         .groupingSets(LEVELS, "year", *PLACE)
-        .agg(*summed_totals(), F.expr(f"CASE {customers} END AS customers_count"))
-        .selectExpr(grain, "*")
+        .agg(*summed_totals(), customers.alias("customers_count"))
+        .select(grain.alias("grain"), "*")
     )
 
 
 def trailing_revenue(sales: DataFrame) -> DataFrame:
-    """Return every day of each store's trading period with its 7-day and 28-day revenue."""
-    by_day = "PARTITION BY store_id ORDER BY sale_date"
-    gapless = (
+    """Return every day of each store's trading period with its 7-day and 28-day revenue.
+
+    Sales are first totalled per store and day, so the calendar bounds the windows. Each trading day
+    then brings along the idle days up to the next.
+    """
+    by_day = Window.partitionBy("store_id").orderBy("sale_date")
+    idle_after = F.coalesce(F.datediff(F.lead("sale_date").over(by_day), "sale_date") - 1, F.lit(0))
+    traded = F.col("offset") == 0
+
+    def trailing(days: int) -> Column:
+        before_span = F.lag("cents_so_far", days, 0).over(by_day)
+        return from_cents(F.col("cents_so_far") - before_span)
+
+    return (
         total_sales(sales, "store_id", "sale_date")
-        .selectExpr("*", f"coalesce(lead(sale_date) OVER ({by_day}) - 1, sale_date) AS until")
-        .selectExpr("*", "explode(sequence(0, datediff(until, sale_date))) AS idle_days")
-        .selectExpr(
+        .withColumn("idle_after", idle_after)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_after")))
+        .select(
             "store_id",
-            "sale_date + idle_days AS sale_date",
-            "if(idle_days = 0, total_revenue, 0) AS total_revenue",
-            "if(idle_days = 0, orders_count, 0) AS orders_count",
+            F.date_add("sale_date", "offset").alias("sale_date"),
+            F.when(traded, F.col("total_revenue")).otherwise(0).alias("total_revenue"),
+            F.when(traded, F.col("orders_count")).otherwise(0).alias("orders_count"),
         )
+        .withColumn("cents_so_far", F.sum(to_cents("total_revenue")).over(by_day))
+        .withColumns({"revenue_7d": trailing(7), "revenue_28d": trailing(28)})
+        .drop("cents_so_far")
     )
-    trailing = (
-        f"""CAST(sum(total_revenue) OVER ({by_day} ROWS {days - 1} PRECEDING) AS {MONEY})
-            AS revenue_{days}d"""
-        for days in (7, 28)
-    )
-    return gapless.selectExpr("*", *trailing)
 
 
 def active_customers(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Sketch the customers of each country and month, and merge the sketches into longer spans."""
-    monthly = (
-        lookup(
-            sales.select("store_id", "customer_id", "sale_date"),
-            stores.select("store_id", "store_country"),
-        )
-        .groupBy("store_country", *named(year="year(sale_date)", month="month(sale_date)"))
-        .agg(
-            *named(
-                orders_count="count(*)",
-                sketch=f"hll_sketch_agg(customer_id, {DISTINCT_SKETCH_BITS})",
-            )
-        )
-    )
     keys = ["store_country", "year", "month"]
-    return monthly.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
-        *named(
-            orders_count="sum(orders_count)",
-            estimated_customers="hll_sketch_estimate(hll_union_agg(sketch))",
+    dated = sales.selectExpr("store_id", "customer_id", *Grain.MONTH.value)
+    sketch = F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS)
+    return (
+        lookup(dated, stores.select("store_id", "store_country"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("orders_count"), sketch.alias("sketch"))
+        .groupingSets([keys, keys[:2], keys[:1]], *keys)
+        .agg(
+            F.sum("orders_count").alias("orders_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimated_customers"),
         )
     )
 
 
 def sale_percentiles(sales: DataFrame) -> DataFrame:
     """Estimate percentiles of sale value per store, from mergeable summaries of bounded size."""
-    fractions = ", ".join(str(percent / 100) for percent in PERCENTILES)
-    cents = f"percentile_approx(bigint(total_price * 100), array({fractions}), {QUANTILE_ACCURACY})"
+    fractions = [percent / 100 for percent in PERCENTILES]
+    cents = F.percentile_approx(to_cents("total_price"), fractions, QUANTILE_ACCURACY)
     percentiles = (
-        f"CAST(cents[{index}] * 0.01 AS decimal(12,2)) AS check_p{percent}"
+        from_cents(cents[index], "decimal(12,2)").alias(f"check_p{percent}")
         for index, percent in enumerate(PERCENTILES)
     )
-    return (
-        sales.groupBy("store_id")
-        .agg(*named(orders_count="count(*)", cents=cents))
-        .selectExpr("store_id", "orders_count", *percentiles)
-    )
+    return sales.groupBy("store_id").agg(F.count("*").alias("orders_count"), *percentiles)
 
 
 def store_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +141,14 @@ def _customers_column(level: list[str]) -> str:
     return "_".join(["customers", *level])
 
 
-def _opens_group(level: list[str]) -> str:
+def _opens_group(level: list[str]) -> Column:
     """True for a customer's first row in a group of `level`. Two sorts serve all eight levels."""
-    group = f"struct({', '.join(['customer_id', *level])})"
-    order = ", ".join(["year", *PLACE] if "year" in level else PLACE)
-    return f"NOT {group} <=> lag({group}) OVER (PARTITION BY customer_id ORDER BY {order})"
+    group = F.struct("customer_id", *level)
+    order = ["year", *PLACE] if "year" in level else PLACE
+    return ~group.eqNullSafe(F.lag(group).over(Window.partitionBy("customer_id").orderBy(*order)))
 
 
-def _is_level(level: list[str]) -> str:
-    return " AND ".join(f"grouping({key}) = {int(key not in level)}" for key in ("year", *PLACE))
+def _is_level(level: list[str]) -> Column:
+    """A grouping id has one binary digit per key, which is 1 where the key is summed over."""
+    digits = "".join("0" if key in level else "1" for key in ("year", *PLACE))
+    return F.grouping_id() == int(digits, 2)

@@ -1,4 +1,4 @@
-"""Session settings for the command line, and concurrent submission of independent Spark jobs."""
+"""The session and its settings, and concurrent submission of independent Spark jobs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -29,6 +29,18 @@ def build_session(job_name: str) -> SparkSession:
     return builder.config(map=JOB_SETTINGS).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Tell whether Spark's size estimate for `frame` is within the broadcast threshold."""
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Call the actions from separate threads, so that their jobs overlap; return their results.
 

@@ -34,6 +34,11 @@ class Table:
     partition_column: str | None = field(default=None, repr=False)
     folder_prefix: str = field(default="", repr=False)
 
+    @property
+    def lake_name(self) -> str:
+        """The table's name in a lake."""
+        return self.folder_prefix + self.name
+
     @property
     def schema(self) -> str:
         """The columns as a Spark schema string."""

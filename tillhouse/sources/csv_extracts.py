@@ -13,20 +13,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.measures import named
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_blockwise_running_sums
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.staging import STAGING
-from tillhouse.sources.scratch import materialize
 
 LINES_PER_BLOCK = 250_000
 
 # A field is free of quotes, or quoted from its first character to its last with inner ones doubled.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_WHOLLY_QUOTED_FIELD = rf"(?<![^,]){_QUOTED}(?![^,])"
 _RECORD = rf"\A(?:{_FIELD},){{{len(STAGING.columns) - 1}}}{_FIELD}\z"
 
 _LINE_KEY = ("file_name", "position")
@@ -53,14 +54,16 @@ class ExtractFolder:
         """Read the lines of all files, each with the split (`block`) of its file it lies in."""
         line_end = None if self.crlf else "\n"
         lines = reader.text(self.path, lineSep=line_end, recursiveFileLookup=True)
-        parted = _unescaped(r"regexp_extract(_metadata.file_path, r'/file_name=([^/]+)/[^/]+\z')")
-        name = _unescaped(f"coalesce(nullif({parted}, ''), _metadata.file_name)")
-        block = """concat(
-            lpad(length(_metadata.file_name), 4, '0'),
-            _metadata.file_name,
-            lpad(_metadata.file_block_start, 19, '0')
-        )"""
-        return lines.selectExpr(f"{name} AS file_name", f"{block} AS block", "value AS line_text")
+        path, own_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        parted_name = _unescaped(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1))
+        name = _unescaped(F.when(parted_name != "", parted_name).otherwise(own_name))
+        # Putting shorter names first sorts part 10 after part 9.
+        block = F.concat(
+            F.lpad(F.length(own_name), 4, "0"),
+            own_name,
+            F.lpad("_metadata.file_block_start", 19, "0"),
+        )
+        return lines.select(name, block, "value").toDF("file_name", "block", "line_text")
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,7 @@ class Extracts:
 
         They are stored first, because two scans of the files need not split them alike.
         """
-        positioned = splits.selectExpr("*", "monotonically_increasing_id() AS position")
+        positioned = splits.withColumn("position", F.monotonically_increasing_id())
         lines = materialize(_screened(positioned), "lines")
         return cls._judge(lines, _exceptional_lines(lines, line_no="ordinal"))
 
@@ -138,17 +141,22 @@ def staging_rows(records: DataFrame) -> DataFrame:
 
     An unquoted empty field is null and a quoted one is empty text.
     """
-    fields = f"regexp_extract_all(concat(record_text, ','), r'({_FIELD}),')"
-    unquoted = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    cell = f"""if(startswith(field, '"'), {unquoted}, if(field = '', NULL, field))"""
+    fields = F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(f"({_FIELD}),"))
+    cells = records.select("file_name", F.transform(fields, _cell).alias("cells"))
     columns = (f"cells[{index}] AS {column}" for index, column in enumerate(STAGING.columns))
-    cells = records.selectExpr("file_name", f"transform({fields}, field -> {cell}) AS cells")
     return cells.selectExpr("file_name", *columns)
 
 
+def _cell(field: Column) -> Column:
+    between_quotes = F.substr(field, F.lit(2), F.length(field) - 2)
+    unquoted = F.replace(between_quotes, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
 def _screened(lines: DataFrame) -> DataFrame:
     """Repeat the text of a line in `fragment`, unless it looks like a whole, well-formed record."""
-    return lines.selectExpr("*", f"if(line_text RLIKE r'{_RECORD}', NULL, line_text) AS fragment")
+    text = F.col("line_text")
+    return lines.withColumn("fragment", F.when(~text.rlike(_RECORD), text))
 
 
 def _exceptional_lines(screened: DataFrame, line_no: str) -> DataFrame:
@@ -157,12 +165,12 @@ def _exceptional_lines(screened: DataFrame, line_no: str) -> DataFrame:
     A line with an odd number of quotes toggles between the inside and the outside of a field. The
     lines from one toggle to the next share a positive `record`; others get a negative one each.
     """
-    toggles = _occurrences('"', "coalesce(fragment, '')") + " % 2 AS toggles"
+    toggles = F.coalesce(_occurrences('"', "fragment") % 2, F.lit(0))
     counted = with_blockwise_running_sums(
-        screened.selectExpr(*_LINE_KEY, "block", "fragment", toggles),
+        screened.select(*_LINE_KEY, "block", "fragment", toggles.alias("toggles")),
         block="block",
         position="position",
-        sums={"ordinal": "1", "toggles_so_far": "toggles"},
+        sums={"ordinal": F.lit(1), "toggles_so_far": "toggles"},
         partition_by=["file_name"],
     )
     located = counted.selectExpr(
@@ -180,44 +188,45 @@ def _exceptional_lines(screened: DataFrame, line_no: str) -> DataFrame:
 
 
 def _verdicts(fragments: DataFrame) -> DataFrame:
-    """Judge each line as if its open fields began and ended with it, and sum up per record."""
-    closed = """concat(if(starts_quoted, '"', ''), fragment, if(ends_quoted, '"', ''))"""
-    unquoted = f"regexp_replace({closed}, r'(?<![^,]){_QUOTED}(?![^,])', '') AS unquoted"
+    """Judge each line as if its open fields began and ended with it, and sum up per record.
+
+    Once the well-quoted fields are blanked, any quote left is a stray and any comma a separator.
+    """
+    opening, closing = (F.when(F.col(side), '"') for side in ("starts_quoted", "ends_quoted"))
+    closed = F.concat_ws("", opening, "fragment", closing)
+    badly_quoted, fields = F.col("stray_quote") | F.col("never_closed"), F.col("fields")
+    problem = F.when(badly_quoted, "quoting").when(fields != len(STAGING.columns), "field_count")
     return (
-        fragments.selectExpr("*", unquoted)
+        fragments.withColumn("blanked", F.regexp_replace(closed, _WHOLLY_QUOTED_FIELD, ""))
         .groupBy(*_RECORD_KEY)
         .agg(
-            *named(
-                is_header="bool_or(opens_file)",
-                first_line="min(line_no)",
-                badly_quoted="""bool_or(contains(unquoted, '"')) OR bool_and(ends_quoted)""",
-                fields=f"sum({_occurrences(',', 'unquoted')}) + 1",
-            )
+            F.bool_or("opens_file").alias("is_header"),
+            F.min("line_no").alias("first_line"),
+            F.bool_or(F.col("blanked").contains('"')).alias("stray_quote"),
+            F.bool_and("ends_quoted").alias("never_closed"),
+            (F.sum(_occurrences(",", "blanked")) + 1).alias("fields"),
         )
         .where("NOT is_header")
-        .selectExpr(
+        .select(
             *_RECORD_KEY,
             "first_line",
-            f"""CASE
-                WHEN badly_quoted THEN 'quoting'
-                WHEN fields <> {len(STAGING.columns)} THEN 'field_count'
-            END AS problem""",
-            "int(if(badly_quoted, NULL, fields)) AS field_count",
+            problem.alias("problem"),
+            F.when(~badly_quoted, fields.cast("int")).alias("field_count"),
         )
     )
 
 
 def _joined(judged_lines: DataFrame) -> DataFrame:
-    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     return judged_lines.groupBy("file_name", "first_line", "problem", "field_count").agg(
-        *named(record_text=rf"array_join({in_order}, '\n')")
+        F.array_join(in_order, "\n").alias("record_text")
     )
 
 
-def _unescaped(name: str) -> str:
+def _unescaped(name: Column) -> Column:
     """Undo the percent escapes in a file name, where a plus sign stands for itself."""
-    return f"url_decode(replace({name}, '+', '%2B'))"
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _occurrences(character: str, text: str) -> str:
-    return f"(octet_length({text}) - octet_length(replace({text}, '{character}', '')))"
+def _occurrences(character: str, text: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

@@ -17,10 +17,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import union_all
+from tillhouse.runtime.scratch import materialize, new_folder, runs_in_one_process
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.table import Table, parents_first
-from tillhouse.session import run_concurrently
 from tillhouse.sources.dialects import dialect_for
-from tillhouse.sources.scratch import materialize, new_folder, runs_in_one_process
 
 log = logging.getLogger(__name__)
 

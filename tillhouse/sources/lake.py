@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.frames import union_all, with_every_label
+from tillhouse.runtime import filesystem
+from tillhouse.runtime.scratch import new_folder
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.table import Table, parents_first
-from tillhouse.session import run_concurrently
-from tillhouse.sources import filesystem
-from tillhouse.sources.scratch import new_folder
 
 BATCH_COLUMN = "batch_id"
 
@@ -47,7 +47,7 @@ class Lake:
 
     def path(self, table: Table) -> str:
         """Return the table's location."""
-        return f"{self.root}/{table.folder_prefix}{table.name}.parquet"
+        return f"{self.root}/{table.lake_name}.parquet"
 
     def has(self, table: Table) -> bool:
         """Tell whether the table has been written."""

@@ -13,24 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.measures import roll_up
-from tillhouse.marts.mart import TOTALS
+from tillhouse.functions.measures import TOTALS, roll_up
+from tillhouse.functions.months import sale_month
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.feed import (
     ACCEPTED_MESSAGES,
     APPLIED_MESSAGES,
     IS_ACCEPTED,
     REJECTED_MESSAGES,
-    SALE_MONTH,
     judge_messages,
     sale_changes,
     touched_months,
     winning_messages,
 )
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import FACT_FEED
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Storage
 from tillhouse.streaming import runner
 
@@ -112,15 +111,20 @@ def _total(warehouse: Storage, target: Lake, messages: DataFrame, batch_id: int)
 
 
 def _daily_changes(changes: DataFrame) -> DataFrame:
-    signed = changes.selectExpr(
-        """stack(2,
-            store_id, sale_date, total_price, 1L, bigint(sale_quantity),
-            replaced.store_id, replaced.sale_date, -replaced.total_price, -1L,
-                -bigint(replaced.sale_quantity)
-        ) AS (store_id, sale_date, total_revenue, orders_count, total_items_sold)"""
-    )
-    net = roll_up(signed.where("store_id IS NOT NULL"), "store_id", "sale_date")
-    return net.selectExpr("*", SALE_MONTH)
+    """Net what the changed sales add against what the rows they replace had added."""
+
+    def contribution(sales: DataFrame, sign: int) -> DataFrame:
+        return sales.select(
+            "store_id",
+            "sale_date",
+            (sign * F.col("total_price")).alias("total_revenue"),
+            F.lit(sign).alias("orders_count"),
+            (sign * F.col("sale_quantity").cast("bigint")).alias("total_items_sold"),
+        )
+
+    replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
+    signed = contribution(changes, 1).unionByName(contribution(replaced, -1))
+    return roll_up(signed, "store_id", "sale_date").select("*", sale_month())
 
 
 def _within_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

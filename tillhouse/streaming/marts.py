@@ -6,11 +6,10 @@ late to count. Each batch replaces the small stored mart from the complete state
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.measures import total_sales
 from tillhouse.marts.inputs import Grain, MartInputs
 from tillhouse.marts.periods import SALES_MONTHLY_TREND
 from tillhouse.marts.products import TOP_PRODUCTS, best_sellers
@@ -38,7 +37,7 @@ def start_monthly_trend(source: Lake, target: Lake, every: str | None = None) ->
     def store(totals: DataFrame, _batch_id: int) -> None:
         target.replace(LIVE_MONTHLY_TREND, totals)
 
-    totals = total_sales(sales, *map(F.expr, Grain.MONTH.value))
+    totals = Grain.MONTH.total(sales)
     return runner.start(totals, store, target, "monthly-trend", every, "complete")
 
 
@@ -50,10 +49,10 @@ def start_top_products(source: Lake, target: Lake, every: str | None = None) ->
 
     def store(totals: DataFrame, _batch_id: int) -> None:
         best = best_sellers(totals, MartInputs(source).products)
-        place = "row_number() OVER (ORDER BY total_units_sold DESC, total_revenue DESC, product_id)"
-        target.replace(LIVE_TOP_PRODUCTS, best.selectExpr("*", f"{place} AS place"))
+        order = Window.orderBy(F.desc("total_units_sold"), F.desc("total_revenue"), "product_id")
+        target.replace(LIVE_TOP_PRODUCTS, best.withColumn("place", F.row_number().over(order)))
 
-    totals = total_sales(source.read_stream(SALES_FACT), "product_id")
+    totals = Grain.PRODUCT.total(source.read_stream(SALES_FACT))
     return runner.start(totals, store, target, "top-products", every, "complete")
 
 

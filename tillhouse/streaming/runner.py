@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import scratch_scope
 
 
 def start(

@@ -15,10 +15,10 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.plans.fact import number_sales, sales_and_rejected, with_member_ids
 from tillhouse.plans.fingerprints import key_map
 from tillhouse.plans.merge import merge_members, next_id, stored_members
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.members import CUSTOMERS, PRODUCTS, SALE_KINDS, SELLERS, STORES, MemberKind
 from tillhouse.schema.staging import REJECTED, STAGING
 from tillhouse.schema.warehouse import SALES_FACT
-from tillhouse.session import run_concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import runner
 
