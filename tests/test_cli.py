@@ -72,11 +72,13 @@ def test_command_fills_its_table(odd_dir, target, command, table):
 
 
 def test_a_report_is_stored_but_never_over_an_existing_folder(spark, odd_dir, target):
-    arguments = ["report", "dq_unique", "--source", odd_dir, "--output", target.root]
+    arguments = ["report", "stock_expiry_risk", "--as-of", "2023-10-01"]
+    arguments += ["--source", odd_dir, "--output", target.root]
     assert main(arguments) == 0
     with pytest.raises(Exception, match="already exists"):
         main(arguments)
-    assert_matches_sql(spark.read.parquet(target.root), definition("quality/key_clashes"), odd_dir)
+    stored = spark.read.parquet(target.root)
+    assert_matches_sql(stored, definition("reports/stock_at_risk"), odd_dir)
 
 
 def test_help_says_what_each_job_does():

@@ -14,8 +14,9 @@ from tillhouse.marts.stores import TOP_STORES
 from tillhouse.plans.publish import extract_sales, publish_warehouse
 from tillhouse.plans.snowflake import refresh_snowflake
 from tillhouse.schema.staging import STAGING
+from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import CUSTOMER, CUSTOMER_PET, PRODUCT, SALES_FACT, SNOWFLAKE, STORE
-from tillhouse.sources.database import Database, properties_from_environment
+from tillhouse.sources.database import Database, LoadError, properties_from_environment
 from tillhouse.sources.dialects import dialect_for
 from tillhouse.sources.lake import Lake
 
@@ -48,6 +49,26 @@ def test_snowflake_is_refreshed_from_staging_in_the_same_database(spark, odd_dir
     assert_matches_sql(database.read(SALES_FACT), definition("plans/sales_fact"), odd_dir)
 
 
+def test_an_existing_fact_may_call_its_date_column_date(spark, odd_dir, database):
+    sales = Lake(spark, odd_dir).read(SALES_FACT)
+    no_sales = sales.withColumnRenamed("sale_date", "date").limit(0)
+    database.replace_all({Table(SALES_FACT.name, dict(no_sales.dtypes)): no_sales})
+
+    database.replace_all({SALES_FACT: sales})
+
+    assert bag(database.read(SALES_FACT)) == bag(sales)
+
+
+def test_a_table_with_other_columns_is_left_untouched(spark, odd_dir, database):
+    stores, other = Lake(spark, odd_dir).read(STORE), Table(STORE.name, {"id": "bigint"})
+    database.replace_all({other: stores})
+
+    with pytest.raises(LoadError, match="store lacks name"):
+        database.replace_all({STORE: stores})
+
+    assert bag(database.read(other)) == bag(stores.select("id"))
+
+
 def test_the_database_refuses_an_orphan(target, database):
     write_tables(target.root, {CUSTOMER_PET: [], CUSTOMER: [stored_row(CUSTOMER)]})
     with pytest.raises(Exception, match="foreign key"):

@@ -87,7 +87,15 @@ def test_records_are_judged_as_by_a_sequential_reader(spark, tmp_path, source):
 
 
 def test_every_cell_survives_the_round_trip(tmp_path, target, cluster_like):
-    rows = [*odd_tables()[STAGING], staging_row(id="#1\r", store_name="\\N", supplier_country="\0")]
+    rng = random.Random(0)
+    awkward = ['"', '"', ",", "\n", "\r", "\\", "#", " ", "\t", "\x01", "\x85", "NULL", "\N{DOG}"]
+    markers = [[], [], [], ["\0"], ["\ufeff"], ["\uffff"]]
+
+    def cell(pieces: list[str]) -> str | None:
+        return "".join(rng.choices(pieces, k=rng.randrange(5))) if rng.random() < 0.9 else None
+
+    rows = [{name: cell(awkward + extra) for name in STAGING.columns} for extra in markers * 300]
+    rows += [*odd_tables()[STAGING], staging_row(product_description='long "text", ' * 20_000)]
     folder = ExtractFolder(write_files(tmp_path / "in", {"sales.csv": csv_text(rows)}))
 
     report = load_staging(folder, target)

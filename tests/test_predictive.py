@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 from itertools import islice
 
@@ -19,7 +21,7 @@ from tillhouse.predictive.categories import product_category_classifier, suggest
 from tillhouse.predictive.recommendations import product_recommendations
 from tillhouse.predictive.regression import fit_units_sold, units_sold_regression
 from tillhouse.predictive.segments import customer_segments
-from tillhouse.schema.warehouse import PRODUCT, SNOWFLAKE
+from tillhouse.schema.warehouse import PRODUCT, SALES_FACT, SNOWFLAKE
 from tillhouse.sources.lake import Lake
 
 # The rows that each model returns for no sales, and for a single one.
@@ -117,6 +119,15 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert error <= naive_error
 
 
+def test_one_mistyped_total_does_not_lift_the_forecast(spark, tmp_path):
+    days = [forecast.DEFAULT_CUTOFF - timedelta(ago) for ago in range(1, 71)]
+    sales = [stored_row(SALES_FACT, sale_date=day) for day in days]
+    sales[20]["total_price"] = Decimal(100_000)
+    folder = write_tables(tmp_path, {SALES_FACT: sales, PRODUCT: [stored_row(PRODUCT)]})
+    report = forecast.category_revenue_forecast(spark, folder)
+    assert bag(report.select("forecast_revenue")) == {(1.0,): 28}
+
+
 def test_sales_from_the_cutoff_on_change_no_estimate(spark, sample_dir):
     inputs = MartInputs(Lake(spark, sample_dir))
     models = {

@@ -102,3 +102,9 @@ def test_each_landed_file_reaches_staging_and_the_trend_once(spark, tmp_path, ta
     assert sales_in_trend() == 5
     assert bag(target.read(LANDED_STAGING).select("file_name")) == {("a.csv",): 3, ("b.csv",): 2}
     assert bag(target.read(MALFORMED_LINES)) == {("a.csv", 3, "too,short", 3, "field_count", 2): 1}
+
+
+def test_a_stream_does_not_add_to_the_table_of_a_full_refresh(target):
+    target.clear(PRODUCT)
+    with pytest.raises(ValueError, match="belongs to a batch job"):
+        target.write_batch(PRODUCT, target.read(PRODUCT), batch_id=0)

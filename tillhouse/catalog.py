@@ -72,4 +72,12 @@ _MODELS: tuple[Report, ...] = (
     anomalies.sale_anomaly_scores,
 )
 
+# The reports that look ahead from a day, which they take as their third argument.
+DATED_REPORTS = {
+    products.stock_expiry_risk,
+    repeat_purchase.repeat_purchase_model,
+    forecast.category_revenue_forecast,
+    recommendations.product_recommendations,
+}
+
 REPORTS = {report.__name__: report for report in (*_CHECKS, *_ANALYSES, *_MODELS)}

@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import REPORTS
+from tillhouse.catalog import DATED_REPORTS, REPORTS
 from tillhouse.marts.inputs import MartInputs
 from tillhouse.plans.chain import run_chain
 from tillhouse.plans.denormalize import WIDE_SALES, widen_sales
@@ -128,7 +128,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a check, report or model, and store it with --output or else show its first rows."""
-    rows = REPORTS[args.report](spark, args.source)
+    run = REPORTS[args.report]
+    rows = run(spark, args.source, args.as_of) if run in DATED_REPORTS else run(spark, args.source)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -146,7 +147,7 @@ _TABLE_STREAMS = {
 _OPTIONS = {
     "--source": {"required": True, "help": "the location to read"},
     "--target": {"required": True, "help": "the location to write"},
-    "--as-of": {"type": date.fromisoformat, "help": "the snapshot date (default: today)"},
+    "--as-of": {"type": date.fromisoformat, "help": "the day of the run (default: today)"},
     "--batch-size": {"type": int, "help": "rows per database insert (default: %(default)s)"},
     "--crlf": {"action": "store_true", "help": "let a carriage return end a line of an extract"},
     "--set-aside": {"action": "store_true", "help": "skip damaged files instead of stopping"},
@@ -170,7 +171,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     trend: ["--source", "--target"],
     snapshot: ["--source", "--target", "--as-of"],
     stream: ["stream", "--source", "--target", "--every", "--crlf"],
-    report: ["report", "--source", "--output"],
+    report: ["report", "--source", "--output", "--as-of"],
 }
 
 

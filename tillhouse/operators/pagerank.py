@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import find_hot_keys, salted_join
-from tillhouse.runtime.scratch import materialize_counting, materialize_measuring
+from tillhouse.runtime.scratch import materialize_measuring
 
 MAX_STEPS = 200
 
@@ -33,13 +33,18 @@ def pagerank(
         tolerance: A bound on the relative error of every single score.
     """
     graph = _Graph(links, cliques)
-    nodes, node_count = materialize_counting(graph.strengths(), "nodes")
+    nodes, overall = materialize_measuring(
+        graph.strengths(),
+        "nodes",
+        F.count("*").alias("nodes"),
+        F.avg("strength").alias("mean_strength"),
+    )
+    if not overall["nodes"]:
+        return nodes.select("node", F.lit(0.0).alias("score"))
 
-    # Scores are kept at a mean of 1 until the end.
-    constant = F.lit(1 - damping)
-    state = nodes.withColumns({"score": F.lit(0.0), "residual": constant, "direction": constant})
+    state = _first_guess(nodes, overall["mean_strength"], damping)
     measures = (
-        F.max(F.abs("residual") / constant).alias("error"),
+        F.max(F.abs("residual") / (1 - damping)).alias("error"),
         _dot("residual", "residual").alias("residual"),
         _dot("direction", "effect").alias("curvature"),
         _dot("effect", "effect").alias("effect"),
@@ -47,8 +52,8 @@ def pagerank(
     for _ in range(MAX_STEPS):
         with_effect = _with_effect(state, graph, damping)
         state, measured = materialize_measuring(with_effect, "scores", *measures)
-        if not node_count or measured["error"] <= tolerance:
-            return state.select("node", (F.col("score") / node_count).alias("score"))
+        if measured["error"] <= tolerance:
+            return state.select("node", (F.col("score") / overall["nodes"]).alias("score"))
         state = _advanced(state, measured)
     raise RuntimeError(f"PageRank did not converge in {MAX_STEPS} steps")
 
@@ -88,6 +93,13 @@ class _Graph:
         return pooled.selectExpr("node", "pool - sent AS flow")
 
 
+def _first_guess(nodes: DataFrame, mean_strength: float, damping: float) -> DataFrame:
+    """Start from the scores of an undamped walk, scaled to a mean of 1. Each is its own inflow."""
+    score = F.col("strength") / mean_strength
+    residual = (1 - damping) * (1 - score)
+    return nodes.withColumns({"score": score, "residual": residual, "direction": residual})
+
+
 def _dot(first: str, second: str) -> Column:
     return F.sum(F.col(first) * F.col(second) / F.col("strength"))
 

@@ -40,11 +40,12 @@ def sales_and_rejected(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return `fingerprinted_sales` and, unchanged, the incomplete rows, from one pass."""
     rows = typed_rows(staging, keep=[f"array({', '.join(STAGING_COLUMNS)}) AS cells"])
     rejected = f"if({IS_COMPLETE}, NULL, cells) AS rejected"
-    rows = materialize(rows.selectExpr(computed_once(*FINGERPRINTED_SALE, rejected)), "sales")
+    rows = rows.selectExpr(computed_once(*FINGERPRINTED_SALE, rejected))
+    rows = materialize(rows.selectExpr("*", "rejected IS NULL AS is_sale"), "sales")
     raw = (f"rejected[{index}] AS {column}" for index, column in enumerate(STAGING_COLUMNS))
     return (
-        rows.where("rejected IS NULL").drop("rejected"),
-        rows.where("rejected IS NOT NULL").selectExpr(*raw),
+        rows.where("is_sale").drop("is_sale", "rejected"),
+        rows.where("NOT is_sale").selectExpr(*raw),
     )
 
 

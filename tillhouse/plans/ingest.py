@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.schema.staging import STAGING
 from tillhouse.schema.table import Table
 from tillhouse.sources.csv_extracts import ExtractFolder, Extracts, staging_rows
@@ -43,6 +43,7 @@ class IngestReport:
     first_damage: Row | None
 
 
+@scratch_scope()
 def load_staging(
     folder: ExtractFolder, target: Storage, on_damage: OnDamage = OnDamage.STOP
 ) -> IngestReport:

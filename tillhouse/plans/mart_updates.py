@@ -22,6 +22,7 @@ from tillhouse.plans.feed import (
     winning_messages,
     with_changes,
 )
+from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
 from tillhouse.sources.lake import Lake
@@ -44,6 +45,7 @@ CATEGORY_HISTORY = Table(
 DEFAULT_RUN_DATES = (date(2023, 7, 1), date(2023, 8, 1), date(2023, 9, 1), date(2023, 8, 1))
 
 
+@scratch_scope()
 def update_monthly_trend(feed: DataFrame, warehouse: Storage, target: Lake) -> None:
     """Bring the stored trend up to date with `feed`, rewriting only the months it touches.
 

@@ -19,7 +19,7 @@ from tillhouse.plans.dimensions import as_dimension_rows, numbered_members
 from tillhouse.plans.fact import resolve_sales
 from tillhouse.plans.fingerprints import key_map
 from tillhouse.plans.staging import complete_rows
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.runtime.session import fits_broadcast, run_concurrently
 from tillhouse.schema.members import CUSTOMERS, PRODUCTS, MemberKind
 from tillhouse.schema.staging import STAGING, TYPED_STAGING
@@ -84,6 +84,7 @@ def merge_members(staging: DataFrame, read: ReadTable, add: AddRows, kind: Membe
     return matched.where("id IS NOT NULL").unionByName(new.drop(*kind.table.foreign_keys))
 
 
+@scratch_scope()
 def merge_dimension(source: Lake, target: Lake, kind: MemberKind) -> DataFrame:
     """Merge staged members into the target's dimension; return it, marking the rows just added.
 

@@ -16,7 +16,7 @@ from tillhouse.plans import row_grain
 from tillhouse.plans.dimensions import link_dimension, numbered_with_parent
 from tillhouse.plans.fact import number_sales, sales_and_rejected, with_member_ids
 from tillhouse.plans.fingerprints import key_map
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.members import CUSTOMERS, PETS, SALE_KINDS, MemberKind
 from tillhouse.schema.staging import REJECTED, STAGING
@@ -52,6 +52,7 @@ def build_snowflake(staging: DataFrame, at_row_grain: bool = False) -> dict[Tabl
     }
 
 
+@scratch_scope()
 def refresh_snowflake(source: Storage, target: Storage, at_row_grain: bool = False) -> DataFrame:
     """Replace the seven tables and the rejected rows from staging; return their row counts."""
     tables = build_snowflake(source.extract(STAGING), at_row_grain)

@@ -21,7 +21,7 @@ from tillhouse.plans.feed import (
     touched_months,
     with_changes,
 )
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
 from tillhouse.sources.lake import Lake
@@ -39,6 +39,7 @@ PENDING_SALES = Table("pending_sales", CURRENT_SALES.columns, optional=CURRENT_S
 PENDING_MONTHS = Table("pending_months", {"months": "array<int>"})
 
 
+@scratch_scope()
 def apply_feed(feed: DataFrame, warehouse: Storage, target: Lake) -> None:
     """Merge the valid messages into `CURRENT_SALES` and quarantine the others.
 

@@ -2,7 +2,7 @@
 
 The forecast is a product of three learned parts: the category's recent level, the weekday's share
 of a week, and how the same week compared with its own recent past a year ago. The last two are
-learned from all categories together, because one category's days are too noisy.
+learned from the number of sales in all categories, because one category's revenue is too noisy.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.marts.inputs import MartInputs
@@ -22,6 +22,10 @@ DEFAULT_CUTOFF = date(2023, 9, 3)
 HORIZON_DAYS = 28
 LEVEL_DAYS = 56
 
+# This share of the best and of the worst days is left out of the level, or one bulk order or
+# mistyped total would lift all four weeks.
+TRIMMED_SHARE = 1 / 8
+
 # Fifty-two weeks, so that a day and its counterpart a year ago share a weekday.
 YEAR_DAYS = 364
 
@@ -36,14 +40,13 @@ def forecast_revenue(sales: DataFrame, products: DataFrame, cutoff: date) -> Dat
     period = F.greatest(day, F.lit(-(YEAR_DAYS + LEVEL_DAYS + 1)))
     daily = category_totals_by(sales.where(day < HORIZON_DAYS), products, period)
     past = daily.where("period < 0")
-    overall = dict(past.groupBy("period").agg(F.sum("total_revenue").cast("double")).collect())
+    overall = dict(past.groupBy("period").agg(F.sum("orders_count")).collect())
 
     level_days = min(LEVEL_DAYS, -min(overall, default=-1))
-    recent = F.when(F.col("period") >= -level_days, F.col("total_revenue")).otherwise(0)
     factors = F.lit([_calendar_factor(overall, ahead) for ahead in range(HORIZON_DAYS)])
     return (
         past.groupBy("product_category")
-        .agg((F.sum(recent).cast("double") / level_days).alias("level"))
+        .agg(_typical_revenue(level_days).alias("level"))
         .select("*", F.posexplode(factors).alias("period", "factor"))
         .join(daily, ["product_category", "period"], "left")
         .select(
@@ -63,8 +66,17 @@ def category_revenue_forecast(
     return forecast_revenue(inputs.sales, inputs.products, cutoff)
 
 
-def _calendar_factor(overall: Mapping[int, float], ahead: int) -> float:
-    """Return how the day `ahead` compares with the recent level, given revenue by days ago."""
+def _typical_revenue(days: int) -> Column:
+    """The trimmed mean of the last `days` daily totals, those without sales counting as 0."""
+    traded = F.collect_list(F.when(F.col("period") >= -days, F.col("total_revenue").cast("double")))
+    in_order = F.sort_array(F.concat(traded, F.array_repeat(F.lit(0.0), days - F.size(traded))))
+    trimmed = int(days * TRIMMED_SHARE)
+    kept = days - 2 * trimmed
+    return F.aggregate(F.slice(in_order, trimmed + 1, kept), F.lit(0.0), lambda a, b: a + b) / kept
+
+
+def _calendar_factor(overall: Mapping[int, int], ahead: int) -> float:
+    """Return how the day `ahead` compares with the recent level, given the sales of past days."""
 
     def ratio(days: Iterable[int], base_days: Iterable[int]) -> float:
         mean, base = (fmean(overall.get(day, 0.0) for day in span) for span in (days, base_days))

@@ -1,4 +1,4 @@
 SELECT file_name, line_no, problem,
     if(problem = 'quoting', NULL, len(fields))::INT AS field_count, record_text
-FROM ${sources/csv_records}
+FROM ${quality/csv_records}
 WHERE problem IS NOT NULL

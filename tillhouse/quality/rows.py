@@ -52,7 +52,10 @@ def repeated_sales(staging: DataFrame) -> DataFrame:
 
 
 def pet_fanout(staging: DataFrame) -> DataFrame:
-    """Compare each repeated pet's true sales with what a load at row grain makes of them."""
+    """Compare each repeated pet's true sales with what a load at row grain makes of them.
+
+    The inflated figures grow with the square of a pet's rows, and are null beyond their types.
+    """
     pet_rows = F.col("pet_rows")
     return (
         typed_rows(staging)
@@ -65,8 +68,8 @@ def pet_fanout(staging: DataFrame) -> DataFrame:
             F.coalesce(money_sum("loaded_price"), F.lit(0)).alias("true_revenue"),
         )
         .where(pet_rows > 1)
-        .withColumn("inflated_sales", F.col("true_sales") * pet_rows)
-        .withColumn("inflated_revenue", (F.col("true_revenue") * pet_rows).cast(MONEY))
+        .withColumn("inflated_sales", F.try_multiply("true_sales", pet_rows))
+        .withColumn("inflated_revenue", (F.col("true_revenue") * pet_rows).try_cast(MONEY))
     )
 
 

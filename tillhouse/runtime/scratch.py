@@ -48,7 +48,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made in the block when it ends, for applications that run on."""
+    """Remove the scratch tables made in a block, or in a decorated job, when it ends."""
     folders: list[TemporaryFolder] = []
     token = _folders_in_scope.set(folders)
     try:

@@ -23,6 +23,7 @@ class Table:
         order_key: The columns by which rows are sorted in storage.
         partition_column: The column that splits the table into folders in a lake.
         folder_prefix: What precedes `name` in a lake.
+        synonyms: Column by another name that it may have in an existing database.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Table:
     order_key: tuple[str, ...] = field(default=(), repr=False)
     partition_column: str | None = field(default=None, repr=False)
     folder_prefix: str = field(default="", repr=False)
+    synonyms: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @property
     def lake_name(self) -> str:

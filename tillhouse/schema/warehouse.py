@@ -78,6 +78,7 @@ SALES_FACT = _keyed_table(
         "store_id": STORE,
         "product_id": PRODUCT,
     },
+    synonyms={"date": "sale_date"},
 )
 
 SNOWFLAKE = (SUPPLIER, CUSTOMER_PET, SELLER, STORE, CUSTOMER, PRODUCT, SALES_FACT)

@@ -12,6 +12,9 @@ are grouped into records.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -24,12 +27,17 @@ from tillhouse.schema.staging import STAGING
 
 LINES_PER_BLOCK = 250_000
 
+_PARTED_PREFIX = "file_name="
+
 # A field is free of quotes, or quoted from its first character to its last with inner ones doubled.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_QUOTED = r'(?>"[^"]*")++'
+_FIELD = rf'(?>{_QUOTED}|[^",]*)'
 _WHOLLY_QUOTED_FIELD = rf"(?<![^,]){_QUOTED}(?![^,])"
 _RECORD = rf"\A(?:{_FIELD},){{{len(STAGING.columns) - 1}}}{_FIELD}\z"
 
+# Characters that Spark's CSV parser takes for the end of input, a byte order mark and a line end.
+_PARSER_MARKERS = ("\0", "\ufeff", "\uffff")
+
 _LINE_KEY = ("file_name", "position")
 _RECORD_KEY = ("file_name", "record")
 
@@ -55,15 +63,17 @@ class ExtractFolder:
         line_end = None if self.crlf else "\n"
         lines = reader.text(self.path, lineSep=line_end, recursiveFileLookup=True)
         path, own_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        parted_name = _unescaped(F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1))
-        name = _unescaped(F.when(parted_name != "", parted_name).otherwise(own_name))
+        parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+        parted_name = _unescaped(F.substr(parent, F.lit(len(_PARTED_PREFIX) + 1)))
+        name = F.when(parent.startswith(_PARTED_PREFIX), parted_name).otherwise(own_name)
         # Putting shorter names first sorts part 10 after part 9.
         block = F.concat(
             F.lpad(F.length(own_name), 4, "0"),
             own_name,
             F.lpad("_metadata.file_block_start", 19, "0"),
         )
-        return lines.select(name, block, "value").toDF("file_name", "block", "line_text")
+        lines = lines.select(name, block, "value").toDF("file_name", "block", "line_text")
+        return lines.withColumn("file_name", _unescaped(F.col("file_name")))
 
 
 @dataclass(frozen=True)
@@ -137,14 +147,26 @@ class Extracts:
 
 
 def staging_rows(records: DataFrame) -> DataFrame:
-    """Split well-formed records into `file_name` and the staging columns, all text untouched.
+    """Parse well-formed records into `file_name` and the staging columns, all text untouched.
 
-    An unquoted empty field is null and a quoted one is empty text.
+    An unquoted empty field is null and a quoted one is empty text. The rare record with one of the
+    parser's own marker characters is split by pattern instead, which is exact but half as fast.
     """
-    fields = F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(f"({_FIELD}),"))
-    cells = records.select("file_name", F.transform(fields, _cell).alias("cells"))
-    columns = (f"cells[{index}] AS {column}" for index, column in enumerate(STAGING.columns))
-    return cells.selectExpr("file_name", *columns)
+    text = F.col("record_text")
+    has_marker = reduce(or_, map(text.contains, _PARSER_MARKERS))
+    # Spark also reads its `nullValue` as null, so that has to be a text which no field holds.
+    parsed = F.from_csv(text, STAGING.schema, {"escape": '"', "nullValue": uuid4().hex})
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    either = records.select(
+        "file_name",
+        F.when(~has_marker, parsed).alias("parsed"),
+        F.when(has_marker, F.transform(fields, _cell)).alias("cells"),
+    )
+    columns = (
+        f"coalesce(parsed.{column}, get(cells, {index})) AS {column}"
+        for index, column in enumerate(STAGING.columns)
+    )
+    return either.selectExpr("file_name", *columns)
 
 
 def _cell(field: Column) -> Column:
@@ -225,7 +247,8 @@ def _joined(judged_lines: DataFrame) -> DataFrame:
 
 def _unescaped(name: Column) -> Column:
     """Undo the percent escapes in a file name, where a plus sign stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)
 
 
 def _occurrences(character: str, text: str) -> Column:

@@ -34,7 +34,7 @@ _EMBEDDED_SETTINGS = {"derby.system.durability": "test", "derby.storage.pageCach
 
 
 class LoadError(RuntimeError):
-    """A table does not hold the rows that were inserted into it."""
+    """A table cannot take its rows, or does not hold them after the load."""
 
 
 def properties_from_environment(prefix: str = ENVIRONMENT_PREFIX) -> dict[str, str]:
@@ -86,11 +86,8 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table over several connections. Only the columns a job uses are fetched."""
-        properties = {**self.properties, "fetchsize": str(self.fetch_size)}
-        slices = self._slices(table) or None
-        return table.conform(
-            self.spark.read.jdbc(self.url, table.name, predicates=slices, properties=properties)
-        )
+        rows = self._scan(table.name, self._slices(table) or None)
+        return table.conform(rows.withColumnsRenamed(dict(table.synonyms)))
 
     def extract(self, table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Copy select expressions over the table out once, which spares the database rescans."""
@@ -106,7 +103,10 @@ class Database:
         )
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Create missing tables with their constraints, empty all, and load parents first."""
+        """Create missing tables with their constraints, empty all, and load parents first.
+
+        Nothing is emptied unless every table has the columns that are to be loaded.
+        """
         groups = parents_first(contents)
         tables = [table for group in groups for table in group]
         dialect = dialect_for(self.url)
@@ -114,11 +114,15 @@ class Database:
             for table in tables:
                 if not _exists(statement, table):
                     statement.execute(dialect.create_table(table))
+            names = {table: self._stored_names(table) for table in tables}
             for sql in dialect.empty_tables(tables[::-1]):
                 statement.execute(sql)
+
+        def load(table: Table) -> None:
+            self._fill(table, table.conform(contents[table]).withColumnsRenamed(names[table]))
+
         for group in groups:
-            fills = [partial(self._fill, table, contents[table]) for table in group]
-            run_concurrently(self.spark, fills)
+            run_concurrently(self.spark, [partial(load, table) for table in group])
 
     def _fill(self, table: Table, rows: DataFrame) -> None:
         """Insert `rows` into an empty table, each exactly once.
@@ -142,7 +146,6 @@ class Database:
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         """Insert in key order, so that each task appends to its own part of the key's index."""
-        rows = table.conform(rows)
         if table.primary_key:
             rows = rows.orderBy(table.primary_key)
         elif table.order_key:
@@ -182,8 +185,19 @@ class Database:
             result.next()
             return result.getLong(1)
 
+    def _stored_names(self, table: Table) -> dict[str, str]:
+        """Return the name each column has in the database. Fails if one is missing there."""
+        names = {table.synonyms.get(name, name): name for name in self._scan(table.name).columns}
+        if missing := [column for column in table.columns if column not in names]:
+            raise LoadError(f"the existing table {table.name} lacks {', '.join(missing)}")
+        return names
+
     def _query(self, sql: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, f"({sql}) answer", properties=dict(self.properties))
+        return self._scan(f"({sql}) answer")
+
+    def _scan(self, relation: str, slices: list[str] | None = None) -> DataFrame:
+        properties = {**self.properties, "fetchsize": str(self.fetch_size)}
+        return self.spark.read.jdbc(self.url, relation, predicates=slices, properties=properties)
 
     @contextmanager
     def _statement(self) -> Iterator:

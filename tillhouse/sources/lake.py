@@ -96,9 +96,15 @@ class Lake:
             run_concurrently(self.spark, writes)
 
     def create_once(self, table: Table, rows: DataFrame) -> None:
-        """Write the table unless a write of it has been completed before."""
-        if not filesystem.is_complete(self.spark, self.path(table)):
-            self.replace(table, rows)
+        """Write the table unless a write of it has been completed before.
+
+        That is noted in a marker of its own, as some committers drop Spark's during later writes.
+        """
+        marker = f"{self.path(table)}/_CREATED"
+        if not filesystem.exists(self.spark, marker):
+            if not filesystem.is_complete(self.spark, self.path(table)):
+                self.replace(table, rows)
+            filesystem.touch(self.spark, marker)
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
@@ -132,6 +138,8 @@ class Lake:
 
     def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch to the table. Writing the same batch again replaces it."""
+        if filesystem.is_complete(self.spark, self.path(table)):
+            raise ValueError(f"{self.path(table)} belongs to a batch job; stream to another lake")
         self._writer(table, rows).parquet(self._batch_path(table, batch_id), mode="overwrite")
 
     def write_batches(self, contents: Mapping[Table, DataFrame], batch_id: int) -> None:

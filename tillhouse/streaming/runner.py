@@ -25,14 +25,9 @@ def start(
     leave the same tables however often it runs. `every` is a trigger interval such as `1 minute`;
     without one, the query works off the input that has arrived and then ends.
     """
-
-    def process_and_clean_up(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            process_batch(batch, batch_id)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(process_and_clean_up)
+        stream.writeStream.foreachBatch(scratch_scope()(process_batch))
         .outputMode(output_mode)
         .option("checkpointLocation", f"{target.root}/_checkpoints/{name}")
         .trigger(**trigger)
