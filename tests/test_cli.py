@@ -11,13 +11,13 @@ from tests.tables import csv_text, staging_row, stored_row, write_files, write_t
 from tillhouse.cli import build_parser, main
 from tillhouse.definitions import definition
 from tillhouse.marts.stores import STORE_AVG_CHECK
-from tillhouse.plans.chain import LOAD_AUDIT
 from tillhouse.plans.denormalize import WIDE_SALES
 from tillhouse.plans.mart_updates import CATEGORY_HISTORY, CURRENT_MONTHLY_TREND
 from tillhouse.plans.upsert import CURRENT_SALES
 from tillhouse.schema.staging import STAGING
 from tillhouse.schema.warehouse import PRODUCT, SALES_FACT
 from tillhouse.sources.database import Database
+from tillhouse.sources.storage import LOAD_AUDIT
 from tillhouse.streaming.marts import LIVE_TOP_PRODUCTS
 
 

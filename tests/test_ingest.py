@@ -100,7 +100,7 @@ def test_every_cell_survives_the_round_trip(tmp_path, target, cluster_like):
 
     report = load_staging(folder, target)
 
-    assert (report.loaded_rows, report.first_damage) == (len(rows), None)
+    assert (report.row_counts[STAGING], report.first_damage) == (len(rows), None)
     assert bag(target.read(STAGING)) == as_bag(rows)
 
 
@@ -134,4 +134,5 @@ def test_compressed_files_parted_files_and_windows_line_ends(tmp_path, target):
 def test_an_empty_folder_empties_staging(tmp_path, target):
     write_tables(target.root, {STAGING: [staging_row()]})
     (tmp_path / "in").mkdir()
-    assert load_staging(ExtractFolder(str(tmp_path / "in")), target).loaded_rows == 0
+    load_staging(ExtractFolder(str(tmp_path / "in")), target)
+    assert target.read(STAGING).isEmpty()

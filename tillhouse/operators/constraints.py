@@ -6,14 +6,17 @@ of tables. Findings refer to a rule by its `number`.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present
 from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.table import Table
 
 NOT_NULL, PRIMARY_KEY, FOREIGN_KEY = "not_null", "primary_key", "foreign_key"
@@ -45,34 +48,43 @@ def declared_rules(tables: Iterable[Table], kind: str | None = None) -> list[Rul
     return [rule for rule in rules if kind in (None, rule.kind)]
 
 
-def constraint_report(contents: Contents) -> DataFrame:
-    """Return every declared rule with the number of rows that break it.
+def count_violations(contents: Contents) -> dict[Rule, int]:
+    """Return the number of rows that break each declared rule.
 
     Of the rows that share a primary key, all but one count as violations.
     """
-    findings = (_missing_values(contents), _repeated_keys(contents), _missing_parents(contents))
-    violations = (
-        union_all(found.select("number", "count") for found in findings)
-        .groupBy("number")
-        .agg(F.sum("count").alias("violations"))
-    )
-    rules = literal_rows(
-        violations.sparkSession,
-        ((number, table.name, *rest) for number, table, *rest in declared_rules(contents)),
-        number="int",
+
+    def total_per_rule(find: Callable[[Contents], DataFrame]) -> list[Row]:
+        return find(contents).groupBy("number").sum("count").collect()
+
+    finders = (_missing_values, _repeated_keys, _missing_parents)
+    totals = run_concurrently(_session(contents), [partial(total_per_rule, f) for f in finders])
+    found = dict(chain.from_iterable(totals))
+    return {rule: found.get(rule.number, 0) for rule in declared_rules(contents)}
+
+
+def constraint_report(contents: Contents) -> DataFrame:
+    """Return `count_violations` as a table."""
+    violations = count_violations(contents)
+    return literal_rows(
+        _session(contents),
+        ((rule.table.name, rule.column, rule.kind, rows) for rule, rows in violations.items()),
         table_name="string",
         column_name="string",
         rule="string",
+        violations="bigint",
     )
-    return rules.join(violations, "number", "left").fillna(0).drop("number")
 
 
 def enforce_constraints(contents: Contents) -> None:
     """Raise `ConstraintError`, naming every broken rule, unless all constraints hold."""
-    broken = sorted(constraint_report(contents).where("violations > 0").collect())
+    broken = [
+        f"{rule.table.name}.{rule.column} {rule.kind}: {rows} rows"
+        for rule, rows in count_violations(contents).items()
+        if rows
+    ]
     if broken:
-        findings = (f"{table}.{column} {rule}: {rows} rows" for table, column, rule, rows in broken)
-        raise ConstraintError("; ".join(findings))
+        raise ConstraintError("; ".join(broken))
 
 
 def orphans(contents: Contents) -> DataFrame:
@@ -129,6 +141,10 @@ def _missing_parents(contents: Contents) -> DataFrame:
     return counted.join(known.toDF("target", "value"), ["target", "value"], "left_anti")
 
 
+def _session(contents: Contents) -> SparkSession:
+    return next(iter(contents.values())).sparkSession
+
+
 def _values(contents: Contents, rule: Rule) -> DataFrame:
     values = contents[rule.table].selectExpr(f"{rule.number} AS number", f"{rule.column} AS value")
     return values.where("value IS NOT NULL")

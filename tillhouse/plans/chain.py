@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.marts import ALL_MARTS
-from tillhouse.plans.ingest import DAMAGED_FILES, OnDamage, load_staging
+from tillhouse.operators.frames import union_all
+from tillhouse.plans.ingest import OnDamage, load_staging
 from tillhouse.plans.mart_refresh import refresh_marts
 from tillhouse.plans.snowflake import refresh_snowflake
-from tillhouse.schema.staging import REJECTED, STAGING
-from tillhouse.schema.table import Table
-from tillhouse.schema.warehouse import SNOWFLAKE
 from tillhouse.sources.csv_extracts import ExtractFolder
 from tillhouse.sources.lake import Lake
-
-log = logging.getLogger(__name__)
-
-LOAD_AUDIT = Table("load_audit", {"table_name": "string", "row_count": "bigint"})
-
-_LOADED_TABLES = (STAGING, DAMAGED_FILES, *SNOWFLAKE, REJECTED, *(mart.table for mart in ALL_MARTS))
+from tillhouse.sources.storage import LOAD_AUDIT, row_count_report
 
 
 def run_chain(
@@ -32,11 +23,10 @@ def run_chain(
     Damaged files are set aside. Each stage reads what the one before it stored and replaces its
     own tables, so the chain can be started again after a stop anywhere.
     """
-    log.info("loading staging")
-    load_staging(folder, lake, OnDamage.SET_ASIDE)
-    log.info("refreshing the snowflake schema")
-    refresh_snowflake(lake, lake, at_row_grain)
-    log.info("refreshing the marts")
-    refresh_marts(lake, lake, as_of)
-    lake.replace(LOAD_AUDIT, lake.row_counts(_LOADED_TABLES))
+    stages = [
+        row_count_report(lake.spark, load_staging(folder, lake, OnDamage.SET_ASIDE).row_counts),
+        refresh_snowflake(lake, lake, at_row_grain),
+        refresh_marts(lake, lake, as_of).drop("as_of_date"),
+    ]
+    lake.replace(LOAD_AUDIT, union_all(stages))
     return lake.read(LOAD_AUDIT)

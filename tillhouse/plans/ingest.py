@@ -39,7 +39,7 @@ class OnDamage(Enum):
 class IngestReport:
     """The outcome of a load. `first_damage` is the first row of `DAMAGED_FILES`, if any."""
 
-    loaded_rows: int
+    row_counts: dict[Table, int]
     first_damage: Row | None
 
 
@@ -66,10 +66,8 @@ def load_staging(
             log.warning("damaged files are set aside, beginning with %s", where)
             records = lookup(records, damaged.select("file_name"), how="left_anti")
 
-    target.replace_all({STAGING: staging_rows(records), DAMAGED_FILES: damaged})
-    loaded_rows = target.row_counts([STAGING]).first().row_count
-    log.info("loaded %d staging rows", loaded_rows)
-    return IngestReport(loaded_rows, first_damage)
+    row_counts = target.replace_all({STAGING: staging_rows(records), DAMAGED_FILES: damaged})
+    return IngestReport(row_counts, first_damage)
 
 
 def _damaged_files(verdicts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tillhouse.schema.staging import REJECTED, STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT, SNOWFLAKE
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.storage import Storage
+from tillhouse.sources.storage import Storage, row_count_report
 
 
 class _Arm(NamedTuple):
@@ -57,8 +57,7 @@ def refresh_snowflake(source: Storage, target: Storage, at_row_grain: bool = Fal
     """Replace the seven tables and the rejected rows from staging; return their row counts."""
     tables = build_snowflake(source.extract(STAGING), at_row_grain)
     enforce_constraints({table: tables[table] for table in SNOWFLAKE})
-    target.replace_all(tables)
-    return target.row_counts(tables)
+    return row_count_report(target.spark, target.replace_all(tables))
 
 
 def snowflake_full_refresh(
@@ -71,10 +70,14 @@ def snowflake_full_refresh(
 def _build_arm(staging: DataFrame, kind: MemberKind) -> _Arm:
     numbered = numbered_with_parent(staging, kind)
     dimensions = {each.table: link_dimension(each, numbered) for each in numbered}
-    if kind.parent:
-        # Both the checks and the load read the dimension; the join to its parent runs only once.
-        dimensions[kind.table] = materialize(dimensions[kind.table], kind.name)
-    return _Arm(dimensions, key_map(numbered[kind], kind))
+    if not kind.parent:
+        return _Arm(dimensions, key_map(numbered[kind], kind))
+    # Both the checks and the load read the dimension, so the join to its parent is stored.
+    store = partial(materialize, dimensions[kind.table], kind.name)
+    dimensions[kind.table], ids = run_concurrently(
+        staging.sparkSession, [store, partial(key_map, numbered[kind], kind)]
+    )
+    return _Arm(dimensions, ids)
 
 
 def _build_row_grain_customers(staging: DataFrame) -> _Arm:

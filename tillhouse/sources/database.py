@@ -5,10 +5,9 @@ from __future__ import annotations
 import logging
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from functools import partial
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -16,11 +15,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.frames import union_all
 from tillhouse.runtime.scratch import materialize, new_folder, runs_in_one_process
-from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.table import Table, parents_first
 from tillhouse.sources.dialects import dialect_for
+from tillhouse.sources.storage import load_parents_first
 
 log = logging.getLogger(__name__)
 
@@ -93,22 +91,13 @@ class Database:
         """Copy select expressions over the table out once, which spares the database rescans."""
         return materialize(self.read(table).selectExpr(*columns), table.name)
 
-    def row_counts(self, tables: Iterable[Table]) -> DataFrame:
-        """Return `table_name` and `row_count` for each table, counted by the database."""
-        return union_all(
-            self._query(f'SELECT count(*) AS "row_count" FROM {table.name}').selectExpr(
-                f"'{table.name}' AS table_name", "CAST(row_count AS bigint) AS row_count"
-            )
-            for table in tables
-        )
-
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
         """Create missing tables with their constraints, empty all, and load parents first.
 
-        Nothing is emptied unless every table has the columns that are to be loaded.
+        Nothing is emptied unless every table has the columns that are to be loaded. The row counts
+        returned are the database's own.
         """
-        groups = parents_first(contents)
-        tables = [table for group in groups for table in group]
+        tables = [table for group in parents_first(contents) for table in group]
         dialect = dialect_for(self.url)
         with self._statement() as statement:
             for table in tables:
@@ -118,31 +107,31 @@ class Database:
             for sql in dialect.empty_tables(tables[::-1]):
                 statement.execute(sql)
 
-        def load(table: Table) -> None:
-            self._fill(table, table.conform(contents[table]).withColumnsRenamed(names[table]))
+        def load(table: Table) -> int:
+            rows = table.conform(contents[table]).withColumnsRenamed(names[table])
+            return self._fill(table, rows)
 
-        for group in groups:
-            run_concurrently(self.spark, [partial(load, table) for table in group])
+        return load_parents_first(self.spark, tables, load)
 
-    def _fill(self, table: Table, rows: DataFrame) -> None:
-        """Insert `rows` into an empty table, each exactly once.
+    def _fill(self, table: Table, rows: DataFrame, attempts: int = LOAD_ATTEMPTS) -> int:
+        """Insert `rows` into an empty table, each exactly once, and return how many it holds.
 
         A task is run again if its executor is lost just after it committed. The repeat breaks the
         primary key or, without one, leaves too many rows; the table is then loaded afresh.
         """
-        expected = rows.count()
-        for attempt in range(1, LOAD_ATTEMPTS + 1):
-            try:
-                self._insert(table, rows)
-                if (stored := self._count(table)) != expected:
-                    raise LoadError(f"{table.name} holds {stored} rows instead of {expected}")
-                return
-            except (LoadError, Py4JJavaError, PySparkException):
-                if attempt == LOAD_ATTEMPTS:
-                    raise
-                log.warning("loading %s failed; trying again", table.name)
-                with self._statement() as statement:
-                    statement.execute(f"DELETE FROM {table.name} WHERE 1 = 1")
+        try:
+            self._insert(table, rows)
+            stored, expected = self._count(table), rows.count()
+            if stored != expected:
+                raise LoadError(f"{table.name} holds {stored} rows instead of {expected}")
+            return stored
+        except (LoadError, Py4JJavaError, PySparkException):
+            if attempts == 1:
+                raise
+        log.warning("loading %s failed; trying again", table.name)
+        with self._statement() as statement:
+            statement.execute(f"DELETE FROM {table.name} WHERE 1 = 1")
+        return self._fill(table, rows, attempts - 1)
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
         """Insert in key order, so that each task appends to its own part of the key's index."""
@@ -169,11 +158,11 @@ class Database:
         The ranges are open at both ends, so they cover every row whatever the cuts are.
         """
         key = f'"{table.primary_key}"'
-        every_nth_key = self._query(
-            f"""SELECT {key} FROM (
+        every_nth_key = self._scan(
+            f"""(SELECT {key} FROM (
                 SELECT {key}, row_number() OVER () AS place
                 FROM (SELECT {key} FROM {table.name} ORDER BY {key}) sorted
-            ) numbered WHERE mod(place, {step}) = 0 AND place < {total}"""
+            ) numbered WHERE mod(place, {step}) = 0 AND place < {total}) cuts"""
         )
         cuts = sorted(cut for (cut,) in every_nth_key.collect())
         between = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
@@ -192,9 +181,6 @@ class Database:
             raise LoadError(f"the existing table {table.name} lacks {', '.join(missing)}")
         return names
 
-    def _query(self, sql: str) -> DataFrame:
-        return self._scan(f"({sql}) answer")
-
     def _scan(self, relation: str, slices: list[str] | None = None) -> DataFrame:
         properties = {**self.properties, "fetchsize": str(self.fetch_size)}
         return self.spark.read.jdbc(self.url, relation, predicates=slices, properties=properties)

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,7 +14,8 @@ from tillhouse.operators.frames import union_all, with_every_label
 from tillhouse.runtime import filesystem
 from tillhouse.runtime.scratch import new_folder
 from tillhouse.runtime.session import run_concurrently
-from tillhouse.schema.table import Table, parents_first
+from tillhouse.schema.table import Table
+from tillhouse.sources.storage import load_parents_first
 
 BATCH_COLUMN = "batch_id"
 
@@ -83,18 +84,19 @@ class Lake:
         counts = counts.withColumnRenamed("count", "row_count")
         return with_every_label(counts, "table_name", marks)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Create the table if missing and replace its rows."""
-        self._writer(table, rows).option("partitionOverwriteMode", "static").parquet(
-            self.path(table), mode="overwrite"
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Create or replace the table, and return the number of rows written."""
+        written = Observation()
+        rows = _laid_out(table, rows).observe(written, F.count("*").alias("rows"))
+        _write(table, rows, self.path(table), "overwrite", partitionOverwriteMode="static")
+        return written.get["rows"]
+
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
+        """Create or replace the tables, parents before children, and return their row counts."""
+        return load_parents_first(
+            self.spark, contents, lambda table: self.replace(table, contents[table])
         )
 
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace several tables, parents before children and unrelated ones side by side."""
-        for group in parents_first(contents):
-            writes = [partial(self.replace, table, contents[table]) for table in group]
-            run_concurrently(self.spark, writes)
-
     def create_once(self, table: Table, rows: DataFrame) -> None:
         """Write the table unless a write of it has been completed before.
 
@@ -112,7 +114,7 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Create the table if missing and add rows to it."""
-        self._writer(table, rows).parquet(self.path(table), mode="append")
+        _write(table, _laid_out(table, rows), self.path(table), "append")
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection) -> None:
         """Make the given partitions hold their part of `rows`, and leave all others as they are.
@@ -122,11 +124,9 @@ class Lake:
         """
         column = table.partition_column
         written = Observation()
-        rows = self._laid_out(table, rows.where(F.col(column).isin(list(partitions))))
+        rows = _laid_out(table, rows.where(F.col(column).isin(list(partitions))))
         rows = rows.observe(written, F.collect_set(column).alias("partitions"))
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path(table), mode="overwrite", partitionBy=column
-        )
+        _write(table, rows, self.path(table), "overwrite", partitionOverwriteMode="dynamic")
         for emptied in set(partitions) - set(written.get["partitions"]):
             self._no_rows(table).drop(column).write.parquet(
                 f"{self.path(table)}/{column}={emptied}", mode="overwrite"
@@ -140,7 +140,7 @@ class Lake:
         """Add one micro-batch to the table. Writing the same batch again replaces it."""
         if filesystem.is_complete(self.spark, self.path(table)):
             raise ValueError(f"{self.path(table)} belongs to a batch job; stream to another lake")
-        self._writer(table, rows).parquet(self._batch_path(table, batch_id), mode="overwrite")
+        _write(table, _laid_out(table, rows), self._batch_path(table, batch_id), "overwrite")
 
     def write_batches(self, contents: Mapping[Table, DataFrame], batch_id: int) -> None:
         """Add one micro-batch to several unrelated tables side by side."""
@@ -162,16 +162,17 @@ class Lake:
         nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        writer = self._laid_out(table, rows).write.options(**filesystem.MARK_WHEN_COMPLETE)
-        return writer.partitionBy(table.partition_column) if table.partition_column else writer
-
-    @staticmethod
-    def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-        """Arrange rows for writing. Rebalancing merges small partitions and splits large ones."""
-        rows = table.conform(rows)
-        order = table.order_key
-        if table.partition_column:
-            rows = rows.hint("rebalance", table.partition_column)
-            order = (table.partition_column, *order)
-        return rows.sortWithinPartitions(*order) if order else rows
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """Arrange rows for writing. Rebalancing merges small partitions and splits large ones."""
+    rows = table.conform(rows)
+    order = table.order_key
+    if table.partition_column:
+        rows = rows.hint("rebalance", table.partition_column)
+        order = (table.partition_column, *order)
+    return rows.sortWithinPartitions(*order) if order else rows
+
+
+def _write(table: Table, rows: DataFrame, path: str, mode: str, **options: str) -> None:
+    writer = rows.write.options(**filesystem.MARK_WHEN_COMPLETE, **options)
+    writer.parquet(path, mode, partitionBy=table.partition_column)

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema.table import Table
+from tillhouse.operators.frames import literal_rows
+from tillhouse.runtime.session import run_concurrently
+from tillhouse.schema.table import Table, parents_first
+
+log = logging.getLogger(__name__)
+
+LOAD_AUDIT = Table("load_audit", {"table_name": "string", "row_count": "bigint"})
 
 
 class Storage(Protocol):
@@ -22,8 +30,24 @@ class Storage(Protocol):
     def extract(self, table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:
         """Return select expressions over the table, in a form that is cheap to scan repeatedly."""
 
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Create the tables if missing and replace their rows, parents before children."""
+    def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
+        """Create or replace the tables, parents before children, and return their row counts."""
+
+
+def load_parents_first(
+    spark: SparkSession, tables: Iterable[Table], load: Callable[[Table], int]
+) -> dict[Table, int]:
+    """Load each table after those it refers to, and unrelated ones side by side."""
+    row_counts = {}
+    for group in parents_first(tables):
+        loads = [partial(load, table) for table in group]
+        row_counts.update(zip(group, run_concurrently(spark, loads)))
+        for table in group:
+            log.info("loaded %d rows into %s", row_counts[table], table.name)
+    return row_counts
+
 
-    def row_counts(self, tables: Iterable[Table]) -> DataFrame:
-        """Return `table_name` and `row_count` for each table, as stored."""
+def row_count_report(spark: SparkSession, row_counts: Mapping[Table, int]) -> DataFrame:
+    """Return the result of `replace_all` with the columns of `LOAD_AUDIT`."""
+    rows = ((table.name, count) for table, count in row_counts.items())
+    return literal_rows(spark, rows, **LOAD_AUDIT.columns)
