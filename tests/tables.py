@@ -58,7 +58,8 @@ _ODD_IDS = [1, 2, 3, 5, 10, 15, 77, -4, 2**31, 2**40 + 5, 2**62, 20, 21, 22]
 
 def staging_row(**cells: str | None) -> dict:
     """Return a complete staging row, whose members equal the stored rows with default values."""
-    return {column: _STAGED[_cell_kind(column)] for column in STAGING.columns} | cells
+    defaults = {column: _STAGED[_cell_kind(column)] for column in STAGING.columns}
+    return defaults | {"id": "1"} | cells
 
 
 def stored_row(table: Table, **values) -> dict:

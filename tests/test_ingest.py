@@ -57,15 +57,17 @@ def read_in_order(name: str, text: str) -> tuple[Counter, Counter]:
 
 def mangled_files() -> dict[str, str]:
     rng = random.Random(0)
-    record_lookalike = ",".join("x" * len(STAGING.columns))
+    record_lookalike = ",".join("1" * len(STAGING.columns))
     notes = ["plain", 'a "b"', "two\nlines", "\n\n", f"in\n{record_lookalike}\nquotes", '"\n"']
     files = {}
     for number in range(12):
-        text = list(csv_text(staging_row(product_description=rng.choice(notes)) for _ in range(25)))
+        cells = ({"id": rng.choice("12a"), "store_name": rng.choice(notes)} for _ in range(25))
+        text = list(csv_text(staging_row(**own) for own in cells))
         for _ in range(number // 2):
             text.insert(rng.randrange(len(text)), rng.choice(['"', '""', ",", "\n"]))
         files[f"{number}.csv"] = "".join(text)
     files["header.csv"] = f'"two\nline",header\n{record_lookalike}\n'
+    files["numbers.csv"] = f"{record_lookalike}\n" * 2
     files["open.csv"] = '"\n'
     return files
 
@@ -131,6 +133,18 @@ def test_compressed_files_parted_files_and_windows_line_ends(tmp_path, target):
     assert bag(target.read(STAGING)) == as_bag(rows * 2)
 
 
+def test_files_of_one_name_stay_apart_and_another_encoding_is_damage(tmp_path, target):
+    rows = [staging_row(id="1", store_city="Z\xfcrich")]
+    files = {f"{month}/sales.csv": csv_text(rows) for month in ("april", "may", "june")}
+    folder = ExtractFolder(write_files(tmp_path / "sent in", files) + "/")
+    (tmp_path / "sent in" / "june" / "sales.csv").write_bytes(csv_text(rows).encode("latin-1"))
+
+    report = load_staging(folder, target, OnDamage.SET_ASIDE)
+
+    assert report.first_damage == ("june/sales.csv", 2, "encoding", 1)
+    assert bag(target.read(STAGING)) == as_bag(rows * 2)
+
+
 def test_an_empty_folder_empties_staging(tmp_path, target):
     write_tables(target.root, {STAGING: [staging_row()]})
     (tmp_path / "in").mkdir()

@@ -87,7 +87,8 @@ def salted_join(
     """Join on the keys and, for the `hot_keys` of `find_hot_keys`, on a salt.
 
     The salt hashes the row and the task it comes from: a retried task repeats it exactly, which a
-    random salt would not, and identical rows still part.
+    random salt would not, and identical rows still part. Floating-point columns are left out, as
+    their last digits can differ between attempts.
     """
     if hot_keys is None:
         return rows.join(dimension, keys, how)
@@ -97,7 +98,9 @@ def salted_join(
         with_salts = hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
         return with_salts.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts"))
+    exact = (column for column, sql_type in rows.dtypes if sql_type not in ("float", "double"))
+    row_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), "_salts")
+    spread = salted(rows, F.when(F.col("_salts") > 1, row_salt).otherwise(0))
     copies = salted(dimension, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import constraint_report, orphans
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT, SNOWFLAKE
 from tillhouse.sources.lake import Lake
 
 
 def key_clashes(feed: DataFrame, fact: DataFrame) -> DataFrame:
-    """Return the ids in `feed` that are null, repeated, or already a key of `fact`."""
+    """Return the ids in `feed` that are null, repeated, or already a key of `fact`.
+
+    The fact is thinned to the feed's ids first, so it is not shuffled for a feed of ordinary size.
+    """
     incoming = feed.groupBy("id").agg(
         F.count("*").alias("feed_rows"), F.count_distinct("message_id").alias("messages")
     )
+    incoming = materialize(incoming, "incoming-ids")
+    stored = fact.join(incoming, "id", "left_semi").groupBy("id")
     problem = (
         F.when(F.isnull("id"), "null")
         .when(F.col("stored_rows") > 0, "already_stored")
         .when(F.col("feed_rows") > 1, "repeated")
     )
     return (
-        incoming.join(fact.selectExpr("id", "1L AS stored_rows"), "id", "left")
+        incoming.join(stored.agg(F.count("*").alias("stored_rows")), "id", "left")
         .fillna({"stored_rows": 0})
         .select("id", problem.alias("problem"), "feed_rows", "messages", "stored_rows")
         .where("problem IS NOT NULL")

@@ -22,7 +22,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_blockwise_running_sums
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime import filesystem
+from tillhouse.runtime.scratch import materialize, materialize_measuring
 from tillhouse.schema.staging import STAGING
 
 LINES_PER_BLOCK = 250_000
@@ -33,7 +34,9 @@ _PARTED_PREFIX = "file_name="
 _QUOTED = r'(?>"[^"]*")++'
 _FIELD = rf'(?>{_QUOTED}|[^",]*)'
 _WHOLLY_QUOTED_FIELD = rf"(?<![^,]){_QUOTED}(?![^,])"
-_RECORD = rf"\A(?:{_FIELD},){{{len(STAGING.columns) - 1}}}{_FIELD}\z"
+
+# A whole, well-formed line that is unlikely to be a header, having no letter in its first field.
+_PLAIN_RECORD = rf"\A(?![^,]*[A-Za-z])(?:{_FIELD},){{{len(STAGING.columns) - 1}}}{_FIELD}\z"
 
 # Characters that Spark's CSV parser takes for the end of input, a byte order mark and a line end.
 _PARSER_MARKERS = ("\0", "\ufeff", "\uffff")
@@ -44,10 +47,10 @@ _RECORD_KEY = ("file_name", "record")
 
 @dataclass(frozen=True)
 class ExtractFolder:
-    """A folder of UTF-8 CSV files.
+    """A folder of UTF-8 CSV files, each named by its path within the folder.
 
-    A file may also come in parts, the way Spark's partitioned writer leaves it: as a folder
-    `file_name=<name>` of pieces that are cut at line ends and numbered in the order of their lines.
+    A file may also come in parts, the way Spark's partitioned writer leaves it: as a top-level
+    folder `file_name=<name>` of pieces that are cut at line ends and numbered in their order.
 
     Attributes:
         path: The folder's location.
@@ -62,18 +65,17 @@ class ExtractFolder:
         """Read the lines of all files, each with the split (`block`) of its file it lies in."""
         line_end = None if self.crlf else "\n"
         lines = reader.text(self.path, lineSep=line_end, recursiveFileLookup=True)
-        path, own_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-        parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-        parted_name = _unescaped(F.substr(parent, F.lit(len(_PARTED_PREFIX) + 1)))
-        name = F.when(parent.startswith(_PARTED_PREFIX), parted_name).otherwise(own_name)
+        root = filesystem.qualified(lines.sparkSession, self.path)
+        path = F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(root) + 2))
+        parted_name = F.substr(F.substring_index(path, "/", 1), F.lit(len(_PARTED_PREFIX) + 1))
+        name = F.when(path.startswith(_PARTED_PREFIX), _unescaped(parted_name)).otherwise(path)
         # Putting shorter names first sorts part 10 after part 9.
         block = F.concat(
-            F.lpad(F.length(own_name), 4, "0"),
-            own_name,
+            F.lpad(F.length("_metadata.file_name"), 4, "0"),
+            "_metadata.file_name",
             F.lpad("_metadata.file_block_start", 19, "0"),
         )
-        lines = lines.select(name, block, "value").toDF("file_name", "block", "line_text")
-        return lines.withColumn("file_name", _unescaped(F.col("file_name")))
+        return lines.select(name, block, "value").toDF("file_name", "block", "line_text")
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,8 @@ class Extracts:
         whole_lines: `file_name` and `record_text` of the well-formed records of one line.
         fragments: `file_name`, `record`, `line_no` and `line_text` of all other lines.
         verdicts: For each `file_name` and `record` among the fragments, its `first_line`, its
-            `problem` (`quoting`, `field_count` or null) and, if quoted well, its `field_count`.
+            `problem` (`quoting`, `field_count`, `encoding` or null) and, if it is quoted well, its
+            `field_count`.
     """
 
     whole_lines: DataFrame
@@ -99,7 +102,7 @@ class Extracts:
         """
         positioned = splits.withColumn("position", F.monotonically_increasing_id())
         lines = materialize(_screened(positioned), "lines")
-        return cls._judge(lines, _exceptional_lines(lines, line_no="ordinal"))
+        return cls._judge(lines, *_exceptional_lines(lines, line_no="ordinal"))
 
     @classmethod
     def from_numbered_lines(
@@ -109,7 +112,7 @@ class Extracts:
         block = f"line_no DIV {lines_per_block} AS block"
         lines = _screened(numbered.selectExpr("*", block, "line_no AS position"))
         outline = materialize(lines.drop("line_no", "line_text"), "outline")
-        return cls._judge(lines, _exceptional_lines(outline, line_no="position"))
+        return cls._judge(lines, *_exceptional_lines(outline, line_no="position"))
 
     def well_formed_records(self) -> DataFrame:
         """Return `file_name` and `record_text` of every well-formed record."""
@@ -131,14 +134,20 @@ class Extracts:
         return lookup(self.fragments, self.verdicts.where(condition)).drop("record")
 
     @classmethod
-    def _judge(cls, lines: DataFrame, exceptions: DataFrame) -> Extracts:
-        lookalikes = exceptions.where("fragment IS NULL").drop("fragment")
-        lookalikes = materialize(lookalikes, "lookalikes")
-        whole_lines = lines.where("fragment IS NULL").join(lookalikes, list(_LINE_KEY), "left_anti")
-        inside_quotes = lookalikes.where("starts_quoted").join(
-            lines.selectExpr(*_LINE_KEY, "line_text AS fragment"), list(_LINE_KEY)
-        )
-        fragments = exceptions.where("fragment IS NOT NULL").unionByName(inside_quotes)
+    def _judge(cls, lines: DataFrame, exceptions: DataFrame, has_lookalikes: bool) -> Extracts:
+        """Sort lines into whole ones and fragments.
+
+        A *lookalike* passed for a plain record, but is a header or lies inside a quoted field.
+        """
+        whole_lines = lines.where("fragment IS NULL")
+        fragments = exceptions.where("fragment IS NOT NULL")
+        if has_lookalikes:
+            lookalikes = exceptions.where("fragment IS NULL").drop("fragment")
+            lookalikes = materialize(lookalikes, "lookalikes")
+            texts = whole_lines.selectExpr(*_LINE_KEY, "line_text AS fragment")
+            inside_quotes = lookalikes.where("starts_quoted").join(texts, list(_LINE_KEY))
+            fragments = materialize(fragments.unionByName(inside_quotes), "fragments")
+            whole_lines = whole_lines.join(lookalikes, list(_LINE_KEY), "left_anti")
         return cls(
             whole_lines.selectExpr("file_name", "line_text AS record_text"),
             fragments.selectExpr(*_RECORD_KEY, "line_no", "fragment AS line_text"),
@@ -176,16 +185,18 @@ def _cell(field: Column) -> Column:
 
 
 def _screened(lines: DataFrame) -> DataFrame:
-    """Repeat the text of a line in `fragment`, unless it looks like a whole, well-formed record."""
+    """Repeat the text of a line in `fragment`, unless it looks like a plain data record."""
     text = F.col("line_text")
-    return lines.withColumn("fragment", F.when(~text.rlike(_RECORD), text))
+    is_plain = text.rlike(_PLAIN_RECORD) & F.is_valid_utf8(text)
+    return lines.withColumn("fragment", F.when(~is_plain, text))
 
 
-def _exceptional_lines(screened: DataFrame, line_no: str) -> DataFrame:
+def _exceptional_lines(screened: DataFrame, line_no: str) -> tuple[DataFrame, bool]:
     """Track the quoting through each file, and store the lines that are not plain data records.
 
     A line with an odd number of quotes toggles between the inside and the outside of a field. The
     lines from one toggle to the next share a positive `record`; others get a negative one each.
+    Also tells whether any of the stored lines had passed the screen.
     """
     toggles = F.coalesce(_occurrences('"', "fragment") % 2, F.lit(0))
     counted = with_blockwise_running_sums(
@@ -204,9 +215,12 @@ def _exceptional_lines(screened: DataFrame, line_no: str) -> DataFrame:
         "toggles_so_far % 2 = 1 AS ends_quoted",
         "if(starts_quoted OR ends_quoted, (toggles_so_far + 1) DIV 2, -ordinal) AS record",
     )
-    return materialize(
-        located.where("fragment IS NOT NULL OR starts_quoted OR opens_file"), "exceptions"
+    exceptions, found = materialize_measuring(
+        located.where("fragment IS NOT NULL OR starts_quoted OR opens_file"),
+        "exceptions",
+        F.count_if(F.isnull("fragment")).alias("lookalikes"),
     )
+    return exceptions, found["lookalikes"] > 0
 
 
 def _verdicts(fragments: DataFrame) -> DataFrame:
@@ -217,7 +231,11 @@ def _verdicts(fragments: DataFrame) -> DataFrame:
     opening, closing = (F.when(F.col(side), '"') for side in ("starts_quoted", "ends_quoted"))
     closed = F.concat_ws("", opening, "fragment", closing)
     badly_quoted, fields = F.col("stray_quote") | F.col("never_closed"), F.col("fields")
-    problem = F.when(badly_quoted, "quoting").when(fields != len(STAGING.columns), "field_count")
+    problem = (
+        F.when(badly_quoted, "quoting")
+        .when(fields != len(STAGING.columns), "field_count")
+        .when(~F.col("is_utf8"), "encoding")
+    )
     return (
         fragments.withColumn("blanked", F.regexp_replace(closed, _WHOLLY_QUOTED_FIELD, ""))
         .groupBy(*_RECORD_KEY)
@@ -226,6 +244,7 @@ def _verdicts(fragments: DataFrame) -> DataFrame:
             F.min("line_no").alias("first_line"),
             F.bool_or(F.col("blanked").contains('"')).alias("stray_quote"),
             F.bool_and("ends_quoted").alias("never_closed"),
+            F.bool_and(F.is_valid_utf8("fragment")).alias("is_utf8"),
             (F.sum(_occurrences(",", "blanked")) + 1).alias("fields"),
         )
         .where("NOT is_header")

@@ -28,7 +28,7 @@ DEFAULT_BATCH_SIZE = 5000
 LOAD_ATTEMPTS = 3
 
 # An embedded database is thrown away with its application, so it need not wait for the disk.
-_EMBEDDED_SETTINGS = {"derby.system.durability": "test", "derby.storage.pageCacheSize": "20000"}
+_EMBEDDED_SETTINGS = {"derby.system.durability": "test", "derby.storage.pageCacheSize": "8000"}
 
 
 class LoadError(RuntimeError):
@@ -69,7 +69,10 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> Database:
         """Return the database that `spark.tillhouse.jdbc.url` names, or else an embedded one."""
         url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url, properties_from_environment()) if url else cls.embedded(spark)
+        if url:
+            return cls(spark, url, properties_from_environment())
+        log.warning("%s is not set; using a database that ends with the application", URL_SETTING)
+        return cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
