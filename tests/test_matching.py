@@ -11,7 +11,9 @@ import pytest
 from tests.comparison import bag
 from tests.tables import frame
 from tillhouse.operators.components import edges_by_shared_key, with_components
-from tillhouse.operators.edit_distance import similar_pairs
+from tillhouse.operators.edit_distance import two_edit_patterns
+
+LETTERS = "aab\N{DOG}"
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -23,20 +25,31 @@ def edit_distance(first: str, second: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_edits", "max_bucket_entries"), [(1, 3), (2, 6), (2, 1000)])
-def test_no_close_pair_is_missed_however_crowded_its_bucket(spark, max_edits, max_bucket_entries):
-    rng = random.Random(max_edits)
-    stems = ("".join(rng.choices("ab\N{DOG}", k=rng.randint(1, 7))) for _ in range(250))
-    names = sorted({(rng.choice("xxy"), stem + rng.choice(["", " ltd."])) for stem in stems})
-    texts = [(number, *name) for number, name in enumerate(names)]
+def mutated(rng: random.Random, text: str) -> str:
+    for _ in range(rng.randint(1, 3)):
+        place = rng.randint(0, len(text))
+        text = text[:place] + rng.choice(["", *LETTERS]) + text[place + rng.randint(0, 1) :]
+    return text
 
-    rows = frame(spark, texts, id="bigint", block="string", text="string")
 
-    assert bag(similar_pairs(rows, max_edits, max_bucket_entries)) == Counter(
-        (a, b)
-        for (a, block, text), (b, other_block, other_text) in combinations(texts, 2)
-        if block == other_block and edit_distance(text, other_text) <= max_edits
-    )
+@pytest.mark.parametrize(("blocks", "block_size"), [(1500, 2), (100, 6), (2, 200)])
+def test_texts_share_a_pattern_exactly_if_they_are_close(spark, blocks, block_size):
+    rng = random.Random(blocks)
+    texts, close_pairs = [], set()
+    for block in range(blocks):
+        # The misspellings are made up for the test.
+        original = "".join(rng.choices(LETTERS, k=rng.randint(1, 12)))
+        spellings = sorted({original, *(mutated(rng, original) for _ in range(block_size - 1))})
+        numbered = list(enumerate(spellings, start=len(texts)))
+        texts += [(number, block, text) for number, text in numbered]
+        for (a, first), (b, second) in combinations(numbered, 2):
+            if edit_distance(first, second) <= 2:
+                close_pairs.add((a, b))
+
+    patterns = two_edit_patterns(frame(spark, texts, id="bigint", block="int", text="string"))
+
+    sharing = patterns.toDF("a", "key").join(patterns.toDF("b", "key"), "key").where("a < b")
+    assert set(bag(sharing.select("a", "b"))) == close_pairs
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):

@@ -17,8 +17,8 @@ from tillhouse.runtime.scratch import materialize, materialize_counting
 
 def edges_by_shared_key(nodes: DataFrame) -> DataFrame:
     """Connect the `id`s that share a `key`, each to the smallest, rather than all to all."""
-    keys = nodes.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("holders"))
-    shared = materialize(keys.where("holders > 1"), "shared-keys")
+    keys = nodes.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last"))
+    shared = materialize(keys.where("b < last").drop("last"), "shared-keys")
     return lookup(nodes, shared).selectExpr("id AS a", "b")
 
 

@@ -1,96 +1,77 @@
-"""Finding all pairs of texts within a few edits of each other, without comparing all pairs.
+"""Finding the texts that are within two edits of each other, without comparing any two.
 
-Cut a text into one more segment than the edits allowed: any text that close contains one of the
-segments unchanged, near the same position (Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts are
-therefore compared only if they meet in a segment's bucket.
+Two texts are that close exactly if both fit one *pattern* `head ? middle ? tail`, where each gap
+stands for one character or none. Patterns can therefore be used as plain join or grouping keys.
 
-A common segment, such as the ending ", Ltd.", makes a crowded bucket. What is left of two close
-texts without their shared segment is just as close, so a crowded bucket is cut again by the same
-rule, as often as it takes. No pair is missed and none is capped.
+A text has a pattern for every two positions, but few are needed. The first edit can be placed where
+the two texts part when read from the front, and the last where they part when read from the back.
+So only positions at which a text parts from some other one are tried, a handful however long it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
-from tillhouse.runtime.scratch import materialize, materialize_counting
+from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import estimated_bytes, shuffle_partitions
 
-MAX_BUCKET_ENTRIES = 100
+STORED_BYTES_PER_TASK = 64 * 2**10
 
 
-def similar_pairs(
-    texts: DataFrame, max_edits: int, max_bucket_entries: int = MAX_BUCKET_ENTRIES
-) -> DataFrame:
-    """Return ids `a` < `b` for all texts of one block that are at most `max_edits` apart.
+def two_edit_patterns(texts: DataFrame) -> DataFrame:
+    """Return `id` and `key`; two texts share a key exactly if they are close and in one block.
 
-    `texts` has the columns `id`, `block` and `text`; texts are non-empty and distinct in a block.
+    `texts` has the columns `id`, `block` and `text`, is distinct in the last two, and is read
+    several times. An edit inserts, deletes or replaces one code point.
     """
-    placed = _placed_in_buckets(texts, max_edits, max_bucket_entries)
-    probes = placed.where("NOT is_entry").select("bucket", "id", "block", "text")
-    entries = placed.where("is_entry").selectExpr(
-        "bucket", "id AS entry_id", "block AS entry_block", "text AS entry_text"
+    head, tail, first_gap, last_gap = map(F.col, ("head", "tail", "first_gap", "last_gap"))
+    after_head = F.length("text") - head
+    middle = after_head - first_gap - last_gap - tail
+    # If one text only lacks characters of the other, the tail can begin right behind the gaps.
+    tails = F.array_union("tails", F.sequence(after_head - 2, after_head))
+    pattern = F.struct(
+        "block",
+        F.left("text", head).alias("head"),
+        F.substr("text", head + first_gap + 1, middle).alias("middle"),
+        F.right("text", tail).alias("tail"),
     )
     return (
-        lookup(probes, entries)
-        .where("length(text) > length(entry_text) OR id > entry_id")
-        .where("block = entry_block")
-        .where(F.levenshtein("text", "entry_text", max_edits) > 0)
-        .selectExpr("least(id, entry_id) AS a", "greatest(id, entry_id) AS b")
-        .distinct()
+        _spread(materialize(texts.join(_partings(texts), "id"), "partings"))
+        .withColumn("head", F.explode("heads"))
+        .withColumn("tail", F.explode(tails))
+        .withColumn("first_gap", F.explode(F.lit([0, 1])))
+        .withColumn("last_gap", F.explode(F.lit([0, 1])))
+        .where((tail >= 0) & (middle >= 0))
+        .select("id", pattern.alias("key"))
     )
 
 
-def _placed_in_buckets(texts: DataFrame, max_edits: int, max_entries: int) -> DataFrame:
-    """Place each text as an entry, and as a probe for entries that are shorter by `extra`."""
-    entries = texts.withColumns({"is_entry": F.lit(True), "extra": F.lit(0)})
-    probes = texts.withColumns({"is_entry": F.lit(False), "extra": _each_up_to(max_edits)})
-    rows = entries.unionByName(probes).where("length(text) > extra")
-    rows = rows.selectExpr("*", "xxhash64(block, length(text) - extra) AS bucket", "text AS rest")
-    settled = []
-    while True:
-        rows = _cut_by_segment(rows, max_edits)
-        divisible = rows.where(F.col("is_entry") & (F.length("rest") > max_edits))
-        crowded = divisible.groupBy("bucket").count().where(F.col("count") > max_entries)
-        crowded, crowded_count = materialize_counting(crowded.select("bucket"), "crowded")
-        if not crowded_count:
-            return union_all([*settled, rows])
-        settled.append(lookup(rows, crowded, how="left_anti"))
-        rows = materialize(lookup(rows, crowded, how="left_semi"), "crowded-rows")
-
-
-def _cut_by_segment(rows: DataFrame, max_edits: int) -> DataFrame:
-    """Move each row to a bucket per segment of its `rest`, and remove that segment from it.
-
-    The first unchanged segment `n` has `n` edits before it and the others after it, which limits
-    how far it can have shifted in a probe.
-    """
-    segment, extra, start, stop = map(F.col, ("segment", "extra", "start", "stop"))
-    edits_after = max_edits - segment
-    probe_shifts = F.sequence(
-        F.greatest(-segment, extra - edits_after), F.least(segment, extra + edits_after)
+def _partings(texts: DataFrame) -> DataFrame:
+    """Return the lengths of each text's `heads` and `tails` after which it parts from another."""
+    steps = (
+        _spread(texts)
+        .selectExpr("*", "stack(2, 'head', text, 'tail', reverse(text)) AS (side, letters)")
+        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length("letters"))))
+        .select(
+            "id",
+            "side",
+            "length",
+            F.xxhash64("block", "side", F.left("letters", "length")).alias("stem"),
+            F.xxhash64(F.substr("letters", F.col("length") + 1, F.lit(1))).alias("next"),
+        )
     )
-    shifts = F.when(F.col("is_entry"), F.array(F.lit(0))).otherwise(probe_shifts)
-
-    def boundary(index: Column) -> Column:
-        in_entry = (index * (F.length("rest") - extra) / (max_edits + 1)).cast("int")
-        return in_entry + F.col("shift")
-
-    cut = {
-        "bucket": F.xxhash64("bucket", segment, F.substr("rest", start + 1, stop - start)),
-        "rest": F.concat(F.left("rest", start), F.substr("rest", stop + 1)),
-    }
-    return (
-        rows.withColumn("segment", _each_up_to(max_edits))
-        .withColumn("shift", F.explode(shifts))
-        .withColumns({"start": boundary(segment), "stop": boundary(segment + 1)})
-        .where("start >= 0 AND stop <= length(rest)")
-        .withColumns(cut)
-        .select(*rows.columns)
+    stems = steps.groupBy("stem").agg((F.min("next") < F.max("next")).alias("forks"))
+    forks = materialize(stems.where("forks").select("stem"), "forks")
+    lengths = (
+        F.collect_list(F.when(F.col("side") == side, F.col("length"))).alias(f"{side}s")
+        for side in ("head", "tail")
     )
+    return lookup(steps, forks, how="left_semi").groupBy("id").agg(*lengths)
 
 
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(last)))
+def _spread(texts: DataFrame) -> DataFrame:
+    """Share out texts thinly, because each is about to become a hundred rows or so."""
+    tasks = estimated_bytes(texts) // STORED_BYTES_PER_TASK + 1
+    return texts.repartition(min(tasks, shuffle_partitions(texts.sparkSession)), "id")

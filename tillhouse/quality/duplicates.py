@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import edges_by_shared_key, with_components
-from tillhouse.operators.edit_distance import similar_pairs
+from tillhouse.operators.edit_distance import two_edit_patterns
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.dimensions import numbered_members
 from tillhouse.plans.staging import read_staging
@@ -18,8 +18,6 @@ PLACEHOLDER_EMAIL = "none@unknown.example"
 
 HOME = ("customer_first_name", "customer_last_name", "customer_country", "customer_postal_code")
 
-MAX_NAME_EDITS = 2
-
 
 def cluster_customers(customers: DataFrame) -> DataFrame:
     """Cluster numbered customers that share an e-mail address, or a name and a postal code."""
@@ -36,8 +34,8 @@ def cluster_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def group_suppliers(suppliers: DataFrame, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
-    """Group numbered suppliers of one city whose names are a few edits apart, ignoring case.
+def group_suppliers(suppliers: DataFrame) -> DataFrame:
+    """Group numbered suppliers of one city whose names are two edits apart or less, ignoring case.
 
     Each spelling is compared once, through the first supplier that uses it.
     """
@@ -46,7 +44,7 @@ def group_suppliers(suppliers: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Da
     )
     spellings = materialize(names.groupBy("block", "text").agg(F.min("id").alias("id")), "names")
     same_spelling = lookup(names, spellings.withColumnRenamed("id", "b")).selectExpr("id AS a", "b")
-    edges = same_spelling.unionByName(similar_pairs(spellings, max_edits))
+    edges = same_spelling.unionByName(edges_by_shared_key(two_edit_patterns(spellings)))
     return with_components(suppliers.select("id", "supplier_name"), edges).selectExpr(
         "id AS supplier_id",
         "supplier_name",

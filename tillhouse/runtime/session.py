@@ -34,11 +34,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Return the size that Spark plans `frame` with. For a scan, it follows from the files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Tell whether Spark's size estimate for `frame` is within the broadcast threshold."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
