@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparison import bag
 from tests.tables import frame
-from tillhouse.operators.frames import COPIES_PER_CHUNK, repeat_rows
+from tillhouse.operators.frames import COPIES_PER_CHUNK, MIN_COPIES_PER_TASK, repeat_rows
 from tillhouse.operators.ordering import with_ranks, with_row_numbers, with_running_sums
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -62,7 +62,7 @@ def test_ties_share_a_rank_and_leave_a_gap(spark):
     )
 
 
-def test_copies_are_counted_across_chunks(spark):
-    times = [1, COPIES_PER_CHUNK, 2 * COPIES_PER_CHUNK + 1]
+def test_copies_are_counted_across_chunks_and_tasks(spark):
+    times = [1, COPIES_PER_CHUNK, COPIES_PER_CHUNK + 1, MIN_COPIES_PER_TASK]
     copies = repeat_rows(frame(spark, zip(times), times="bigint"), "times", "copy")
     assert bag(copies) == Counter((count, copy) for count in times for copy in range(count))

@@ -16,6 +16,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.runtime.scratch import materialize, materialize_counting
+from tillhouse.runtime.session import shuffle_partitions
 
 MAX_SMALL_BASKET = 64
 TILE_SIZE = 200
@@ -180,8 +181,11 @@ def _pairs_within(members: DataFrame) -> DataFrame:
     right = tiled.selectExpr(
         "basket", "explode(sequence(0L, tile)) AS low", "tile AS high", "item AS y"
     )
+    # The pairs far outnumber the members, so Spark must not merge the seemingly small partitions.
+    tile_pair = ["basket", "low", "high"]
     return (
-        left.join(right.hint("merge"), ["basket", "low", "high"])
+        left.repartition(shuffle_partitions(members.sparkSession), *tile_pair)
+        .join(right.hint("merge"), tile_pair)
         .where("low < high OR x < y")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )

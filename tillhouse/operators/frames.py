@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.runtime.session import shuffle_partitions
 
 COPIES_PER_CHUNK = 1024
+MIN_COPIES_PER_TASK = 50_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,12 +66,14 @@ def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
     Rows are first cut into chunks of copies and the chunks spread over the cluster, so a row with
     billions of copies neither builds a huge array nor keeps one task busy.
     """
+    total = rows.agg(F.sum(times)).first()[0] or 0
+    tasks = min(total // MIN_COPIES_PER_TASK + 1, shuffle_partitions(rows.sparkSession))
     last = F.col(times).cast("bigint") - 1
     chunk_starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
     chunk = F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_CHUNK - 1), last))
     return (
         rows.withColumn("_start", F.explode(chunk_starts))
-        .repartition(shuffle_partitions(rows.sparkSession))
+        .repartition(tasks)
         .withColumn(index, F.explode(chunk))
         .drop("_start")
     )

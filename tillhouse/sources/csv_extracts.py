@@ -165,17 +165,17 @@ def staging_rows(records: DataFrame) -> DataFrame:
     has_marker = reduce(or_, map(text.contains, _PARSER_MARKERS))
     # Spark also reads its `nullValue` as null, so that has to be a text which no field holds.
     parsed = F.from_csv(text, STAGING.schema, {"escape": '"', "nullValue": uuid4().hex})
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    either = records.select(
-        "file_name",
-        F.when(~has_marker, parsed).alias("parsed"),
-        F.when(has_marker, F.transform(fields, _cell)).alias("cells"),
-    )
-    columns = (
-        f"coalesce(parsed.{column}, get(cells, {index})) AS {column}"
-        for index, column in enumerate(STAGING.columns)
-    )
-    return either.selectExpr("file_name", *columns)
+    row = F.when(has_marker, _split_by_pattern(text)).otherwise(parsed)
+    return records.select("file_name", row.alias("row")).select("file_name", "row.*")
+
+
+def _split_by_pattern(record: Column) -> Column:
+    def as_row(cells: Column) -> Column:
+        return F.struct(*(cells[index].alias(name) for index, name in enumerate(STAGING.columns)))
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    # As the argument of a function, the cells are computed once and not for every column.
+    return F.transform(F.array(F.transform(fields, _cell)), as_row)[0]
 
 
 def _cell(field: Column) -> Column:

@@ -15,6 +15,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.plans.fact import number_sales, sales_and_rejected, with_member_ids
 from tillhouse.plans.fingerprints import key_map
 from tillhouse.plans.merge import merge_members, next_id, stored_members
+from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.members import CUSTOMERS, PRODUCTS, SALE_KINDS, SELLERS, STORES, MemberKind
 from tillhouse.schema.staging import REJECTED, STAGING
@@ -58,7 +59,9 @@ def stream_snowflake_load(
     return labelled_sales(target)
 
 
-def _load_batch(target: Lake, staging: DataFrame, batch_id: int) -> None:
+def _load_batch(target: Lake, batch: DataFrame, batch_id: int) -> None:
+    # Every use of a micro-batch reads all its columns. From a copy, each member reads only its own.
+    staging = materialize(batch, "batch")
     read = partial(target.read_batches_before, batch_id=batch_id)
     add = partial(target.write_batch, batch_id=batch_id)
 
