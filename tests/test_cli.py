@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparison import assert_matches_sql, bag
 from tests.tables import csv_text, staging_row, stored_row, write_files, write_tables
-from tillhouse.cli import build_parser, main
+from tillhouse.cli import main
 from tillhouse.definitions import definition
 from tillhouse.marts.stores import STORE_AVG_CHECK
 from tillhouse.plans.denormalize import WIDE_SALES
@@ -81,5 +81,15 @@ def test_a_report_is_stored_but_never_over_an_existing_folder(spark, odd_dir, ta
     assert_matches_sql(stored, definition("reports/stock_at_risk"), odd_dir)
 
 
-def test_help_says_what_each_job_does():
-    assert "Rebuild the nineteen marts" in build_parser().format_help()
+@pytest.mark.parametrize(
+    ("command", "text"),
+    [
+        ([], "Rebuild the nineteen marts"),
+        (["report"], "Score every buying customer"),
+        (["stream"], "Keep the ten best sellers current"),
+    ],
+)
+def test_help_says_what_each_job_does(capsys, command, text):
+    with pytest.raises(SystemExit):
+        main([*command, "--help"])
+    assert text in capsys.readouterr().out

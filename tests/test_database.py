@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, bag
+from tests.sessions import with_settings
 from tests.tables import one_of_each_dimension, stored_row, write_tables
 from tillhouse.definitions import definition
 from tillhouse.marts.stores import TOP_STORES
@@ -16,7 +17,7 @@ from tillhouse.plans.snowflake import refresh_snowflake
 from tillhouse.schema.staging import STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import CUSTOMER, CUSTOMER_PET, PRODUCT, SALES_FACT, SNOWFLAKE, STORE
-from tillhouse.sources.database import Database, LoadError, properties_from_environment
+from tillhouse.sources.database import CONNECTIONS_SETTING, Database, LoadError
 from tillhouse.sources.dialects import dialect_for
 from tillhouse.sources.lake import Lake
 
@@ -107,9 +108,15 @@ def test_clickhouse_stores_a_mart_by_its_order_key():
     assert statement.endswith('MergeTree ORDER BY tuple("as_of_date", "total_revenue", "store_id")')
 
 
-def test_credentials_come_from_the_environment_and_stay_out_of_logs(spark, monkeypatch):
-    # The password is made up for the test.
-    monkeypatch.setenv("TILLHOUSE_JDBC_PASSWORD", "made-up")
-    database = Database(spark, "jdbc:postgresql://host/sales", properties_from_environment())
-    assert database.properties["password"] == "made-up"
+def test_limits_come_from_the_session_and_the_login_from_the_environment(spark, monkeypatch):
+    # The login is made up for the test.
+    monkeypatch.setenv("TILLHOUSE_JDBC_USER", "made-up-user")
+    monkeypatch.setenv("TILLHOUSE_JDBC_PASSWORD", "made-up-common")
+    monkeypatch.setenv("TILLHOUSE_TARGET_PASSWORD", "made-up-own")
+
+    with with_settings(spark, {CONNECTIONS_SETTING: "64"}):
+        database = Database.at(spark, "jdbc:postgresql://host/sales", "target")
+
+    assert (database.connections, database.batch_size) == (64, 5000)
+    assert database.properties == {"user": "made-up-user", "password": "made-up-own"}
     assert "made-up" not in repr(database)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from tillhouse.runtime.session import build_session
 from tillhouse.schema.members import SALE_KINDS
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
 from tillhouse.sources.csv_extracts import ExtractFolder
-from tillhouse.sources.database import DEFAULT_BATCH_SIZE, Database, properties_from_environment
+from tillhouse.sources.database import Database
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.storage import Storage
 from tillhouse.streaming.extracts import start_extract_load
@@ -148,24 +148,23 @@ _OPTIONS = {
     "--source": {"required": True, "help": "the location to read"},
     "--target": {"required": True, "help": "the location to write"},
     "--as-of": {"type": date.fromisoformat, "help": "the day of the run (default: today)"},
-    "--batch-size": {"type": int, "help": "rows per database insert (default: %(default)s)"},
     "--crlf": {"action": "store_true", "help": "let a carriage return end a line of an extract"},
     "--set-aside": {"action": "store_true", "help": "skip damaged files instead of stopping"},
     "--row-grain": {"action": "store_true", "help": "store a pet once per staging row"},
     "--every": {"help": "a trigger interval, such as '1 minute'"},
     "--output": {"help": "a new folder for the result as Parquet"},
     "stream": {"choices": ["extracts", *_TABLE_STREAMS]},
-    "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of %(choices)s"},
+    "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of those listed below"},
 }
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
-    ingest: ["--source", "--target", "--set-aside", "--crlf", "--batch-size"],
-    snowflake: ["--source", "--target", "--row-grain", "--batch-size"],
-    marts: ["--source", "--target", "--as-of", "--batch-size"],
+    ingest: ["--source", "--target", "--set-aside", "--crlf"],
+    snowflake: ["--source", "--target", "--row-grain"],
+    marts: ["--source", "--target", "--as-of"],
     load: ["--source", "--target", "--as-of", "--row-grain", "--crlf"],
     reconcile: ["--source", "--target"],
-    publish: ["--source", "--target", "--batch-size"],
-    widen: ["--source", "--target", "--batch-size"],
+    publish: ["--source", "--target"],
+    widen: ["--source", "--target"],
     merge: ["--source", "--target"],
     upsert: ["--source", "--target"],
     trend: ["--source", "--target"],
@@ -181,9 +180,16 @@ def build_parser() -> ArgumentParser:
         "tillhouse", description=__doc__, formatter_class=RawDescriptionHelpFormatter
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    variants = {report: REPORTS, stream: {"extracts": start_extract_load, **_TABLE_STREAMS}}
     for job, options in _COMMANDS.items():
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job, as_of=date.today(), batch_size=DEFAULT_BATCH_SIZE)
+        command = commands.add_parser(
+            job.__name__,
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=_listing(variants.get(job, {})),
+            formatter_class=RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(job=job, as_of=date.today())
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -204,13 +210,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _listing(functions: Mapping[str, Callable]) -> str:
+    summaries = {name: function.__doc__.splitlines()[0] for name, function in functions.items()}
+    return "\n".join(f"{name}\n    {summary}" for name, summary in summaries.items())
+
+
 def _storage(spark: SparkSession, args: Namespace, role: str) -> Storage:
     location = getattr(args, role)
-    if not location.startswith("jdbc:"):
-        return Lake(spark, location)
-    own_properties = properties_from_environment(f"TILLHOUSE_{role.upper()}_")
-    properties = properties_from_environment() | own_properties
-    return Database(spark, location, properties, batch_size=args.batch_size)
+    if location.startswith("jdbc:"):
+        return Database.at(spark, location, role)
+    return Lake(spark, location)
 
 
 def _storages(spark: SparkSession, args: Namespace) -> tuple[Storage, Storage]:

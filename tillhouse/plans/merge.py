@@ -131,7 +131,10 @@ def staging_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_product_id_remap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which products a full refresh would keep, under which id, and which it would not."""
+    """Show which products a full refresh would keep, under which id, and which it would not.
+
+    A refresh renumbers all products, so systems that have stored the old ids need this map.
+    """
     lake = Lake(spark, data_dir)
     return remap_product_ids(lake.read(STAGING), lake.read)
 

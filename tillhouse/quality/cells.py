@@ -82,7 +82,10 @@ def dq_staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per required column, the staging rows that the warehouse would refuse."""
+    """Count, per required column, the staging rows that the warehouse would refuse.
+
+    Empty text is a value and passes. A blank, unreadable or oversized number or date does not.
+    """
     return not_null_violations(read_staging(spark, data_dir))
 
 

@@ -35,7 +35,10 @@ def key_clashes(feed: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sale ids that would break the fact's primary key if the feed were appended."""
+    """List the sale ids that would break the fact's primary key if the feed were appended.
+
+    More `feed_rows` than `messages` means redelivery; several messages for an id are corrections.
+    """
     lake = Lake(spark, data_dir)
     return key_clashes(lake.read(FACT_FEED), lake.read(SALES_FACT))
 

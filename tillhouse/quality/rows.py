@@ -89,12 +89,20 @@ def source_id_conflicts(staging: DataFrame, kind: MemberKind) -> DataFrame:
 
 
 def dq_unresolved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile staging with the fact: the rows and revenue that each key lookup loses."""
+    """Reconcile staging with the fact: the rows and revenue that each key lookup loses.
+
+    Each row counts once, under its first incomplete member, so the counts add up to staging and the
+    outcome `loaded` equals the fact.
+    """
     return load_outcomes(read_staging(spark, data_dir))
 
 
 def dq_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sales that staging holds more than once, and the revenue they overstate."""
+    """List the sales that staging holds more than once, and the revenue they overstate.
+
+    A load keeps repeats, because two equal sales can both be real. Rows count as equal here
+    whatever their source ids, padding and spelling of numbers and dates.
+    """
     return repeated_sales(read_staging(spark, data_dir))
 
 

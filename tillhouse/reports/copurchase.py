@@ -57,7 +57,11 @@ def rank_by_centrality(baskets: Baskets) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of products that share at least three baskets, with their lift."""
+    """Find the pairs of products that share at least three baskets, with their lift.
+
+    A best-seller shares many baskets with everything. Lift corrects for that: it is 1 for products
+    that meet just as often as chance would have it.
+    """
     return pairs_with_lift(shopping_baskets(Lake(spark, data_dir).read(SALES_FACT)))
 
 

@@ -98,7 +98,11 @@ def sales_by_pet_and_category(warehouse: Storage) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buying customer from 1 to 5 on recency, frequency and spending."""
+    """Score every buying customer from 1 to 5 on recency, frequency and spending.
+
+    Higher is better and equal values score alike, so a campaign can pick, say, those who used to
+    spend much but have not come for long.
+    """
     return score_customers(Lake(spark, data_dir).read(SALES_FACT))
 
 

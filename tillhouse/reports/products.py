@@ -150,13 +150,21 @@ def top_products_per_category_quarter(spark: SparkSession, data_dir: str) -> Dat
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly revenue per category without gaps, with its growth and the year to date."""
+    """Report monthly revenue per category without gaps, with its growth and the year to date.
+
+    Growth is measured against the month before and the same month a year before. It is null where
+    that month is before the first sale or earned nothing.
+    """
     inputs = MartInputs(Lake(spark, data_dir))
     return monthly_growth(inputs.sales, inputs.products)
 
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by revenue and class them A, B or C."""
+    """Rank all products by revenue and class them A, B or C.
+
+    Class A holds the few products that bring the first 80% of revenue and deserve the closest stock
+    control, and class B those up to 95%. Products whose returns outweigh their sales are left out.
+    """
     return classify_by_revenue(Lake(spark, data_dir).read(SALES_FACT))
 
 

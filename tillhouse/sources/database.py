@@ -23,8 +23,11 @@ from tillhouse.sources.storage import load_parents_first
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.tillhouse.jdbc.url"
-ENVIRONMENT_PREFIX = "TILLHOUSE_JDBC_"
+BATCH_SIZE_SETTING = "spark.tillhouse.jdbc.batchSize"
+CONNECTIONS_SETTING = "spark.tillhouse.jdbc.connections"
+
 DEFAULT_BATCH_SIZE = 5000
+DEFAULT_CONNECTIONS = 8
 LOAD_ATTEMPTS = 3
 
 # An embedded database is thrown away with its application, so it need not wait for the disk.
@@ -35,15 +38,6 @@ class LoadError(RuntimeError):
     """A table cannot take its rows, or does not hold them after the load."""
 
 
-def properties_from_environment(prefix: str = ENVIRONMENT_PREFIX) -> dict[str, str]:
-    """Read connection properties from variables such as `TILLHOUSE_JDBC_PASSWORD`."""
-    return {
-        name.removeprefix(prefix).lower(): value
-        for name, value in os.environ.items()
-        if name.startswith(prefix)
-    }
-
-
 @dataclass(frozen=True)
 class Database:
     """A JDBC database.
@@ -62,15 +56,29 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = DEFAULT_BATCH_SIZE
     fetch_size: int = 1000
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
     rows_per_scan: int = 25_000
 
+    @classmethod
+    def at(cls, spark: SparkSession, url: str, role: str = "jdbc") -> Database:
+        """Return the database at `url`, with the session's limits and the environment's login.
+
+        Variables `TILLHOUSE_<ROLE>_*` take precedence over the common `TILLHOUSE_JDBC_*`.
+        """
+        return cls(
+            spark,
+            url,
+            _properties_from_environment("jdbc") | _properties_from_environment(role),
+            batch_size=int(spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))),
+            connections=int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))),
+        )
+
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
         """Return the database that `spark.tillhouse.jdbc.url` names, or else an embedded one."""
         url = spark.conf.get(URL_SETTING, None)
         if url:
-            return cls(spark, url, properties_from_environment())
+            return cls.at(spark, url)
         log.warning("%s is not set; using a database that ends with the application", URL_SETTING)
         return cls.embedded(spark)
 
@@ -201,6 +209,16 @@ class Database:
                 yield statement
 
 
+def _properties_from_environment(role: str) -> dict[str, str]:
+    """Read connection properties from variables such as `TILLHOUSE_JDBC_PASSWORD`."""
+    prefix = f"TILLHOUSE_{role.upper()}_"
+    return {
+        name.removeprefix(prefix).lower(): value
+        for name, value in os.environ.items()
+        if name.startswith(prefix)
+    }
+
+
 def _text_length_buckets(table: Table, buckets: int) -> list[str]:
     """Share out the rows of a table without a key by their length, which any database can tell."""
     texts = (column for column, sql_type in table.columns.items() if sql_type == "string")

@@ -38,7 +38,7 @@ class Lake:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Lake:
-        """Return the lake at `root`, or without one a new lake that ends with the application."""
+        """Return the lake at `root`, or without one a new lake in scratch space, for a trial."""
         return cls(spark, root or new_folder(spark, "lake"))
 
     @property
