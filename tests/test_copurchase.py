@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.comparison import bag
+from tests.sessions import CLUSTER_LIKE, with_settings
 from tests.tables import frame
 from tillhouse.operators import baskets as basket_operators
 from tillhouse.operators.baskets import Baskets, frequent_pairs, neighbour_counts
@@ -53,8 +54,8 @@ def test_neighbours_are_counted_once_across_small_and_large_baskets(spark, clust
     assert dict(counts.collect()) == Counter(item for pair in shared_baskets() for item in pair)
 
 
-@pytest.mark.parametrize("max_small", [100, 5])
-def test_scores_solve_the_pagerank_equations(spark, max_small):
+@pytest.mark.parametrize(("max_small", "settings"), [(100, {}), (5, {}), (5, CLUSTER_LIKE)])
+def test_scores_solve_the_pagerank_equations(spark, max_small, settings):
     items = sorted({item for pair in shared_baskets() for item in pair})
     weights = np.zeros((len(items), len(items)))
     for (a, b), weight in shared_baskets().items():
@@ -62,7 +63,8 @@ def test_scores_solve_the_pagerank_equations(spark, max_small):
     walk = np.eye(len(items)) - 0.85 * weights / weights.sum(axis=0)
     scores = np.linalg.solve(walk, np.full(len(items), 0.15 / len(items)))
 
-    ranked = sorted(rank_by_centrality(gathered(spark, max_small)).collect())
+    with with_settings(spark, settings):
+        ranked = sorted(rank_by_centrality(gathered(spark, max_small)).collect())
 
     assert [row.product_id for row in ranked] == items
     assert [row.neighbours for row in ranked] == np.count_nonzero(weights, axis=0).tolist()

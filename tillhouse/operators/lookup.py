@@ -90,7 +90,7 @@ def salted_join(
     random salt would not, and identical rows still part. Floating-point columns are left out, as
     their last digits can differ between attempts.
     """
-    if hot_keys is None:
+    if hot_keys is None or fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
