@@ -21,7 +21,7 @@ from tillhouse.reports import copurchase, customers, products, sellers, stores
 
 Report = Callable[[SparkSession, str], DataFrame]
 
-_CHECKS: tuple[Report, ...] = (
+_DATA_QUALITY: tuple[Report, ...] = (
     extracts.dq_malformed_records,
     cells.dq_staging_profile,
     cells.dq_not_null,
@@ -80,4 +80,4 @@ DATED_REPORTS = {
     recommendations.product_recommendations,
 }
 
-REPORTS = {report.__name__: report for report in (*_CHECKS, *_ANALYSES, *_MODELS)}
+REPORTS = {report.__name__: report for report in (*_DATA_QUALITY, *_ANALYSES, *_MODELS)}
