@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 from tillhouse.operators.lookup import ROWS_PER_SALT_SETTING
 from tillhouse.runtime.session import JOB_SETTINGS
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 # Nothing is broadcast, no partitions are merged, and a key with a handful of rows is hot.
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    COALESCING: "false",
     ROWS_PER_SALT_SETTING: "4",
 }
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import bag
+from tests.sessions import COALESCING, with_settings
 from tests.tables import frame
 from tillhouse.operators.frames import null_safe_join
 from tillhouse.operators.lookup import find_hot_keys, lookup
@@ -34,6 +35,17 @@ def test_no_task_gets_most_of_a_hot_key(cluster_like, sales, labels, hot):
     assert max(rows_per_task.values()) < 0.6 * rows_per_task.total()
 
 
+def test_every_one_of_many_hot_keys_is_split(spark, cluster_like):
+    rows = spark.range(1_500 * 8, numPartitions=1).selectExpr("id % 1500 AS key")
+    many = {"spark.sql.shuffle.partitions": "200", COALESCING: "true"}
+    with with_settings(spark, many):
+        assert bag(find_hot_keys(rows, ["key"]).select("_salts")) == {(2,): 1_500}
+
+
+def test_keys_far_below_a_partition_are_not_salted(spark, cluster_like):
+    assert find_hot_keys(spark.range(1_500 * 8).selectExpr("id % 1500 AS key"), ["key"]) is None
+
+
 def test_even_keys_are_not_salted(cluster_like, labels):
     assert find_hot_keys(labels, ["key"]) is None
 

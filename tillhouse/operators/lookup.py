@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import top_k
-from tillhouse.runtime.scratch import materialize_counting
+from tillhouse.runtime.scratch import materialize_measuring
 from tillhouse.runtime.session import fits_broadcast, shuffle_partitions
 
 ROWS_PER_SALT_SETTING = "spark.tillhouse.lookup.rowsPerSalt"
@@ -19,12 +18,9 @@ DEFAULT_ROWS_PER_SALT = 5_000
 # The sample is sized so that a key with one salt's worth of rows is seen this often.
 SAMPLED_ROWS_PER_SALT = 10
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under a thousandth of the rows, and
-# is joined unsalted.
-MAX_HOT_KEYS = 1_000
-
-# Further salts would spread a key no better, and only make more copies of its dimension row.
-MAX_SALTS_PER_PARTITION = 16
+# A salt never takes less than this part of a mean partition, as smaller ones would spread a key no
+# better. That bounds the salts of all keys together, and so the broadcast list of hot keys.
+SALTS_PER_PARTITION = 16
 
 
 def lookup(
@@ -58,23 +54,28 @@ def lookup(
 
 
 def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """Return the `_key_hash` of each hot key with the `_salts` it needs, or None if none is hot."""
+    """Return the `_key_hash` of each hot key with the `_salts` it needs, or None if none is hot.
+
+    Every key is hot that has two salts' worth of rows and an eighth of a mean partition.
+    """
     if fits_broadcast(rows):
         return None
     spark = rows.sparkSession
     rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    most_salts = F.lit(MAX_SALTS_PER_PARTITION * shuffle_partitions(spark))
-    salts = F.least(F.floor(F.count("*") / (fraction * rows_per_salt)), most_salts)
-    needs = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(_key_hash(keys))
-        .agg(salts.alias("_salts"))
-        .where("_salts > 1")
+    sampled_per_salt = min(rows_per_salt, SAMPLED_ROWS_PER_SALT)
+    sample = rows.select(*keys).sample(sampled_per_salt / rows_per_salt, seed=0)
+    frequent, found = materialize_measuring(
+        sample.groupBy(_key_hash(keys)).count().where(F.col("count") >= 2 * sampled_per_salt),
+        "hot-keys",
+        F.expr("nvl(sum(count), 0) AS total"),
+        F.expr("nvl(max(count), 0) AS most"),
     )
-    hottest, found = materialize_counting(top_k(needs, MAX_HOT_KEYS, F.desc("_salts")), "hot-keys")
-    return hottest if found else None
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(spark)
+    sampled_per_salt = max(sampled_per_salt, found["total"] / all_salts)
+    if found["most"] < 2 * sampled_per_salt:
+        return None
+    salts = F.floor(F.col("count") / sampled_per_salt).alias("_salts")
+    return frequent.select("_key_hash", salts).where("_salts > 1")
 
 
 def salted_join(

@@ -7,7 +7,7 @@ are columnar and have a known size, so later steps prune columns and choose join
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -61,10 +61,14 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return them as a scan of a scratch table, without their lineage."""
-    spark = rows.sparkSession
+    return _stored_in(new_folder(rows.sparkSession, label), rows)
+
+
+def materialize_only(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like `materialize` for the result of a job, whose own scratch tables are then removed."""
     folder = new_folder(spark, label)
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    with scratch_scope():
+        return _stored_in(folder, job())
 
 
 def materialize_measuring(
@@ -79,3 +83,8 @@ def materialize_counting(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like `materialize`, and also return the number of rows."""
     stored, measures = materialize_measuring(rows, label, F.expr("count(*) AS rows"))
     return stored, measures["rows"]
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
