@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.pii.candidates import GENERATORS, KINDS
 from tillhouse.llm.pii.detector import Detector
-from tillhouse.llm.pii.rules import Span, rule_spans
+from tillhouse.llm.pii.rules import rule_spans
 from tillhouse.llm.texts import of_text
 
 _RULE_TRIGGER = r"@|[0-9][ ().-]*[0-9]"

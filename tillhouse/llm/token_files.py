@@ -46,7 +46,7 @@ def write_token_files(
     encoder: Encoder,
     folder: str,
     sequence_length: int = 2048,
-    shard_tokens: int = 2**25,
+    shard_tokens: int = 2**24,
 ) -> DataFrame:
     """Write the ids of all documents in ascending `doc_id` order, and return the manifest.
 

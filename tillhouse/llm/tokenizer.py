@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,14 @@ from tillhouse.llm.arrays import binary_slices, bytes_and_offsets, offsets_of
 ID_TYPE = np.dtype("<u4")
 
 # Larger chunks repeat more of their words.
-ENCODING_CHUNK_BYTES = 2**22
+ENCODING_CHUNK_BYTES = 2**21
 
 _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_BYTES = 48
 
+# The library needs hundreds of bytes for each token while it encodes.
+_WORDS_PER_CALL = 2_048
+
 # The first bytes, in UTF-8, of all characters that may count as white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -64,7 +69,7 @@ class Encoder:
         tokenizer, remembered = self._worker_state.value
         encoded = list(map(remembered.get, words))
         unseen = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(unseen, _encode_each(tokenizer, [words[i] for i in unseen])):
+        for index, ids in zip(unseen, _encode_each(tokenizer, map(words.__getitem__, unseen))):
             encoded[index] = ids
             has_room = len(remembered) < _MAX_REMEMBERED_WORDS
             if has_room and len(words[index]) <= _MAX_REMEMBERED_BYTES:
@@ -72,13 +77,14 @@ class Encoder:
         return pa.array(encoded, pa.large_binary())
 
 
-def _encode_each(tokenizer: Tokenizer, parts: list[bytes]) -> list[bytes]:
+def _encode_each(tokenizer: Tokenizer, parts: Iterable[bytes]) -> Iterator[bytes]:
     tokenizer.encode_special_tokens = True
-    texts = [part.decode(errors="replace") for part in parts]
-    encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-    lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
-    offsets = offsets_of(lengths) * ID_TYPE.itemsize
-    return binary_slices(np.array(encoding.ids, ID_TYPE), offsets).to_pylist()
+    texts = (part.decode(errors="replace") for part in parts)
+    while some := list(islice(texts, _WORDS_PER_CALL)):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+        offsets = offsets_of(lengths) * ID_TYPE.itemsize
+        yield from binary_slices(np.array(encoding.ids, ID_TYPE), offsets).to_pylist()
 
 
 def _word_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
@@ -96,4 +102,4 @@ def _word_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
 def _encodes_words_separately(tokenizer: Tokenizer) -> bool:
     probe = _PROBE.encode()
     words = binary_slices(probe, _word_cuts(probe, np.array([0, len(probe)]))).to_pylist()
-    return [b"".join(_encode_each(tokenizer, words))] == _encode_each(tokenizer, [probe])
+    return b"".join(_encode_each(tokenizer, words)) == next(_encode_each(tokenizer, [probe]))
