@@ -35,7 +35,7 @@ _SCORED = (
 
 
 def score_documents(
-    documents: DataFrame, tree: SuffixTree, max_broadcast_entries: int = 2_000_000
+    documents: DataFrame, tree: SuffixTree, max_broadcast_entries: int = 1_000_000
 ) -> DataFrame:
     """Score every token of every text in the longest state that it follows.
 

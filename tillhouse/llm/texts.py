@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binary_slices, bytes_and_offsets, hash_slices, owners_of
@@ -17,6 +17,11 @@ from tillhouse.llm.arrays import binary_slices, bytes_and_offsets, hash_slices,
 # Tasks work through this much text at a time, or through one text if that is longer.
 CHUNK_BYTES = 2**19
 
+# Spark's own limit lets batches of texts grow to tens of megabytes, which each task holds several
+# times over outside its heap. A session that has set no limit gets this one.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
 # Tables of the bytes that belong to words: all but ASCII white space, or all but ASCII white space,
 # control characters and punctuation.
 NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
@@ -59,7 +64,10 @@ class Words:
 
 
 def text_bytes() -> Column:
-    """The `text` column as tasks receive it: as bytes, and empty in place of null."""
+    """The `text` column as tasks receive it: as bytes in small batches, and empty for null."""
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
 
 
