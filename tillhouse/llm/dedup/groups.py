@@ -44,12 +44,16 @@ def near_duplicate_groups(
         `doc_id`, `n_shingles`, the smallest id of the group as `component_id`, and whether the
         document is `kept` because that id is its own.
     """
-    return _rows_with_leaders(documents, similarity, block_nodes).selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "leader.doc_id AS component_id",
-        "doc_id <=> leader.doc_id AS kept",
-    )
+
+    def groups() -> DataFrame:
+        return _rows_with_leaders(documents, similarity, block_nodes).selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "leader.doc_id AS component_id",
+            "doc_id <=> leader.doc_id AS kept",
+        )
+
+    return materialize_only(documents.sparkSession, groups, "near-duplicates")
 
 
 def drop_near_duplicates(
@@ -60,14 +64,14 @@ def drop_near_duplicates(
     It has the smallest id. Rows with equal ids are told apart by hashes of their texts, and then by
     their other columns.
     """
-    followers = _rows_with_leaders(documents, similarity, block_nodes).where("row <> leader.row")
-    like_leader = F.expr("key_id = leader.key_id AND key_text = leader.key_text AS like_leader")
-    keys, found = materialize_measuring(
-        followers.select(*ROW_KEY, like_leader).distinct(),
-        "duplicates",
-        F.expr("count(*) AS keys"),
-        F.expr("count_if(like_leader) AS repeated"),
-    )
+
+    def follower_keys() -> DataFrame:
+        rows = _rows_with_leaders(documents, similarity, block_nodes)
+        like_leader = "key_id = leader.key_id AND key_text = leader.key_text AS like_leader"
+        return rows.where("row <> leader.row").selectExpr(*ROW_KEY, like_leader).distinct()
+
+    keys = materialize_only(documents.sparkSession, follower_keys, "duplicates")
+    found = keys.selectExpr("count(*) AS keys", "count_if(like_leader) AS repeated").first()
     is_listed = [column == keys[name] for name, column in row_key(documents).items()]
     single = documents.join(_broadcast_if_few(keys, found["keys"]), is_listed, "left_anti")
     if not found["repeated"]:
