@@ -11,7 +11,6 @@ from tests.comparison import assert_matches_sql, bag
 from tests.failures import stopped_after
 from tests.tables import one_of_each_dimension, staging_row, stored_row, write_tables
 from tillhouse.definitions import definition
-from tillhouse.plans.feed import REJECTED_MESSAGES
 from tillhouse.plans.mart_updates import (
     CATEGORY_HISTORY,
     CURRENT_MONTHLY_TREND,
@@ -19,7 +18,7 @@ from tillhouse.plans.mart_updates import (
     mart_snapshot_history,
 )
 from tillhouse.plans.merge import dim_customer_merge, merge_dimension
-from tillhouse.plans.upsert import CURRENT_SALES, apply_feed, fact_upsert
+from tillhouse.plans.upsert import CURRENT_SALES, REJECTED_MESSAGES, apply_feed, fact_upsert
 from tillhouse.schema.members import STORES
 from tillhouse.schema.staging import STAGING
 from tillhouse.schema.warehouse import CUSTOMER_PET, FACT_FEED, SALES_FACT

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tests.comparison import assert_matches_sql, bag
 from tests.tables import one_of_each_dimension, staging_row, write_tables
 from tillhouse.definitions import definition
 from tillhouse.marts import ALL_MARTS
+from tillhouse.marts.customers import CUSTOMER_AVG_CHECK
 from tillhouse.marts.mart import DEFAULT_AS_OF
 from tillhouse.plans import fingerprints
 from tillhouse.plans.dimensions import numbered_members
@@ -77,3 +79,13 @@ def test_marts_hold_only_the_last_snapshot_in_the_order_of_their_keys(spark, odd
         for file in Path(target.path(mart.table)).glob("*.parquet"):
             keys = pq.read_table(file, columns=list(mart.table.order_key)).to_pylist()
             assert keys == sorted(keys, key=lambda key: tuple(key.values()))
+
+
+def test_the_files_of_a_mart_hold_separate_key_ranges(spark, sample_dir, target, cluster_like):
+    mart = CUSTOMER_AVG_CHECK
+    (loaded,) = refresh_marts(Lake(spark, sample_dir), target, DEFAULT_AS_OF, [mart]).collect()
+
+    files = Path(target.path(mart.table)).glob("*.parquet")
+    ids = sorted(pq.read_table(file)["customer_id"].to_pylist() for file in files)
+    assert len(ids) > 1 and all(lower[-1] < higher[0] for lower, higher in pairwise(ids))
+    assert loaded.row_count == sum(map(len, ids))

@@ -7,10 +7,9 @@ import pytest
 from tests.comparison import assert_matches_sql, bag
 from tests.failures import stopped_after
 from tests.sessions import with_settings
-from tests.tables import csv_text, odd_tables, staging_row, write_files, write_tables
+from tests.tables import csv_text, odd_tables, staging_row, stored_row, write_files, write_tables
 from tillhouse.definitions import definition, expand
 from tillhouse.operators.constraints import enforce_constraints
-from tillhouse.plans.feed import ACCEPTED_MESSAGES
 from tillhouse.schema.staging import MALFORMED_LINES, REJECTED, STAGING
 from tillhouse.schema.warehouse import CUSTOMER, FACT_FEED, PRODUCT, SALES_FACT, SNOWFLAKE
 from tillhouse.sources.csv_extracts import ExtractFolder
@@ -33,7 +32,7 @@ STREAMS = {
     ),
     feed.stream_constraint_gate: (
         FACT_FEED,
-        ("write_batch", ACCEPTED_MESSAGES),
+        ("write_batch", feed.ACCEPTED_MESSAGES),
         "streaming/routed_messages",
     ),
     feed.stream_store_daily_sales: (
@@ -108,3 +107,10 @@ def test_a_stream_does_not_add_to_the_table_of_a_full_refresh(target):
     target.clear(PRODUCT)
     with pytest.raises(ValueError, match="belongs to a batch job"):
         target.write_batch(PRODUCT, target.read(PRODUCT), batch_id=0)
+
+
+def test_best_sellers_are_found_behind_many_unknown_products(spark, target):
+    sales = [stored_row(SALES_FACT, id=n, product_id=n, sale_quantity=n) for n in range(1, 150)]
+    write_tables(target.root, {SALES_FACT: sales, PRODUCT: [stored_row(PRODUCT)]})
+    best = marts.stream_top_products(spark, target.root, target.root)
+    assert bag(best.select("place", "product_id")) == {(1, 1): 1}

@@ -14,7 +14,7 @@ from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import CUSTOMER, PRODUCT, SALES_FACT, STORE, SUPPLIER
-from tillhouse.sources.storage import Storage
+from tillhouse.sources.storage import Source
 
 FULL_NAME = "concat_ws(' ', first_name, last_name)"
 
@@ -56,7 +56,7 @@ class Grain(Enum):
 class MartInputs:
     """Five warehouse tables under their report names, each extracted when it is first used."""
 
-    def __init__(self, source: Storage) -> None:
+    def __init__(self, source: Source) -> None:
         self._source = source
         self._stored_totals: dict[Grain, DataFrame] = {}
 

@@ -13,24 +13,11 @@ from tillhouse.functions.cleaning import all_present
 from tillhouse.functions.months import sale_month
 from tillhouse.operators.lookup import lookup
 from tillhouse.runtime.scratch import materialize
-from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
 from tillhouse.sources.storage import Storage
 
 IS_ACCEPTED = "status = 'accepted'"
 
-ACCEPTED_MESSAGES = Table("accepted_messages", FACT_FEED.columns, order_key=("message_id",))
-
-REJECTED_MESSAGES = Table(
-    "rejected_messages",
-    {**FACT_FEED.columns, "status": "string"},
-    optional=FACT_FEED.optional,
-    order_key=("message_id",),
-)
-
-# Every message that was the winner for its sale when it was applied.
-APPLIED_MESSAGES = Table("applied_messages", FACT_FEED.columns, order_key=("id",))
-
 
 def judge_messages(feed: DataFrame, warehouse: Storage) -> DataFrame:
     """Return each message once, with `status` naming the first constraint it breaks, if any."""
@@ -58,13 +45,19 @@ def as_unversioned(fact: DataFrame) -> DataFrame:
     return FACT_FEED.conform(fact.selectExpr("NULL AS message_id", "NULL AS sent_at", "*"))
 
 
-def sale_changes(sales: DataFrame, judged: DataFrame) -> DataFrame:
-    """Return the winners among `judged` messages that are newer than the versions in `sales`.
+def fact_digest(fact: DataFrame) -> str:
+    """Return a text that changes if any sale is added, removed, changed or renumbered."""
+    return "{}-{}".format(*fact.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
+
+def sale_changes(sales: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Return the winners among `accepted` messages that are newer than the versions in `sales`.
 
     The struct `replaced` holds the row that a winner replaces, and is null for a new sale.
     """
-    winners = materialize(winning_messages(judged.where(IS_ACCEPTED)), "winners")
-    replaced = sales.join(winners, "id", "left_semi").selectExpr("id", "struct(*) AS replaced")
+    winners = materialize(winning_messages(accepted), "winners")
+    whole_row = F.struct(*sales.columns).alias("replaced")
+    replaced = sales.join(winners, "id", "left_semi").select("id", whole_row)
     changes = winners.join(replaced, "id", "left").where(
         "struct(sent_at, message_id) > struct(replaced.sent_at, replaced.message_id)"
     )

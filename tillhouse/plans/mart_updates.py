@@ -14,8 +14,9 @@ from tillhouse.marts.inputs import MartInputs
 from tillhouse.marts.periods import SALES_MONTHLY_TREND
 from tillhouse.marts.products import REVENUE_BY_CATEGORY, category_totals
 from tillhouse.plans.feed import (
-    APPLIED_MESSAGES,
+    IS_ACCEPTED,
     as_unversioned,
+    fact_digest,
     judge_messages,
     sale_changes,
     touched_months,
@@ -34,6 +35,9 @@ CURRENT_MONTHLY_TREND = Table(
     partition_column="sale_month",
 )
 
+# Every message that was the winner for its sale when it was applied to the trend.
+APPLIED_MESSAGES = Table("trend_applied_messages", FACT_FEED.columns, order_key=("id",))
+
 CATEGORY_HISTORY = Table(
     "category_history",
     REVENUE_BY_CATEGORY.table.columns,
@@ -51,18 +55,23 @@ def update_monthly_trend(feed: DataFrame, warehouse: Storage, target: Lake) -> N
 
     The fact itself is not rewritten; the winning messages are kept beside the trend and laid over
     it. Touched months are totalled afresh, not adjusted, so repeating a stopped run is harmless.
+    If the fact has changed since the trend was built, all months are.
     """
-    loaded = as_unversioned(warehouse.read(SALES_FACT))
-    target.create_once(CURRENT_MONTHLY_TREND, _monthly_totals(loaded, touched=False))
+    fact = warehouse.read(SALES_FACT)
+    loaded, applied = as_unversioned(fact), target.read_or_empty(APPLIED_MESSAGES)
+    sales = with_changes(loaded, winning_messages(applied))
+    if (digest := fact_digest(fact)) != target.origin(CURRENT_MONTHLY_TREND):
+        corrected = [] if applied.isEmpty() else touched_months(sale_changes(loaded, applied))
+        target.replace(CURRENT_MONTHLY_TREND, _monthly_totals(sales, corrected))
+        target.note_origin(CURRENT_MONTHLY_TREND, digest)
 
-    sales = with_changes(loaded, winning_messages(target.read_or_empty(APPLIED_MESSAGES)))
     versions = sales.select("id", "sent_at", "message_id", "sale_date")
-    changes = sale_changes(versions, judge_messages(feed, warehouse))
+    changes = sale_changes(versions, judge_messages(feed, warehouse).where(IS_ACCEPTED))
     months = touched_months(changes)
     if months:
         recent = sales.where(F.col("sale_date") >= month_start(months[0]))
         affected = recent.where(sale_month().isin(months))
-        totals = _monthly_totals(with_changes(affected, changes), touched=True)
+        totals = _monthly_totals(with_changes(affected, changes), months)
         target.replace_partitions(CURRENT_MONTHLY_TREND, totals, months)
         target.append(APPLIED_MESSAGES, changes)
 
@@ -97,6 +106,7 @@ def mart_snapshot_history(
     return target.read_or_empty(CATEGORY_HISTORY)
 
 
-def _monthly_totals(sales: DataFrame, touched: bool) -> DataFrame:
-    totals = total_sales(sales, sale_month()).withColumn("touched", F.lit(touched))
+def _monthly_totals(sales: DataFrame, touched: list[int]) -> DataFrame:
+    totals = total_sales(sales, sale_month())
+    totals = totals.withColumn("touched", F.col("sale_month").isin(touched))
     return totals.selectExpr("sale_month DIV 100 AS year", "sale_month % 100 AS month", "*")

@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import null_safe_join
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.plans.dimensions import as_dimension_rows, numbered_members
@@ -22,7 +21,7 @@ from tillhouse.plans.staging import complete_rows
 from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.runtime.session import fits_broadcast, run_concurrently
 from tillhouse.schema.members import CUSTOMERS, PRODUCTS, MemberKind
-from tillhouse.schema.staging import STAGING, TYPED_STAGING
+from tillhouse.schema.staging import STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
@@ -40,13 +39,15 @@ def stored_members(read: ReadTable, kind: MemberKind, near: DataFrame | None = N
     """Return the `id` and natural key of the stored rows. Rows without their parent have none.
 
     If only matches for the members `near` are wanted and those are few, a large dimension is
-    thinned while it is scanned, before anything is shuffled.
+    thinned by their hashes while it is scanned, before anything is shuffled.
     """
     renamed = (f"{column} AS {staged}" for column, staged in kind.attributes.items())
     rows = read(kind.table).selectExpr("id", *renamed, *kind.table.foreign_keys)
-    if near is not None and not fits_broadcast(rows) and fits_broadcast(near):
-        own = list(kind.attributes.values())
-        rows = null_safe_join(rows, near.select(*own), own, TYPED_STAGING.optional, "left_semi")
+    if near is not None and not fits_broadcast(rows):
+        own_hash = F.xxhash64(*kind.attributes.values())
+        hashes = materialize(near.select(own_hash.alias("_hash")).distinct(), "member-hashes")
+        if fits_broadcast(hashes):
+            rows = rows.join(hashes, own_hash == F.col("_hash"), "left_semi")
     if kind.parent:
         link = kind.parent.id_column
         parents = stored_members(read, kind.parent, near).withColumnRenamed("id", link)

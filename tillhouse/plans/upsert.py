@@ -7,6 +7,9 @@ finished by the next one, so a sale that moves between months is never lost or d
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,8 @@ from tillhouse.functions.months import sale_month
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.feed import (
     IS_ACCEPTED,
-    REJECTED_MESSAGES,
     as_unversioned,
+    fact_digest,
     judge_messages,
     sale_changes,
     touched_months,
@@ -35,6 +38,13 @@ CURRENT_SALES = Table(
     partition_column="sale_month",
 )
 
+REJECTED_MESSAGES = Table(
+    "upsert_rejected_messages",
+    {**FACT_FEED.columns, "status": "string"},
+    optional=FACT_FEED.optional,
+    order_key=("message_id",),
+)
+
 PENDING_SALES = Table("pending_sales", CURRENT_SALES.columns, optional=CURRENT_SALES.optional)
 PENDING_MONTHS = Table("pending_months", {"months": "array<int>"})
 
@@ -43,24 +53,46 @@ PENDING_MONTHS = Table("pending_months", {"months": "array<int>"})
 def apply_feed(feed: DataFrame, warehouse: Storage, target: Lake) -> None:
     """Merge the valid messages into `CURRENT_SALES` and quarantine the others.
 
-    The first run starts `CURRENT_SALES` as a copy of the warehouse's fact. Rows remember the
-    message they came from, so a later run with older messages does not undo a correction.
+    `CURRENT_SALES` starts as a copy of the warehouse's fact, and is laid over it anew whenever that
+    has changed. Rows remember the message they came from, so neither this nor a later run with
+    older messages undoes a correction.
     """
-    loaded = as_unversioned(warehouse.read(SALES_FACT))
-    target.create_once(CURRENT_SALES, loaded.select("*", sale_month()))
     _publish_pending(target)
+    _follow_fact(warehouse.read(SALES_FACT), target)
 
     judged = materialize(judge_messages(feed, warehouse), "judged")
     _quarantine(judged.where(f"NOT {IS_ACCEPTED}"), target)
 
     stored = target.read(CURRENT_SALES)
-    changes = sale_changes(stored.select("id", "sent_at", "message_id", "sale_date"), judged)
+    versions = stored.select("id", "sent_at", "message_id", "sale_date")
+    changes = sale_changes(versions, judged.where(IS_ACCEPTED))
     months = touched_months(changes)
     if months:
         merged = with_changes(stored.where(F.col("sale_month").isin(months)), changes)
-        target.replace(PENDING_SALES, merged.select("*", sale_month()))
-        target.replace(PENDING_MONTHS, literal_rows(target.spark, [[months]], months="array<int>"))
-        _publish_pending(target)
+        _replace_months(target, merged.select("*", sale_month()), months)
+
+
+@dataclass(frozen=True)
+class CorrectedWarehouse:
+    """A warehouse to read from, with the `CURRENT_SALES` of a lake in place of its fact."""
+
+    warehouse: Storage
+    corrections: Lake
+
+    def __post_init__(self) -> None:
+        if self.corrections.origin(CURRENT_SALES) != fact_digest(self.warehouse.read(SALES_FACT)):
+            raise ValueError(f"{self.corrections.root} is behind the fact; apply the feed first")
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads the tables."""
+        return self.warehouse.spark
+
+    def extract(self, table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Return select expressions over a table, as `Storage.extract` does."""
+        if table is not SALES_FACT:
+            return self.warehouse.extract(table, columns)
+        return table.conform(self.corrections.read(CURRENT_SALES)).selectExpr(*columns)
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -70,6 +102,27 @@ def fact_upsert(spark: SparkSession, data_dir: str, target_dir: str | None = Non
     return target.read(CURRENT_SALES).selectExpr(*SALES_FACT.columns, "message_id")
 
 
+def _follow_fact(fact: DataFrame, target: Lake) -> None:
+    digest, built_from = fact_digest(fact), target.origin(CURRENT_SALES)
+    if digest == built_from:
+        return
+    if target.has(PENDING_MONTHS):
+        stored = target.read(CURRENT_SALES)
+        sales = with_changes(as_unversioned(fact), stored.where("message_id IS NOT NULL"))
+        months = stored.select("sale_month").union(fact.select(sale_month())).distinct().collect()
+        _replace_months(target, sales.select("*", sale_month()), [month for (month,) in months])
+    else:
+        # No month was ever published, so there is no correction to keep.
+        target.replace(CURRENT_SALES, as_unversioned(fact).select("*", sale_month()))
+    target.note_origin(CURRENT_SALES, digest)
+
+
+def _replace_months(target: Lake, sales: DataFrame, months: list[int]) -> None:
+    target.replace(PENDING_SALES, sales)
+    target.replace(PENDING_MONTHS, literal_rows(target.spark, [[months]], months="array<int>"))
+    _publish_pending(target)
+
+
 def _quarantine(rejected: DataFrame, target: Lake) -> None:
     known = target.read_or_empty(REJECTED_MESSAGES)
     target.append(REJECTED_MESSAGES, rejected.join(known, "message_id", "left_anti"))

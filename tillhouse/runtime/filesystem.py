@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +25,30 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a file of one short line."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """Return the line that `write_note` stored, which is empty if there is no such file."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Yield the paths within a folder that match a glob pattern, relative to that folder."""
+    root = qualified(spark, folder)
+    file_system, glob = _resolve(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", root) + f"/{pattern}")
+    for status in file_system.globStatus(glob) or ():
+        yield status.getPath().toString()[len(root) + 1 :]
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """Return the full address of a location, which is the same however the location is spelt."""
     file_system, path = _resolve(spark, location)

@@ -1,10 +1,16 @@
-"""Tables as Parquet files under one folder."""
+"""Tables as Parquet files under one folder.
+
+A table belongs either to batch jobs, which put files into its folder, or to one stream, which adds
+a folder for each micro-batch. A read would miss one kind beside the other, so neither may add to a
+table of the other.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -84,11 +90,27 @@ class Lake:
         counts = counts.withColumnRenamed("count", "row_count")
         return with_every_label(counts, "table_name", marks)
 
+    def generation(self, table: Table) -> str:
+        """Return a text that changes whenever the table is replaced, but not when it grows."""
+        return filesystem.read_note(self.spark, f"{self.path(table)}/_GENERATION")
+
+    def origin(self, table: Table) -> str:
+        """Return what `note_origin` has said since the table was last replaced, or nothing."""
+        return filesystem.read_note(self.spark, f"{self.path(table)}/_ORIGIN")
+
+    def note_origin(self, table: Table, origin: str) -> None:
+        """Note the state of the source that the table has been built from."""
+        filesystem.write_note(self.spark, f"{self.path(table)}/_ORIGIN", origin)
+
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Create or replace the table, and return the number of rows written."""
+        """Create or replace the table, and return the number of rows written.
+
+        The files of a table with an order key hold separate ranges of it, so readers can skip most.
+        """
         written = Observation()
-        rows = _laid_out(table, rows).observe(written, F.count("*").alias("rows"))
+        rows = _laid_out(table, rows, whole=True).observe(written, F.count("*").alias("rows"))
         _write(table, rows, self.path(table), "overwrite", partitionOverwriteMode="static")
+        filesystem.write_note(self.spark, f"{self.path(table)}/_GENERATION", uuid4().hex)
         return written.get["rows"]
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
@@ -102,6 +124,7 @@ class Lake:
 
         That is noted in a marker of its own, as some committers drop Spark's during later writes.
         """
+        self._refuse_if_streamed(table)
         marker = f"{self.path(table)}/_CREATED"
         if not filesystem.exists(self.spark, marker):
             if not filesystem.is_complete(self.spark, self.path(table)):
@@ -114,6 +137,7 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Create the table if missing and add rows to it."""
+        self._refuse_if_streamed(table)
         _write(table, _laid_out(table, rows), self.path(table), "append")
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection) -> None:
@@ -147,6 +171,18 @@ class Lake:
         writes = [partial(self.write_batch, table, contents[table], batch_id) for table in contents]
         run_concurrently(self.spark, writes)
 
+    def complete_batches(self, contents: Mapping[Table, DataFrame], batch_id: int) -> None:
+        """Like `write_batches`, but keep what an earlier attempt finished.
+
+        A stream that follows a table would take rewritten files for new rows.
+        """
+        unwritten = (table for table in contents if not self.has_batch(table, batch_id))
+        self.write_batches({table: contents[table] for table in unwritten}, batch_id)
+
+    def read_batch(self, table: Table, batch_id: int) -> DataFrame:
+        """Return what one micro-batch added."""
+        return self.spark.read.schema(table.schema).parquet(self._batch_path(table, batch_id))
+
     def read_batches_before(self, table: Table, batch_id: int) -> DataFrame:
         """Return what earlier micro-batches added, ignoring any failed attempt at this one."""
         if batch_id == 0:
@@ -155,6 +191,10 @@ class Lake:
         earlier = reader.parquet(self.path(table)).where(f"{BATCH_COLUMN} < {batch_id}")
         return earlier.selectExpr(*table.columns)
 
+    def _refuse_if_streamed(self, table: Table) -> None:
+        if any(filesystem.matching(self.spark, self.path(table), f"{BATCH_COLUMN}=*")):
+            raise ValueError(f"{self.path(table)} belongs to a stream; write to another lake")
+
     def _batch_path(self, table: Table, batch_id: int) -> str:
         return f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
 
@@ -163,13 +203,15 @@ class Lake:
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+def _laid_out(table: Table, rows: DataFrame, whole: bool = False) -> DataFrame:
     """Arrange rows for writing. Rebalancing merges small partitions and splits large ones."""
     rows = table.conform(rows)
     order = table.order_key
     if table.partition_column:
         rows = rows.hint("rebalance", table.partition_column)
         order = (table.partition_column, *order)
+    elif order and whole:
+        return rows.orderBy(*order)
     return rows.sortWithinPartitions(*order) if order else rows
 
 

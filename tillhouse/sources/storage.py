@@ -18,18 +18,23 @@ log = logging.getLogger(__name__)
 LOAD_AUDIT = Table("load_audit", {"table_name": "string", "row_count": "bigint"})
 
 
-class Storage(Protocol):
-    """A set of tables, such as a `Lake` or a `Database`."""
+class Source(Protocol):
+    """A set of tables that reports can be built from."""
 
     spark: SparkSession
+
+    def extract(self, table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Return select expressions over the table, in a form that is cheap to scan repeatedly."""
+
+
+class Storage(Source, Protocol):
+    """A set of tables that can also be replaced, such as a `Lake` or a `Database`."""
+
     url: str
 
     def read(self, table: Table) -> DataFrame:
         """Return the table's rows with its declared columns and types."""
 
-    def extract(self, table: Table, columns: Sequence[str] = ("*",)) -> DataFrame:
-        """Return select expressions over the table, in a form that is cheap to scan repeatedly."""
-
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
         """Create or replace the tables, parents before children, and return their row counts."""
 

@@ -1,8 +1,8 @@
 """Streams over the feed of new and corrected sales.
 
 A redelivery or correction may come at any time, so what has been seen can never be forgotten. It
-is kept in the output tables rather than in a state store, sorted by key, and each batch reads only
-the key range that it covers.
+is kept in the output tables rather than in a state store, sorted by key. Each batch reads only the
+key ranges that it covers, and keeps only its own keys before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -17,22 +17,36 @@ from tillhouse.functions.measures import TOTALS, roll_up
 from tillhouse.functions.months import sale_month
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.feed import (
-    ACCEPTED_MESSAGES,
-    APPLIED_MESSAGES,
     IS_ACCEPTED,
-    REJECTED_MESSAGES,
     judge_messages,
     sale_changes,
     touched_months,
     winning_messages,
 )
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, materialize_measuring
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import FACT_FEED
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.storage import Storage
 from tillhouse.streaming import runner
 
+ACCEPTED_MESSAGES = Table("accepted_messages", FACT_FEED.columns, order_key=("message_id",))
+
+REJECTED_MESSAGES = Table(
+    "rejected_messages",
+    {**FACT_FEED.columns, "status": "string"},
+    optional=FACT_FEED.optional,
+    order_key=("message_id",),
+)
+
+# Every message that was the winner for its sale when it was totalled, with the one it replaced.
+APPLIED_MESSAGES = Table(
+    "daily_applied_messages",
+    {**FACT_FEED.columns, "replaced": f"struct<{FACT_FEED.schema}>"},
+    optional=("replaced",),
+    order_key=("id",),
+)
+
 STORE_DAILY_SALES = Table(
     "store_daily_sales",
     {"store_id": "bigint", "sale_date": "date", **TOTALS, "sale_month": "int"},
@@ -40,8 +54,11 @@ STORE_DAILY_SALES = Table(
     partition_column="sale_month",
 )
 
-# What each batch added to or took from the daily totals.
-STORE_DAILY_CHANGES = Table("store_daily_changes", STORE_DAILY_SALES.columns)
+# The new contents of the months that each batch touched, saved before they are published.
+STORE_DAILY_UPDATES = Table("store_daily_updates", STORE_DAILY_SALES.columns)
+
+# A batch's keys are covered by at most this many ranges when files and pages are skipped.
+_KEY_RANGES = 32
 
 
 def start_constraint_gate(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
@@ -86,7 +103,7 @@ def _route(warehouse: Storage, target: Lake, messages: DataFrame, batch_id: int)
         target.read_batches_before(table, batch_id).select("message_id")
         for table in (ACCEPTED_MESSAGES, REJECTED_MESSAGES)
     )
-    seen = _within_range(seen, messages, "message_id")
+    seen = _with_keys_of(seen, messages, "message_id")
     judged = judge_messages(messages, warehouse).join(seen, "message_id", "left_anti")
     judged = materialize(judged, "judged")
     target.write_batches(
@@ -99,15 +116,21 @@ def _route(warehouse: Storage, target: Lake, messages: DataFrame, batch_id: int)
 
 
 def _total(warehouse: Storage, target: Lake, messages: DataFrame, batch_id: int) -> None:
-    applied = _within_range(target.read_batches_before(APPLIED_MESSAGES, batch_id), messages, "id")
-    changes = sale_changes(winning_messages(applied), judge_messages(messages, warehouse))
-    target.write_batches(
-        {APPLIED_MESSAGES: changes, STORE_DAILY_CHANGES: _daily_changes(changes)}, batch_id
-    )
-    totals = roll_up(target.read(STORE_DAILY_CHANGES), "store_id", "sale_date", "sale_month")
-    target.replace_partitions(
-        STORE_DAILY_SALES, totals.where("orders_count > 0"), touched_months(changes)
-    )
+    """Each step goes on from what the one before it stored, so a repeat adds nothing twice."""
+    applied = _with_keys_of(target.read_batches_before(APPLIED_MESSAGES, batch_id), messages, "id")
+    accepted = judge_messages(messages, warehouse).where(IS_ACCEPTED)
+    changes = sale_changes(winning_messages(applied), accepted)
+    target.complete_batches({APPLIED_MESSAGES: changes}, batch_id)
+
+    changes = target.read_batch(APPLIED_MESSAGES, batch_id)
+    months = touched_months(changes)
+    before = target.read_or_empty(STORE_DAILY_SALES).where(F.col("sale_month").isin(months))
+    summed = before.unionByName(_daily_changes(changes))
+    totals = roll_up(summed, "store_id", "sale_date", "sale_month").where("orders_count > 0")
+    target.complete_batches({STORE_DAILY_UPDATES: totals}, batch_id)
+
+    updates = target.read_batch(STORE_DAILY_UPDATES, batch_id)
+    target.replace_partitions(STORE_DAILY_SALES, updates, months)
 
 
 def _daily_changes(changes: DataFrame) -> DataFrame:
@@ -124,10 +147,20 @@ def _daily_changes(changes: DataFrame) -> DataFrame:
 
     replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
     signed = contribution(changes, 1).unionByName(contribution(replaced, -1))
-    return roll_up(signed, "store_id", "sale_date").select("*", sale_month())
+    return signed.select("*", sale_month())
+
 
+def _with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Keep the stored rows with one of the batch's keys.
 
-def _within_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Keep the stored rows between the batch's least and greatest key, skipping other files."""
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(low, high))
+    The keys are grouped by their order of magnitude below the greatest, so that one old key adds a
+    range of its own instead of stretching that of the recent ones.
+    """
+    keys, found = materialize_measuring(
+        batch.select(key).dropna().distinct(), "batch-keys", F.max(key).alias("greatest")
+    )
+    age = F.lit(float(found["greatest"] or 0)) - F.col(key)
+    group = F.floor(F.log2(1 + age) * _KEY_RANGES / 65)
+    ranges = keys.groupBy(group).agg(F.min(key), F.max(key)).collect()
+    covered = " OR ".join(f"{key} >= {low} AND {key} <= {high}" for _, low, high in ranges)
+    return stored.where(covered or "false").join(keys, key, "left_semi")

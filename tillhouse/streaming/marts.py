@@ -1,7 +1,8 @@
 """Marts kept current by streaming aggregation.
 
 The running totals live in Spark's state store. There is no watermark, because no sale is ever too
-late to count. Each batch replaces the small stored mart from the complete state.
+late to count. Each batch replaces the small stored mart from the complete state. If the table that
+a stream follows is replaced, the stream stops, and starts its totals afresh when it is run again.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.marts.inputs import Grain, MartInputs
 from tillhouse.marts.periods import SALES_MONTHLY_TREND
-from tillhouse.marts.products import TOP_PRODUCTS, best_sellers
+from tillhouse.marts.products import TOP_PRODUCT_COUNT, TOP_PRODUCTS, best_sellers, most_sold
 from tillhouse.plans.staging import complete_rows
+from tillhouse.runtime.scratch import materialize_counting
 from tillhouse.schema.staging import STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT
@@ -28,6 +30,9 @@ LIVE_TOP_PRODUCTS = Table(
     "live_top_products", {"place": "int", **TOP_PRODUCTS.columns}, order_key=("place",)
 )
 
+# So many leading products are looked up, in case some of them are not in the catalogue.
+_CONTENDERS = 100
+
 
 def start_monthly_trend(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
     """Keep monthly totals current as raw staging rows arrive; complete rows are sales."""
@@ -37,8 +42,7 @@ def start_monthly_trend(source: Lake, target: Lake, every: str | None = None) ->
     def store(totals: DataFrame, _batch_id: int) -> None:
         target.replace(LIVE_MONTHLY_TREND, totals)
 
-    totals = Grain.MONTH.total(sales)
-    return runner.start(totals, store, target, "monthly-trend", every, "complete")
+    return _start(Grain.MONTH.total(sales), store, source, STAGING, target, "monthly-trend", every)
 
 
 def start_top_products(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
@@ -48,12 +52,12 @@ def start_top_products(source: Lake, target: Lake, every: str | None = None) ->
     """
 
     def store(totals: DataFrame, _batch_id: int) -> None:
-        best = best_sellers(totals, MartInputs(source).products)
+        best = _best_known_sellers(totals, MartInputs(source).products)
         order = Window.orderBy(F.desc("total_units_sold"), F.desc("total_revenue"), "product_id")
         target.replace(LIVE_TOP_PRODUCTS, best.withColumn("place", F.row_number().over(order)))
 
     totals = Grain.PRODUCT.total(source.read_stream(SALES_FACT))
-    return runner.start(totals, store, target, "top-products", every, "complete")
+    return _start(totals, store, source, SALES_FACT, target, "top-products", every)
 
 
 def stream_monthly_trend(
@@ -72,3 +76,27 @@ def stream_top_products(
     source, target = Lake(spark, data_dir), Lake.at(spark, target_dir)
     start_top_products(source, target).awaitTermination()
     return target.read_or_empty(LIVE_TOP_PRODUCTS)
+
+
+def _start(
+    totals: DataFrame,
+    store: runner.ProcessBatch,
+    source: Lake,
+    followed: Table,
+    target: Lake,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Keep the totals of each generation of the followed table in a checkpoint of their own."""
+    generation = source.generation(followed)
+    store = runner.within_generation(store, source, followed, generation)
+    checkpoint = f"{name}-{generation}" if generation else name
+    return runner.start(totals, store, target, checkpoint, every, "complete")
+
+
+def _best_known_sellers(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Label only the leaders, and join all totals to the catalogue only if too few are in it."""
+    leaders, contenders = materialize_counting(most_sold(totals, _CONTENDERS), "leaders")
+    best, found = materialize_counting(best_sellers(leaders, products), "best-sellers")
+    is_settled = found == TOP_PRODUCT_COUNT or contenders < _CONTENDERS
+    return best if is_settled else best_sellers(totals, products)

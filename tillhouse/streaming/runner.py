@@ -7,13 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.runtime import filesystem
 from tillhouse.runtime.scratch import scratch_scope
+from tillhouse.schema.table import Table
 from tillhouse.sources.lake import Lake
 
+ProcessBatch = Callable[[DataFrame, int], None]
+
+
+class SourceReplaced(RuntimeError):
+    """The table that a stream follows was replaced, so its rows would be counted again."""
+
 
 def start(
     stream: DataFrame,
-    process_batch: Callable[[DataFrame, int], None],
+    process_batch: ProcessBatch,
     target: Lake,
     name: str,
     every: str | None = None,
@@ -33,3 +41,24 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def first_generation(source: Lake, table: Table, target: Lake, name: str) -> str:
+    """Return the generation that `table` had when the stream `name` first got rows from it."""
+    checkpoint = f"{target.root}/_checkpoints/{name}"
+    if not any(filesystem.matching(target.spark, checkpoint, "offsets/*")):
+        filesystem.write_note(target.spark, f"{checkpoint}/generation", source.generation(table))
+    return filesystem.read_note(target.spark, f"{checkpoint}/generation")
+
+
+def within_generation(
+    process_batch: ProcessBatch, source: Lake, table: Table, generation: str
+) -> ProcessBatch:
+    """Make a stream fail, before it stores anything, once `table` has another generation."""
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        if source.generation(table) != generation:
+            raise SourceReplaced(f"{source.path(table)} was replaced while a stream followed it")
+        process_batch(batch, batch_id)
+
+    return checked

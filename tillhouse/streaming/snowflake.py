@@ -1,7 +1,7 @@
 """Growing the snowflake schema from a stream of staging rows.
 
 Each micro-batch merges its members into what earlier batches stored and then adds its sales. Every
-table keeps one folder per batch, so a repeated batch replaces its own rows and nothing else.
+table keeps one folder per batch, and a repeated batch adds only the folders it had not finished.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.members import CUSTOMERS, PRODUCTS, SALE_KINDS, SELLERS, STORES, MemberKind
 from tillhouse.schema.staging import REJECTED, STAGING
+from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import runner
@@ -33,9 +34,13 @@ MEMBER_LABELS = {
 
 
 def start_snowflake_load(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
-    """Load raw staging rows into the seven tables as they arrive, quarantining incomplete ones."""
-    staging = source.read_stream(STAGING)
-    return runner.start(staging, partial(_load_batch, target), target, "snowflake", every)
+    """Load raw staging rows into the seven tables as they arrive, quarantining incomplete ones.
+
+    Sales cannot be taken back, so the stream fails if staging is replaced. Load a new lake then.
+    """
+    generation = runner.first_generation(source, STAGING, target, "snowflake")
+    load = runner.within_generation(partial(_load_batch, target), source, STAGING, generation)
+    return runner.start(source.read_stream(STAGING), load, target, "snowflake", every)
 
 
 def labelled_sales(warehouse: Lake) -> DataFrame:
@@ -63,7 +68,9 @@ def _load_batch(target: Lake, batch: DataFrame, batch_id: int) -> None:
     # Every use of a micro-batch reads all its columns. From a copy, each member reads only its own.
     staging = materialize(batch, "batch")
     read = partial(target.read_batches_before, batch_id=batch_id)
-    add = partial(target.write_batch, batch_id=batch_id)
+
+    def add(table: Table, rows: DataFrame) -> None:
+        target.complete_batches({table: rows}, batch_id)
 
     def merged_key_map(kind: MemberKind) -> DataFrame:
         return key_map(merge_members(staging, read, add, kind), kind)
@@ -73,4 +80,4 @@ def _load_batch(target: Lake, batch: DataFrame, batch_id: int) -> None:
         target.spark, [partial(sales_and_rejected, staging), *merges]
     )
     fact = number_sales(with_member_ids(sales, key_maps), next_id(read(SALES_FACT)))
-    target.write_batches({SALES_FACT: fact, REJECTED: rejected}, batch_id)
+    target.complete_batches({SALES_FACT: fact, REJECTED: rejected}, batch_id)
