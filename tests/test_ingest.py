@@ -98,7 +98,7 @@ def test_every_cell_survives_the_round_trip(tmp_path, target, cluster_like):
 
     rows = [{name: cell(awkward + extra) for name in STAGING.columns} for extra in markers * 300]
     rows += [*odd_tables()[STAGING], staging_row(product_description='long "text", ' * 20_000)]
-    folder = ExtractFolder(write_files(tmp_path / "in", {"sales.csv": csv_text(rows)}))
+    folder = ExtractFolder(write_files(tmp_path / "in", {"sales.csv": csv_text(rows)}), crlf=False)
 
     report = load_staging(folder, target)
 
@@ -122,15 +122,17 @@ def test_a_damaged_file_stops_the_load_or_is_set_aside(tmp_path, target):
 
 
 def test_compressed_files_parted_files_and_windows_line_ends(tmp_path, target):
-    rows = [staging_row(id=str(number), store_name="two\nlines") for number in range(6)]
-    text = csv_text(rows).replace("\n", "\r\n")
-    parts = {f"file_name=big.csv/{n}.txt": line for n, line in enumerate(text.splitlines(True))}
-    path = write_files(tmp_path / "in", parts | {"empty.csv": ""})
+    ends = ["France", 'a "b"', "two\r\nlines", "a\rb,\r", "", None]
+    rows = [staging_row(store_name="two\r\nlines", supplier_country=end) for end in ends]
+    text = re.sub("(?<!\r)\n", "\r\n", csv_text(rows))
+    lines = re.findall("[^\n]*\n", text)
+    parts = {f"file_name=big.csv/{number}.txt": line for number, line in enumerate(lines)}
+    path = write_files(tmp_path / "in", parts | {"empty.csv": "", "unix.csv": csv_text(rows)})
     (tmp_path / "in" / "small.csv.gz").write_bytes(gzip.compress(text.encode("utf-8-sig")))
 
-    load_staging(ExtractFolder(path, crlf=True), target)
+    load_staging(ExtractFolder(path), target)
 
-    assert bag(target.read(STAGING)) == as_bag(rows * 2)
+    assert bag(target.read(STAGING)) == as_bag(rows * 3)
 
 
 def test_files_of_one_name_stay_apart_and_another_encoding_is_damage(tmp_path, target):
@@ -150,3 +152,20 @@ def test_an_empty_folder_empties_staging(tmp_path, target):
     (tmp_path / "in").mkdir()
     load_staging(ExtractFolder(str(tmp_path / "in")), target)
     assert target.read(STAGING).isEmpty()
+
+
+def test_files_that_spark_would_skip_are_reported_and_markers_are_not(tmp_path, target):
+    names = ["a.csv", "_c.csv", "may/.d.csv", "_old/e.csv"]
+    files = dict.fromkeys(names, csv_text([staging_row()])) | {"may/_SUCCESS": "", ".f.crc": ""}
+    load_staging(ExtractFolder(write_files(tmp_path / "in", files)), target, OnDamage.SET_ASIDE)
+
+    problems = dict(target.read(DAMAGED_FILES).select("file_name", "problem").collect())
+    assert problems == dict.fromkeys(["_c.csv", "may/.d.csv", "_old"], "hidden_name")
+    assert target.read(STAGING).count() == 1
+
+
+def test_ids_with_letters_stay_on_the_unshuffled_path(spark, tmp_path):
+    text = csv_text(staging_row(id=f"S{number}") for number in range(100))
+    folder = ExtractFolder(write_files(tmp_path, {"a.csv": text}))
+    extracts = Extracts.from_splits(folder.splits(spark.read))
+    assert (extracts.whole_lines.count(), extracts.fragments.count()) == (100, 0)

@@ -23,7 +23,7 @@ from tillhouse.plans.mart_updates import store_category_snapshot, update_monthly
 from tillhouse.plans.merge import merge_dimension
 from tillhouse.plans.publish import publish_warehouse
 from tillhouse.plans.snowflake import refresh_snowflake
-from tillhouse.plans.upsert import apply_feed
+from tillhouse.plans.upsert import CorrectedWarehouse, apply_feed
 from tillhouse.quality.reconciliation import reconcile_marts
 from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.runtime.session import build_session
@@ -32,7 +32,7 @@ from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
 from tillhouse.sources.csv_extracts import ExtractFolder
 from tillhouse.sources.database import Database
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.storage import Storage
+from tillhouse.sources.storage import Source, Storage
 from tillhouse.streaming.extracts import start_extract_load
 from tillhouse.streaming.feed import start_constraint_gate, start_store_daily_sales
 from tillhouse.streaming.marts import start_monthly_trend, start_top_products
@@ -50,7 +50,7 @@ class DataProblem(Exception):
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the staging table by a folder of CSV extracts. The target may be a database."""
     on_damage = OnDamage.SET_ASIDE if args.set_aside else OnDamage.STOP
-    folder = ExtractFolder(args.source, args.crlf)
+    folder = ExtractFolder(args.source)
     damage = load_staging(folder, _storage(spark, args, "target"), on_damage).first_damage
     if damage and on_damage is OnDamage.STOP:
         raise DataProblem(f"the load stopped at {damage.file_name}, line {damage.line_no}")
@@ -63,19 +63,19 @@ def snowflake(spark: SparkSession, args: Namespace) -> None:
 
 def marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the nineteen marts from the warehouse. Either side may be a database."""
-    _show(refresh_marts(*_storages(spark, args), args.as_of))
+    _show(refresh_marts(_warehouse(spark, args), _storage(spark, args, "target"), args.as_of))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, snowflake and marts in turn, setting damaged files aside."""
-    folder = ExtractFolder(args.source, args.crlf)
+    folder = ExtractFolder(args.source)
     _show(run_chain(folder, Lake(spark, args.target), args.as_of, args.row_grain))
 
 
 def reconcile(spark: SparkSession, args: Namespace) -> None:
     """Check that the target's marts add up to the source's fact. Either side may be a database."""
-    source, target = _storages(spark, args)
-    gaps = materialize(reconcile_marts(source.read(SALES_FACT), target), "gaps")
+    sales = _warehouse(spark, args).extract(SALES_FACT)
+    gaps = materialize(reconcile_marts(sales, _storage(spark, args, "target")), "gaps")
     _show(gaps)
     if not gaps.where("revenue_gap <> 0 OR orders_gap <> 0").isEmpty():
         raise DataProblem("the marts do not account for all sales")
@@ -120,7 +120,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Work off newly arrived input and stop, or with --every keep running."""
     source, target = _lakes(spark, args)
     if args.stream == "extracts":
-        query = start_extract_load(ExtractFolder(args.source, args.crlf), target, args.every)
+        query = start_extract_load(ExtractFolder(args.source), target, args.every)
     else:
         query = _TABLE_STREAMS[args.stream](source, target, args.every)
     query.awaitTermination()
@@ -148,7 +148,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "the location to read"},
     "--target": {"required": True, "help": "the location to write"},
     "--as-of": {"type": date.fromisoformat, "help": "the day of the run (default: today)"},
-    "--crlf": {"action": "store_true", "help": "let a carriage return end a line of an extract"},
+    "--corrected": {"help": "take the sales from the lake that `upsert` keeps current"},
     "--set-aside": {"action": "store_true", "help": "skip damaged files instead of stopping"},
     "--row-grain": {"action": "store_true", "help": "store a pet once per staging row"},
     "--every": {"help": "a trigger interval, such as '1 minute'"},
@@ -158,18 +158,18 @@ _OPTIONS = {
 }
 
 _COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
-    ingest: ["--source", "--target", "--set-aside", "--crlf"],
+    ingest: ["--source", "--target", "--set-aside"],
     snowflake: ["--source", "--target", "--row-grain"],
-    marts: ["--source", "--target", "--as-of"],
-    load: ["--source", "--target", "--as-of", "--row-grain", "--crlf"],
-    reconcile: ["--source", "--target"],
+    marts: ["--source", "--target", "--as-of", "--corrected"],
+    load: ["--source", "--target", "--as-of", "--row-grain"],
+    reconcile: ["--source", "--target", "--corrected"],
     publish: ["--source", "--target"],
     widen: ["--source", "--target"],
     merge: ["--source", "--target"],
     upsert: ["--source", "--target"],
     trend: ["--source", "--target"],
     snapshot: ["--source", "--target", "--as-of"],
-    stream: ["stream", "--source", "--target", "--every", "--crlf"],
+    stream: ["stream", "--source", "--target", "--every"],
     report: ["report", "--source", "--output", "--as-of"],
 }
 
@@ -222,6 +222,11 @@ def _storage(spark: SparkSession, args: Namespace, role: str) -> Storage:
     return Lake(spark, location)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Source:
+    source = _storage(spark, args, "source")
+    return CorrectedWarehouse(source, Lake(spark, args.corrected)) if args.corrected else source
+
+
 def _storages(spark: SparkSession, args: Namespace) -> tuple[Storage, Storage]:
     return _storage(spark, args, "source"), _storage(spark, args, "target")
 

@@ -1,7 +1,8 @@
 """Full refresh of the staging table from a folder of CSV extracts.
 
 A file is loaded whole or not at all. All files are judged before the table is touched, and the
-damaged ones are listed in a table of their own with the first line to repair.
+damaged ones are listed in a table of their own with the first line to repair. A file that Spark
+would skip for its name counts as damaged, with the problem `hidden_name`.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.lookup import lookup
 from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.schema.staging import STAGING
@@ -53,7 +55,9 @@ def load_staging(
     `SET_ASIDE`, all undamaged files are.
     """
     extracts = Extracts.from_splits(folder.splits(target.spark.read))
-    damaged = materialize(_damaged_files(extracts.verdicts), "damaged-files")
+    hidden = ((name, 1, "hidden_name", 0) for name in folder.hidden_files(target.spark))
+    unread = literal_rows(target.spark, hidden, **DAMAGED_FILES.columns)
+    damaged = materialize(_damaged_files(extracts.verdicts).union(unread), "damaged-files")
     first_damage = damaged.orderBy("file_name").first()
 
     records = extracts.well_formed_records()

@@ -11,12 +11,13 @@ are grouped into records.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -30,13 +31,16 @@ LINES_PER_BLOCK = 250_000
 
 _PARTED_PREFIX = "file_name="
 
+# What writers and file systems leave beside the data.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.DS_Store")
+
 # A field is free of quotes, or quoted from its first character to its last with inner ones doubled.
 _QUOTED = r'(?>"[^"]*")++'
 _FIELD = rf'(?>{_QUOTED}|[^",]*)'
 _WHOLLY_QUOTED_FIELD = rf"(?<![^,]){_QUOTED}(?![^,])"
 
-# A whole, well-formed line that is unlikely to be a header, having no letter in its first field.
-_PLAIN_RECORD = rf"\A(?![^,]*[A-Za-z])(?:{_FIELD},){{{len(STAGING.columns) - 1}}}{_FIELD}\z"
+# A whole, well-formed line.
+_PLAIN_RECORD = rf"\A(?:{_FIELD},){{{len(STAGING.columns) - 1}}}{_FIELD}\z"
 
 # Characters that Spark's CSV parser takes for the end of input, a byte order mark and a line end.
 _PARSER_MARKERS = ("\0", "\ufeff", "\uffff")
@@ -54,17 +58,28 @@ class ExtractFolder:
 
     Attributes:
         path: The folder's location.
-        crlf: Whether a carriage return also ends a line. Otherwise it is data. Either way, a line
-            break inside a quoted field is stored as a line feed.
+        crlf: Whether a carriage return before the line feed that ends a record is part of that
+            line end, so that Windows and Unix files can be mixed. Any other is always data.
     """
 
     path: str
-    crlf: bool = False
+    crlf: bool = True
+
+    def hidden_files(self, spark: SparkSession) -> list[str]:
+        """Name what Spark cannot read because it starts with `_` or `.`, markers aside."""
+        hidden, folders = [], ""
+        while any(filesystem.matching(spark, self.path, f"{folders}*")):
+            hidden += filesystem.matching(spark, self.path, f"{folders}[_.]*")
+            folders += "[!_.]*/"
+        data = (path for path in hidden if not path.endswith(".crc"))
+        return [path for path in data if not _MARKER.fullmatch(path.rpartition("/")[2])]
 
     def splits(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Read the lines of all files, each with the split (`block`) of its file it lies in."""
-        line_end = None if self.crlf else "\n"
-        lines = reader.text(self.path, lineSep=line_end, recursiveFileLookup=True)
+        """Read the lines of all files, each with the split (`block`) of its file it lies in.
+
+        A line is `clipped` if a carriage return that may belong to its line end was taken off it.
+        """
+        lines = reader.text(self.path, lineSep="\n", recursiveFileLookup=True)
         root = filesystem.qualified(lines.sparkSession, self.path)
         path = F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(root) + 2))
         parted_name = F.substr(F.substring_index(path, "/", 1), F.lit(len(_PARTED_PREFIX) + 1))
@@ -75,7 +90,10 @@ class ExtractFolder:
             "_metadata.file_name",
             F.lpad("_metadata.file_block_start", 19, "0"),
         )
-        return lines.select(name, block, "value").toDF("file_name", "block", "line_text")
+        clipped, line = F.lit(self.crlf) & F.col("value").endswith("\r"), F.col("value")
+        shorter = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+        columns = lines.select(name, block, F.when(clipped, shorter).otherwise(line), clipped)
+        return columns.toDF("file_name", "block", "line_text", "clipped")
 
 
 @dataclass(frozen=True)
@@ -110,7 +128,8 @@ class Extracts:
     ) -> Extracts:
         """Judge a table of `file_name`, `line_no` and `line_text`. Numbers may have gaps."""
         block = f"line_no DIV {lines_per_block} AS block"
-        lines = _screened(numbered.selectExpr("*", block, "line_no AS position"))
+        positioned = numbered.selectExpr("*", block, "line_no AS position", "false AS clipped")
+        lines = _screened(positioned)
         outline = materialize(lines.drop("line_no", "line_text"), "outline")
         return cls._judge(lines, *_exceptional_lines(outline, line_no="position"))
 
@@ -134,23 +153,24 @@ class Extracts:
         return lookup(self.fragments, self.verdicts.where(condition)).drop("record")
 
     @classmethod
-    def _judge(cls, lines: DataFrame, exceptions: DataFrame, has_lookalikes: bool) -> Extracts:
+    def _judge(cls, lines: DataFrame, exceptions: DataFrame, any_inside_quotes: bool) -> Extracts:
         """Sort lines into whole ones and fragments.
 
         A *lookalike* passed for a plain record, but is a header or lies inside a quoted field.
         """
         whole_lines = lines.where("fragment IS NULL")
         fragments = exceptions.where("fragment IS NOT NULL")
-        if has_lookalikes:
-            lookalikes = exceptions.where("fragment IS NULL").drop("fragment")
-            lookalikes = materialize(lookalikes, "lookalikes")
+        lookalikes = exceptions.where("fragment IS NULL").drop("fragment")
+        lookalikes = materialize(lookalikes, "lookalikes")
+        if any_inside_quotes:
             texts = whole_lines.selectExpr(*_LINE_KEY, "line_text AS fragment")
             inside_quotes = lookalikes.where("starts_quoted").join(texts, list(_LINE_KEY))
             fragments = materialize(fragments.unionByName(inside_quotes), "fragments")
-            whole_lines = whole_lines.join(lookalikes, list(_LINE_KEY), "left_anti")
+        whole_lines = whole_lines.join(lookalikes, list(_LINE_KEY), "left_anti")
+        restored = r"if(clipped AND ends_quoted, fragment || '\r', fragment) AS line_text"
         return cls(
             whole_lines.selectExpr("file_name", "line_text AS record_text"),
-            fragments.selectExpr(*_RECORD_KEY, "line_no", "fragment AS line_text"),
+            fragments.selectExpr(*_RECORD_KEY, "line_no", restored),
             materialize(_verdicts(fragments), "verdicts"),
         )
 
@@ -196,11 +216,11 @@ def _exceptional_lines(screened: DataFrame, line_no: str) -> tuple[DataFrame, bo
 
     A line with an odd number of quotes toggles between the inside and the outside of a field. The
     lines from one toggle to the next share a positive `record`; others get a negative one each.
-    Also tells whether any of the stored lines had passed the screen.
+    Also tells whether a line inside quotes had passed the screen.
     """
     toggles = F.coalesce(_occurrences('"', "fragment") % 2, F.lit(0))
     counted = with_blockwise_running_sums(
-        screened.select(*_LINE_KEY, "block", "fragment", toggles.alias("toggles")),
+        screened.select(*_LINE_KEY, "block", "fragment", "clipped", toggles.alias("toggles")),
         block="block",
         position="position",
         sums={"ordinal": F.lit(1), "toggles_so_far": "toggles"},
@@ -210,6 +230,7 @@ def _exceptional_lines(screened: DataFrame, line_no: str) -> tuple[DataFrame, bo
         *_LINE_KEY,
         f"{line_no} AS line_no",
         "fragment",
+        "clipped",
         "ordinal = 1 AS opens_file",
         "(toggles_so_far - toggles) % 2 = 1 AS starts_quoted",
         "toggles_so_far % 2 = 1 AS ends_quoted",
@@ -218,7 +239,7 @@ def _exceptional_lines(screened: DataFrame, line_no: str) -> tuple[DataFrame, bo
     exceptions, found = materialize_measuring(
         located.where("fragment IS NOT NULL OR starts_quoted OR opens_file"),
         "exceptions",
-        F.count_if(F.isnull("fragment")).alias("lookalikes"),
+        F.count_if(F.isnull("fragment") & F.col("starts_quoted")).alias("lookalikes"),
     )
     return exceptions, found["lookalikes"] > 0
 

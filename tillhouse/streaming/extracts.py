@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from tillhouse.sources.csv_extracts import ExtractFolder, Extracts, staging_rows
 from tillhouse.sources.lake import Lake, file_stream_reader
 from tillhouse.streaming import runner
 
+log = logging.getLogger(__name__)
+
 # The staging table with each row's file. Jobs that read `STAGING` simply skip that column.
 LANDED_STAGING = Table(
     STAGING.name, {"file_name": "string", **STAGING.columns}, optional=STAGING.optional
@@ -24,18 +27,19 @@ def start_extract_load(
 ) -> StreamingQuery:
     """Append the records of each new file in `folder` to staging, quarantining malformed ones.
 
-    Files must appear whole, for instance by being moved into the folder.
+    Files must appear whole, for instance by being moved into the folder. One whose name starts with
+    an underscore or a dot is taken to be still arriving, and is named in the log at every start.
     """
+    for name in folder.hidden_files(target.spark):
+        log.warning("%s is not loaded until its name loses its first character", name)
     splits = folder.splits(file_stream_reader(target.spark))
     return runner.start(splits, partial(_load_files, target), target, "extracts", every)
 
 
 def _load_files(target: Lake, splits: DataFrame, batch_id: int) -> None:
-    """Store a batch. A repeat keeps what is complete, which a stream over staging may have read."""
     extracts = Extracts.from_splits(splits)
     contents = {
         LANDED_STAGING: staging_rows(extracts.well_formed_records()),
         MALFORMED_LINES: extracts.malformed_lines(),
     }
-    unwritten = (table for table in contents if not target.has_batch(table, batch_id))
-    target.write_batches({table: contents[table] for table in unwritten}, batch_id)
+    target.complete_batches(contents, batch_id)
