@@ -70,10 +70,20 @@ def test_a_table_with_other_columns_is_left_untouched(spark, odd_dir, database):
     assert bag(database.read(other)) == bag(stores.select("id"))
 
 
-def test_the_database_refuses_an_orphan(target, database):
+def test_the_database_refuses_an_orphan_at_the_first_attempt(target, database, caplog):
     write_tables(target.root, {CUSTOMER_PET: [], CUSTOMER: [stored_row(CUSTOMER)]})
     with pytest.raises(Exception, match="foreign key"):
         database.replace_all({table: target.read(table) for table in (CUSTOMER, CUSTOMER_PET)})
+    assert "trying again" not in caplog.text
+
+
+def test_rows_are_computed_once_by_all_tasks_before_anything_is_emptied(spark, database):
+    table = Table("tasks", {"task": "int"})
+    rows = spark.range(20, numPartitions=20).select(F.spark_partition_id().alias("task"))
+    database.replace_all({table: rows})
+    with pytest.raises(Exception, match="no rows today"):
+        database.replace_all({table: rows.select(F.raise_error("no rows today").alias("task"))})
+    assert len(bag(database.read(table))) == 20
 
 
 @pytest.mark.parametrize("table", [STORE, STAGING], ids=["with a key", "without a key"])
@@ -103,6 +113,13 @@ def test_postgresql_truncates_parents_and_children_together():
     assert statements == ["TRUNCATE TABLE customer, customer_pet"]
 
 
+def test_other_tables_are_emptied_only_on_request_and_only_by_postgresql():
+    statements = dialect_for("jdbc:postgresql://host/sales").empty_tables([STORE], cascade=True)
+    assert statements == ["TRUNCATE TABLE store CASCADE"]
+    with pytest.raises(ValueError, match="only PostgreSQL"):
+        dialect_for("jdbc:derby:sales").empty_tables([STORE], cascade=True)
+
+
 def test_clickhouse_stores_a_mart_by_its_order_key():
     statement = dialect_for("jdbc:clickhouse://host/marts").create_table(TOP_STORES.table)
     assert statement.endswith('MergeTree ORDER BY tuple("as_of_date", "total_revenue", "store_id")')

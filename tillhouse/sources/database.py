@@ -8,6 +8,7 @@ import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -15,7 +16,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.runtime.scratch import materialize, new_folder, runs_in_one_process
+from tillhouse.runtime.scratch import (
+    materialize,
+    materialize_counting,
+    new_folder,
+    runs_in_one_process,
+    scratch_scope,
+)
+from tillhouse.runtime.session import run_concurrently
 from tillhouse.schema.table import Table, parents_first
 from tillhouse.sources.dialects import dialect_for
 from tillhouse.sources.storage import load_parents_first
@@ -25,11 +33,18 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.tillhouse.jdbc.url"
 BATCH_SIZE_SETTING = "spark.tillhouse.jdbc.batchSize"
 CONNECTIONS_SETTING = "spark.tillhouse.jdbc.connections"
+CASCADE_SETTING = "spark.tillhouse.jdbc.cascade"
 
 DEFAULT_BATCH_SIZE = 5000
 DEFAULT_CONNECTIONS = 8
 LOAD_ATTEMPTS = 3
 
+# SQL states: the classes of bad data, broken constraints and bad statements, which another attempt
+# would meet again; a repeated key, which a repeated task can cause; and a missing table or schema.
+_CERTAIN_FAILURES = ("22", "23", "42")
+_REPEATED_KEY = "23505"
+_MISSING_TABLE = {"42P01", "42S02", "42X05", "42Y07"}
+
 # An embedded database is thrown away with its application, so it need not wait for the disk.
 _EMBEDDED_SETTINGS = {"derby.system.durability": "test", "derby.storage.pageCacheSize": "8000"}
 
@@ -49,6 +64,7 @@ class Database:
         fetch_size: Rows per fetch.
         connections: The most tasks that read or write one table at a time.
         rows_per_scan: The fewest rows worth a connection of their own when reading.
+        cascade: Whether a reload also empties other tables that refer to the reloaded ones.
     """
 
     spark: SparkSession
@@ -58,6 +74,7 @@ class Database:
     fetch_size: int = 1000
     connections: int = DEFAULT_CONNECTIONS
     rows_per_scan: int = 25_000
+    cascade: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, url: str, role: str = "jdbc") -> Database:
@@ -71,6 +88,7 @@ class Database:
             _properties_from_environment("jdbc") | _properties_from_environment(role),
             batch_size=int(spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))),
             connections=int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS))),
+            cascade=spark.conf.get(CASCADE_SETTING, "false").lower() == "true",
         )
 
     @classmethod
@@ -102,29 +120,33 @@ class Database:
         """Copy select expressions over the table out once, which spares the database rescans."""
         return materialize(self.read(table).selectExpr(*columns), table.name)
 
+    @scratch_scope()
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
         """Create missing tables with their constraints, empty all, and load parents first.
 
-        Nothing is emptied unless every table has the columns that are to be loaded. The row counts
-        returned are the database's own.
+        All rows are first computed, once and with the whole cluster, since the few connections
+        would limit the tasks of any plan that fed them directly. Nothing is emptied before that, or
+        unless every table has the columns to be loaded. The row counts are the database's own.
         """
         tables = [table for group in parents_first(contents) for table in group]
+        stagings = [partial(_staged, table, contents[table]) for table in tables]
+        staged = dict(zip(tables, run_concurrently(self.spark, stagings)))
         dialect = dialect_for(self.url)
         with self._statement() as statement:
             for table in tables:
                 if not _exists(statement, table):
                     statement.execute(dialect.create_table(table))
             names = {table: self._stored_names(table) for table in tables}
-            for sql in dialect.empty_tables(tables[::-1]):
+            for sql in dialect.empty_tables(tables[::-1], self.cascade):
                 statement.execute(sql)
 
         def load(table: Table) -> int:
-            rows = table.conform(contents[table]).withColumnsRenamed(names[table])
-            return self._fill(table, rows)
+            rows, count = staged[table]
+            return self._fill(table, rows.withColumnsRenamed(names[table]), count, LOAD_ATTEMPTS)
 
         return load_parents_first(self.spark, tables, load)
 
-    def _fill(self, table: Table, rows: DataFrame, attempts: int = LOAD_ATTEMPTS) -> int:
+    def _fill(self, table: Table, rows: DataFrame, expected: int, attempts: int) -> int:
         """Insert `rows` into an empty table, each exactly once, and return how many it holds.
 
         A task is run again if its executor is lost just after it committed. The repeat breaks the
@@ -132,24 +154,20 @@ class Database:
         """
         try:
             self._insert(table, rows)
-            stored, expected = self._count(table), rows.count()
+            stored = self._count(table)
             if stored != expected:
                 raise LoadError(f"{table.name} holds {stored} rows instead of {expected}")
             return stored
-        except (LoadError, Py4JJavaError, PySparkException):
-            if attempts == 1:
+        except (LoadError, Py4JJavaError, PySparkException) as error:
+            states = _sql_states(error) - {_REPEATED_KEY}
+            if attempts == 1 or any(state.startswith(_CERTAIN_FAILURES) for state in states):
                 raise
         log.warning("loading %s failed; trying again", table.name)
         with self._statement() as statement:
             statement.execute(f"DELETE FROM {table.name} WHERE 1 = 1")
-        return self._fill(table, rows, attempts - 1)
+        return self._fill(table, rows, expected, attempts - 1)
 
     def _insert(self, table: Table, rows: DataFrame) -> None:
-        """Insert in key order, so that each task appends to its own part of the key's index."""
-        if table.primary_key:
-            rows = rows.orderBy(table.primary_key)
-        elif table.order_key:
-            rows = rows.sortWithinPartitions(*table.order_key)
         limits = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table.name, "append", {**self.properties, **limits})
 
@@ -226,9 +244,32 @@ def _text_length_buckets(table: Table, buckets: int) -> list[str]:
     return [f"mod({length}, {buckets}) = {bucket}" for bucket in range(buckets)] if length else []
 
 
+def _staged(table: Table, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count rows in key order, so that each task fills its own part of the index."""
+    rows = table.conform(rows)
+    if table.primary_key:
+        rows = rows.orderBy(table.primary_key)
+    elif table.order_key:
+        rows = rows.sortWithinPartitions(*table.order_key)
+    return materialize_counting(rows, table.name)
+
+
+def _sql_states(error: Exception) -> set[str]:
+    """Return the states of the database errors among the causes of a failure."""
+    cause, states = getattr(error, "java_exception", getattr(error, "_origin", None)), set()
+    while cause is not None:
+        if "getSQLState" in dir(cause):
+            states.add(cause.getSQLState() or "")
+        cause = cause.getCause()
+    return states
+
+
 def _exists(statement, table: Table) -> bool:
     try:
         statement.execute(f"SELECT 1 FROM {table.name} WHERE 1 = 0")
-    except Py4JJavaError:
-        return False
+    except Py4JJavaError as error:
+        # ClickHouse tells the reason only in its message.
+        if _sql_states(error) & _MISSING_TABLE or "UNKNOWN_TABLE" in str(error):
+            return False
+        raise
     return True
