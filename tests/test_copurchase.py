@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.comparison import bag
+from tests.comparison import bag, sql_rows
 from tests.sessions import CLUSTER_LIKE, with_settings
 from tests.tables import frame
 from tillhouse.operators import baskets as basket_operators
@@ -81,5 +81,23 @@ def test_two_huge_baskets_are_never_written_out_as_pairs(spark):
     assert dict(histogram.collect()) == {199_999: 200_000, 299_999: 100_000}
 
 
+def test_stored_sales_are_ranked_by_the_baskets_they_form(spark, sample_dir):
+    links = sql_rows(
+        """WITH bought AS (SELECT DISTINCT customer_id, store_id, sale_date, product_id
+            FROM wh_sales_fact WHERE sale_quantity > 0)
+        SELECT a.product_id, b.product_id, count(*) / sum(count(*)) OVER (PARTITION BY a.product_id)
+        FROM bought a JOIN bought b USING (customer_id, store_id, sale_date)
+        WHERE a.product_id <> b.product_id GROUP BY 1, 2""",
+        sample_dir,
+    )
+    ranked = product_copurchase_rank(spark, sample_dir).collect()
+    scores = {row.product_id: row.score for row in ranked}
+    expected = dict.fromkeys(scores, 0.15 / len(scores))
+    for sender, receiver, share in links:
+        expected[receiver] += 0.85 * share * scores[sender]
+    assert scores == pytest.approx(expected, rel=1e-6)
+    assert {row.product_id: row.neighbours for row in ranked} == Counter(a for a, _, _ in links)
+
+
 def test_no_sales_give_no_ranking(spark, empty_dir):
     assert product_copurchase_rank(spark, empty_dir).collect() == []

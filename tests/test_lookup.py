@@ -9,7 +9,7 @@ from tests.comparison import bag
 from tests.sessions import COALESCING, with_settings
 from tests.tables import frame
 from tillhouse.operators.frames import null_safe_join
-from tillhouse.operators.lookup import find_hot_keys, lookup
+from tillhouse.operators.lookup import find_hot_keys, lookup, repeated_lookup
 
 
 @pytest.fixture
@@ -46,6 +46,13 @@ def test_keys_far_below_a_partition_are_not_salted(spark, cluster_like):
     assert find_hot_keys(spark.range(1_500 * 8).selectExpr("id % 1500 AS key"), ["key"]) is None
 
 
+def test_repeated_lookups_shuffle_only_the_dimension(cluster_like, sales, labels, capsys):
+    with repeated_lookup(sales, ["key"], like=labels) as join:
+        assert bag(join(labels)) == bag(sales.join(labels, "key"))
+        join(labels).explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("InMemoryTableScan")[0]
+
+
 def test_even_keys_are_not_salted(cluster_like, labels):
     assert find_hot_keys(labels, ["key"]) is None
 

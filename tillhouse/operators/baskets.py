@@ -97,17 +97,17 @@ def frequent_pairs(links: DataFrame, large: DataFrame | None, min_baskets: int)
 def neighbour_counts(links: DataFrame, large: DataFrame | None) -> DataFrame:
     """Return each `item` that shares a basket with the number of its distinct `neighbours`.
 
-    Items that are in exactly the same large baskets are *twins*. Only one of them takes part in
-    pairing and counts for all, so a lone large basket is a single item whatever its size.
+    Large baskets are never paired. Each is a bitmap over its items, and an item's neighbours there
+    are the bits of the union of its baskets. Items in exactly the same large baskets are *twins*,
+    and only one of them takes that union.
     """
     counts = []
     if large is not None:
         twins = _twins(large)
-        leaders = twins.where("item = leader").select("item")
-        met = _pairs_within(lookup(large, leaders, how="left_semi")).distinct()
-        met = materialize(met, "met")
-        counts.append(_neighbours_in_large_baskets(twins, met))
-        links = _sharing_no_large_basket(links, twins, met)
+        reach = materialize(_united_baskets(large, twins), "reach")
+        sizes = reach.groupBy("leader").agg(F.expr("sum(bit_count(bits)) - 1 AS neighbours"))
+        counts.append(lookup(twins, sizes).select("item", "neighbours"))
+        links = _sharing_no_large_basket(links, twins, reach)
     counts.append(links.selectExpr("explode(array(a, b)) AS item", "1L AS neighbours"))
     totals = union_all(counts).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
     return totals.where("neighbours > 0")
@@ -138,36 +138,40 @@ def _skipped_meetings(pairs: DataFrame, skipped: DataFrame, large: DataFrame) ->
 
 
 def _twins(large: DataFrame) -> DataFrame:
-    """Return each `item` with the number of its `twins`, itself included, and their `leader`."""
+    """Return each `item` with the `leader` of its twins, and its `bit` in a `word` of the bitmaps.
+
+    Items are placed by their smallest basket, so that a basket fills the words that it touches.
+    """
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))
-    signed = large.groupBy("item").agg(F.array(F.count("*"), *halves).alias("signature"))
-    signed = materialize(signed, "signatures")
-    groups = signed.groupBy("signature").agg(
-        F.min("item").alias("leader"), F.count("*").alias("twins")
+    signature = F.array(F.min("basket"), F.count("*"), *halves).alias("signature")
+    signed = with_row_numbers(large.groupBy("item").agg(signature), ["signature"], "place", first=0)
+    leaders = signed.groupBy("signature").agg(F.min("item").alias("leader"))
+    placed = lookup(signed, leaders).selectExpr(
+        "item", "leader", "place DIV 64 AS word", "shiftleft(1L, int(place % 64)) AS bit"
     )
-    return materialize(lookup(signed, groups).drop("signature"), "twins")
+    return materialize(placed, "twins")
 
 
-def _neighbours_in_large_baskets(twins: DataFrame, met: DataFrame) -> DataFrame:
-    reach = (
-        lookup(met, *at_both_ends(twins, "twins"))
-        .selectExpr("stack(2, a, twins_b, b, twins_a) AS (leader, others)")
-        .groupBy("leader")
-        .agg(F.sum("others").alias("others"))
-    )
-    return lookup(twins, reach, how="left").selectExpr(
-        "item", "twins - 1 + coalesce(others, 0) AS neighbours"
+def _united_baskets(large: DataFrame, twins: DataFrame) -> DataFrame:
+    """Return for each `leader` and `word` the `bits` of the items in any of its baskets."""
+    members = materialize(lookup(large, twins), "members")
+    bitmaps = members.groupBy("basket", "word").agg(F.bit_or("bit").alias("bits"))
+    leaders = members.where("item = leader").select("basket", "leader")
+    tiles = leaders.groupBy("basket").agg(F.ceil(F.count("*") / TILE_SIZE).alias("tiles"))
+    tiled = lookup(leaders, tiles).withColumn("tile", F.pmod(F.xxhash64("leader"), "tiles"))
+    copies = lookup(bitmaps, tiles).withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
+    return (
+        tiled.repartition(shuffle_partitions(large.sparkSession), "basket", "tile")
+        .join(copies.hint("merge"), ["basket", "tile"])
+        .groupBy("leader", "word")
+        .agg(F.bit_or("bits").alias("bits"))
     )
 
 
-def _sharing_no_large_basket(links: DataFrame, twins: DataFrame, met: DataFrame) -> DataFrame:
-    between_groups = (
-        lookup(links, *at_both_ends(twins, "leader"), how="left")
-        .where("(leader_a = leader_b) IS NOT TRUE")
-        .withColumn("low", F.least("leader_a", "leader_b"))
-        .withColumn("high", F.greatest("leader_a", "leader_b"))
-    )
-    return lookup(between_groups, met.toDF("low", "high"), how="left_anti")
+def _sharing_no_large_basket(links: DataFrame, twins: DataFrame, reach: DataFrame) -> DataFrame:
+    ends = twins.selectExpr("item AS a", "leader"), twins.selectExpr("item AS b", "word", "bit")
+    placed = lookup(links, *ends, how="left")
+    return lookup(placed, reach, how="left").where("nvl(bits & bit, 0) = 0")
 
 
 def _pairs_within(members: DataFrame) -> DataFrame:

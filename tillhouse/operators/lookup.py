@@ -6,6 +6,9 @@ only acts on partitions of hundreds of megabytes. Here hot keys are found up fro
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,25 +88,63 @@ def salted_join(
     hot_keys: DataFrame | None,
     how: str = "inner",
 ) -> DataFrame:
-    """Join on the keys and, for the `hot_keys` of `find_hot_keys`, on a salt.
+    """Join on the keys and, for the `hot_keys` of `find_hot_keys`, on a salt."""
+    if hot_keys is None or fits_broadcast(dimension):
+        return rows.join(dimension, keys, how)
+    spread, copies = _spread(rows, keys, hot_keys), _copied(dimension, keys, hot_keys)
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: list[str], like: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins `rows` to one dimension after another, each as large as `like`.
+
+    Unless those can be broadcast, the rows are salted, shuffled and cached once, so that each join
+    moves only its dimension. A cached block that is lost is made again from `rows`.
+    """
+    if fits_broadcast(like):
+        yield lambda dimension: rows.join(F.broadcast(dimension), keys)
+        return
+    hot_keys = find_hot_keys(rows, keys)
+    on = keys if hot_keys is None else [*keys, "_salt"]
+    spread = rows if hot_keys is None else _spread(rows, keys, hot_keys)
+    placed = spread.repartition(shuffle_partitions(rows.sparkSession), *on)
+    placed = placed.sortWithinPartitions(*on).persist()
+
+    def join(dimension: DataFrame) -> DataFrame:
+        copies = dimension if hot_keys is None else _copied(dimension, keys, hot_keys)
+        return placed.join(copies, on).drop("_salt")
+
+    try:
+        # Spark relies on how cached rows are partitioned only once they have been computed.
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
+
+
+def _spread(rows: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
+    """Give each row one of its key's salts.
 
     The salt hashes the row and the task it comes from: a retried task repeats it exactly, which a
     random salt would not, and identical rows still part. Floating-point columns are left out, as
     their last digits can differ between attempts.
     """
-    if hot_keys is None or fits_broadcast(dimension):
-        return rows.join(dimension, keys, how)
+    exact = (column for column, sql_type in rows.dtypes if sql_type not in ("float", "double"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), "_salts")
+    return _salted(rows, keys, hot_keys, F.when(F.col("_salts") > 1, salt).otherwise(0))
 
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        hashed = frame.select("*", _key_hash(keys))
-        with_salts = hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
-        return with_salts.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-    exact = (column for column, sql_type in rows.dtypes if sql_type not in ("float", "double"))
-    row_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), "_salts")
-    spread = salted(rows, F.when(F.col("_salts") > 1, row_salt).otherwise(0))
-    copies = salted(dimension, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+def _copied(dimension: DataFrame, keys: list[str], hot_keys: DataFrame) -> DataFrame:
+    return _salted(dimension, keys, hot_keys, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+
+
+def _salted(frame: DataFrame, keys: list[str], hot_keys: DataFrame, salt: Column) -> DataFrame:
+    hashed = frame.select("*", _key_hash(keys))
+    with_salts = hashed.join(F.broadcast(hot_keys), "_key_hash", "left").fillna({"_salts": 1})
+    return with_salts.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
 
 def _key_hash(keys: list[str]) -> Column:

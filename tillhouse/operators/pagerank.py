@@ -8,14 +8,20 @@ They need a fraction of the passes over the links that power iteration does.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import find_hot_keys, salted_join
-from tillhouse.runtime.scratch import materialize_measuring
+from tillhouse.operators.lookup import find_hot_keys, repeated_lookup, salted_join
+from tillhouse.runtime.scratch import keep_only_newest, materialize_measuring, materialize_only
 
 MAX_STEPS = 200
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def pagerank(
     links: DataFrame,
@@ -43,6 +49,13 @@ def pagerank(
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     state = _first_guess(nodes, overall["mean_strength"], damping)
+    with graph.prepared_for(nodes) as inflows:
+        solve = partial(_solve, state, inflows, damping, tolerance)
+        scores = materialize_only(links.sparkSession, solve, "pagerank")
+    return scores.withColumn("score", F.col("score") / overall["nodes"])
+
+
+def _solve(state: DataFrame, inflows: Step, damping: float, tolerance: float) -> DataFrame:
     measures = (
         F.max(F.abs("residual") / (1 - damping)).alias("error"),
         _dot("residual", "residual").alias("residual"),
@@ -50,10 +63,11 @@ def pagerank(
         _dot("effect", "effect").alias("effect"),
     )
     for _ in range(MAX_STEPS):
-        with_effect = _with_effect(state, graph, damping)
+        with_effect = _with_effect(state, inflows, damping)
         state, measured = materialize_measuring(with_effect, "scores", *measures)
+        keep_only_newest()
         if measured["error"] <= tolerance:
-            return state.select("node", (F.col("score") / overall["nodes"]).alias("score"))
+            return state.select("node", "score")
         state = _advanced(state, measured)
     raise RuntimeError(f"PageRank did not converge in {MAX_STEPS} steps")
 
@@ -63,7 +77,6 @@ class _Graph:
 
     def __init__(self, links: DataFrame, cliques: DataFrame | None) -> None:
         self._edges = links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
-        self._hubs = find_hot_keys(self._edges, ["node"])
         self._cliques = cliques
         if cliques is not None:
             self._clique_hubs = find_hot_keys(cliques, ["node"])
@@ -77,10 +90,14 @@ class _Graph:
             weights = weights.unionByName(self._from_other_members(ones))
         return weights.groupBy("node").agg(F.sum("flow").alias("strength")).where("strength > 0")
 
-    def inflows(self, senders: DataFrame) -> DataFrame:
-        """Return each node's `inflow`, given what each has `sent` per unit of link weight."""
-        flows = salted_join(self._edges, senders, ["node"], self._hubs)
-        flows = flows.selectExpr("target AS node", "sent * weight AS flow")
+    @contextmanager
+    def prepared_for(self, nodes: DataFrame) -> Iterator[Step]:
+        """Give a function from what nodes have `sent` per unit of link weight to their `inflow`."""
+        with repeated_lookup(self._edges, ["node"], like=nodes) as along_edges:
+            yield partial(self._inflows, along_edges)
+
+    def _inflows(self, along_edges: Step, senders: DataFrame) -> DataFrame:
+        flows = along_edges(senders).selectExpr("target AS node", "sent * weight AS flow")
         if self._cliques is not None:
             members = salted_join(self._cliques, senders, ["node"], self._clique_hubs)
             flows = flows.unionByName(self._from_other_members(members))
@@ -104,11 +121,11 @@ def _dot(first: str, second: str) -> Column:
     return F.sum(F.col(first) * F.col(second) / F.col("strength"))
 
 
-def _with_effect(state: DataFrame, graph: _Graph, damping: float) -> DataFrame:
+def _with_effect(state: DataFrame, inflows: Step, damping: float) -> DataFrame:
     """Add by how much a whole step along `direction` would lower each node's residual."""
-    inflows = graph.inflows(state.selectExpr("node", "direction / strength AS sent"))
+    arriving = inflows(state.selectExpr("node", "direction / strength AS sent"))
     effect = F.col("direction") - damping * F.col("inflow")
-    return state.join(inflows, "node").withColumn("effect", effect).drop("inflow")
+    return state.join(arriving, "node").withColumn("effect", effect).drop("inflow")
 
 
 def _advanced(state: DataFrame, measured: dict[str, float]) -> DataFrame:

@@ -59,6 +59,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def keep_only_newest() -> None:
+    """Remove the scratch tables of the innermost `scratch_scope`, except the last one made."""
+    folders = _folders_in_scope.get() or []
+    while len(folders) > 1:
+        folders.pop(0).remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and return them as a scan of a scratch table, without their lineage."""
     return _stored_in(new_folder(rows.sparkSession, label), rows)
