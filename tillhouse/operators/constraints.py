@@ -119,9 +119,14 @@ def _missing_values(contents: Contents) -> DataFrame:
 
 
 def _repeated_keys(contents: Contents) -> DataFrame:
-    """Return each primary key value that is held more than once, with the `count` of surplus."""
+    """Return the `count` of surplus rows in each run of 64 key values that has any.
+
+    Every task reduces a run to one word with a bit for each value, so dense keys shuffle little.
+    """
     keys = union_all(_values(contents, rule) for rule in declared_rules(contents, PRIMARY_KEY))
-    surplus = keys.groupBy("number", "value").agg((F.count("*") - 1).alias("count"))
+    surplus = keys.groupBy("number", F.shiftright("value", 6)).agg(
+        F.expr("count(*) - bit_count(bit_or(shiftleft(1L, int(value & 63)))) AS count")
+    )
     return surplus.where("count > 0")
 
 

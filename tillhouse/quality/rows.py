@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from tillhouse.operators.frames import union_all, with_every_label
 from tillhouse.plans.fact import FINGERPRINTED_SALE
 from tillhouse.plans.fingerprints import fingerprint
 from tillhouse.plans.staging import IS_COMPLETE, complete_rows, read_staging, typed_rows
+from tillhouse.runtime.scratch import materialize_measuring
 from tillhouse.schema.members import ALL_KINDS, CUSTOMERS, PETS, PRODUCTS, SELLERS, MemberKind
 
+log = logging.getLogger(__name__)
+
 
 def load_outcomes(staging: DataFrame) -> DataFrame:
     """Count rows and revenue by the first member that is incomplete, else `sale` or `loaded`."""
@@ -107,8 +112,19 @@ def dq_repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_pet_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per pet, how far a load that keeps repeated pets inflates sales and revenue."""
-    return pet_fanout(read_staging(spark, data_dir))
+    """Measure, per pet, how far a load that keeps repeated pets inflates sales and revenue.
+
+    A figure too large for its column is null. The log then says for how many pets, and the figure
+    is still `pet_rows` times the true one.
+    """
+    report, found = materialize_measuring(
+        pet_fanout(read_staging(spark, data_dir)),
+        "pet-fanout",
+        F.expr("count_if(inflated_sales IS NULL OR inflated_revenue IS NULL) AS overflows"),
+    )
+    if found["overflows"]:
+        log.warning("the inflated figures of %d pets are too large to show", found["overflows"])
+    return report
 
 
 def dq_source_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from tillhouse.functions.measures import (
 )
 from tillhouse.marts.inputs import Grain, MartInputs
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ordering import with_running_sums
+from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
 
@@ -24,8 +26,8 @@ LEVELS = [[*year, *PLACE[:depth]] for year in ([], ["year"]) for depth in range(
 
 PERCENTILES = (50, 90, 99)
 
-# The quantile sketch errs in rank by about one part in this many.
-QUANTILE_ACCURACY = 2_000
+# The sketches of one country and month are merged in this many groups before they meet.
+SKETCH_GROUPS = 64
 
 
 def subtotals_by_place(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -94,7 +96,8 @@ def active_customers(sales: DataFrame, stores: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS)
     return (
         lookup(dated, stores.select("store_id", "store_country"))
-        .groupBy(*keys)
+        .withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy(*keys, "group")
         .agg(F.count("*").alias("orders_count"), sketch.alias("sketch"))
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
@@ -105,14 +108,19 @@ def active_customers(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def sale_percentiles(sales: DataFrame) -> DataFrame:
-    """Estimate percentiles of sale value per store, from mergeable summaries of bounded size."""
-    fractions = [percent / 100 for percent in PERCENTILES]
-    cents = F.percentile_approx(to_cents("total_price"), fractions, QUANTILE_ACCURACY)
+    """Return percentiles of sale value per store, read off running counts of its distinct values.
+
+    No step gathers a store in one task, and the percentiles are exact.
+    """
+    values = sales.groupBy("store_id", "total_price").count()
+    ranked = with_running_sums(values, ["total_price"], {"reached": "count"}, ["store_id"])
+    ranked = materialize(ranked, "ranked-values")
+    sizes = ranked.groupBy("store_id").agg(F.sum("count").alias("orders_count"))
     percentiles = (
-        from_cents(cents[index], "decimal(12,2)").alias(f"check_p{percent}")
-        for index, percent in enumerate(PERCENTILES)
+        F.expr(f"min(total_price) FILTER (WHERE 100 * reached >= {p} * orders_count) AS check_p{p}")
+        for p in PERCENTILES
     )
-    return sales.groupBy("store_id").agg(F.count("*").alias("orders_count"), *percentiles)
+    return lookup(ranked, sizes).groupBy("store_id", "orders_count").agg(*percentiles)
 
 
 def store_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +141,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each store's median and upper percentiles of sale value."""
+    """Report each store's median and upper percentiles of sale value."""
     return sale_percentiles(Lake(spark, data_dir).read(SALES_FACT))
 
 
