@@ -80,6 +80,9 @@ def test_regression_on_collinear_predictors_has_no_solution(spark):
 def test_segments_are_compact(spark, data_dir):
     customers = np.array(customer_segments(spark, data_dir).collect(), dtype=float)
     _, recency, orders, amount, segment = customers.T
+    sql = """SELECT customer_id, max(max(sale_date)) OVER () - max(sale_date), count(*),
+        sum(total_price) FROM wh_sales_fact GROUP BY 1 ORDER BY 1"""
+    assert sorted(customers.tolist()) == np.array(sql_rows(sql, data_dir), float).tolist()
     points = np.column_stack([recency, np.log(orders), np.log1p(amount.clip(0))])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
@@ -92,6 +95,11 @@ def test_segments_are_compact(spark, data_dir):
 
 def test_repeat_purchases_are_ranked_well_and_calibrated(spark, data_dir):
     scored = repeat_purchase.repeat_purchase_model(spark, data_dir).toPandas()
+    cutoff = f"DATE '{repeat_purchase.DEFAULT_CUTOFF}'"
+    sql = f"""SELECT customer_id, count(*) FILTER (sale_date < {cutoff}) AS past,
+        bool_or(sale_date >= {cutoff}) FROM wh_sales_fact GROUP BY 1 HAVING past > 0"""
+    known = scored[["customer_id", "past_orders", "bought_again"]].itertuples(index=False)
+    assert sorted(known) == sorted(sql_rows(sql, data_dir))
     buyers, others = scored.bought_again.sum(), (~scored.bought_again).sum()
     buyer_ranks = scored.probability.rank()[scored.bought_again]
 
@@ -117,6 +125,10 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir):
         error += abs(estimate - float(actual))
         naive_error += abs(revenue.get((category, ahead % 7 - 7), 0) - actual)
     assert error <= naive_error
+    recent = Counter()
+    for (category, ahead), total in revenue.items():
+        recent[category] += total * (-forecast.LEVEL_DAYS <= ahead < 0)
+    assert set(+recent) <= {row.product_category for row in report if row.forecast_revenue}
 
 
 def test_one_mistyped_total_does_not_lift_the_forecast(spark, tmp_path):
@@ -142,6 +154,16 @@ def test_sales_from_the_cutoff_on_change_no_estimate(spark, sample_dir):
         assert informed == pytest.approx(blind, rel=1e-6)
 
 
+def test_later_sales_change_no_recommendation(spark, sample_dir, target):
+    sales = Lake(spark, sample_dir).read(SALES_FACT)
+    target.replace(SALES_FACT, sales.where("sale_date < '2023-07-01'"))
+    informed, blind = (
+        [row.score for row in sorted(product_recommendations(spark, folder).collect())]
+        for folder in (sample_dir, target.root)
+    )
+    assert informed == pytest.approx(blind, rel=1e-6)
+
+
 def test_recommendations_beat_offering_best_sellers(spark, data_dir):
     owned, later = (purchases(data_dir, f"{side} '2023-07-01'") for side in ("<", ">="))
     buyers = Counter(product for products in owned.values() for product in products)
@@ -205,3 +227,13 @@ def test_entry_errors_stand_out_but_returns_and_a_trade_customer_do_not(spark):
 
     alarms = scored.where("reason IS NOT NULL").select(*columns[2:], "reason").collect()
     assert {row[:3]: row.reason for row in alarms} == errors
+
+
+def test_mistyped_totals_stand_out_among_many_products_and_stores(spark, large_dir):
+    sql = """SELECT s.id, total_price = 0 OR abs(total_price) >= 8 * abs(price * sale_quantity)
+        FROM wh_sales_fact s JOIN wh_product p ON p.id = product_id"""
+    scored = sale_anomaly_scores(spark, large_dir)
+    alarms = {row[0] for row in scored.where("reason IS NOT NULL").select("sale_id").collect()}
+    fates = Counter((mistyped, sale in alarms) for sale, mistyped in sql_rows(sql, large_dir))
+    assert fates[True, False] <= 0.02 * fates[True, True]
+    assert fates[False, True] <= 0.002 * fates[False, False]

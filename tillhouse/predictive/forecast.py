@@ -22,9 +22,12 @@ DEFAULT_CUTOFF = date(2023, 9, 3)
 HORIZON_DAYS = 28
 LEVEL_DAYS = 56
 
-# This share of the best and of the worst days is left out of the level, or one bulk order or
-# mistyped total would lift all four weeks.
-TRIMMED_SHARE = 1 / 8
+# This share of the best and of the worst trading days counts only as much as the next one does, or
+# one bulk order or mistyped total would lift all four weeks.
+LIMITED_SHARE = 1 / 16
+
+# A category with this many recent trading days gets half of its level from the whole last year.
+SPARSE_DAYS = 4
 
 # Fifty-two weeks, so that a day and its counterpart a year ago share a weekday.
 YEAR_DAYS = 364
@@ -42,11 +45,13 @@ def forecast_revenue(sales: DataFrame, products: DataFrame, cutoff: date) -> Dat
     past = daily.where("period < 0")
     overall = dict(past.groupBy("period").agg(F.sum("orders_count")).collect())
 
-    level_days = min(LEVEL_DAYS, -min(overall, default=-1))
+    history = -min(overall, default=-1)
+    recent, yearly = (_typical_revenue(min(days, history)) for days in (LEVEL_DAYS, YEAR_DAYS))
+    doubt = SPARSE_DAYS / (SPARSE_DAYS + F.count_if(F.col("period") >= -LEVEL_DAYS))
     factors = F.lit([_calendar_factor(overall, ahead) for ahead in range(HORIZON_DAYS)])
     return (
         past.groupBy("product_category")
-        .agg(_typical_revenue(level_days).alias("level"))
+        .agg((recent + doubt * (yearly - recent)).alias("level"))
         .select("*", F.posexplode(factors).alias("period", "factor"))
         .join(daily, ["product_category", "period"], "left")
         .select(
@@ -67,12 +72,13 @@ def category_revenue_forecast(
 
 
 def _typical_revenue(days: int) -> Column:
-    """The trimmed mean of the last `days` daily totals, those without sales counting as 0."""
-    traded = F.collect_list(F.when(F.col("period") >= -days, F.col("total_revenue").cast("double")))
-    in_order = F.sort_array(F.concat(traded, F.array_repeat(F.lit(0.0), days - F.size(traded))))
-    trimmed = int(days * TRIMMED_SHARE)
-    kept = days - 2 * trimmed
-    return F.aggregate(F.slice(in_order, trimmed + 1, kept), F.lit(0.0), lambda a, b: a + b) / kept
+    """The mean of the last `days` daily totals, with outliers limited and idle days as 0."""
+    revenue = F.when(F.col("period") >= -days, F.col("total_revenue").cast("double"))
+    traded, count = F.sort_array(F.collect_list(revenue)), F.count(revenue)
+    limited = F.least(F.ceil(count * LIMITED_SHARE), F.floor((count - 1) / 2))
+    low, high = (F.get(traded, index.cast("int")) for index in (limited, count - 1 - limited))
+    bounded = F.transform(traded, lambda total: F.least(F.greatest(total, low), high))
+    return F.aggregate(bounded, F.lit(0.0), lambda a, b: a + b) / days
 
 
 def _calendar_factor(overall: Mapping[int, int], ahead: int) -> float:
