@@ -24,10 +24,13 @@ MAX_CASCADE_BYTES = 2**28
 
 _LEVEL_ERROR_RATE = 1 / 64
 
+# A filter is cut into segments of at most this size. Each key sets bits in only one of them.
+_SEGMENT_BYTES = 2**15
+
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A set of 64-bit hashes that may claim a few more than it was given."""
+    """A set of 64-bit hashes that may claim a few more than it was given, in rows of `words`."""
 
     words: np.ndarray
     probes: int
@@ -36,8 +39,8 @@ class BloomFilter:
         """Tell for each hash whether it may be in the set."""
         alive = np.arange(len(hashes))
         for probe in range(self.probes):
-            word, bit = _place(hashes[alive], probe, len(self.words))
-            alive = alive[self.words[word] & bit != 0]
+            word, bit = _place(hashes[alive], probe, self.words.shape[1])
+            alive = alive[self.words[hashes[alive] % len(self.words), word] & bit != 0]
         return np.bincount(alive, minlength=len(hashes)) > 0
 
 
@@ -48,21 +51,22 @@ def bloom_bytes(count: int, error_rate: float) -> int:
 
 def build_bloom_filter(hashes: DataFrame, count: int, size_bytes: int) -> BloomFilter:
     """Put the `count` values of a frame's only column into a filter of the given size."""
-    size = size_bytes // 8 + 1
-    probes = max(1, round(math.log(2) * 64 * size / max(count, 8)))
+    segments = size_bytes // _SEGMENT_BYTES + 1
+    size = size_bytes // segments // 8 + 1
+    probes = max(1, round(math.log(2) * 64 * segments * size / max(count, 8)))
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = np.zeros(size, np.int64)
         for batch in batches:
             for probe in range(probes):
-                np.bitwise_or.at(words, *_place(batch[0].to_numpy(), probe, size))
-        used = np.flatnonzero(words)
-        yield pa.record_batch({"word": used, "bits": words[used]})
-
-    by_task = hashes.mapInArrow(set_bits, "word bigint, bits bigint")
-    merged = by_task.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
+                np.bitwise_or.at(words, *_place(batch["hash"].to_numpy(), probe, size))
+        yield pa.record_batch({"segment": batch["segment"][:1], "bits": [words.tobytes()]})
+
+    placed = hashes.toDF("hash").withColumn("segment", F.pmod("hash", F.lit(segments)))
+    built = placed.groupBy("segment").applyInArrow(set_bits, "segment bigint, bits binary")
+    words = np.zeros((segments, size), np.int64)
+    for segment, bits in built.collect():
+        words[segment] = np.frombuffer(bits, np.int64)
     return BloomFilter(words, probes)
 
 
