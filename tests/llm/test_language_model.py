@@ -32,6 +32,11 @@ class PlainTree:
         for context in sorted(following, key=len):
             seen, total = following[context], following[context].total()
             own = {t: (n - 0.75) / total for t, n in seen.items() if n >= settings.min_count}
+            for token, share in list(own.items()):
+                old, others = self.chance(context, token), total - seen[token]
+                gain = seen[token] * math.log(share / old)
+                if gain + others * math.log((1 - share) / (1 - old)) <= math.log(self.tokens) / 2:
+                    del own[token]
             if own and total >= settings.min_context_share * self.tokens:
                 before = {token: self.chance(context, token) for token in seen}
                 backoff = (1 - sum(own.values())) / (1 - sum(map(before.get, own)))

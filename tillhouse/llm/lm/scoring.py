@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ _SCORED = (
 
 
 def score_documents(
-    documents: DataFrame, tree: SuffixTree, max_broadcast_entries: int = 1_000_000
+    documents: DataFrame, tree: SuffixTree, max_broadcast_entries: int = 3_000_000
 ) -> DataFrame:
     """Score every token of every text in the longest state that it follows.
 
@@ -48,15 +48,13 @@ def score_documents(
         probability at the root alone as `base_score` and under the whole tree as `score`.
     """
     least_count, rare_entries = _split_by_count(tree.entries, max_broadcast_entries)
-    frequent = tree.entries.where(F.col("count") >= least_count).select("key", "weight").toArrow()
     rare = tree.entries.where(F.col("count") < least_count).select("key", "weight")
     size = min(bloom_bytes(rare_entries, _FILTER_ERROR_RATE), _MAX_FILTER_BYTES)
     scorer = _Scorer(
         tree.contexts,
         tree.backoffs,
         tree.unknown,
-        pd.Index(frequent["key"].to_numpy()),
-        np.append(frequent["weight"].to_numpy(), 0.0),
+        _broadcast_weights(tree.entries.where(F.col("count") >= least_count)),
         build_bloom_filter(rare.drop("weight"), rare_entries, size) if rare_entries else None,
     )
     scored = documents.select("doc_id", of_text(scorer.score, _SCORED).alias("scored"))
@@ -66,10 +64,21 @@ def score_documents(
 
 def _split_by_count(entries: DataFrame, most: int) -> tuple[int, int]:
     """Return a count that at most `most` entries reach, and the number of entries below it."""
-    sizes = sorted(entries.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True)
-    from_the_top = accumulate(size for _, size in sizes)
-    rare = {bits: size for (bits, size), reached in zip(sizes, from_the_top) if reached > most}
-    return 2 ** max(rare, default=0), sum(rare.values())
+    spare_bits = "greatest(length(bin(count)) - 4, 0)"
+    rounded_down = F.expr(f"shiftleft(shiftright(count, {spare_bits}), {spare_bits})")
+    least, reached, sizes = 2**63 - 1, 0, dict(entries.groupBy(rounded_down).count().collect())
+    for count in sorted(sizes, reverse=True):
+        if reached + sizes[count] > most:
+            break
+        least, reached = count, reached + sizes[count]
+    return least, sum(sizes.values()) - reached
+
+
+def _broadcast_weights(entries: DataFrame) -> Broadcast:
+    """Send out keys and weights. The last weight is the 0 of a key that is not among them."""
+    table = entries.select("key", "weight").toArrow()
+    held = pd.Index(table["key"].to_numpy()), np.append(table["weight"].to_numpy(), 0.0)
+    return entries.sparkSession.sparkContext.broadcast(held)
 
 
 def _with_rare_weights(scored: DataFrame, rare: DataFrame) -> DataFrame:
@@ -94,13 +103,12 @@ def _with_rare_weights(scored: DataFrame, rare: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """What a task holds of a tree. The last of the `weights` is the 0 of a key that it lacks."""
+    """What a task holds of a tree."""
 
     contexts: Contexts
     backoffs: np.ndarray
     unknown: float
-    keys: pd.Index
-    weights: np.ndarray
+    frequent: Broadcast
     rare_keys: BloomFilter | None
 
     def score(self, texts: pa.Array) -> pa.StructArray:
@@ -108,8 +116,9 @@ class _Scorer:
         positions, states = map(np.concatenate, zip(*self._states(symbols)))
         owners, at_root = owners_of(first_tokens)[positions - 1], states == ROOT
         keys = combine(states, symbols[positions])
-        entries = self.keys.get_indexer(keys)
-        steps = self.weights[entries] + self.backoffs[states] + at_root * self.unknown
+        frequent_keys, weights = self.frequent.value
+        entries = frequent_keys.get_indexer(keys)
+        steps = weights[entries] + self.backoffs[states] + at_root * self.unknown
 
         pending = np.flatnonzero(entries < 0)
         pending = pending[self.rare_keys.contains(keys[pending])] if self.rare_keys else pending[:0]

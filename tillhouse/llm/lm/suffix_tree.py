@@ -1,10 +1,10 @@
 """Growing a probabilistic suffix tree from a corpus, one context length in each pass.
 
-The root is the distribution of all tokens with additive smoothing. A frequent context becomes a
-state if what follows it diverges from what the shorter contexts predict by more than the Bayesian
-information criterion charges for its parameters (Csiszár and Talata, 2006). A state discounts the
-counts of its listed successors, and shares what is left among all other symbols in the proportions
-of its longest suffix state.
+The root is the distribution of all tokens with additive smoothing. A frequent context lists the
+successors whose share diverges from what the shorter contexts predict, and becomes a state if they
+do so together too. Both tests are against what the Bayesian information criterion charges for the
+parameters (Csiszár and Talata, 2006). A state discounts the counts of its listed successors, and
+shares what is left among all other symbols in the proportions of its longest suffix state.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
         backoffs = np.pad(backoffs, (0, len(longer)), constant_values=np.nan)
         backoffs[retained["context"].to_numpy()] = np.log10(retained["backoff"].to_numpy())
         weight = F.expr("log10(chance / (backoff * shorter)) AS weight")
-        entries.append(level.where("backoff IS NOT NULL").select("key", "count", weight))
+        entries.append(level.where("listed AND backoff IS NOT NULL").select("key", "count", weight))
 
     unknown = math.log10(settings.additive / whole)
     return SuffixTree(contexts, backoffs, materialize(union_all(entries), "tree"), tokens, unknown)
@@ -116,19 +116,24 @@ def _tested(
 ) -> tuple[DataFrame, DataFrame]:
     """Return the successors with their `chance` under the tree, and each state's `backoff` factor.
 
-    `shorter` is a successor's chance under the tree so far. The divergence of a context is the log
-    likelihood that its occurrences gain if it becomes a state.
+    `shorter` is a successor's chance under the tree so far. A divergence is the log likelihood that
+    the occurrences of a context gain, from one successor being `listed` or from all that are.
     """
-    own = (F.col("count") - settings.discount) / F.col("total")
-    unlisted = F.max("total") - F.sum("count")
-    spare = (unlisted + settings.discount * F.count("*")) / F.max("total")
-    backoff = spare / F.greatest(1 - F.sum("shorter"), F.lit(_LEAST_MASS))
-    divergence = F.sum(F.col("count") * F.ln(own / F.col("shorter"))) + unlisted * F.ln(backoff)
-    charge = settings.penalty * math.log(tokens) / 2 * F.count("*")
-    tested = successors.groupBy("context").agg(
-        backoff.alias("backoff"), (divergence > charge).alias("retained")
-    )
+    charge = settings.penalty * math.log(tokens) / 2
+    count, total, shorter = map(F.col, ("count", "total", "shorter"))
+    own = (count - settings.discount) / total
+    gain = count * F.ln(own / shorter)
+    alone = gain + (total - count) * (F.log1p(-own) - F.log1p(-shorter))
+    successors = successors.withColumn("listed", alone > charge)
+
+    unlisted = F.max(total) - F.sum(count)
+    spare = (unlisted + settings.discount * F.count("*")) / F.max(total)
+    backoff = spare / F.greatest(1 - F.sum(shorter), F.lit(_LEAST_MASS))
+    retained = F.sum(gain) + unlisted * F.ln(backoff) > charge * F.count("*")
+    tested = successors.where("listed").groupBy("context")
+    tested = tested.agg(backoff.alias("backoff"), retained.alias("retained"))
     states = materialize(tested.where("retained").drop("retained"), "states")
-    chance = F.when(F.col("backoff").isNotNull(), own).otherwise(F.col("shorter"))
-    with_backoff = successors.join(F.broadcast(states), "context", "left")
-    return with_backoff.withColumn("chance", chance), states
+
+    chance = F.when(F.isnull("backoff"), shorter).when(F.col("listed"), own)
+    joined = successors.join(F.broadcast(states), "context", "left")
+    return joined.withColumn("chance", chance.otherwise(F.col("backoff") * shorter)), states
