@@ -20,7 +20,7 @@ from tillhouse.llm.dedup.lists import shingle_lists, sketch_lists
 from tillhouse.llm.dedup.sketches import Similarity, shingle_set, shingle_summary
 from tillhouse.llm.dedup.tiles import linked_components
 from tillhouse.operators.lookup import lookup
-from tillhouse.runtime.scratch import materialize, materialize_measuring
+from tillhouse.runtime.scratch import materialize, materialize_measuring, materialize_only
 
 BLOCK_NODES = 128
 
