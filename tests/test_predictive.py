@@ -82,7 +82,7 @@ def test_segments_are_compact(spark, data_dir):
     _, recency, orders, amount, segment = customers.T
     sql = """SELECT customer_id, max(max(sale_date)) OVER () - max(sale_date), count(*),
         sum(total_price) FROM wh_sales_fact GROUP BY 1 ORDER BY 1"""
-    assert sorted(customers.tolist()) == np.array(sql_rows(sql, data_dir), float).tolist()
+    assert sorted(customers[:, :4].tolist()) == np.array(sql_rows(sql, data_dir), float).tolist()
     points = np.column_stack([recency, np.log(orders), np.log1p(amount.clip(0))])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
