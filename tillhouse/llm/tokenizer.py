@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -27,9 +28,11 @@ _WORDS_PER_CALL = 2_048
 
 # The first bytes, in UTF-8, of all characters that may count as white space.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
 
 # A tokenizer that looks across the gaps between words encodes this differently word by word.
-_PROBE = "It's  of the\n\nNew York.\nin the 1 234 ,\n  x   é\t'll ΟΔΟΣ é ́ -\n- end "
+_PROBE = "It's  of the\n\nNew York.\nin the 1 234 ,\n  x   é\t'll ΟΔΟΣ é ́ -\n- a, b-c_d I'm "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -88,7 +91,11 @@ def _encode_each(tokenizer: Tokenizer, parts: Iterable[bytes]) -> Iterator[bytes
 
 
 def _word_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, before a space that precedes a word, and around a line feed that does."""
+    """Return the places where a pre-tokenizer is sure to cut.
+
+    They lie between texts, before a space that precedes a word, around a line feed that does, and
+    between a letter and punctuation.
+    """
     codes = np.frombuffer(data, np.uint8)
     is_cut = np.zeros(len(codes) + 1, bool)
     is_cut[text_offsets] = True
@@ -96,6 +103,8 @@ def _word_cuts(data: bytes, text_offsets: np.ndarray) -> np.ndarray:
     gaps = gaps[~_MAY_START_SPACE[codes[gaps + 1]] & ~is_cut[gaps + 1]]
     is_cut[gaps] = True
     is_cut[gaps[codes[gaps] == ord("\n")] + 1] = True
+    before_marks = np.flatnonzero(np.frombuffer(data.translate(_PUNCTUATION), bool)[1:])
+    is_cut[before_marks[_IS_LETTER[codes[before_marks]]] + 1] = True
     return np.flatnonzero(is_cut)
 
 
