@@ -71,7 +71,7 @@ class Lake:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Return the table's rows, or no rows if it has not been written yet."""
-        return self.read(table) if self.has(table) else self._no_rows(table)
+        return self.read(table) if self.has(table) else self.no_rows(table)
 
     def read_stream(self, table: Table) -> DataFrame:
         """Return the table's rows as a stream that picks up files as they are added."""
@@ -133,7 +133,7 @@ class Lake:
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
-        self.replace(table, self._no_rows(table))
+        self.replace(table, self.no_rows(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Create the table if missing and add rows to it."""
@@ -152,7 +152,7 @@ class Lake:
         rows = rows.observe(written, F.collect_set(column).alias("partitions"))
         _write(table, rows, self.path(table), "overwrite", partitionOverwriteMode="dynamic")
         for emptied in set(partitions) - set(written.get["partitions"]):
-            self._no_rows(table).drop(column).write.parquet(
+            self.no_rows(table).drop(column).write.parquet(
                 f"{self.path(table)}/{column}={emptied}", mode="overwrite"
             )
 
@@ -183,13 +183,10 @@ class Lake:
         """Return what one micro-batch added."""
         return self.spark.read.schema(table.schema).parquet(self._batch_path(table, batch_id))
 
-    def read_batches_before(self, table: Table, batch_id: int) -> DataFrame:
-        """Return what earlier micro-batches added, ignoring any failed attempt at this one."""
-        if batch_id == 0:
-            return self._no_rows(table)
-        reader = self.spark.read.schema(f"{table.schema}, {BATCH_COLUMN} bigint")
-        earlier = reader.parquet(self.path(table)).where(f"{BATCH_COLUMN} < {batch_id}")
-        return earlier.selectExpr(*table.columns)
+    def no_rows(self, table: Table) -> DataFrame:
+        """Return the table's columns without any row."""
+        nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _refuse_if_streamed(self, table: Table) -> None:
         if any(filesystem.matching(self.spark, self.path(table), f"{BATCH_COLUMN}=*")):
@@ -198,10 +195,6 @@ class Lake:
     def _batch_path(self, table: Table, batch_id: int) -> str:
         return f"{self.path(table)}/{BATCH_COLUMN}={batch_id}"
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.columns.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
 
 def _laid_out(table: Table, rows: DataFrame, whole: bool = False) -> DataFrame:
     """Arrange rows for writing. Rebalancing merges small partitions and splits large ones."""

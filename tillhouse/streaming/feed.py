@@ -29,6 +29,7 @@ from tillhouse.schema.warehouse import FACT_FEED
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.storage import Storage
 from tillhouse.streaming import runner
+from tillhouse.streaming.history import History
 
 ACCEPTED_MESSAGES = Table("accepted_messages", FACT_FEED.columns, order_key=("message_id",))
 
@@ -60,17 +61,19 @@ STORE_DAILY_UPDATES = Table("store_daily_updates", STORE_DAILY_SALES.columns)
 # A batch's keys are covered by at most this many ranges when files and pages are skipped.
 _KEY_RANGES = 32
 
+_GATE, _DAILY_SALES = "gate", "daily-sales"
+
 
 def start_constraint_gate(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
     """Route each message once, to the accepted or, with its reason, to the rejected messages."""
     feed = source.read_stream(FACT_FEED)
-    return runner.start(feed, partial(_route, source, target), target, "gate", every)
+    return runner.start(feed, partial(_route, source, target), target, _GATE, every)
 
 
 def start_store_daily_sales(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
     """Keep daily totals per store current. A correction takes back what its sale had added."""
     feed = source.read_stream(FACT_FEED)
-    return runner.start(feed, partial(_total, source, target), target, "daily-sales", every)
+    return runner.start(feed, partial(_total, source, target), target, _DAILY_SALES, every)
 
 
 def routed_messages(target: Lake) -> DataFrame:
@@ -99,8 +102,9 @@ def stream_store_daily_sales(
 
 
 def _route(warehouse: Storage, target: Lake, messages: DataFrame, batch_id: int) -> None:
+    history = History(target, runner.private_tables(target, _GATE))
     seen = union_all(
-        target.read_batches_before(table, batch_id).select("message_id")
+        history.before(table, batch_id).select("message_id")
         for table in (ACCEPTED_MESSAGES, REJECTED_MESSAGES)
     )
     seen = _with_keys_of(seen, messages, "message_id")
@@ -117,7 +121,8 @@ def _route(warehouse: Storage, target: Lake, messages: DataFrame, batch_id: int)
 
 def _total(warehouse: Storage, target: Lake, messages: DataFrame, batch_id: int) -> None:
     """Each step goes on from what the one before it stored, so a repeat adds nothing twice."""
-    applied = _with_keys_of(target.read_batches_before(APPLIED_MESSAGES, batch_id), messages, "id")
+    history = History(target, runner.private_tables(target, _DAILY_SALES))
+    applied = _with_keys_of(history.before(APPLIED_MESSAGES, batch_id), messages, "id")
     accepted = judge_messages(messages, warehouse).where(IS_ACCEPTED)
     changes = sale_changes(winning_messages(applied), accepted)
     target.complete_batches({APPLIED_MESSAGES: changes}, batch_id)

@@ -1,8 +1,8 @@
 """Marts kept current by streaming aggregation.
 
 The running totals live in Spark's state store. There is no watermark, because no sale is ever too
-late to count. Each batch replaces the small stored mart from the complete state. If the table that
-a stream follows is replaced, the stream stops, and starts its totals afresh when it is run again.
+late to count. Each batch replaces the small stored mart. If the table that a stream follows is
+replaced, the stream stops, and starts its totals afresh when it is run again.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.marts.inputs import Grain, MartInputs
 from tillhouse.marts.periods import SALES_MONTHLY_TREND
-from tillhouse.marts.products import TOP_PRODUCT_COUNT, TOP_PRODUCTS, best_sellers, most_sold
+from tillhouse.marts.products import TOP_PRODUCTS
 from tillhouse.plans.staging import complete_rows
-from tillhouse.runtime.scratch import materialize_counting
 from tillhouse.schema.staging import STAGING
 from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import runner
+from tillhouse.streaming.leaders import update_best_sellers
 
 LIVE_MONTHLY_TREND = Table(
     "live_monthly_trend", SALES_MONTHLY_TREND.columns, order_key=SALES_MONTHLY_TREND.order_key
@@ -30,34 +30,39 @@ LIVE_TOP_PRODUCTS = Table(
     "live_top_products", {"place": "int", **TOP_PRODUCTS.columns}, order_key=("place",)
 )
 
-# So many leading products are looked up, in case some of them are not in the catalogue.
-_CONTENDERS = 100
-
 
 def start_monthly_trend(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
     """Keep monthly totals current as raw staging rows arrive; complete rows are sales."""
+    generation = source.generation(STAGING)
+    name = _checkpoint_name("monthly-trend", generation)
     staging = source.read_stream(STAGING)
     sales = complete_rows(staging).withColumnRenamed("sale_total_price", "total_price")
 
     def store(totals: DataFrame, _batch_id: int) -> None:
         target.replace(LIVE_MONTHLY_TREND, totals)
 
-    return _start(Grain.MONTH.total(sales), store, source, STAGING, target, "monthly-trend", every)
+    checked = runner.within_generation(store, source, STAGING, generation)
+    return runner.start(Grain.MONTH.total(sales), checked, target, name, every, "complete")
 
 
 def start_top_products(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the ten best sellers current as fact rows arrive.
 
-    Totals are kept for all products, so one that returns to the list brings its full history.
+    Totals are kept for all products, so one that returns to the list brings its full history. A
+    batch passes on only those of the products that it sold.
     """
+    generation = source.generation(SALES_FACT)
+    name = _checkpoint_name("best-sellers", generation)
+    state = runner.private_tables(target, name)
 
-    def store(totals: DataFrame, _batch_id: int) -> None:
-        best = _best_known_sellers(totals, MartInputs(source).products)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        best = update_best_sellers(state, changed, MartInputs(source).products, batch_id)
         order = Window.orderBy(F.desc("total_units_sold"), F.desc("total_revenue"), "product_id")
         target.replace(LIVE_TOP_PRODUCTS, best.withColumn("place", F.row_number().over(order)))
 
     totals = Grain.PRODUCT.total(source.read_stream(SALES_FACT))
-    return _start(totals, store, source, SALES_FACT, target, "top-products", every)
+    checked = runner.within_generation(store, source, SALES_FACT, generation)
+    return runner.start(totals, checked, target, name, every, "update")
 
 
 def stream_monthly_trend(
@@ -78,25 +83,6 @@ def stream_top_products(
     return target.read_or_empty(LIVE_TOP_PRODUCTS)
 
 
-def _start(
-    totals: DataFrame,
-    store: runner.ProcessBatch,
-    source: Lake,
-    followed: Table,
-    target: Lake,
-    name: str,
-    every: str | None,
-) -> StreamingQuery:
+def _checkpoint_name(stream: str, generation: str) -> str:
     """Keep the totals of each generation of the followed table in a checkpoint of their own."""
-    generation = source.generation(followed)
-    store = runner.within_generation(store, source, followed, generation)
-    checkpoint = f"{name}-{generation}" if generation else name
-    return runner.start(totals, store, target, checkpoint, every, "complete")
-
-
-def _best_known_sellers(totals: DataFrame, products: DataFrame) -> DataFrame:
-    """Label only the leaders, and join all totals to the catalogue only if too few are in it."""
-    leaders, contenders = materialize_counting(most_sold(totals, _CONTENDERS), "leaders")
-    best, found = materialize_counting(best_sellers(leaders, products), "best-sellers")
-    is_settled = found == TOP_PRODUCT_COUNT or contenders < _CONTENDERS
-    return best if is_settled else best_sellers(totals, products)
+    return f"{stream}-{generation}" if generation else stream

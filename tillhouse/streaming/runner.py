@@ -37,15 +37,20 @@ def start(
     return (
         stream.writeStream.foreachBatch(scratch_scope()(process_batch))
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{target.root}/_checkpoints/{name}")
+        .option("checkpointLocation", _checkpoint(target, name))
         .trigger(**trigger)
         .start()
     )
 
 
+def private_tables(target: Lake, name: str) -> Lake:
+    """Return a lake that only the stream `name` reads, and that lasts as long as its checkpoint."""
+    return Lake(target.spark, f"{_checkpoint(target, name)}/tables")
+
+
 def first_generation(source: Lake, table: Table, target: Lake, name: str) -> str:
     """Return the generation that `table` had when the stream `name` first got rows from it."""
-    checkpoint = f"{target.root}/_checkpoints/{name}"
+    checkpoint = _checkpoint(target, name)
     if not any(filesystem.matching(target.spark, checkpoint, "offsets/*")):
         filesystem.write_note(target.spark, f"{checkpoint}/generation", source.generation(table))
     return filesystem.read_note(target.spark, f"{checkpoint}/generation")
@@ -62,3 +67,7 @@ def within_generation(
         process_batch(batch, batch_id)
 
     return checked
+
+
+def _checkpoint(target: Lake, name: str) -> str:
+    return f"{target.root}/_checkpoints/{name}"

@@ -23,6 +23,7 @@ from tillhouse.schema.table import Table
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import runner
+from tillhouse.streaming.history import History
 
 # The attributes by which a person recognises each of a sale's members.
 MEMBER_LABELS = {
@@ -32,15 +33,17 @@ MEMBER_LABELS = {
     PRODUCTS: ("product_name", "supplier_name"),
 }
 
+_STREAM = "snowflake"
+
 
 def start_snowflake_load(source: Lake, target: Lake, every: str | None = None) -> StreamingQuery:
     """Load raw staging rows into the seven tables as they arrive, quarantining incomplete ones.
 
     Sales cannot be taken back, so the stream fails if staging is replaced. Load a new lake then.
     """
-    generation = runner.first_generation(source, STAGING, target, "snowflake")
+    generation = runner.first_generation(source, STAGING, target, _STREAM)
     load = runner.within_generation(partial(_load_batch, target), source, STAGING, generation)
-    return runner.start(source.read_stream(STAGING), load, target, "snowflake", every)
+    return runner.start(source.read_stream(STAGING), load, target, _STREAM, every)
 
 
 def labelled_sales(warehouse: Lake) -> DataFrame:
@@ -67,7 +70,8 @@ def stream_snowflake_load(
 def _load_batch(target: Lake, batch: DataFrame, batch_id: int) -> None:
     # Every use of a micro-batch reads all its columns. From a copy, each member reads only its own.
     staging = materialize(batch, "batch")
-    read = partial(target.read_batches_before, batch_id=batch_id)
+    history = History(target, runner.private_tables(target, _STREAM))
+    read = partial(history.before, batch_id=batch_id)
 
     def add(table: Table, rows: DataFrame) -> None:
         target.complete_batches({table: rows}, batch_id)
