@@ -59,3 +59,22 @@ def test_a_tie_blocks_and_incomplete_rules_are_ignored(spark):
     assert bag(unruled.select("verdict")) == {("allow",): 3}
     with pytest.raises(PySparkException, match="allow or block"):
         judge_urls(pages, frame(spark, [("deny", "a.test", "/")], **RULE_TYPES))
+
+
+def test_lists_too_long_for_one_cascade_are_applied_in_passes(spark):
+    numbers = spark.range(3_000, numPartitions=2)
+    pages = numbers.selectExpr("id", "concat('http://www.h', id, '.test/a/b') AS url", "0 AS `a.b`")
+    named = numbers.selectExpr("id", "concat('h', id, '.test') AS host")
+    allowing = named.where("id % 3 = 0").selectExpr("'allow' AS verdict", "host", "'/a/' AS path")
+    blocking = named.where("id % 5 = 0").selectExpr("'block' AS verdict", "host", "'/' AS path")
+
+    def expected(number: int) -> tuple:
+        if number % 3 == 0:
+            return number, f"h{number}.test/a/", "allow"
+        if number % 5 == 0:
+            return number, f"h{number}.test/", "block"
+        return number, None, "block" if number % 2 else "allow"
+
+    rules, hosts = allowing.union(blocking), named.where("id % 2 = 1")
+    verdicts = judge_urls(pages, rules, hosts, bytes_per_pass=12_000)
+    assert bag(verdicts.select("id", "rule", "verdict")) == Counter(map(expected, range(3_000)))

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bytes_and_offsets, hash_slices, lists_by_owner, mix
 from tillhouse.runtime.scratch import materialize_counting, scratch_scope
 
-# Every task receives a whole cascade. This is room for some fifty million listed keys.
+# Every task receives a whole cascade.
 MAX_CASCADE_BYTES = 2**28
 
+# All levels together take less for a listed key, in a universe up to 10^14 times the list.
+_MOST_BYTES_PER_KEY = 10
+
 _LEVEL_ERROR_RATE = 1 / 64
 
 # A filter is cut into segments of at most this size. Each key sets bits in only one of them.
@@ -95,6 +98,16 @@ class Cascade:
         return F.arrow_udf(listed, "array<string>")(keys)
 
 
+def cascades_in_parts(
+    listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
+) -> Iterator[Cascade]:
+    """Deal any number of listed keys into one or more cascades, each built when it is asked for."""
+    parts = listed.count() * _MOST_BYTES_PER_KEY // max_bytes + 1
+    for part in range(parts):
+        own = listed.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+        yield build_cascade(own, universe, max_bytes)
+
+
 @scratch_scope()
 def build_cascade(
     listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES

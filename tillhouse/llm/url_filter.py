@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bloom import build_cascade
-from tillhouse.runtime.scratch import materialize, scratch_scope
+from tillhouse.llm.bloom import MAX_CASCADE_BYTES, cascades_in_parts
+from tillhouse.runtime.scratch import materialize
 
 # Words that mark a host as gambling, pornography or spam when they are a whole part of its name.
 UNWANTED_HOST_WORDS = (
@@ -57,7 +57,10 @@ def hosts_named_with(pages: DataFrame, words: Iterable[str] = UNWANTED_HOST_WORD
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | None = None
+    pages: DataFrame,
+    rules: DataFrame,
+    blocked_hosts: DataFrame | None = None,
+    bytes_per_pass: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
     """Add to each page the `host` and `path` of its `url`, the deciding `rule` and a `verdict`.
 
@@ -73,21 +76,26 @@ def judge_urls(
         pages: Rows with a `url`. They are read more than once, and must be the same each time.
         rules: Rows of `verdict` (`allow` or `block`), `host` and `path` (empty, or from `/` on).
         blocked_hosts: Rows with a `host`.
+        bytes_per_pass: The largest cascade that a task holds, by default enough for 26 million
+            entries. Longer lists take several passes, between which the pages are stored.
     """
     parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    with scratch_scope():
-        entries = materialize(_entries(rules, blocked_hosts), "url-lists")
-        keys = _keys_that_could_fit(entries)
-        cascade = build_cascade(
-            entries.select(F.concat("list", "host", "path").alias("key")),
-            parsed.select(F.explode(keys).alias("key")),
-        )
+    entries = materialize(_entries(rules, blocked_hosts), "url-lists")
+    keys = _keys_that_could_fit(entries)
+    cascades = cascades_in_parts(
+        entries.select(F.concat("list", "host", "path").alias("key")),
+        parsed.select(F.explode(keys).alias("key")),
+        bytes_per_pass,
+    )
+    fitted = parsed.withColumn("rule", next(cascades).listed_among(keys))
+    for further in cascades:
+        fitted = materialize(fitted, "fitted-pages")
+        fitted = fitted.withColumn("rule", F.concat("rule", further.listed_among(keys)))
 
     def precedence(key: Column) -> Column:
         return F.struct(~key.startswith(_HOST_LIST), F.length(key), key.alias("key"))
 
-    decided = parsed.withColumn("rule", cascade.listed_among(keys))
-    decided = decided.withColumn("rule", F.array_max(F.transform("rule", precedence)).key)
+    decided = fitted.withColumn("rule", F.array_max(F.transform("rule", precedence)).key)
     key = F.col("rule")
     return decided.withColumns(
         {
