@@ -60,3 +60,13 @@ def test_chosen_bands_keep_their_promise(similarity):
 def test_a_template_too_short_for_a_shingle_is_refused(spark):
     with pytest.raises(ValueError, match="at least 3 words"):
         licenses.scan_licenses(documents_frame(spark, []), [License("X", "reserved", ("X only",))])
+
+
+def test_templates_beyond_one_pass_give_the_same_matches(spark, cluster_like):
+    templates = [template for known in LICENSES for template in known.templates]
+    documents = [*enumerate(templates), (0, " and ".join(templates)), (1, None)]
+    documents += [(None, templates[-1])] * 40
+    corpus, third = documents_frame(spark, documents), sum(map(len, templates)) // 3
+    assert_equals_measuring(licenses.scan_licenses(corpus, characters_per_pass=third), documents)
+    with pytest.raises(ValueError, match="over 10 characters"):
+        licenses.scan_licenses(corpus, characters_per_pass=10)

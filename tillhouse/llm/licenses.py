@@ -8,26 +8,34 @@ shares a band with one of the text's, and matches if the text holds enough of it
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import ROW_KEY, with_row_key
 from tillhouse.llm.license_templates import LICENSES, TERMS, License
-from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.lookup import lookup
 from tillhouse.runtime.scratch import materialize
 
 SHINGLE_WORDS = 3
 WINDOW_SHINGLES = 8
 WINDOW_STEP = WINDOW_SHINGLES // 2
 
-# Templates are broadcast, and this bounds their size.
-MAX_TEMPLATE_CHARACTERS = 200_000
+# The most template text that is broadcast at a time.
+CHARACTERS_PER_PASS = 200_000
 
 _WORD_GAP = r"[^\p{L}\p{N}]+"
 
 
+class _Template(NamedTuple):
+    license: str
+    strictness: int
+    text: str
+
+
 class Bands(NamedTuple):
     """A window's signature has `count` bands, each made of `rows` minimal hashes."""
 
@@ -70,6 +78,7 @@ def scan_licenses(
     licenses: Sequence[License] = LICENSES,
     containment: float = 0.8,
     miss_probability: float = 1e-6,
+    characters_per_pass: int = CHARACTERS_PER_PASS,
 ) -> DataFrame:
     """Name the licenses of which each text holds a template.
 
@@ -83,40 +92,37 @@ def scan_licenses(
         containment: The least share of a template's shingles that the text must hold.
         miss_probability: The most that the chance may be of not retrieving a template that a single
             passage matches.
+        characters_per_pass: The most template text in one pass over the corpus, and so the longest
+            that a template may be. It has no bearing on what counts as a match.
 
     Returns:
         `doc_id`, the sorted names of its `licenses`, the best `containments` in the same order, and
         the strictest of their `terms`, which is null without any.
     """
-    templates = _templates(documents.sparkSession, licenses)
-    sets = [row.template_set for row in templates.select("template_set").collect()]
-    if not sets or not all(sets):
-        raise ValueError(f"there must be templates, each of at least {SHINGLE_WORDS} words")
-    similarity = min(assured_similarity(len(shingles), containment) for shingles in sets)
-    bands = choose_bands(similarity, miss_probability)
-
-    scanned = materialize(_windows_of_interest(documents, set().union(*sets)), "license-windows")
-    index = _with_bands(templates.withColumn("windows", _windows()), bands)
-    retrieved = (
-        _with_bands(scanned, bands)
-        .join(F.broadcast(index.select("band", "template").distinct()), "band")
-        .select("row", "template")
-        .distinct()
-    )
-    held = F.size(F.array_intersect("template_set", "known")) / F.size("template_set")
+    containments = []
+    for part in _in_passes(licenses, characters_per_pass):
+        templates = _shingled_templates(documents.sparkSession, part)
+        sets = [row.template_set for row in templates.select("template_set").collect()]
+        if not sets or not all(sets):
+            raise ValueError(f"there must be templates, each of at least {SHINGLE_WORDS} words")
+        similarity = min(assured_similarity(len(shingles), containment) for shingles in sets)
+        bands = choose_bands(similarity, miss_probability)
+        scanned = materialize(_windows_of_interest(documents, set().union(*sets)), "notices")
+        containments.append(_verified(scanned, templates, bands))
+
     matches = (
-        retrieved.join(scanned.where("size(known) > 0").select("row", "known"), "row")
-        .join(F.broadcast(templates), "template")
-        .groupBy("row", "license")
-        .agg(F.max(held).alias("held"), F.max("strictness").alias("strictness"))
+        union_all(containments)
         .where(F.col("held") >= containment)
-        .groupBy("row")
+        .groupBy(*ROW_KEY, "license")
+        .agg(F.max("held").alias("held"), F.max("strictness").alias("strictness"))
+        .groupBy(*ROW_KEY)
         .agg(
             F.sort_array(F.collect_list(F.struct("license", "held"))).alias("matches"),
             F.max("strictness").alias("strictness"),
         )
     )
-    return scanned.join(matches, "row", "left").select(
+    every_row = scanned.select("doc_id", *ROW_KEY)
+    return lookup(every_row, matches, how="left").select(
         "doc_id",
         F.coalesce("matches.license", F.array()).alias("licenses"),
         F.coalesce("matches.held", F.array()).alias("containments"),
@@ -124,17 +130,47 @@ def scan_licenses(
     )
 
 
-def _templates(spark: SparkSession, licenses: Sequence[License]) -> DataFrame:
-    rows = [(name, TERMS.index(terms), text) for name, terms, texts in licenses for text in texts]
-    if sum(len(text) for *_, text in rows) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"over {MAX_TEMPLATE_CHARACTERS} characters of templates; scan in parts")
-    numbered = ((number, *row) for number, row in enumerate(rows))
+def _in_passes(licenses: Sequence[License], characters: int) -> Iterator[list[_Template]]:
+    """Yield the templates in at least one list, each of at most so many characters."""
+    part, room = [], characters
+    for name, terms, texts in licenses:
+        for text in texts:
+            if len(text) > characters:
+                raise ValueError(f"a template of {name} has over {characters} characters")
+            if len(text) > room:
+                yield part
+                part, room = [], characters
+            part.append(_Template(name, TERMS.index(terms), text))
+            room -= len(text)
+    yield part
+
+
+def _shingled_templates(spark: SparkSession, templates: Sequence[_Template]) -> DataFrame:
+    numbered = ((number, *template) for number, template in enumerate(templates))
     listed = literal_rows(
         spark, numbered, template="int", license="string", strictness="int", text="string"
     )
     return _with_shingles(listed).withColumn("template_set", F.array_distinct("shingles"))
 
 
+def _verified(scanned: DataFrame, templates: DataFrame, bands: Bands) -> DataFrame:
+    """Return the share `held` of each template that a text's windows retrieve."""
+    suspects = scanned.where("size(known) > 0")
+    index = _with_bands(templates.withColumn("windows", _windows()), bands)
+    retrieved = (
+        _with_bands(suspects, bands)
+        .join(F.broadcast(index.select("band", "template").distinct()), "band")
+        .select(*ROW_KEY, "template")
+        .distinct()
+    )
+    held = F.size(F.array_intersect("template_set", "known")) / F.size("template_set")
+    return (
+        retrieved.join(suspects.select(*ROW_KEY, "known").distinct(), ROW_KEY)
+        .join(F.broadcast(templates), "template")
+        .select(*ROW_KEY, "license", "strictness", held.alias("held"))
+    )
+
+
 def _with_shingles(texts: DataFrame) -> DataFrame:
     """Replace `text` by the hashes of its `shingles`, in their order."""
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), _WORD_GAP), "")
@@ -155,7 +191,7 @@ def _windows(starts: Column | None = None) -> Column:
 
 
 def _windows_of_interest(documents: DataFrame, template_shingles: set[int]) -> DataFrame:
-    """Number each `row`, and reduce its text to its `known` shingles and the `windows` with one.
+    """Reduce each row's text to its key, its `known` shingles and the `windows` with one.
 
     A window without any shingle of a template has no minimal hash in common with one, so signing it
     could retrieve nothing.
@@ -170,11 +206,11 @@ def _windows_of_interest(documents: DataFrame, template_shingles: set[int]) -> D
     starts = F.array_distinct(F.flatten(F.transform("places", covering)))
     known = F.transform("places", lambda place: F.get("shingles", place))
     return (
-        _with_shingles(documents.select("doc_id", "text"))
+        _with_shingles(with_row_key(documents))
         .withColumn("places", places)
         .select(
-            F.monotonically_increasing_id().alias("row"),
             "doc_id",
+            *ROW_KEY,
             F.array_distinct(known).alias("known"),
             _windows(starts).alias("windows"),
         )
