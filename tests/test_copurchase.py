@@ -48,6 +48,26 @@ def test_frequent_pairs(spark, max_small, min_baskets):
     )
 
 
+def test_twins_are_paired_once(spark, cluster_like, monkeypatch):
+    paired, pairs_within = [], basket_operators._pairs_within
+
+    def counted(members):
+        paired.append(members.count())
+        return pairs_within(members)
+
+    monkeypatch.setattr(basket_operators, "_pairs_within", counted)
+    patterns = [*combinations(range(5), 3), (0, 1, 2, 3), (3, 4)]
+    visited = {item: {*patterns[item % len(patterns)], 100 + item // 2} for item in range(120)}
+    rows = ((visit, item) for item in visited for visit in visited[item])
+    baskets = Baskets.of(frame(spark, rows, visit="int", item="bigint"), ["visit"], "item", 5)
+    shared = {(a, b): len(visited[a] & visited[b]) for a, b in combinations(visited, 2)}
+
+    assert bag(frequent_pairs(baskets.small_links(), baskets.large, 3)) == Counter(
+        (*pair, weight) for pair, weight in shared.items() if weight >= 3
+    )
+    assert paired == [sum(len(pattern) - 2 for pattern in patterns)]
+
+
 def test_neighbours_are_counted_once_across_small_and_large_baskets(spark, cluster_like):
     baskets = gathered(spark, max_small=5)
     counts = neighbour_counts(baskets.small_links(), baskets.large)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import repeat_rows, union_all
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.runtime.scratch import materialize, materialize_counting
@@ -79,27 +79,31 @@ class Baskets:
 def frequent_pairs(links: DataFrame, large: DataFrame | None, min_baskets: int) -> DataFrame:
     """Return `a` < `b` and their `weight` for all pairs that share `min_baskets` or more.
 
-    Such a pair still meets somewhere if every item skips its `min_baskets - 1` largest baskets
-    (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006), so the very largest yield no pairs at
-    all. The skipped baskets are then counted only for pairs that have met.
+    Items in exactly the same large baskets are *twins*. Only their leader is paired, and only the
+    pairs of leaders that prove frequent are spelt out for all their twins.
     """
-    if large is not None:
-        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("basket")))
-        skipped = large.withColumn("place", place).where(F.col("place") < min_baskets)
-        skipped = materialize(skipped, "skipped")
-        met = _pairs_within(large.join(skipped, ["basket", "item"], "left_anti"))
-        links = _total_weights(links, met.withColumn("weight", F.lit(1)))
-        links = materialize(links, "candidates")
-        links = _total_weights(links, _skipped_meetings(links, skipped, large))
-    return links.where(F.col("weight") >= min_baskets)
+    is_frequent = F.col("weight") >= min_baskets
+    if large is None:
+        return links.where(is_frequent)
+    twins = _twins(large)
+    led = lookup(links, *at_both_ends(twins, "leader")).selectExpr(
+        "a", "b", "least(leader_a, leader_b) AS low", "greatest(leader_a, leader_b) AS high"
+    )
+    led = materialize(led, "led-links")
+    leaders = large.join(twins.where("item = leader"), "item", "left_semi")
+    asked = led.where("low < high").selectExpr("low AS a", "high AS b")
+    shared = _shared_baskets(materialize(leaders, "leaders"), asked, min_baskets)
+    too_few = shared.where(~is_frequent).toDF("low", "high", "weight")
+    added = lookup(led, too_few).select("a", "b", "weight")
+    spelt_out = _between_twins(shared.where(is_frequent), twins)
+    return _total_weights(links, added, spelt_out).where(is_frequent)
 
 
 def neighbour_counts(links: DataFrame, large: DataFrame | None) -> DataFrame:
     """Return each `item` that shares a basket with the number of its distinct `neighbours`.
 
     Large baskets are never paired. Each is a bitmap over its items, and an item's neighbours there
-    are the bits of the union of its baskets. Items in exactly the same large baskets are *twins*,
-    and only one of them takes that union.
+    are the bits of the union of its baskets. Of twins, only the leader takes that union.
     """
     counts = []
     if large is not None:
@@ -122,6 +126,44 @@ def _total_weights(*pairs: DataFrame) -> DataFrame:
     return union_all(pairs).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
+def _shared_baskets(large: DataFrame, asked: DataFrame, min_baskets: int) -> DataFrame:
+    """Count the common baskets of the pairs `asked`, all frequent ones, and each item with itself.
+
+    A frequent pair still meets somewhere if every item skips its `min_baskets - 1` largest baskets
+    (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006), so items in too few baskets and the very
+    largest baskets yield no pairs at all. Skipped baskets are counted only for pairs that have met.
+    """
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("basket")))
+    skipped = large.withColumn("place", place).where(F.col("place") < min_baskets)
+    skipped = materialize(skipped, "skipped")
+    met = _pairs_within(large.join(skipped, ["basket", "item"], "left_anti"))
+    pairs = _total_weights(asked.withColumn("weight", F.lit(0)), met.withColumn("weight", F.lit(1)))
+    pairs = materialize(pairs, "candidates")
+    own = large.selectExpr("item AS a", "item AS b", "1L AS weight")
+    shared = _total_weights(pairs, _skipped_meetings(pairs, skipped, large), own)
+    return materialize(shared, "shared-baskets")
+
+
+def _between_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
+    """Turn pairs of leaders into the pairs of all their twins, spread evenly over the tasks."""
+    spans = twins.groupBy(F.col("leader").alias("item")).agg(
+        F.expr("struct(min(place) AS first, count(*) AS size) AS span")
+    )
+    sized = lookup(pairs, *at_both_ends(materialize(spans, "twin-spans"), "span"))
+    sized = materialize(sized.selectExpr("*", "span_a.size * span_b.size AS cells"), "twin-pairs")
+    places = repeat_rows(sized, "cells", "cell").selectExpr(
+        "span_a.first + cell DIV span_b.size AS left_place",
+        "span_b.first + cell % span_b.size AS right_place",
+        "a = b AS is_mirrored",
+        "weight",
+    )
+    places = places.where("NOT is_mirrored OR left_place < right_place")
+    ends = (twins.select("place", "item").toDF(f"{end}_place", end) for end in ("left", "right"))
+    return lookup(places, *ends).select(
+        F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"), "weight"
+    )
+
+
 def _skipped_meetings(pairs: DataFrame, skipped: DataFrame, large: DataFrame) -> DataFrame:
     """Return a pair once for each basket that holds both items but was skipped by either.
 
@@ -140,14 +182,15 @@ def _skipped_meetings(pairs: DataFrame, skipped: DataFrame, large: DataFrame) ->
 def _twins(large: DataFrame) -> DataFrame:
     """Return each `item` with the `leader` of its twins, and its `bit` in a `word` of the bitmaps.
 
-    Items are placed by their smallest basket, so that a basket fills the words that it touches.
+    Items get their `place` by their smallest basket, so that a basket fills the words that it
+    touches. Twins have consecutive places.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))
     signature = F.array(F.min("basket"), F.count("*"), *halves).alias("signature")
     signed = with_row_numbers(large.groupBy("item").agg(signature), ["signature"], "place", first=0)
     leaders = signed.groupBy("signature").agg(F.min("item").alias("leader"))
     placed = lookup(signed, leaders).selectExpr(
-        "item", "leader", "place DIV 64 AS word", "shiftleft(1L, int(place % 64)) AS bit"
+        "item", "leader", "place", "place DIV 64 AS word", "shiftleft(1L, int(place % 64)) AS bit"
     )
     return materialize(placed, "twins")
 
