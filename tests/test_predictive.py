@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.comparison import bag, sql_rows
 from tests.tables import frame, stored_row, write_tables
 from tillhouse.marts.inputs import MartInputs
-from tillhouse.predictive import forecast, repeat_purchase
+from tillhouse.predictive import forecast, recommendations, repeat_purchase
 from tillhouse.predictive.anomalies import sale_anomaly_scores, score_sales
 from tillhouse.predictive.categories import product_category_classifier, suggest_categories
 from tillhouse.predictive.recommendations import product_recommendations
@@ -164,6 +164,19 @@ def test_later_sales_change_no_recommendation(spark, sample_dir, target):
     assert informed == pytest.approx(blind, rel=1e-6)
 
 
+@pytest.mark.parametrize("fits", [(-90, -90), (-90, -80, -70, -60, -50, -40, -39)])
+def test_recommendations_are_trained_until_a_pass_gains_little(spark, monkeypatch, fits):
+    fit_customers, unreported = recommendations._fit_customers, list(fits)
+
+    def with_scripted_fit(*tables):
+        return fit_customers(*tables)[0], unreported.pop(0)
+
+    monkeypatch.setattr(recommendations, "_fit_customers", with_scripted_fit)
+    bought = frame(spark, [(1, 1), (2, 2)], customer_id="bigint", product_id="bigint")
+    recommendations.recommend(bought)
+    assert not unreported
+
+
 def test_recommendations_beat_offering_best_sellers(spark, data_dir):
     owned, later = (purchases(data_dir, f"{side} '2023-07-01'") for side in ("<", ">="))
     buyers = Counter(product for products in owned.values() for product in products)
