@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.pii.candidates import CUES, HARMLESS_CUES, KINDS
 from tillhouse.llm.pii.rules import iban_remainder, passes_luhn
+from tillhouse.runtime.scratch import materialize
 
 # In a shape, {d4} stands for four random digits, and likewise for these other alphabets. {word},
 # {year}, {month}, {day} and {octet} stand for what they say.
@@ -107,7 +108,9 @@ def synthetic_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
             texts, spans = zip(*(_example(random.Random(seed)) for seed in batch[0].to_pylist()))
             yield pa.record_batch({"text": texts, "spans": pa.array(spans, _SPANS)})
 
-    return spark.range(count, numPartitions=count // 2_000 + 1).mapInArrow(generate, _EXAMPLE)
+    made = spark.range(count, numPartitions=count // 2_000 + 1).mapInArrow(generate, _EXAMPLE)
+    # Two Python steps in one task would each start a worker, which the executor then keeps.
+    return materialize(made, "examples")
 
 
 def _example(chance: random.Random) -> tuple[str, list[dict]]:
