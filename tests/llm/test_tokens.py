@@ -15,6 +15,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import documents_frame, prose, stored
 from tillhouse.llm import packing
+from tillhouse.llm import tokenizer as encoding
 from tillhouse.llm.queries import packed_sequences, stored_token_ids
 from tillhouse.llm.token_files import TokenSequences, read_token_files, write_token_files
 from tillhouse.llm.tokenizer import Encoder, tokenizer_file
@@ -50,6 +51,16 @@ def prefixing_tokenizer(tmp_path) -> str:
     return str(tmp_path / "prefixing.json")
 
 
+def test_colliding_hashes_and_a_full_memory_change_no_id(spark, monkeypatch):
+    hashes_of = encoding._hashes_of
+    monkeypatch.setattr(encoding, "_hashes_of", lambda words: hashes_of(words) % 64)
+    monkeypatch.setattr(encoding, "_MAX_REMEMBERED_WORDS", 150)
+    encoder = Encoder(spark, tokenizer_file(BYTES), end_id=7)
+    for seed in (1, 2, 3, 1, 2, 3):
+        text = " ".join(prose(seed, 100))
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text, BYTES, 7)
+
+
 def test_remembered_words_change_no_id(spark, prefixing_tokenizer):
     parts = [*"  \n\n\t\r\x1c\x85  　́éΣ漢1.", "the", "'s", "'", "<|endoftext|>"]
     chance = random.Random(0)

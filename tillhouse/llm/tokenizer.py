@@ -9,16 +9,17 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import binary_slices, bytes_and_offsets, offsets_of
+from tillhouse.llm.arrays import binary_slices, bytes_and_offsets, hash_slices, offsets_of
 
 # In DataFrames, token ids are binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# Larger chunks repeat more of their words.
-ENCODING_CHUNK_BYTES = 2**21
+# Larger chunks repeat more of their words, but take some twenty times their size in memory.
+ENCODING_CHUNK_BYTES = 2**20
 
 _MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_BYTES = 48
@@ -62,22 +63,57 @@ class Encoder:
         data, text_offsets = bytes_and_offsets(texts)
         cuts = _word_cuts(data, text_offsets) if self._by_word else np.unique(text_offsets)
         words = binary_slices(data, cuts).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._ids_of(words.dictionary)
         id_bytes, word_offsets = bytes_and_offsets(encoded.take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
         ids = np.insert(np.frombuffer(id_bytes, ID_TYPE), offsets[1:], self.end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        tokenizer, remembered = self._worker_state.value
-        encoded = list(map(remembered.get, words))
-        unseen = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(unseen, _encode_each(tokenizer, map(words.__getitem__, unseen))):
-            encoded[index] = ids
-            has_room = len(remembered) < _MAX_REMEMBERED_WORDS
-            if has_room and len(words[index]) <= _MAX_REMEMBERED_BYTES:
-                remembered[words[index]] = ids
-        return pa.array(encoded, pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        tokenizer, kept = self._worker_state.value
+        memory = kept.setdefault("words", _WordMemory())
+        encoded = memory.recall(words)
+        unseen = words.filter(encoded.is_null())
+        ids = pa.array(_encode_each(tokenizer, unseen.to_numpy(zero_copy_only=False)), words.type)
+        memory.remember(unseen, ids)
+        return pc.replace_with_mask(encoded, encoded.is_null(), ids)
+
+
+class _WordMemory:
+    """The ids of the first words that a worker meets, in flat arrays rather than Python objects.
+
+    A word is found by its hash and confirmed by its bytes, so a collision only costs an encoding.
+    """
+
+    def __init__(self) -> None:
+        # The empty word, filed under the largest hash, ends every search.
+        self._words = self._ids = pa.array([b""], pa.binary())
+        self._hashes, self._places = np.array([2**63 - 1]), np.zeros(1, np.int32)
+
+    def recall(self, words: pa.Array) -> pa.Array:
+        """Return the ids of each word, or null if it is not remembered."""
+        places = self._places[np.searchsorted(self._hashes, _hashes_of(words))]
+        is_known = pc.equal(self._words.take(places), words)
+        return pc.if_else(is_known, self._ids.take(places), None).cast(words.type)
+
+    def remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Add the short ones among new words, as long as there is room."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _MAX_REMEMBERED_BYTES)
+        short = short[: _MAX_REMEMBERED_WORDS - len(self._words)]
+        if not len(short):
+            return
+        hashes, firsts = np.unique(_hashes_of(words.take(short)), return_index=True)
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._places = np.insert(self._places, at, len(self._words) + firsts)
+        self._words = pa.concat_arrays([self._words, words.take(short).cast(pa.binary())])
+        self._ids = pa.concat_arrays([self._ids, ids.take(short).cast(pa.binary())])
+        pa.default_memory_pool().release_unused()
+
+
+def _hashes_of(words: pa.Array) -> np.ndarray:
+    data, offsets = bytes_and_offsets(words)
+    return hash_slices(data, offsets[:-1], offsets[1:])
 
 
 def _encode_each(tokenizer: Tokenizer, parts: Iterable[bytes]) -> Iterator[bytes]:
