@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import documents_frame, prose, stored
-from tillhouse.llm import packing
+from tillhouse.llm import packing, token_files
 from tillhouse.llm import tokenizer as encoding
 from tillhouse.llm.queries import packed_sequences, stored_token_ids
 from tillhouse.llm.token_files import TokenSequences, read_token_files, write_token_files
@@ -103,6 +104,30 @@ def test_sequences_of_many_shards_are_read_without_a_copy(spark, cluster_like, t
         write_token_files(documents_frame(spark, documents), encoder, folder)
 
 
+def test_a_shard_that_ends_early_is_refused(spark, tmp_path):
+    encoder, folder = Encoder(spark, tokenizer_file(BYTES), end_id=0), str(tmp_path)
+    write_token_files(documents_frame(spark, [(1, " ".join(prose(1, 50)))]), encoder, folder, 16)
+    (shard,) = tmp_path.glob("*.arrows")
+    # The damage is made up for the test.
+    whole = pa.ipc.open_stream(shard.read_bytes()).read_all()
+    with pa.ipc.new_stream(str(shard), whole.schema) as writer:
+        writer.write_table(whole[:2])
+
+    with pytest.raises(OSError, match="holds 2 of its"):
+        TokenSequences(folder)[0]
+    with pytest.raises(Exception, match="holds 2 of its"):
+        read_token_files(spark, folder).collect()
+
+
+def test_a_remote_folder_is_never_taken_for_a_local_one(monkeypatch):
+    with pytest.raises(ValueError, match="Unrecognized filesystem"):
+        TokenSequences("unknown:/tokens")
+    monkeypatch.setattr(token_files, "FileSystem", SimpleNamespace(from_uri=str))
+    assert token_files._locate("s3a://bucket/a b") == "s3://bucket/a%20b"
+    assert token_files._locate("hdfs://host:8020/tokens") == "hdfs://host:8020/tokens"
+    assert token_files._locate("viewfs:/tokens") == "viewfs:/tokens"
+
+
 def test_packed_pieces_cover_each_document_and_fill_each_sequence(spark, corpus):
     rows = packed_sequences(spark, corpus).collect()
     encoded = [(doc_id, ids_of(text, BYTES, 0)) for doc_id, text in stored(corpus)]

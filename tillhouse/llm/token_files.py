@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
 import numpy as np
@@ -40,6 +41,9 @@ SEQUENCES_PER_BATCH = 1024
 
 _MAX_OPEN_SHARDS = 64
 
+# Hadoop's names for the file systems that PyArrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def write_token_files(
     documents: DataFrame,
@@ -69,6 +73,8 @@ def write_token_files(
     folder = qualified(spark, folder)
     if exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds token files")
+    # A location that PyArrow does not know should fail now, not after the corpus has been sorted.
+    _locate(folder)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, lengths in _shard_contents(batches, encoder, shard_tokens):
@@ -105,18 +111,26 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
-                yield from _documents_in(open_shard(folder, shard["file"]), shard["first_token"])
+                sequences = open_shard(folder, shard["file"], shard["sequences"])
+                yield from _documents_in(sequences, shard["first_token"])
 
-    shards = spark.read.parquet(f"{folder}/{MANIFEST}").select("file", "first_token")
+    shards = spark.read.parquet(f"{folder}/{MANIFEST}").select("file", "sequences", "first_token")
     spread = shards.repartition(shuffle_partitions(spark), "file")
     return spread.mapInArrow(read_shards, "doc_id bigint, start bigint, ids binary")
 
 
-def open_shard(folder: str, file: str) -> pa.Table:
-    """Return a shard's sequences. A local file is mapped into memory rather than read."""
+def open_shard(folder: str, file: str, sequences: int) -> pa.Table:
+    """Return a shard's sequences. A local file is mapped into memory rather than read.
+
+    A stream that was cut between two batches looks whole, so it must hold as many `sequences` as
+    the manifest says.
+    """
     file_system, path = _locate(folder)
     with file_system.open_input_file(f"{path}/{file}") as source:
-        return pa.ipc.open_stream(source).read_all()
+        shard = pa.ipc.open_stream(source).read_all()
+    if len(shard) != sequences:
+        raise OSError(f"{folder}/{file} holds {len(shard)} of its {sequences} sequences")
+    return shard
 
 
 class TokenSequences:
@@ -137,7 +151,8 @@ class TokenSequences:
         """Return a sequence's ids and mask, both as views of its shard."""
         index = range(len(self))[index]
         shard = np.searchsorted(self._offsets, index, side="right") - 1
-        table, row = self._open(self._folder, self._files[shard]), index - self._offsets[shard]
+        first, end = self._offsets[shard : shard + 2].tolist()
+        table, row = self._open(self._folder, self._files[shard], end - first), index - first
         return table["input_ids"][row].values.to_numpy(), table["attention_mask"][row].values
 
 
@@ -203,6 +218,9 @@ def _documents_in(shard: pa.Table, first_token: int) -> Iterator[pa.RecordBatch]
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith("file:") or "://" not in folder:
+    """Translate a location as Hadoop spells it, unescaped and perhaps without a host."""
+    scheme = urlsplit(folder).scheme
+    if scheme in ("", "file"):
         return LocalFileSystem(use_mmap=True), os.path.abspath(folder.removeprefix("file:"))
-    return FileSystem.from_uri(folder)
+    address = quote(folder[len(scheme) :], safe="/:@")
+    return FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + address)
