@@ -10,9 +10,14 @@ ROW_KEY = ["key_id", "key_text"]
 _AFTER_ALL_IDS = 2**63 - 1
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Return where a corpus folder keeps one of its tables."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of a corpus folder's tables: `documents`, `labels`, `benchmark` or `pages`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def is_held_out(folds: int) -> Column:
