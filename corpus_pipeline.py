@@ -6,6 +6,8 @@ but the last return the columns that they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,9 @@ from tillhouse.llm.pii.detector import default_detector
 from tillhouse.llm.pii.redaction import redact_personal_data
 from tillhouse.llm.quality_rules import keep_passing
 from tillhouse.llm.queries import training_pieces
+from tillhouse.llm.stages import run_stages
 from tillhouse.runtime.scratch import materialize_only
+from tillhouse.runtime.session import build_session
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_only(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Keep every stage's result, go on after a stop, and show how many rows each stage left."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="the folder of tables to read")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    args = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    run_stages(spark, STAGES, args.corpus, args.output, ["benchmark"]).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
