@@ -120,6 +120,20 @@ def test_other_tables_are_emptied_only_on_request_and_only_by_postgresql():
         dialect_for("jdbc:derby:sales").empty_tables([STORE], cascade=True)
 
 
+def test_postgresql_reads_a_table_without_a_key_by_ranges_of_pages(spark, monkeypatch):
+    def slices(pages: int) -> list[str]:
+        monkeypatch.setattr(Database, "_number", lambda _, sql: 900 if "count" in sql else pages)
+        database = Database(spark, "jdbc:postgresql://host/sales", connections=3, rows_per_scan=10)
+        return database._slices(STAGING)
+
+    assert slices(pages=10) == [
+        "ctid <= '(3,0)'::tid",
+        "ctid > '(3,0)'::tid AND ctid <= '(6,0)'::tid",
+        "ctid > '(6,0)'::tid",
+    ]
+    assert [condition[:4] for condition in slices(pages=0)] == ["mod("] * 3
+
+
 def test_clickhouse_stores_a_mart_by_its_order_key():
     statement = dialect_for("jdbc:clickhouse://host/marts").create_table(TOP_STORES.table)
     assert statement.endswith('MergeTree ORDER BY tuple("as_of_date", "total_revenue", "store_id")')

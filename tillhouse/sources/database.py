@@ -179,13 +179,11 @@ class Database:
             return []
         if table.primary_key:
             return self._key_ranges(table, math.ceil(total / scans), total)
-        return _text_length_buckets(table, scans)
+        address, cuts = dialect_for(self.url).address_cuts(table, scans, self._number)
+        return _ranges(address, cuts) or _text_length_buckets(table, scans)
 
     def _key_ranges(self, table: Table, step: int, total: int) -> list[str]:
-        """Cut the table at every `step`-th key, which gives even ranges however keys are spread.
-
-        The ranges are open at both ends, so they cover every row whatever the cuts are.
-        """
+        """Cut the table at every `step`-th key, which gives even ranges however keys lie."""
         key = f'"{table.primary_key}"'
         every_nth_key = self._scan(
             f"""(SELECT {key} FROM (
@@ -193,13 +191,14 @@ class Database:
                 FROM (SELECT {key} FROM {table.name} ORDER BY {key}) sorted
             ) numbered WHERE mod(place, {step}) = 0 AND place < {total}) cuts"""
         )
-        cuts = sorted(cut for (cut,) in every_nth_key.collect())
-        between = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
-        return [f"{key} <= {cuts[0]}", *between, f"{key} > {cuts[-1]}"] if cuts else []
+        return _ranges(key, sorted(cut for (cut,) in every_nth_key.collect()))
 
     def _count(self, table: Table) -> int:
+        return self._number(f"SELECT count(*) FROM {table.name}")
+
+    def _number(self, query: str) -> int:
         with self._statement() as statement:
-            result = statement.executeQuery(f"SELECT count(*) FROM {table.name}")
+            result = statement.executeQuery(query)
             result.next()
             return result.getLong(1)
 
@@ -237,6 +236,12 @@ def _properties_from_environment(role: str) -> dict[str, str]:
     }
 
 
+def _ranges(column: str, cuts: Sequence[int | str]) -> list[str]:
+    """Return conditions that are open at both ends, so they cover every row whatever the cuts."""
+    between = [f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)]
+    return [f"{column} <= {cuts[0]}", *between, f"{column} > {cuts[-1]}"] if cuts else []
+
+
 def _text_length_buckets(table: Table, buckets: int) -> list[str]:
     """Share out the rows of a table without a key by their length, which any database can tell."""
     texts = (column for column, sql_type in table.columns.items() if sql_type == "string")
