@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import assert_matches_sql, bag
@@ -64,6 +66,21 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, target
     assert_matches_sql(result, definition(expected), source)
 
 
+@pytest.mark.parametrize("step", ["replace", "note_origin"])
+def test_daily_totals_are_saved_for_the_latest_batch_only(spark, tmp_path, target, step):
+    tables = odd_tables()
+    source = write_tables(tmp_path / "source", tables | {FACT_FEED: tables[FACT_FEED][::2]})
+    feed.stream_store_daily_sales(spark, source, target.root)
+    write_tables(source, {FACT_FEED: tables[FACT_FEED][1::2]})
+    with stopped_after(step, feed.STORE_DAILY_UPDATES):
+        feed.stream_store_daily_sales(spark, source, target.root)
+
+    totals = feed.stream_store_daily_sales(spark, source, target.root)
+
+    assert_matches_sql(totals, definition("streaming/store_daily_sales"), source)
+    assert len(list(Path(target.root).rglob(f"{feed.STORE_DAILY_UPDATES.name}*/**/_SUCCESS"))) == 1
+
+
 def test_snowflake_grows_without_renumbering(spark, tmp_path, target):
     staging = odd_tables()[STAGING]
     source = write_tables(tmp_path / "source", {STAGING: staging[::2]})

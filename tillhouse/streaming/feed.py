@@ -55,7 +55,7 @@ STORE_DAILY_SALES = Table(
     partition_column="sale_month",
 )
 
-# The new contents of the months that each batch touched, saved before they are published.
+# The new contents of the months that the latest batch touched, saved before they are published.
 STORE_DAILY_UPDATES = Table("store_daily_updates", STORE_DAILY_SALES.columns)
 
 # A batch's keys are covered by at most this many ranges when files and pages are skipped.
@@ -121,21 +121,23 @@ def _route(warehouse: Storage, target: Lake, messages: DataFrame, batch_id: int)
 
 def _total(warehouse: Storage, target: Lake, messages: DataFrame, batch_id: int) -> None:
     """Each step goes on from what the one before it stored, so a repeat adds nothing twice."""
-    history = History(target, runner.private_tables(target, _DAILY_SALES))
-    applied = _with_keys_of(history.before(APPLIED_MESSAGES, batch_id), messages, "id")
+    private = runner.private_tables(target, _DAILY_SALES)
+    applied = History(target, private).before(APPLIED_MESSAGES, batch_id)
+    applied = _with_keys_of(applied, messages, "id")
     accepted = judge_messages(messages, warehouse).where(IS_ACCEPTED)
     changes = sale_changes(winning_messages(applied), accepted)
     target.complete_batches({APPLIED_MESSAGES: changes}, batch_id)
 
     changes = target.read_batch(APPLIED_MESSAGES, batch_id)
     months = touched_months(changes)
-    before = target.read_or_empty(STORE_DAILY_SALES).where(F.col("sale_month").isin(months))
-    summed = before.unionByName(_daily_changes(changes))
-    totals = roll_up(summed, "store_id", "sale_date", "sale_month").where("orders_count > 0")
-    target.complete_batches({STORE_DAILY_UPDATES: totals}, batch_id)
-
-    updates = target.read_batch(STORE_DAILY_UPDATES, batch_id)
-    target.replace_partitions(STORE_DAILY_SALES, updates, months)
+    if private.origin(STORE_DAILY_UPDATES) != str(batch_id):
+        before = target.read_or_empty(STORE_DAILY_SALES).where(F.col("sale_month").isin(months))
+        summed = before.unionByName(_daily_changes(changes))
+        totals = roll_up(summed, "store_id", "sale_date", "sale_month").where("orders_count > 0")
+        private.replace(STORE_DAILY_UPDATES, totals)
+        private.note_origin(STORE_DAILY_UPDATES, str(batch_id))
+
+    target.replace_partitions(STORE_DAILY_SALES, private.read(STORE_DAILY_UPDATES), months)
 
 
 def _daily_changes(changes: DataFrame) -> DataFrame:
