@@ -9,7 +9,7 @@ from tests.comparison import bag
 from tests.sessions import COALESCING, with_settings
 from tests.tables import frame
 from tillhouse.operators.frames import null_safe_join
-from tillhouse.operators.lookup import find_hot_keys, lookup, repeated_lookup
+from tillhouse.operators.lookup import find_hot_keys, lookup, repeated_lookup, thinned
 
 
 @pytest.fixture
@@ -53,6 +53,15 @@ def test_repeated_lookups_shuffle_only_the_dimension(cluster_like, sales, labels
     assert "Exchange" not in capsys.readouterr().out.partition("InMemoryTableScan")[0]
 
 
+@pytest.mark.parametrize(("threshold", "rows"), [("20k", 21), ("-1", 50_000), ("10m", 50_000)])
+def test_a_large_dimension_is_thinned_to_a_few_wanted_keys(spark, sales, threshold, rows):
+    catalogue = spark.range(50_000).selectExpr("int(id) AS key", "-id AS label")
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        wanted = thinned(catalogue, sales)
+    assert wanted.count() == rows
+    assert bag(lookup(sales, wanted, how="left")) == bag(sales.join(catalogue, "key", "left"))
+
+
 def test_even_keys_are_not_salted(cluster_like, labels):
     assert find_hot_keys(labels, ["key"]) is None
 

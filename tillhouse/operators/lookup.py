@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime.scratch import materialize_measuring
+from tillhouse.runtime.scratch import materialize, materialize_measuring
 from tillhouse.runtime.session import fits_broadcast, shuffle_partitions
 
 ROWS_PER_SALT_SETTING = "spark.tillhouse.lookup.rowsPerSalt"
@@ -56,6 +56,22 @@ def lookup(
     return joined
 
 
+def thinned(dimension: DataFrame, rows: DataFrame) -> DataFrame:
+    """Return a dimension that `lookup` joins to `rows` with the same result, but may be smaller.
+
+    Spark cannot broadcast the preserved side of an outer join, so a few rows would make it shuffle
+    all of a large dimension. If their distinct keys can be broadcast, the rest of the dimension is
+    dropped while it is scanned.
+    """
+    if fits_broadcast(dimension):
+        return dimension
+    keys = _shared_columns(rows, dimension)
+    wanted = materialize(rows.select(*keys).dropna().distinct(), "wanted-keys")
+    if not fits_broadcast(wanted):
+        return dimension
+    return materialize(dimension.join(wanted, keys, "left_semi"), "thinned")
+
+
 def find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """Return the `_key_hash` of each hot key with the `_salts` it needs, or None if none is hot.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present
 from tillhouse.functions.months import sale_month
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, thinned
 from tillhouse.runtime.scratch import materialize
 from tillhouse.schema.warehouse import FACT_FEED, SALES_FACT
 from tillhouse.sources.storage import Storage
@@ -29,7 +29,8 @@ def judge_messages(feed: DataFrame, warehouse: Storage) -> DataFrame:
     status = F.when(~F.expr(all_present(SALES_FACT.columns)), "missing_value")
     for parent in parents.values():
         status = status.when(F.isnull(f"known_{parent.name}"), f"unknown_{parent.name}")
-    checked = lookup(feed.distinct(), *known_ids, how="left", like=feed)
+    named_ids = (thinned(ids, feed) for ids in known_ids)
+    checked = lookup(feed.distinct(), *named_ids, how="left", like=feed)
     return checked.select(*FACT_FEED.columns, status.otherwise("accepted").alias("status"))
 
 
