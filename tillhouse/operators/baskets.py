@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import repeat_rows, union_all
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, thinned
 from tillhouse.operators.ordering import with_row_numbers
 from tillhouse.runtime.scratch import materialize, materialize_counting
 from tillhouse.runtime.session import shuffle_partitions
@@ -213,8 +213,8 @@ def _united_baskets(large: DataFrame, twins: DataFrame) -> DataFrame:
 
 def _sharing_no_large_basket(links: DataFrame, twins: DataFrame, reach: DataFrame) -> DataFrame:
     ends = twins.selectExpr("item AS a", "leader"), twins.selectExpr("item AS b", "word", "bit")
-    placed = lookup(links, *ends, how="left")
-    return lookup(placed, reach, how="left").where("nvl(bits & bit, 0) = 0")
+    placed = materialize(lookup(links, *ends, how="left"), "placed-links")
+    return lookup(placed, thinned(reach, placed), how="left").where("nvl(bits & bit, 0) = 0")
 
 
 def _pairs_within(members: DataFrame) -> DataFrame:

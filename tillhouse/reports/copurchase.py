@@ -51,9 +51,15 @@ def rank_by_centrality(baskets: Baskets) -> DataFrame:
     """Return the PageRank of each product in the graph weighted by shared baskets."""
     links = materialize(baskets.small_links(), "links")
     cliques = None if baskets.large is None else baskets.large.toDF("clique", "node")
-    scores = pagerank(links, cliques).toDF("product_id", "score")
-    neighbours = neighbour_counts(links, baskets.large).toDF("product_id", "neighbours")
-    return neighbours.join(scores, "product_id")
+    # The steps of PageRank wait for one another, and the counting fills the cores in between.
+    scores, neighbours = run_concurrently(
+        links.sparkSession,
+        [
+            lambda: pagerank(links, cliques).toDF("product_id", "score"),
+            lambda: materialize(neighbour_counts(links, baskets.large), "neighbours"),
+        ],
+    )
+    return neighbours.toDF("product_id", "neighbours").join(scores, "product_id")
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
