@@ -24,9 +24,10 @@ def steps(text: str | None, depth: int) -> list[tuple[tuple, str]]:
 class PlainTree:
     def __init__(self, texts: list[str | None], settings: TreeSettings) -> None:
         self.depth, self.states, following = settings.max_depth, {}, defaultdict(Counter)
-        for history, token in (step for text in texts for step in steps(text, self.depth)):
-            for start in range(len(history) + 1):
-                following[history[start:]][token] += 1
+        for text, copies in Counter(texts).items():
+            for history, token in steps(text, self.depth):
+                for start in range(len(history) + 1):
+                    following[history[start:]][token] += copies
         self.counts = following.pop((), Counter())
         self.tokens = self.counts.total()
         for context in sorted(following, key=len):
@@ -100,3 +101,27 @@ def test_scores_equal_walking_the_longest_states_however_little_is_broadcast(spa
     for most in (10**6, 20):
         rows = score_documents(documents_frame(spark, documents), tree, most).collect()
         assert_same_rows(list(map(tuple, rows)), [(i, *plain.scores(t)) for i, t in documents])
+
+
+def test_contexts_seen_four_times_among_millions_of_tokens_become_states(spark):
+    phrases = ["rare words", "x p q one", *["y p q two", "z q three"] * 50]
+    texts = [*["a " * 1_000] * 4_200, *phrases * 4, *["too few"] * 3]
+    plain = PlainTree(texts, TreeSettings(min_context_share=0))
+    assert plain.tokens > 4_000_000 and ("too",) not in plain.states
+    assert {("rare",), ("x", "p", "q")} <= set(plain.states)
+
+    tree = fit_suffix_tree(documents_frame(spark, enumerate(texts)))
+    documents = list(enumerate([*dict.fromkeys(texts), "rare x p q two", "x p q", None]))
+    for most in (10**6, 5):
+        rows = score_documents(documents_frame(spark, documents), tree, most).collect()
+        assert_same_rows(list(map(tuple, rows)), [(i, *plain.scores(t)) for i, t in documents])
+
+
+def test_overfull_filters_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.lm.contexts._MAX_FILTER_BYTES", 1)
+    chance = random.Random(1)
+    phrases = ["x p q one", "y p q two", *map(str, range(200))]
+    texts = [" ".join(chance.choices(phrases, k=chance.randrange(20))) for _ in range(400)]
+    plain, documents = PlainTree(texts, TreeSettings()), documents_frame(spark, enumerate(texts))
+    rows = score_documents(documents, fit_suffix_tree(documents), 5).collect()
+    assert_same_rows(list(map(tuple, rows)), [(i, *plain.scores(t)) for i, t in enumerate(texts)])

@@ -1,9 +1,12 @@
-"""The symbols of texts, the frequent contexts among them, and counts of what follows those."""
+"""The symbols of texts, the keys of their runs, and counts of what follows each context.
+
+The key of a run hashes two others: that of its `context`, the run without its last symbol, and its
+`parent_key`, that of the run without its first. So a task needs no table to name any run.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -12,20 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import combine
+from tillhouse.llm.arrays import combine, mix
+from tillhouse.llm.bloom import BloomFilter, bloom_bytes, build_bloom_filter
 from tillhouse.llm.texts import Words, chunks
 from tillhouse.runtime.session import shuffle_partitions
 
 # A symbol is the 64-bit hash of a word, or this one. It ends every text and, as a context, stands
 # for the start of one.
 BOUNDARY = 0
-ROOT = 0
 
 # A task totals this many occurrences before it passes them on, and so does each shard after it.
 _OCCURRENCES_PER_TALLY = 1_000_000
 
-_COUNTS = "key bigint, parent_key bigint, context int, count bigint, total bigint, ends boolean"
-_TALLY_COLUMNS = ("contexts", "symbols", "counts")
+_MAX_FILTER_BYTES = 2**26
+_FILTER_ERROR_RATE = 0.01
+
+_COUNTS = "key bigint, context bigint, parent_key bigint, count bigint"
+_TALLY_COLUMNS = ("contexts", "parents", "counts")
 
 Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -37,74 +43,62 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets, BOUNDARY), first_tokens
 
 
-@dataclass(frozen=True)
-class Contexts:
-    """Numbered runs of symbols, with all their prefixes and suffixes. `ROOT` is the empty one.
+def runs_of(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, for each length from 1 on, the keys of all runs, and which lie within one text."""
+    keys, within = mix(symbols + 1), np.ones(len(symbols), bool)
+    goes_on, last_symbols = within, symbols
+    while True:
+        yield keys, within
+        keys, within, last_symbols = combine(keys[:-1], keys[1:]), goes_on[:-1], last_symbols[1:]
+        goes_on = within & (last_symbols != BOUNDARY)
 
-    Attributes:
-        keys: For each context, the hash of the number of its prefix and of its last symbol.
-        parents: The number of the context without its first symbol.
-        totals: How often it occurs in the training texts.
-    """
 
-    keys: pd.Index
-    parents: np.ndarray
-    totals: np.ndarray
-
-    @classmethod
-    def only_root(cls) -> Contexts:
-        """Return the contexts that counting starts from."""
-        return cls(pd.Index([-1]), np.array([ROOT]), np.array([0]))
-
-    def extended(self, longer: pa.Table) -> Contexts:
-        """Add rows of `successor_counts` as contexts."""
-        longer = longer.sort_by("key")
-        parents = np.maximum(self.keys.get_indexer(longer["parent_key"].to_numpy()), ROOT)
-        return Contexts(
-            pd.Index(np.append(self.keys, longer["key"].to_numpy())),
-            np.append(self.parents, parents),
-            np.append(self.totals, longer["count"].to_numpy()),
-        )
-
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield, for each length from 0 on, the tokens after such a context, and its number."""
-        positions, contexts = np.arange(len(symbols)), np.full(len(symbols), ROOT)
-        yield positions[1:], contexts[1:]
-        while True:
-            contexts = self.keys.get_indexer(combine(contexts, symbols[positions]))
-            goes_on = (contexts > ROOT) & (positions + 1 < len(symbols))
-            positions, contexts = positions[goes_on] + 1, contexts[goes_on]
-            yield positions, contexts
+def key_filter(rows: DataFrame, count: int) -> BloomFilter:
+    """Return a filter of bounded size that the `key` of each of the `count` rows passes."""
+    size = min(bloom_bytes(count, _FILTER_ERROR_RATE), _MAX_FILTER_BYTES)
+    return build_bloom_filter(rows.select("key"), count, size)
 
 
 def symbol_counts(texts: DataFrame) -> DataFrame:
     """Return the `key` and the `count` of every distinct token of the texts."""
-    contexts = Contexts.only_root()
+
+    def tokens(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, _ = next(runs_of(symbols[1:]))
+        return np.zeros_like(keys), keys
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_counts(tally, contexts) for tally in _tallies(batches, contexts, 0))
+        for _, keys, counts in _tallies(batches, tokens):
+            yield pa.record_batch({"key": keys, "count": counts})
 
-    partial = texts.mapInArrow(count, _COUNTS)
+    partial = texts.mapInArrow(count, "key bigint, count bigint")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def successor_counts(
-    texts: DataFrame, contexts: Contexts, length: int, occurrences: int, min_count: int
+    texts: DataFrame, repeated: BloomFilter, length: int, occurrences: int, min_count: int
 ) -> DataFrame:
     """Count the symbols that follow the contexts of one length, which occur so often in all.
 
+    `repeated` holds the runs of that length that reach `min_count`. A pair is no more frequent than
+    its context or its parent, so it is counted only if both pass. One that passes wrongly costs
+    work, but then falls short of `min_count` itself.
+
     Nearly every pair is new to the task that meets it, so pairs travel as arrays, one row for each
     shard. Shards follow the hash of the pair, and so a frequent context is spread over all of them.
 
     Returns:
-        For each pair seen at least `min_count` times: its `key` and `count`, the `parent_key` of
-        the same symbol after the parent context, the `context` with its `total`, and whether the
-        symbol `ends` the text.
+        The `key`, `context`, `parent_key` and `count` of each pair seen at least `min_count` times.
     """
     shard_count = occurrences // _OCCURRENCES_PER_TALLY + shuffle_partitions(texts.sparkSession)
 
+    def pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        (keys, _), (_, within) = islice(runs_of(symbols), length - 1, length + 1)
+        passes = repeated.contains(keys)
+        starts = np.flatnonzero(within & passes[:-1] & passes[1:])
+        return keys[starts], keys[starts + 1]
+
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tally in _tallies(batches, contexts, length):
+        for tally in _tallies(batches, pairs):
             shards = combine(*tally[:2]) % shard_count
             shards, order = np.divmod(np.sort(shards << 32 | np.arange(len(shards))), 2**32)
             offsets = np.flatnonzero(np.diff(shards, prepend=-1, append=-1)).astype(np.int32)
@@ -117,22 +111,24 @@ def successor_counts(
             arrived = tuple(batch[name].flatten().to_numpy() for name in _TALLY_COLUMNS)
             held = [_totalled([*held, arrived])]
         for tally in held:
-            yield _as_counts(tuple(column[tally[2] >= min_count] for column in tally), contexts)
+            yield _as_counts(tuple(column[tally[2] >= min_count] for column in tally))
 
     scattered = texts.mapInArrow(
-        scatter, "shard bigint, contexts array<int>, symbols array<bigint>, counts array<bigint>"
+        scatter, "shard bigint, contexts array<bigint>, parents array<bigint>, counts array<bigint>"
     )
     return scattered.groupBy("shard").applyInArrow(gather, _COUNTS)
 
 
-def _tallies(batches: Iterable[pa.RecordBatch], contexts: Contexts, length: int) -> Iterator[Tally]:
-    """Yield non-empty partial counts of contexts of one length and the symbols after them."""
+def _tallies(
+    batches: Iterable[pa.RecordBatch], pairs: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+) -> Iterator[Tally]:
+    """Yield non-empty partial counts of the pairs of keys that `pairs` finds among the symbols."""
     held, size = [], 0
     for chunk in chunks(batches):
         symbols, _ = symbols_of(chunk["text"])
-        positions, numbers = next(islice(contexts.walk(symbols), length, None))
-        held.append((numbers.astype(np.int32), symbols[positions], np.ones(len(numbers), np.int8)))
-        size += len(positions)
+        contexts, parents = pairs(symbols)
+        held.append((contexts, parents, np.ones(len(contexts), np.int8)))
+        size += len(contexts)
         if size >= _OCCURRENCES_PER_TALLY:
             yield _totalled(held)
             held, size = [], 0
@@ -141,24 +137,23 @@ def _tallies(batches: Iterable[pa.RecordBatch], contexts: Contexts, length: int)
 
 
 def _totalled(tallies: list[Tally]) -> Tally:
-    numbers, symbols, counts = map(np.concatenate, zip(*tallies))
-    codes, distinct = pd.factorize(symbols)
-    cells, pairs = pd.factorize(numbers.astype(np.int64) << 32 | codes)
+    contexts, parents, counts = map(np.concatenate, zip(*tallies))
+    numbers, contexts = pd.factorize(contexts)
+    codes, parents = pd.factorize(parents)
+    cells, pairs = pd.factorize(numbers << 32 | codes)
     order = np.argsort(pairs)
     numbers, codes = np.divmod(pairs[order], 2**32)
     totals = np.bincount(cells, counts)[order].astype(np.int64)
-    return numbers.astype(np.int32), distinct[codes], totals
+    return contexts[numbers], parents[codes], totals
 
 
-def _as_counts(tally: Tally, contexts: Contexts) -> pa.RecordBatch:
-    numbers, symbols, counts = tally
+def _as_counts(tally: Tally) -> pa.RecordBatch:
+    contexts, parents, counts = tally
     return pa.record_batch(
         {
-            "key": combine(numbers, symbols),
-            "parent_key": combine(contexts.parents[numbers], symbols),
-            "context": numbers,
+            "key": combine(contexts, parents),
+            "context": contexts,
+            "parent_key": parents,
             "count": counts,
-            "total": contexts.totals[numbers],
-            "ends": symbols == BOUNDARY,
         }
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -17,17 +18,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import combine, lists_by_owner, owners_of, struct_of
-from tillhouse.llm.bloom import BloomFilter, bloom_bytes, build_bloom_filter
-from tillhouse.llm.lm.contexts import ROOT, Contexts, symbols_of
+from tillhouse.llm.arrays import lists_by_owner, owners_of, struct_of
+from tillhouse.llm.bloom import BloomFilter
+from tillhouse.llm.lm.contexts import key_filter, runs_of, symbols_of
 from tillhouse.llm.lm.suffix_tree import SuffixTree
 from tillhouse.llm.texts import of_text
 from tillhouse.operators.lookup import lookup
 from tillhouse.runtime.scratch import materialize
 
-_MAX_FILTER_BYTES = 2**26
-_FILTER_ERROR_RATE = 0.01
-
 _SCORED = (
     "n_tokens bigint, n_known bigint, base_score double, score double,"
     " pending array<struct<key: bigint, at_root: boolean>>"
@@ -49,13 +47,11 @@ def score_documents(
     """
     least_count, rare_entries = _split_by_count(tree.entries, max_broadcast_entries)
     rare = tree.entries.where(F.col("count") < least_count).select("key", "weight")
-    size = min(bloom_bytes(rare_entries, _FILTER_ERROR_RATE), _MAX_FILTER_BYTES)
     scorer = _Scorer(
-        tree.contexts,
-        tree.backoffs,
+        tree.depth,
         tree.unknown,
         _broadcast_weights(tree.entries.where(F.col("count") >= least_count)),
-        build_bloom_filter(rare.drop("weight"), rare_entries, size) if rare_entries else None,
+        key_filter(rare, rare_entries) if rare_entries else None,
     )
     scored = documents.select("doc_id", of_text(scorer.score, _SCORED).alias("scored"))
     scored = scored.select("doc_id", "scored.*")
@@ -105,20 +101,19 @@ def _with_rare_weights(scored: DataFrame, rare: DataFrame) -> DataFrame:
 class _Scorer:
     """What a task holds of a tree."""
 
-    contexts: Contexts
-    backoffs: np.ndarray
+    depth: int
     unknown: float
     frequent: Broadcast
     rare_keys: BloomFilter | None
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         symbols, first_tokens = symbols_of(texts)
-        positions, states = map(np.concatenate, zip(*self._states(symbols)))
-        owners, at_root = owners_of(first_tokens)[positions - 1], states == ROOT
-        keys = combine(states, symbols[positions])
+        positions, keys = map(np.concatenate, zip(*self._keys(symbols)))
+        owners = owners_of(first_tokens)[positions - 1]
+        at_root = np.arange(len(keys)) < len(symbols) - 1
         frequent_keys, weights = self.frequent.value
         entries = frequent_keys.get_indexer(keys)
-        steps = weights[entries] + self.backoffs[states] + at_root * self.unknown
+        steps = weights[entries] + at_root * self.unknown
 
         pending = np.flatnonzero(entries < 0)
         pending = pending[self.rare_keys.contains(keys[pending])] if self.rare_keys else pending[:0]
@@ -132,10 +127,12 @@ class _Scorer:
             pending=lists_by_owner(asked, owners[pending], len(texts)),
         )
 
-    def _states(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield tokens and the states that they follow, from the root to the longest."""
-        for positions, contexts in self.contexts.walk(symbols):
-            if not len(positions):
-                return
-            is_state = ~np.isnan(self.backoffs[contexts])
-            yield positions[is_state], contexts[is_state]
+    def _keys(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield tokens and the keys under which they may have weights, first those of the root."""
+        runs = runs_of(symbols)
+        keys, _ = next(runs)
+        tokens = np.arange(1, len(symbols))
+        yield tokens, keys[1:]
+        yield tokens, ~keys[:-1]
+        for length, (keys, within) in enumerate(islice(runs, self.depth), 1):
+            yield np.flatnonzero(within) + length, keys[within]

@@ -1,6 +1,6 @@
 """Growing a probabilistic suffix tree from a corpus, one context length in each pass.
 
-The root is the distribution of all tokens with additive smoothing. A frequent context lists the
+The root is the distribution of all tokens with additive smoothing. A repeated context lists the
 successors whose share diverges from what the shorter contexts predict, and becomes a state if they
 do so together too. Both tests are against what the Bayesian information criterion charges for the
 parameters (Csiszár and Talata, 2006). A state discounts the counts of its listed successors, and
@@ -12,14 +12,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.lm.contexts import Contexts, successor_counts, symbol_counts
+from tillhouse.llm.lm.contexts import key_filter, successor_counts, symbol_counts
 from tillhouse.llm.texts import text_bytes
 from tillhouse.operators.frames import union_all
-from tillhouse.runtime.scratch import materialize, materialize_measuring
+from tillhouse.operators.lookup import lookup
+from tillhouse.runtime.scratch import materialize, materialize_measuring, materialize_only
 
 # Keeps the probability of the unlisted symbols positive in spite of rounding.
 _LEAST_MASS = 1e-15
@@ -31,16 +31,16 @@ class TreeSettings:
 
     Attributes:
         max_depth: The most symbols in a context.
-        min_context_share: The least share of all tokens that follow a context worth testing. There
-            are at most its inverse of each length, which bounds what is collected and broadcast.
-        min_count: The fewest occurrences of such a context, and of a successor that it lists.
+        min_context_share: For a smaller and coarser tree, the least share of all tokens that must
+            follow a context. By default every context that reaches `min_count` is tested.
+        min_count: The fewest occurrences of a tested context, and of a successor that it lists.
         penalty: Scales the divergence that a state must show. 1 is the information criterion.
         discount: What is taken from the count of each listed successor; below `min_count`.
         additive: What the root adds to the count of each symbol, and of the unknown one.
     """
 
     max_depth: int = 3
-    min_context_share: float = 1e-6
+    min_context_share: float = 0.0
     min_count: int = 4
     penalty: float = 1.0
     discount: float = 0.75
@@ -51,19 +51,19 @@ class TreeSettings:
 class SuffixTree:
     """A fitted tree, stored as the steps from each state's log10 probabilities to the next one's.
 
-    The log probability of a token in its longest suffix state is `unknown`, plus the `backoffs` of
-    all states that it follows, plus the weights that it has in `entries` with them and the root.
+    The log probability of a text is `unknown` for each token, plus the weights of all its runs of
+    symbols. A run weighs its step as a listed successor plus, if it is a state, the backoff step of
+    the token after it. A single symbol has that backoff under the complement of its key, so that
+    the root can also be read alone.
 
     Attributes:
-        contexts: The contexts that were tested.
-        backoffs: For each of them its step for unlisted symbols, or NaN if it is no state.
+        depth: The most symbols in a state.
         entries: Rows of `key`, `count` and `weight`. They grow with the corpus.
         tokens: The number of training tokens.
         unknown: The log10 probability that the root gives to a word it has not seen.
     """
 
-    contexts: Contexts
-    backoffs: np.ndarray
+    depth: int
     entries: DataFrame
     tokens: int
     unknown: float
@@ -82,33 +82,53 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
     )
     tokens = found["n"] or 0
     whole = tokens + settings.additive * (found["v"] + 1)
+    entries = materialize_only(
+        texts.sparkSession, lambda: _entries(texts, vocabulary, tokens, whole, settings), "tree"
+    )
+    return SuffixTree(settings.max_depth, entries, tokens, math.log10(settings.additive / whole))
+
+
+def _entries(
+    texts: DataFrame, vocabulary: DataFrame, tokens: int, whole: float, settings: TreeSettings
+) -> DataFrame:
+    """Return the weights of the root, whose smoothed counts total `whole`, and of all states."""
     smoothed = F.col("count") + settings.additive
     entries = [vocabulary.select("*", F.log10(smoothed / settings.additive).alias("weight"))]
-    level = vocabulary.withColumns(
-        {"chance": smoothed / whole, "parent_key": F.col("key"), "ends": F.lit(False)}
-    )
+    level = vocabulary.withColumn("chance", smoothed / whole)
 
-    contexts, backoffs = Contexts.only_root(), np.zeros(1)
     least_total = max(settings.min_count, math.ceil(settings.min_context_share * tokens))
     for length in range(1, settings.max_depth + 1):
-        longer = level.where(f"count >= {least_total} AND NOT ends")
-        longer = longer.select("key", "parent_key", "count").toArrow()
-        if not len(longer):
+        runs, found = materialize_measuring(
+            level.where(F.col("count") >= settings.min_count).select("key", "count", "chance"),
+            "runs",
+            F.expr("count(*) AS runs"),
+            F.expr("sum(count) AS occurrences"),
+        )
+        if not found["runs"]:
             break
-        contexts, occurrences = contexts.extended(longer), int(longer["count"].to_numpy().sum())
-        counts = successor_counts(texts, contexts, length, occurrences, settings.min_count)
-        shorter = level.selectExpr("key AS parent_key", "chance AS shorter")
-        inherited = counts.join(shorter, "parent_key")
-        level, states = _tested(materialize(inherited, "successors"), tokens, settings)
-
-        retained = states.toArrow()
-        backoffs = np.pad(backoffs, (0, len(longer)), constant_values=np.nan)
-        backoffs[retained["context"].to_numpy()] = np.log10(retained["backoff"].to_numpy())
+        repeated = key_filter(runs, found["runs"])
+        counts = successor_counts(texts, repeated, length, found["occurrences"], settings.min_count)
+        successors = _inherited(counts, runs).where(F.col("total") >= least_total)
+        level, states = _tested(successors, tokens, settings)
+
         weight = F.expr("log10(chance / (backoff * shorter)) AS weight")
         entries.append(level.where("listed AND backoff IS NOT NULL").select("key", "count", weight))
+        key = "~context AS key" if length == 1 else "context AS key"
+        entries.append(states.selectExpr(key, "total AS count", "log10(backoff) AS weight"))
 
-    unknown = math.log10(settings.additive / whole)
-    return SuffixTree(contexts, backoffs, materialize(union_all(entries), "tree"), tokens, unknown)
+    by_key = union_all(entries).groupBy("key")
+    return by_key.agg(F.expr("max(count) AS count"), F.expr("sum(weight) AS weight"))
+
+
+def _inherited(counts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Give each successor its parent's chance as `shorter`, and the `total` of its context."""
+    shorter = runs.selectExpr("key AS parent_key", "chance AS shorter")
+    totals = runs.selectExpr("key AS context", "count AS total")
+
+    def joined() -> DataFrame:
+        return lookup(materialize(counts, "counts"), shorter, totals).drop("parent_key")
+
+    return materialize_only(runs.sparkSession, joined, "successors")
 
 
 def _tested(
@@ -131,9 +151,11 @@ def _tested(
     backoff = spare / F.greatest(1 - F.sum(shorter), F.lit(_LEAST_MASS))
     retained = F.sum(gain) + unlisted * F.ln(backoff) > charge * F.count("*")
     tested = successors.where("listed").groupBy("context")
-    tested = tested.agg(backoff.alias("backoff"), retained.alias("retained"))
+    tested = tested.agg(
+        F.max(total).alias("total"), backoff.alias("backoff"), retained.alias("retained")
+    )
     states = materialize(tested.where("retained").drop("retained"), "states")
 
     chance = F.when(F.isnull("backoff"), shorter).when(F.col("listed"), own)
-    joined = successors.join(F.broadcast(states), "context", "left")
+    joined = lookup(successors, states.drop("total"), how="left")
     return joined.withColumn("chance", chance.otherwise(F.col("backoff") * shorter)), states
