@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections import Counter
 from hashlib import sha256
 
@@ -103,6 +104,17 @@ def test_redaction_follows_format_and_context_and_changes_nothing_else(spark, de
     assert bag(redacted.select("doc_id", "text")) - expected == Counter()
 
 
+def test_secrets_of_any_length_are_redacted_to_their_end(spark, detector):
+    # These tokens are random characters, made up for the test.
+    chance, alphabet = random.Random(0), string.ascii_letters + string.digits
+    tokens = ["".join(chance.choices(alphabet, k=length)) for length in (257, 300, 10_000)]
+    forms = ("token={} here", 'key: "{}" here', "see {} here")
+    cases = [(form, token) for form in forms for token in tokens]
+    documents = documents_frame(spark, enumerate(form.format(token) for form, token in cases))
+    redacted = dict(redact_personal_data(documents, detector).select("doc_id", "text").collect())
+    assert redacted == {i: form.format("[SECRET]") for i, (form, _) in enumerate(cases)}
+
+
 def test_unseen_examples_are_found_precisely(spark, detector):
     examples = synthetic_examples(spark, 10_000).tail(2_000)
     wanted = {(row.text, *span) for row in examples for span in row.spans}

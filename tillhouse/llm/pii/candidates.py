@@ -43,6 +43,11 @@ HARMLESS_CUES = (
 _CONTEXT_CHARACTERS = 40
 _CONTEXT_WORDS = 3
 
+# Trees misjudge a secret that is many times longer than their examples, so they also see it in
+# stretches of a usual length.
+_LONG_SECRET = 256
+_STRETCH = 40
+
 _LETTERS = re.compile(r"[^\W\d_]+")
 _NUMBER = re.compile(r"[0-9]+")
 _HEXADECIMAL = re.compile(r"[0-9a-fA-F]+")
@@ -54,7 +59,8 @@ class Generator:
     """Proposes the matches of `pattern`, or their group if it has one, as spans of a kind.
 
     Every match contains the `trigger`, a simpler pattern that Arrow tests on many texts at once.
-    All repeats are bounded, so a search is linear in the text.
+    A search is linear in the text: an unbounded repeat either ends its pattern, or is tried only
+    from the start of a run.
     """
 
     kind: str
@@ -94,18 +100,28 @@ GENERATORS = (
     Generator(
         "secret",
         r"[0-9][A-Za-z0-9_+/-]{9}|[A-Za-z0-9_+/-]{10}[0-9]",
-        r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,255}[0-9])[A-Za-z0-9_+/-]{20,256}(?![\w+/-])={0,2}",
+        r"(?<![\w+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{20,}(?![\w+/-])={0,2}",
     ),
-    Generator("secret", _ASSIGNMENT, rf"""{_ASSIGNMENT}([^\s"',;]{{6,256}})"""),
+    Generator("secret", _ASSIGNMENT, rf"""{_ASSIGNMENT}([^\s"',;]{{6,}})"""),
 )
 
 
-def span_features(text: str, span: Span) -> list[float]:
-    """Describe a proposed span by its kind, its format and what stands around it."""
+def judged_parts(span: Span) -> Iterator[Span]:
+    """Yield the span itself and, if it is a long secret, stretches that cover all of it."""
+    yield span
+    if span.kind == "secret" and span.end - span.start > _LONG_SECRET:
+        for start in range(span.start, span.end, _STRETCH):
+            end = min(start + _STRETCH, span.end)
+            yield Span(span.kind, end - _STRETCH, end)
+
+
+def span_features(text: str, span: Span, part: Span | None = None) -> list[float]:
+    """Describe a span by its kind, its format or that of one `part`, and what stands around it."""
+    part = part or span
     before = text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
     return [
         *(span.kind == kind for kind in KINDS),
-        *_format_features(text[span.start : span.end]),
+        *_format_features(text[part.start : part.end]),
         *_context_features(span.kind, before, text[span.end : span.end + 2]),
     ]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.logistic import fit_logistic, sigmoid
 from tillhouse.llm.pii.boosting import BoostedTrees, fit_boosted_trees
-from tillhouse.llm.pii.candidates import GENERATORS, KINDS, Generator, span_features
+from tillhouse.llm.pii.candidates import GENERATORS, KINDS, Generator, judged_parts, span_features
 from tillhouse.llm.pii.examples import synthetic_examples
 from tillhouse.llm.pii.rules import Span
 from tillhouse.operators.frames import top_k
@@ -40,14 +40,18 @@ class Detector:
         """Return the spans to redact besides the `certain` ones, with their probabilities.
 
         Of overlapping proposals the longest is taken first, then the likeliest. One that lies
-        wholly in what is already taken is left out.
+        wholly in what is already taken is left out. A long secret is as likely as the likeliest of
+        its `judged_parts`, and is taken whole.
         """
         proposals = (span for generator in generators for span in generator.propose(text))
+        parts = ((span, part) for span in proposals for part in judged_parts(span))
         passing = {}
-        while spans := list(islice(proposals, _SPANS_SCORED_AT_ONCE)):
-            inputs = np.array([span_features(text, span) for span in spans], np.float32)
+        while judged := list(islice(parts, _SPANS_SCORED_AT_ONCE)):
+            inputs = np.array([span_features(text, *each) for each in judged], np.float32)
             chances = sigmoid(self.slope * self.trees.log_odds(inputs) + self.intercept).tolist()
-            passing |= {s: p for s, p in zip(spans, chances) if p >= self.thresholds[s.kind]}
+            for (span, _), chance in zip(judged, chances):
+                if chance >= passing.get(span, self.thresholds[span.kind]):
+                    passing[span] = chance
 
         taken, selected = np.zeros(len(text), bool), {}
         for span in certain:

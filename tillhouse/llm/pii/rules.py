@@ -63,7 +63,10 @@ def passes_luhn(value: str) -> bool:
 def iban_remainder(value: str) -> int:
     """Return the check remainder of an international bank account number, which is 1 if valid."""
     characters = [c for c in value if c.isascii() and c.isalnum()]
-    return int("0" + "".join(str(int(c, 36)) for c in characters[4:] + characters[:4])) % 97
+    remainder = 0
+    for number in (int(c, 36) for c in characters[4:] + characters[:4]):
+        remainder = (remainder * (10 if number < 10 else 100) + number) % 97
+    return remainder
 
 
 def _emails(text: str) -> Iterator[Span]:
