@@ -18,6 +18,7 @@ from tillhouse.marts.inputs import MartInputs
 from tillhouse.predictive import forecast, recommendations, repeat_purchase
 from tillhouse.predictive.anomalies import sale_anomaly_scores, score_sales
 from tillhouse.predictive.categories import product_category_classifier, suggest_categories
+from tillhouse.predictive.purchase_tiles import PurchaseTiles
 from tillhouse.predictive.recommendations import product_recommendations
 from tillhouse.predictive.regression import fit_units_sold, units_sold_regression
 from tillhouse.predictive.segments import customer_segments
@@ -177,6 +178,26 @@ def test_recommendations_are_trained_until_a_pass_gains_little(spark, monkeypatc
     assert not unreported
 
 
+def test_a_pass_over_tiled_purchases_equals_the_dense_one(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr("tillhouse.predictive.purchase_tiles.CUSTOMERS_PER_BLOCK", 7)
+    chance = np.random.default_rng(0)
+    bought, logs = chance.random((40, 25)) < 0.2, np.log(chance.random((25, 2)))
+    bought[0], bought[:, 0] = True, True
+    likelihoods = np.exp(bought @ logs)
+    leanings = likelihoods / likelihoods.sum(axis=1, keepdims=True)
+
+    owned = frame(spark, np.argwhere(bought).tolist(), customer_id="bigint", product_id="bigint")
+    rows = [(product, *figures) for product, figures in enumerate(logs.tolist())]
+    products = spark.createDataFrame(rows, "product_id bigint, a double, b double")
+    tiles = PurchaseTiles(owned, ["a", "b"])
+    buyers = np.array(sorted(tiles.buyers(products).collect()))
+
+    assert buyers[:, 1:3] == pytest.approx(bought.T @ leanings, rel=1e-10)
+    assert buyers[:, 3].sum() == pytest.approx(np.log(likelihoods.sum(axis=1)).sum(), rel=1e-10)
+    expected = zip(range(40), bought.sum(axis=1).tolist(), leanings.argmax(axis=1).tolist())
+    assert bag(tiles.favourites(products)) == Counter(expected)
+
+
 def test_recommendations_beat_offering_best_sellers(spark, data_dir):
     owned, later = (purchases(data_dir, f"{side} '2023-07-01'") for side in ("<", ">="))
     buyers = Counter(product for products in owned.values() for product in products)
