@@ -13,6 +13,7 @@ from tests.comparison import bag, sql_rows
 from tests.sessions import CLUSTER_LIKE, with_settings
 from tests.tables import frame
 from tillhouse.operators import baskets as basket_operators
+from tillhouse.operators import link_tiles
 from tillhouse.operators.baskets import Baskets, frequent_pairs, neighbour_counts
 from tillhouse.reports.copurchase import product_copurchase_rank, rank_by_centrality
 
@@ -91,6 +92,20 @@ def test_scores_solve_the_pagerank_equations(spark, max_small, settings):
     assert [row.score for row in ranked] == pytest.approx(scores, rel=1e-6)
 
 
+def test_flows_along_tiled_links_take_one_row_for_each_node(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr(link_tiles, "EDGES_PER_TILE", 200)
+    links = [(a - 5 << 40, b - 5 << 40, weight) for (a, b), weight in shared_baskets().items()]
+    edges = [*links, *((b, a, weight) for a, b, weight in links)]
+    sent, expected = {node: node % 7 for node, _, _ in edges}, Counter()
+    for node, target, weight in edges:
+        expected[target] += sent[node] * weight
+
+    rows = frame(spark, edges, node="bigint", target="bigint", weight="bigint")
+    with link_tiles.tiled_flows(rows) as along_edges:
+        flows = along_edges(frame(spark, sent.items(), node="bigint", sent="int"))
+        assert bag(flows) == Counter(expected.items())
+
+
 def test_two_huge_baskets_are_never_written_out_as_pairs(spark):
     sales = spark.range(400_000).selectExpr("id % 2 AS visit", "id DIV 2 + visit * 100000 AS item")
     baskets = Baskets.of(sales, ["visit"], "item")

@@ -14,9 +14,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tillhouse.operators.link_tiles import tiled_flows
 from tillhouse.operators.lookup import find_hot_keys, repeated_lookup, salted_join
 from tillhouse.runtime.scratch import keep_only_newest, materialize_measuring, materialize_only
+from tillhouse.runtime.session import fits_broadcast
 
 MAX_STEPS = 200
 
@@ -32,8 +35,8 @@ def pagerank(
     """Return each `node` that has a link with its `score`. The scores add up to 1.
 
     Args:
-        links: `a`, `b` and `weight`, each link in one direction only. Read in every step.
-        cliques: `clique` and `node`, also read in every step. Each clique adds a link of weight 1
+        links: `a`, `b` and `weight`, each link in one direction only. Read several times.
+        cliques: `clique` and `node`, read in every step. Each clique adds a link of weight 1
             between every two of its nodes. These links are never listed.
         damping: The probability that the walk follows a link.
         tolerance: A bound on the relative error of every single score.
@@ -92,12 +95,21 @@ class _Graph:
 
     @contextmanager
     def prepared_for(self, nodes: DataFrame) -> Iterator[Step]:
-        """Give a function from what nodes have `sent` per unit of link weight to their `inflow`."""
-        with repeated_lookup(self._edges, ["node"], like=nodes) as along_edges:
-            yield partial(self._inflows, along_edges)
+        """Give a function from what nodes have `sent` per unit of link weight to their `inflow`.
+
+        Many links between integers are packed into tiles. Others are joined as rows in each step.
+        """
+        are_integers = isinstance(self._edges.schema["node"].dataType, IntegralType)
+        if are_integers and not fits_broadcast(self._edges):
+            with tiled_flows(self._edges.dropna()) as along_edges:
+                yield partial(self._inflows, along_edges)
+        else:
+            with repeated_lookup(self._edges, ["node"], like=nodes) as join:
+                flow = "target AS node", "sent * weight AS flow"
+                yield partial(self._inflows, lambda senders: join(senders).selectExpr(*flow))
 
     def _inflows(self, along_edges: Step, senders: DataFrame) -> DataFrame:
-        flows = along_edges(senders).selectExpr("target AS node", "sent * weight AS flow")
+        flows = along_edges(senders)
         if self._cliques is not None:
             members = salted_join(self._cliques, senders, ["node"], self._clique_hubs)
             flows = flows.unionByName(self._from_other_members(members))
