@@ -125,3 +125,29 @@ def test_overfull_filters_change_no_score(spark, monkeypatch):
     plain, documents = PlainTree(texts, TreeSettings()), documents_frame(spark, enumerate(texts))
     rows = score_documents(documents, fit_suffix_tree(documents), 5).collect()
     assert_same_rows(list(map(tuple, rows)), [(i, *plain.scores(t)) for i, t in enumerate(texts)])
+
+
+def test_pairs_of_repeated_words_are_shuffled_in_a_few_bytes(spark, monkeypatch):
+    chance = random.Random(2)
+    texts = [" ".join(map(str, chance.choices(range(500), k=200))) for _ in range(50)]
+    documents, mapped = documents_frame(spark, enumerate(texts)), []
+    map_in_arrow = type(documents).mapInArrow
+
+    def recorded(*arguments):
+        mapped.append(map_in_arrow(*arguments))
+        return mapped[-1]
+
+    monkeypatch.setattr(type(documents), "mapInArrow", recorded)
+    tree = fit_suffix_tree(documents, TreeSettings(max_depth=1))
+    assert mapped[-1].toArrow().nbytes < 10 * tree.tokens
+
+
+def test_keys_too_many_to_shorten_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.lm.keys._MOST_SLOTS", 4)
+    monkeypatch.setattr("tillhouse.llm.lm.contexts._OCCURRENCES_PER_TALLY", 20)
+    chance = random.Random(3)
+    phrases = ["x p q one", "y p q two", *map(str, range(20))]
+    texts = ["a " * 256, *(" ".join(chance.choices(phrases, k=10)) for _ in range(100))]
+    plain, documents = PlainTree(texts, TreeSettings()), documents_frame(spark, enumerate(texts))
+    rows = score_documents(documents, fit_suffix_tree(documents)).collect()
+    assert_same_rows(list(map(tuple, rows)), [(i, *plain.scores(t)) for i, t in enumerate(texts)])

@@ -7,16 +7,15 @@ The key of a run hashes two others: that of its `context`, the run without its l
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import combine, mix
-from tillhouse.llm.bloom import BloomFilter, bloom_bytes, build_bloom_filter
+from tillhouse.llm.lm.keys import KeyCodec, KeyFilter
 from tillhouse.llm.texts import Words, chunks
 from tillhouse.runtime.session import shuffle_partitions
 
@@ -28,10 +27,10 @@ BOUNDARY = 0
 _OCCURRENCES_PER_TALLY = 1_000_000
 
 _MAX_FILTER_BYTES = 2**26
-_FILTER_ERROR_RATE = 0.01
+_FILTER_BYTES_PER_KEY = 2
 
 _COUNTS = "key bigint, context bigint, parent_key bigint, count bigint"
-_TALLY_COLUMNS = ("contexts", "parents", "counts")
+_PACKED = "shard bigint, pairs bigint, contexts binary, parents binary, counts binary"
 
 Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -53,21 +52,21 @@ def runs_of(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         goes_on = within & (last_symbols != BOUNDARY)
 
 
-def key_filter(rows: DataFrame, count: int) -> BloomFilter:
+def key_filter(rows: DataFrame, count: int) -> KeyFilter:
     """Return a filter of bounded size that the `key` of each of the `count` rows passes."""
-    size = min(bloom_bytes(count, _FILTER_ERROR_RATE), _MAX_FILTER_BYTES)
-    return build_bloom_filter(rows.select("key"), count, size)
+    return KeyFilter.of(rows, count, min(count * _FILTER_BYTES_PER_KEY, _MAX_FILTER_BYTES))
 
 
 def symbol_counts(texts: DataFrame) -> DataFrame:
     """Return the `key` and the `count` of every distinct token of the texts."""
 
-    def tokens(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def tokens(symbols: np.ndarray) -> np.ndarray:
         keys, _ = next(runs_of(symbols[1:]))
-        return np.zeros_like(keys), keys
+        return keys
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, keys, counts in _tallies(batches, tokens):
+        for found in _occurrences(batches, tokens):
+            keys, counts = np.unique(found, return_counts=True)
             yield pa.record_batch({"key": keys, "count": counts})
 
     partial = texts.mapInArrow(count, "key bigint, count bigint")
@@ -75,7 +74,12 @@ def symbol_counts(texts: DataFrame) -> DataFrame:
 
 
 def successor_counts(
-    texts: DataFrame, repeated: BloomFilter, length: int, occurrences: int, min_count: int
+    texts: DataFrame,
+    repeated: KeyFilter,
+    codec: KeyCodec,
+    length: int,
+    occurrences: int,
+    min_count: int,
 ) -> DataFrame:
     """Count the symbols that follow the contexts of one length, which occur so often in all.
 
@@ -84,67 +88,89 @@ def successor_counts(
     work, but then falls short of `min_count` itself.
 
     Nearly every pair is new to the task that meets it, so pairs travel as arrays, one row for each
-    shard. Shards follow the hash of the pair, and so a frequent context is spread over all of them.
+    shard, with their keys shortened by `codec`. Shards follow the hash of the pair, and so a
+    frequent context is spread over all of them.
 
     Returns:
         The `key`, `context`, `parent_key` and `count` of each pair seen at least `min_count` times.
     """
     shard_count = occurrences // _OCCURRENCES_PER_TALLY + shuffle_partitions(texts.sparkSession)
 
-    def pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(symbols: np.ndarray) -> np.ndarray:
         (keys, _), (_, within) = islice(runs_of(symbols), length - 1, length + 1)
         passes = repeated.contains(keys)
         starts = np.flatnonzero(within & passes[:-1] & passes[1:])
-        return keys[starts], keys[starts + 1]
+        return np.stack([keys[starts], keys[starts + 1]])
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tally in _tallies(batches, pairs):
-            shards = combine(*tally[:2]) % shard_count
-            shards, order = np.divmod(np.sort(shards << 32 | np.arange(len(shards))), 2**32)
-            offsets = np.flatnonzero(np.diff(shards, prepend=-1, append=-1)).astype(np.int32)
-            lists = (pa.ListArray.from_arrays(offsets, column[order]) for column in tally)
-            yield pa.record_batch([shards[offsets[:-1]], *lists], ["shard", *_TALLY_COLUMNS])
+        for contexts, parents in _occurrences(batches, pairs):
+            tally = _totalled([(contexts, parents, np.ones(len(contexts), np.int8))])
+            shards = ((combine(*tally[:2]) >> 32) + 2**31) * shard_count >> 32
+            offsets = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+            rows = [
+                _packed(int(shards[start]), tuple(column[start:end] for column in tally), codec)
+                for start, end in pairwise(offsets)
+            ]
+            yield pa.RecordBatch.from_pylist(rows)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[Tally] = []
-        for batch in batches:
-            arrived = tuple(batch[name].flatten().to_numpy() for name in _TALLY_COLUMNS)
-            held = [_totalled([*held, arrived])]
-        for tally in held:
-            yield _as_counts(tuple(column[tally[2] >= min_count] for column in tally))
-
-    scattered = texts.mapInArrow(
-        scatter, "shard bigint, contexts array<bigint>, parents array<bigint>, counts array<bigint>"
-    )
-    return scattered.groupBy("shard").applyInArrow(gather, _COUNTS)
-
-
-def _tallies(
-    batches: Iterable[pa.RecordBatch], pairs: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-) -> Iterator[Tally]:
-    """Yield non-empty partial counts of the pairs of keys that `pairs` finds among the symbols."""
+        held, arrived = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if arrived >= _OCCURRENCES_PER_TALLY:
+                held, arrived = [_totalled(held)], 0
+            held.append(_unpacked(row, codec))
+            arrived += row["pairs"]
+        tally = _totalled(held)
+        yield _as_counts(tuple(column[tally[2] >= min_count] for column in tally))
+
+    return texts.mapInArrow(scatter, _PACKED).groupBy("shard").applyInArrow(gather, _COUNTS)
+
+
+def _occurrences(
+    batches: Iterable[pa.RecordBatch], find: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[np.ndarray]:
+    """Yield non-empty lots of what `find` lists among the symbols, joined along its last axis."""
     held, size = [], 0
     for chunk in chunks(batches):
         symbols, _ = symbols_of(chunk["text"])
-        contexts, parents = pairs(symbols)
-        held.append((contexts, parents, np.ones(len(contexts), np.int8)))
-        size += len(contexts)
+        held.append(find(symbols))
+        size += held[-1].shape[-1]
         if size >= _OCCURRENCES_PER_TALLY:
-            yield _totalled(held)
-            held, size = [], 0
+            lot, held, size = np.concatenate(held, axis=-1), [], 0
+            yield lot
     if size:
-        yield _totalled(held)
+        yield np.concatenate(held, axis=-1)
 
 
 def _totalled(tallies: list[Tally]) -> Tally:
+    """Add up the counts of equal pairs, and put the pairs in the order of their keys."""
     contexts, parents, counts = map(np.concatenate, zip(*tallies))
-    numbers, contexts = pd.factorize(contexts)
-    codes, parents = pd.factorize(parents)
-    cells, pairs = pd.factorize(numbers << 32 | codes)
-    order = np.argsort(pairs)
-    numbers, codes = np.divmod(pairs[order], 2**32)
-    totals = np.bincount(cells, counts)[order].astype(np.int64)
-    return contexts[numbers], parents[codes], totals
+    keys = combine(contexts, parents)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    firsts = order[starts]
+    return contexts[firsts], parents[firsts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
+def _packed(shard: int, tally: Tally, codec: KeyCodec) -> dict:
+    """A count takes one byte. From 255 on it follows in full after those bytes."""
+    contexts, parents, counts = tally
+    small = np.minimum(counts, 255).astype(np.uint8)
+    return {
+        "shard": shard,
+        "pairs": len(counts),
+        "contexts": codec.encode(contexts),
+        "parents": codec.encode(parents),
+        "counts": small.tobytes() + counts[small == 255].tobytes(),
+    }
+
+
+def _unpacked(row: dict, codec: KeyCodec) -> Tally:
+    pairs = row["pairs"]
+    counts = np.frombuffer(row["counts"], np.uint8, pairs).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(row["counts"][pairs:], np.int64)
+    return codec.decode(row["contexts"], pairs), codec.decode(row["parents"], pairs), counts
 
 
 def _as_counts(tally: Tally) -> pa.RecordBatch:

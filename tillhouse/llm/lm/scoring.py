@@ -2,7 +2,7 @@
 
 The most frequent entries of the tree go to the tasks that read the texts. Rarer ones, if there are
 more than fit, are fetched by a join, which therefore has no frequent key. A Bloom filter spares
-that join most of the keys that the tree does not have.
+the tasks and that join most of the keys that the tree does not have.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import lists_by_owner, owners_of, struct_of
-from tillhouse.llm.bloom import BloomFilter
 from tillhouse.llm.lm.contexts import key_filter, runs_of, symbols_of
+from tillhouse.llm.lm.keys import KeyFilter
 from tillhouse.llm.lm.suffix_tree import SuffixTree
 from tillhouse.llm.texts import of_text
 from tillhouse.operators.lookup import lookup
@@ -45,21 +45,22 @@ def score_documents(
         `doc_id`, `n_tokens`, the `n_known` of them that were seen in training, and the text's log10
         probability at the root alone as `base_score` and under the whole tree as `score`.
     """
-    least_count, rare_entries = _split_by_count(tree.entries, max_broadcast_entries)
+    least_count, rare_entries, all_entries = _split_by_count(tree.entries, max_broadcast_entries)
     rare = tree.entries.where(F.col("count") < least_count).select("key", "weight")
     scorer = _Scorer(
         tree.depth,
         tree.unknown,
         _broadcast_weights(tree.entries.where(F.col("count") >= least_count)),
-        key_filter(rare, rare_entries) if rare_entries else None,
+        key_filter(tree.entries, all_entries),
+        rare_entries > 0,
     )
     scored = documents.select("doc_id", of_text(scorer.score, _SCORED).alias("scored"))
     scored = scored.select("doc_id", "scored.*")
     return _with_rare_weights(scored, rare) if rare_entries else scored.drop("pending")
 
 
-def _split_by_count(entries: DataFrame, most: int) -> tuple[int, int]:
-    """Return a count that at most `most` entries reach, and the number of entries below it."""
+def _split_by_count(entries: DataFrame, most: int) -> tuple[int, int, int]:
+    """Return a count that at most `most` entries reach, how many are below it, and their total."""
     spare_bits = "greatest(length(bin(count)) - 4, 0)"
     rounded_down = F.expr(f"shiftleft(shiftright(count, {spare_bits}), {spare_bits})")
     least, reached, sizes = 2**63 - 1, 0, dict(entries.groupBy(rounded_down).count().collect())
@@ -67,7 +68,7 @@ def _split_by_count(entries: DataFrame, most: int) -> tuple[int, int]:
         if reached + sizes[count] > most:
             break
         least, reached = count, reached + sizes[count]
-    return least, sum(sizes.values()) - reached
+    return least, sum(sizes.values()) - reached, sum(sizes.values())
 
 
 def _broadcast_weights(entries: DataFrame) -> Broadcast:
@@ -104,35 +105,36 @@ class _Scorer:
     depth: int
     unknown: float
     frequent: Broadcast
-    rare_keys: BloomFilter | None
+    known: KeyFilter
+    has_rare_entries: bool
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         symbols, first_tokens = symbols_of(texts)
-        positions, keys = map(np.concatenate, zip(*self._keys(symbols)))
-        owners = owners_of(first_tokens)[positions - 1]
-        at_root = np.arange(len(keys)) < len(symbols) - 1
+        positions, keys = zip(*self._keys(symbols))
+        at_root = np.arange(sum(map(len, keys))) < len(keys[0])
+        owners, keys = owners_of(first_tokens)[np.concatenate(positions)], np.concatenate(keys)
         frequent_keys, weights = self.frequent.value
         entries = frequent_keys.get_indexer(keys)
-        steps = weights[entries] + at_root * self.unknown
+        steps, tokens = weights[entries], np.diff(first_tokens)
 
-        pending = np.flatnonzero(entries < 0)
-        pending = pending[self.rare_keys.contains(keys[pending])] if self.rare_keys else pending[:0]
+        pending = np.flatnonzero((entries < 0) & self.has_rare_entries)
         pending = pending[np.argsort(owners[pending], kind="stable")]
         asked = struct_of(key=keys[pending], at_root=at_root[pending])
         return struct_of(
-            n_tokens=np.diff(first_tokens),
+            n_tokens=tokens,
             n_known=np.bincount(owners[at_root & (entries >= 0)], minlength=len(texts)),
-            base_score=np.bincount(owners, at_root * steps),
-            score=np.bincount(owners, steps),
+            base_score=np.bincount(owners, at_root * steps, len(texts)) + tokens * self.unknown,
+            score=np.bincount(owners, steps, len(texts)) + tokens * self.unknown,
             pending=lists_by_owner(asked, owners[pending], len(texts)),
         )
 
     def _keys(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield tokens and the keys under which they may have weights, first those of the root."""
         runs = runs_of(symbols)
-        keys, _ = next(runs)
-        tokens = np.arange(1, len(symbols))
-        yield tokens, keys[1:]
-        yield tokens, ~keys[:-1]
-        for length, (keys, within) in enumerate(islice(runs, self.depth), 1):
-            yield np.flatnonzero(within) + length, keys[within]
+        singles, _ = next(runs)
+        for keys in (singles[1:], ~singles[:-1]):
+            tokens = np.flatnonzero(self.known.contains(keys))
+            yield tokens, keys[tokens]
+        for before, (keys, within) in enumerate(islice(runs, self.depth)):
+            starts = np.flatnonzero(within & self.known.contains(keys))
+            yield starts + before, keys[starts]

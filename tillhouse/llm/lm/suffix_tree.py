@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.lm.contexts import key_filter, successor_counts, symbol_counts
+from tillhouse.llm.lm.keys import KeyCodec
 from tillhouse.llm.texts import text_bytes
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.lookup import lookup
@@ -106,8 +107,10 @@ def _entries(
         )
         if not found["runs"]:
             break
-        repeated = key_filter(runs, found["runs"])
-        counts = successor_counts(texts, repeated, length, found["occurrences"], settings.min_count)
+        repeated, codec = key_filter(runs, found["runs"]), KeyCodec.of(runs, found["runs"])
+        counts = successor_counts(
+            texts, repeated, codec, length, found["occurrences"], settings.min_count
+        )
         successors = _inherited(counts, runs).where(F.col("total") >= least_total)
         level, states = _tested(successors, tokens, settings)
 
