@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -16,6 +17,7 @@ from tillhouse.llm.dedup import tiles
 from tillhouse.llm.dedup.groups import drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.dedup.sketches import Similarity, merge_linked
 from tillhouse.llm.queries import near_duplicates
+from tillhouse.runtime import scratch
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -47,6 +49,21 @@ def edited(words: list[str], edits: int, chance: random.Random) -> list[str]:
     return [f"x{chance.random()}" if at in changed else word for at, word in enumerate(words)]
 
 
+@pytest.fixture
+def shuffled(monkeypatch, capsys) -> Counter:
+    """How many shuffles on the way to scratch tables have carried a column of each name."""
+    columns, store = Counter(), scratch._stored_in
+
+    def recording(folder, rows):
+        rows.explain("formatted")
+        for inputs in re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out):
+            columns.update(re.findall(r"(\w+)#", inputs))
+        return store(folder, rows)
+
+    monkeypatch.setattr(scratch, "_stored_in", recording)
+    return columns
+
+
 def test_groups_equal_those_of_all_pairs(spark, corpus):
     assert bag(near_duplicates(spark, corpus)) == grouped(stored(corpus))
 
@@ -77,6 +94,15 @@ def test_a_large_group_with_outliers_is_settled_in_one_round(spark, cluster_like
     assert bag(kept.select("doc_id")) == expected
 
 
+def test_full_sets_are_shuffled_once_and_odd_rows_keep_their_groups(spark, cluster_like, shuffled):
+    original = prose(8, 100)
+    text, near_copy = " ".join(original), " ".join(edited(original, 1, random.Random(0)))
+    documents = [*[(20, text)] * 3, *[(None, near_copy)] * 2, (20, None), *ODD_DOCUMENTS]
+
+    assert bag(near_duplicate_groups(documents_frame(spark, documents))) == grouped(documents)
+    assert shuffled["shingles"] == 1
+
+
 def test_sketches_lose_no_link_at_exactly_the_threshold():
     chance, sets = np.random.default_rng(0), []
     for spare in [100, 101] * 100:

@@ -2,14 +2,15 @@
 
 1. One pass reduces every text to a sketch, and rows with equal shingle sets to one node.
 2. Inverted lists of retained values show which nodes may have a link. Most have none.
-3. A second pass makes the full sets of the others. Lists too crowded to be told apart by sketches
-   are rebuilt from those.
+3. A second pass sets the texts of the others aside. Lists too crowded to be told apart by sketches
+   are rebuilt from their full sets.
 4. Tiles of nodes count sketch overlaps, filter by the union sketch's estimate and verify by exact
    Jaccard similarity. Connected components of the links are the groups.
 """
 
 from __future__ import annotations
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ from tillhouse.llm.dedup.sketches import Similarity, shingle_set, shingle_summar
 from tillhouse.llm.dedup.tiles import linked_components
 from tillhouse.operators.lookup import lookup
 from tillhouse.runtime.scratch import materialize, materialize_measuring, materialize_only
+from tillhouse.runtime.session import fits_broadcast
 
 BLOCK_NODES = 128
 
@@ -88,12 +90,13 @@ def _rows_with_leaders(documents: DataFrame, similarity: Similarity, block_nodes
     numbered = summarized.select("*", "summary.*", F.monotonically_increasing_id().alias("row"))
     rows = materialize(numbered.drop("summary"), "sketches")
 
-    nodes = rows.where("size > 0").groupBy(*_SET_KEY)
+    nodes = rows.where("size > 0").groupBy(*_SET_KEY, "size")
     nodes = nodes.agg(F.min(_identity()).alias("first"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.col("first.row")), "nodes")
     components = _components(documents, rows, nodes, similarity, block_nodes)
 
-    grouped = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    grouped = nodes.drop("size").join(components, "node", "left")
+    grouped = grouped.where("copies > 1 OR component IS NOT NULL")
     grouped = materialize(grouped.withColumn("component", F.nvl("component", "node")), "grouped")
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(grouped, leaders).select(*_SET_KEY, "leader")
@@ -113,17 +116,20 @@ def _components(
 
     is_crowded = F.col("members") > block_nodes
     listed = lists.groupBy("node").agg(F.max(is_crowded).alias("crowded")).join(nodes, "node")
-    listed = listed.select("node", "crowded", "first.key_id", "first.key_text")
+    listed = listed.select("node", "size", "crowded", "first.key_id", "first.key_text")
     listed, found = materialize_measuring(
         listed, "listed-nodes", F.expr("count(*) AS nodes"), F.expr("count_if(crowded) AS crowded")
     )
-    sets = _full_sets(documents, _broadcast_if_few(listed, found["nodes"]), similarity)
+    texts = _listed_texts(documents, _broadcast_if_few(listed, found["nodes"]))
 
     lists = lists.where(~is_crowded).select("value", "node", F.lit(0.0).alias("centrality"))
     if found["crowded"]:
-        exact = shingle_lists(sets.where("crowded"), similarity)
+        crowded = listed.where("crowded").select("node")
+        sets = materialize(_full_sets(crowded, texts.where("crowded"), similarity), "crowded-sets")
+        exact = shingle_lists(sets, similarity)
         lists = materialize(_with_uncrowded_member(lists, listed).union(exact), "lists")
-    return linked_components(lists, sets, similarity, block_nodes)
+    with_sets = partial(_full_sets, texts=texts, similarity=similarity)
+    return linked_components(lists, listed, with_sets, similarity, block_nodes)
 
 
 def _with_uncrowded_member(short_lists: DataFrame, listed: DataFrame) -> DataFrame:
@@ -133,10 +139,23 @@ def _with_uncrowded_member(short_lists: DataFrame, listed: DataFrame) -> DataFra
     return marked.where("NOT covered").select(short_lists.columns)
 
 
-def _full_sets(documents: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = with_row_key(documents).drop("doc_id").join(listed, ROW_KEY).dropDuplicates(["node"])
-    sets = texts.select("node", "crowded", shingle_set(similarity).alias("shingles"))
-    return materialize(sets.withColumn("size", F.size("shingles")), "shingle-sets")
+def _listed_texts(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """Store the `text` of each listed `node`, as often as the corpus repeats its row."""
+    texts = with_row_key(documents).drop("doc_id").join(listed, ROW_KEY)
+    return materialize(texts.select("node", "crowded", "text"), "listed-texts")
+
+
+def _full_sets(rows: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the `shingles` of their `node` to stored rows.
+
+    One shuffle of the texts serves both to drop repeats and to join. The sets, which are larger,
+    are made behind it.
+    """
+    wanted = rows.select("node")
+    if fits_broadcast(wanted):
+        texts = texts.join(wanted, "node", "left_semi")
+    joined = lookup(rows, texts.select("node", "text").dropDuplicates(["node"]))
+    return joined.select(*rows.columns, shingle_set(similarity).alias("shingles"))
 
 
 def _identity() -> Column:

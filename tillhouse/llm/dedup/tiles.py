@@ -8,6 +8,8 @@ the nodes outside its main component meet all its members.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,34 +25,43 @@ _SHINGLES_PER_NODE = 2_048
 
 
 def linked_components(
-    lists: DataFrame, sets: DataFrame, similarity: Similarity, block_nodes: int
+    lists: DataFrame,
+    sizes: DataFrame,
+    with_sets: Callable[[DataFrame], DataFrame],
+    similarity: Similarity,
+    block_nodes: int,
 ) -> DataFrame:
     """Return each listed `node` and its `component` under the links between members of a list.
 
     Args:
         lists: Stored rows of `value`, `node` and `centrality`.
-        sets: Stored rows of `node`, `size` and `shingles`, for all listed nodes.
+        sizes: Stored rows of `node` and the `size` of its set, for all listed nodes.
+        with_sets: Adds the `shingles` of their `node` to stored rows.
         similarity: When two sets are linked.
         block_nodes: The mean number of nodes in a full block. A tile is one or two blocks.
     """
-    members = materialize(_in_blocks(_families(lists, sets), ["family"], block_nodes), "families")
+    members = materialize(_in_blocks(_families(lists, sizes), ["family"], block_nodes), "families")
     placed = members.selectExpr("block AS tile", "explode(array(node, family)) AS node").distinct()
-    edges = _edges_in_tiles(placed.withColumn("component", F.col("node")), sets, similarity)
+    loaded = with_sets(materialize(placed, "placed"))
+    edges = _edges_in_tiles(loaded.withColumn("component", F.col("node")), similarity)
     members = _merged(members.withColumn("component", F.col("node")), edges)
 
     unsettled, count = materialize_counting(_unsettled_postings(lists, members), "unsettled")
     if count:
-        placed = _stray_tiles(unsettled, members, block_nodes)
-        edges, count = materialize_counting(_edges_in_tiles(placed, sets, similarity), "links")
+        nodes = _stray_blocks(unsettled, members, block_nodes)
+        # Here a node is in many tiles, so its set is made first and then copied.
+        sets = materialize(with_sets(nodes.select("node")), "unsettled-sets")
+        loaded = lookup(materialize(_stray_tiles(unsettled, nodes), "placed"), sets)
+        edges, count = materialize_counting(_edges_in_tiles(loaded, similarity), "links")
     return (_merged(members, edges) if count else members).select("node", "component")
 
 
-def _families(lists: DataFrame, sets: DataFrame) -> DataFrame:
+def _families(lists: DataFrame, sizes: DataFrame) -> DataFrame:
     """Give each `node` its `size` and, as `family`, the most central node in any of its lists."""
     heads = lists.groupBy("value").agg(F.max(F.struct("centrality", "node")).alias("head"))
     led = lookup(lists.select("value", "node"), heads)
     families = led.groupBy("node").agg(F.max("head").node.alias("family"))
-    return materialize(families.join(sets.select("node", "size"), "node"), "heads")
+    return materialize(families.join(sizes.select("node", "size"), "node"), "heads")
 
 
 def _in_blocks(nodes: DataFrame, group: list[str], block_nodes: int) -> DataFrame:
@@ -79,10 +90,14 @@ def _unsettled_postings(lists: DataFrame, members: DataFrame) -> DataFrame:
     return marked.selectExpr("value", "node", "component <> main AS stray")
 
 
-def _stray_tiles(unsettled: DataFrame, members: DataFrame, block_nodes: int) -> DataFrame:
-    """Make a tile of each two blocks of which one has a stray in a list of the other."""
+def _stray_blocks(unsettled: DataFrame, members: DataFrame, block_nodes: int) -> DataFrame:
+    """Give the nodes of unsettled lists a new `block`, with strays apart from the others."""
     nodes = unsettled.groupBy("node").agg(F.max("stray").alias("strays")).join(members, "node")
-    nodes = materialize(_in_blocks(nodes, ["family", "strays"], block_nodes), "stray-blocks")
+    return materialize(_in_blocks(nodes, ["family", "strays"], block_nodes), "stray-blocks")
+
+
+def _stray_tiles(unsettled: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Make a tile of each two blocks of which one has a stray in a list of the other."""
     listed = lookup(unsettled, nodes.select("node", "block"))
     listed = listed.groupBy("value", "block").agg(F.max("stray").alias("stray"))
     listed = materialize(listed, "listed-blocks")
@@ -93,8 +108,8 @@ def _stray_tiles(unsettled: DataFrame, members: DataFrame, block_nodes: int) ->
     return lookup(sides, nodes.select("block", "node", "component")).drop("block")
 
 
-def _edges_in_tiles(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return edges `a`, `b` between the components of rows of `tile`, `node` and `component`."""
+def _edges_in_tiles(loaded: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return edges `a`, `b` between the components of rows of `tile`, `component`, `shingles`."""
 
     def edges(tile: pa.Table) -> pa.Table:
         before = tile["component"].to_numpy()
@@ -102,7 +117,6 @@ def _edges_in_tiles(placed: DataFrame, sets: DataFrame, similarity: Similarity)
         moved, first = np.unique(before[before != after], return_index=True)
         return pa.table({"a": moved, "b": after[before != after][first]})
 
-    loaded = lookup(materialize(placed, "placed"), sets.select("node", "shingles"))
     return loaded.drop("node").groupBy("tile").applyInArrow(edges, "a bigint, b bigint")
 
 
