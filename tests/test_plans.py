@@ -13,6 +13,7 @@ from tillhouse.plans import fact
 from tillhouse.plans.staging import read_staging, typed_rows
 from tillhouse.quality import cells, estimates, rows
 from tillhouse.reports.products import stock_expiry_risk, top_products_per_category_quarter
+from tillhouse.reports.stores import store_sales_rollup
 
 # The JVM interprets a method with more bytes than this instead of compiling it.
 COMPILED_METHOD_BYTES = 8000
@@ -71,6 +72,21 @@ def test_date_range_reaches_the_scan(spark, sample_dir, explain):
     assert "GreaterThanOrEqual(sale_date,2023-07-03), LessThan(sale_date,2023-10-01)" in plan
 
 
+@pytest.mark.parametrize(
+    ("broadcast_size", "names"), [("10m", set()), ("-1", {"store_country", "store_city"})]
+)
+def test_store_subtotals_shuffle_customers_with_keys_alone(
+    spark, sample_dir, explain, broadcast_size, names
+):
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_size}):
+        plan = explain(store_sales_rollup(spark, sample_dir), "formatted")
+
+    shuffles = re.findall(r"\) Exchange\nInput .*customer_id#.*", plan)
+    columns = set(re.findall(r"(\w+)#", " ".join(shuffles)))
+    assert columns == {"customer_id", "store_id", "year", *names}
+    assert ("Broadcast" in plan) == (broadcast_size != "-1")
+
+
 def test_leaders_are_picked_in_every_task_before_the_shuffle(spark, sample_dir, explain):
     plan = explain(top_products_per_category_quarter(spark, sample_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)

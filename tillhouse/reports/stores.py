Shuffle only keys to count customers in store_sales_rollup

Symptom: store_sales_rollup wrote and read 90 MB of shuffle for 23 MB of input.
Evidence: 76 MB were the shuffle by customer. Spark built the eight structs that the windows compare before it, so each row carried them along with its amounts and place names.
Fix: Send only customer, store and year. The windows compare plain columns, and amounts are totalled per store and year in a scan of their own. Stores are joined behind the shuffle if they are within the broadcast threshold, and by the salted join as before if not. Results are unchanged.
Effect: at 1 GB of input CPU 239 -> 195 s, shuffle 0.89 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 470 -> 69 MB; at 6 GB of input CPU 548 -> 428 s, shuffle 5.35 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.76 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 353 -> 268 MB; with hot keys, at 1 GB of input CPU 243 -> 219 s, shuffle 0.83 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 420 -> 69 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tillhouse.marts.inputs import Grain, MartInputs
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ordering import with_running_sums
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.session import fits_broadcast, shuffle_partitions
 from tillhouse.schema.warehouse import SALES_FACT
 from tillhouse.sources.lake import Lake
 
@@ -33,11 +37,14 @@ SKETCH_GROUPS = 64
 def subtotals_by_place(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Total sales and count distinct customers at four levels of place, per year and overall.
 
-    Sales are first reduced to one row per customer, store and year, which also bounds the largest
-    customer. Marking a customer's first row in each group turns every distinct count into a plain
-    sum, so only one row per store and year is expanded into the eight subtotals.
+    Amounts are totalled per store and year as they are scanned. Customers are counted on bare keys,
+    one row per customer, store and year, which also bounds the largest customer. Marking a
+    customer's first row in each group turns every distinct count into a plain sum, so only one row
+    per store and year is expanded into the eight subtotals.
     """
-    per_customer = total_sales(sales, "store_id", "customer_id", F.year("sale_date").alias("year"))
+    year, places = F.year("sale_date").alias("year"), stores.select(*PLACE)
+    totals = total_sales(sales, "store_id", year).join(places, "store_id")
+    visits = _visits_by_customer(sales.select("store_id", "customer_id", year), places)
     firsts = {_customers_column(level): _opens_group(level) for level in LEVELS}
     customers = F.coalesce(
         *(F.when(_is_level(level), F.sum(_customers_column(level))) for level in LEVELS)
@@ -49,8 +56,8 @@ def subtotals_by_place(sales: DataFrame, stores: DataFrame) -> DataFrame:
         .otherwise("total")
     )
     return (
-        lookup(per_customer, stores.select(*PLACE), like=sales)
-        .withColumns(firsts)
+        visits.withColumns(firsts)
+        .unionByName(totals, allowMissingColumns=True)
         .groupBy("year", *PLACE)
         .agg(*summed_totals(), *(F.count_if(first).alias(first) for first in firsts))
         .groupingSets(LEVELS, "year", *PLACE)
@@ -145,15 +152,28 @@ def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_percentiles(Lake(spark, data_dir).read(SALES_FACT))
 
 
+def _visits_by_customer(sales: DataFrame, places: DataFrame) -> DataFrame:
+    """Return the distinct rows of `sales` with their places, each customer's in one partition.
+
+    Places that can be broadcast are joined behind that shuffle, so their names do not travel. The
+    number of partitions is stated, or Spark would merge those of such narrow rows into large sorts.
+    """
+    visits, partitions = sales.distinct(), shuffle_partitions(sales.sparkSession)
+    if fits_broadcast(places):
+        return lookup(visits.repartition(partitions, "customer_id"), places)
+    return lookup(visits, places, like=sales).repartition(partitions, "customer_id")
+
+
 def _customers_column(level: list[str]) -> str:
     return "_".join(["customers", *level])
 
 
 def _opens_group(level: list[str]) -> Column:
     """True for a customer's first row in a group of `level`. Two sorts serve all eight levels."""
-    group = F.struct("customer_id", *level)
     order = ["year", *PLACE] if "year" in level else PLACE
-    return ~group.eqNullSafe(F.lag(group).over(Window.partitionBy("customer_id").orderBy(*order)))
+    in_order = Window.partitionBy("customer_id").orderBy(*order)
+    changes = (~F.col(key).eqNullSafe(F.lag(key).over(in_order)) for key in level)
+    return reduce(or_, changes, F.row_number().over(in_order) == 1)
 
 
 def _is_level(level: list[str]) -> Column:
