@@ -103,6 +103,21 @@ def test_full_sets_are_shuffled_once_and_odd_rows_keep_their_groups(spark, clust
     assert shuffled["shingles"] == 1
 
 
+def test_near_copies_meet_in_one_list_however_many_values_they_share(spark, monkeypatch):
+    originals = [prose(seed, 100) for seed in range(20, 25)]
+    texts = [*originals, *(words[1:] for words in originals)]
+    documents = [*enumerate(map(" ".join, texts), 100), *ODD_DOCUMENTS]
+    postings, families = [], tiles._families
+
+    def counting(lists, sizes):
+        postings.append(lists.count())
+        return families(lists, sizes)
+
+    monkeypatch.setattr(tiles, "_families", counting)
+    assert bag(near_duplicate_groups(documents_frame(spark, documents))) == grouped(documents)
+    assert postings == [len(texts)]
+
+
 def test_sketches_lose_no_link_at_exactly_the_threshold():
     chance, sets = np.random.default_rng(0), []
     for spare in [100, 101] * 100:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import ROW_KEY, row_key, with_row_key
-from tillhouse.llm.dedup.lists import shingle_lists, sketch_lists
+from tillhouse.llm.dedup.lists import distinct_lists, shingle_lists, sketch_lists
 from tillhouse.llm.dedup.sketches import Similarity, shingle_set, shingle_summary
 from tillhouse.llm.dedup.tiles import linked_components
 from tillhouse.operators.lookup import lookup
@@ -122,7 +122,7 @@ def _components(
     )
     texts = _listed_texts(documents, _broadcast_if_few(listed, found["nodes"]))
 
-    lists = lists.where(~is_crowded).select("value", "node", F.lit(0.0).alias("centrality"))
+    lists = distinct_lists(lists.where(~is_crowded)).withColumn("centrality", F.lit(0.0))
     if found["crowded"]:
         crowded = listed.where("crowded").select("node")
         sets = materialize(_full_sets(crowded, texts.where("crowded"), similarity), "crowded-sets")

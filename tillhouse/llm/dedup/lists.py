@@ -30,6 +30,17 @@ def sketch_lists(sketches: DataFrame, nodes: DataFrame, similarity: Similarity)
     return materialize(rare.select("value", "node", "members"), "sketch-lists")
 
 
+def distinct_lists(short_lists: DataFrame) -> DataFrame:
+    """Store `value` and `node` for one of all lists with the same members.
+
+    Two near copies meet under dozens of values, and once is enough. Each list is gathered in a row,
+    so their length must be bounded.
+    """
+    lists = short_lists.groupBy("value").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    distinct = lists.groupBy("nodes").agg(F.min("value").alias("value"))
+    return materialize(distinct.select("value", F.explode("nodes").alias("node")), "distinct-lists")
+
+
 def shingle_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Return `value`, `node` and `centrality` for rows of `node` and `shingles`.
 
