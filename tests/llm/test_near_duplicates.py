@@ -118,6 +118,20 @@ def test_near_copies_meet_in_one_list_however_many_values_they_share(spark, monk
     assert postings == [len(texts)]
 
 
+@pytest.mark.parametrize(
+    ("sides", "expected"),
+    [
+        ([0, 0, 0, 0, 0], [0, 0, 2, 2, 2]),
+        ([0, 0, 0, 0, 1], [0, 1, 2, 2, 2]),
+        ([1, 0, 1, 1, 1], [0, 0, 2, 3, 4]),
+        ([0, 0, 1, 1, 1], [0, 1, 2, 3, 4]),
+    ],
+)
+def test_two_blocks_are_compared_only_with_each_other(sides, expected):
+    sets = pa.array([[1, 2, 3]] * 2 + [[4, 5, 6]] * 3)
+    assert merge_linked(sets, np.arange(5), Similarity(), np.array(sides)).tolist() == expected
+
+
 def test_sketches_lose_no_link_at_exactly_the_threshold():
     chance, sets = np.random.default_rng(0), []
     for spare in [100, 101] * 100:

@@ -8,6 +8,7 @@ together show which of them are shared (Broder, "On the resemblance and containm
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -101,16 +102,18 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], offsets_of(is_new)[offsets]
 
 
-def merge_linked(sets: pa.ListArray, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
+def merge_linked(
+    sets: pa.ListArray, labels: np.ndarray, similarity: Similarity, sides: np.ndarray | None = None
+) -> np.ndarray:
     """Give each non-empty set the smallest label that links and equal labels lead to.
 
     Sets that already share a label are not compared, so a group of close copies costs one
-    comparison for each member.
+    comparison for each member. If `sides` has both 0 and 1, neither are sets on the same side.
     """
     index, labels = _SetIndex(sets, similarity.sketch_size), labels.copy()
     least_estimate = similarity.least_estimate
-    for one in range(len(labels)):
-        others = one + np.flatnonzero(labels[one:] != labels[one])
+    for one, others in _pairings(np.zeros_like(labels) if sides is None else sides):
+        others = others[labels[others] != labels[one]]
         if len(others):
             others = others[index.sketch_overlaps(one)[others] >= least_estimate]
         if len(others):
@@ -121,6 +124,14 @@ def merge_linked(sets: pa.ListArray, labels: np.ndarray, similarity: Similarity)
     return labels
 
 
+def _pairings(sides: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Pair each set of the smaller side with the larger, or each of a lone side with later ones."""
+    few, many = sorted((np.flatnonzero(sides == side) for side in (0, 1)), key=len)
+    if len(few):
+        return ((one, many) for one in few)
+    return ((one, many[one + 1 :]) for one in many[:-1])
+
+
 class _SetIndex:
     """Sets with their values renumbered in order, and the inverted lists of the retained values."""
 

@@ -42,7 +42,7 @@ def linked_components(
     """
     members = materialize(_in_blocks(_families(lists, sizes), ["family"], block_nodes), "families")
     placed = members.selectExpr("block AS tile", "explode(array(node, family)) AS node").distinct()
-    loaded = with_sets(materialize(placed, "placed"))
+    loaded = with_sets(materialize(placed, "placed")).withColumn("side", F.lit(0))
     edges = _edges_in_tiles(loaded.withColumn("component", F.col("node")), similarity)
     members = _merged(members.withColumn("component", F.col("node")), edges)
 
@@ -97,23 +97,27 @@ def _stray_blocks(unsettled: DataFrame, members: DataFrame, block_nodes: int) ->
 
 
 def _stray_tiles(unsettled: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Make a tile of each two blocks of which one has a stray in a list of the other."""
+    """Make a tile of each two blocks of which one has a stray in a list of the other.
+
+    Each is a `side` of it. A block with strays is also a tile by itself, and only there are its
+    nodes compared with each other.
+    """
     listed = lookup(unsettled, nodes.select("node", "block"))
     listed = listed.groupBy("value", "block").agg(F.max("stray").alias("stray"))
     listed = materialize(listed, "listed-blocks")
     met = lookup(listed, listed.where("stray").selectExpr("value", "block AS other"))
     tiles = met.selectExpr("array_distinct(sort_array(array(block, other))) AS blocks").distinct()
-    sides = tiles.selectExpr("xxhash64(blocks) AS tile", "explode(blocks) AS block")
+    sides = tiles.selectExpr("xxhash64(blocks) AS tile", "posexplode(blocks) AS (side, block)")
     sides = materialize(sides, "tiles")
     return lookup(sides, nodes.select("block", "node", "component")).drop("block")
 
 
 def _edges_in_tiles(loaded: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return edges `a`, `b` between the components of rows of `tile`, `component`, `shingles`."""
+    """Return edges `a`, `b` between each `component` of rows of `tile`, `side` and `shingles`."""
 
     def edges(tile: pa.Table) -> pa.Table:
-        before = tile["component"].to_numpy()
-        after = merge_linked(tile["shingles"].combine_chunks(), before, similarity)
+        before, sides = tile["component"].to_numpy(), tile["side"].to_numpy()
+        after = merge_linked(tile["shingles"].combine_chunks(), before, similarity, sides)
         moved, first = np.unique(before[before != after], return_index=True)
         return pa.table({"a": moved, "b": after[before != after][first]})
 
